@@ -1,0 +1,130 @@
+"""Stored sales reports that follow the enriched table without being recomputed from it."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.operators.skew import join_null_safe, prefilter
+from orderloom.operators.totals import avg_order_value, sales_totals, summed_totals
+from orderloom.plans.append import enrich_delivered
+from orderloom.plans.batches import each_batch
+from orderloom.plans.merge import merge_newer_changes
+from orderloom.sources.history import Write
+from orderloom.sources.tables import VersionedTable
+
+MONTH = ("year", "month")
+
+_TOTALS = ("num_rows", "num_orders", "num_amounts", "total_sales")
+
+
+class StoredReport:
+    """The rows, orders, sales and mean order value of an enriched table per ``keys``.
+
+    After an append or merge, only the groups that it touched are restated: the totals of the
+    rows that came are added and those of the rows that went are subtracted. A group that loses
+    its last row stays in the stored table with ``num_rows`` 0.
+    """
+
+    def __init__(self, table: VersionedTable, orders: VersionedTable, keys: Sequence[str]):
+        self.table = table
+        self.orders = orders
+        self.keys = list(keys)
+
+    def catch_up(self) -> None:
+        """Store one version of the report for each version of the orders that has none yet.
+
+        Safe to call at any time, and after a stop at any point. A new report starts from the
+        current version of the orders.
+        """
+        newest = self.orders.latest.version
+        first = int(self.table.latest.details["follows"]) + 1 if self.table.latest else newest
+        for version in range(first, newest + 1):
+            write = self.orders.write_at(version)
+            record = {"batch_id": self._batch_id(version), "details": {"follows": version}}
+            if not self.table.latest or write.operation not in ("append", "merge", "compact"):
+                totals = sales_totals(self.orders.read(version), *self.keys)
+                self.table.overwrite(self._as_report(totals), **record)
+            elif write.operation == "compact":
+                self.table.overwrite(self.table.read(), **record)
+            else:
+                self.table.merge(self._restated_groups(write), self.keys, **record)
+
+    def write_for(self, orders_version: int) -> Write:
+        """The write that brought the report up to a version of the orders."""
+        return self.table.write_of(self._batch_id(orders_version))
+
+    def read(self, orders_version: int | None = None) -> DataFrame:
+        """The groups that have rows, now or as of a version of the orders."""
+        version = None if orders_version is None else self.write_for(orders_version).version
+        return self.table.read(version).where("num_rows > 0")
+
+    def _batch_id(self, orders_version: int) -> str:
+        return f"{self.orders.name.table}/{orders_version}"
+
+    def _restated_groups(self, write: Write) -> DataFrame:
+        came = self.orders.rows_written(write)
+        change = sales_totals(came, *self.keys).select(*self.keys, *_TOTALS)
+        if write.operation == "merge":
+            went = self._replaced_totals(write, came)
+            change = change.union(went.select(*self.keys, *(-F.col(name) for name in _TOTALS)))
+        stored = self.table.read().select(*change.columns, F.lit(False).alias("touched"))
+        both = stored.union(change.withColumn("touched", F.lit(True)))
+        restated = both.groupBy(*self.keys).agg(
+            *summed_totals(both), F.bool_or("touched").alias("touched")
+        )
+        return self._as_report(restated.where("touched"))
+
+    def _replaced_totals(self, write: Write, came: DataFrame) -> DataFrame:
+        merge_keys = write.contents.merge_keys
+        candidates = prefilter(self.orders.read(write.version - 1), came, merge_keys)
+        # Totalled before the join, so that a key with very many rows is not shuffled whole.
+        totals = sales_totals(candidates, *dict.fromkeys([*merge_keys, *self.keys]))
+        return join_null_safe(totals, came.select(*merge_keys), merge_keys, "inner")
+
+    def _as_report(self, totals: DataFrame) -> DataFrame:
+        sales = F.when(F.col("num_amounts") > 0, F.col("total_sales"))
+        totals = totals.withColumn("total_sales", sales)
+        return totals.select(*self.keys, *_TOTALS, avg_order_value())
+
+
+def reload_touched_months(feed: DataFrame, report: StoredReport, batch_id: str) -> DataFrame:
+    """Add a delivery to the orders, restate the months it touches and show how they moved.
+
+    The files and report rows of all other months stay as they are. A second run with the same
+    ``batch_id`` adds nothing and gives the same result.
+    """
+    report.catch_up()
+    version = report.orders.append(enrich_delivered(feed), batch_id=batch_id).version
+    report.catch_up()
+
+    def figures(rows: DataFrame, when: str) -> DataFrame:
+        renamed = (f"num_rows AS rows_{when}", f"total_sales AS sales_{when}")
+        return rows.selectExpr(*report.keys, *renamed)
+
+    after = figures(report.table.rows_written(report.write_for(version)), "after")
+    before = figures(report.read(version - 1), "before")
+    return (
+        join_null_safe(after, before, report.keys, "left")
+        .fillna({"rows_before": 0})
+        .select(*report.keys, "rows_before", "rows_after", "sales_before", "sales_after")
+    )
+
+
+def follow_change_batches(
+    changes: DataFrame, report: StoredReport, feed_name: str = "changes"
+) -> DataFrame:
+    """Apply each batch of changes to orders with change tracking, and restate the report.
+
+    Returns the report as it stood after each batch, with ``batch_no``. A batch that is offered
+    twice counts once, and an older change that arrives late has no effect.
+    """
+    report.catch_up()
+    snapshots = [report.read().select(F.lit(0).alias("batch_no"), "*").where(F.lit(False))]
+    for batch_no, batch in each_batch(changes):
+        write = merge_newer_changes(batch, report.orders, f"{feed_name}/{batch_no}")
+        report.catch_up()
+        snapshots.append(report.read(write.version).select(F.lit(batch_no).alias("batch_no"), "*"))
+    report.orders.compact_if_due()
+    return reduce(DataFrame.union, snapshots)
