@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import BYTES_PER_VALUE, join_lookup
-from orderloom.settings import broadcast_limit
+from orderloom.operators.skew import join_lookup
 from orderloom.sources.scratch import materialize
 
 BASKET = ("customer_id", "order_date")
+# About this many frequent sets, a few numbers each, are sent to the tasks at a time.
+SETS_PER_PASS = 500_000
 
 
 def frequent_product_sets(
@@ -62,10 +63,10 @@ def frequent_product_sets(
 def _extend(sets: DataFrame, size: int, baskets: DataFrame) -> DataFrame:
     """Count the baskets of each union of two sets that differ only in their last item.
 
-    The sets are sent to the tasks in as many parts as it takes to keep within the broadcast
-    limit, with one pass over the baskets for each part.
+    If there are too many sets to send to the tasks at once, they are split by all but their last
+    item, and each part gets a pass over the baskets.
     """
-    num_parts = ceil(sets.count() * size * BYTES_PER_VALUE / broadcast_limit(sets.sparkSession))
+    num_parts = ceil(sets.count() / SETS_PER_PASS)
     stem_hash = F.xxhash64(F.slice("items", 1, size - 1))
     counts = [sets.where(F.lit(False))]
     for part_no in range(num_parts):

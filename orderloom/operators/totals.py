@@ -32,6 +32,18 @@ def sales_totals(enriched: DataFrame, *keys: Column | str) -> DataFrame:
     return enriched.groupBy(*keys).agg(*total_columns())
 
 
+def as_totals(enriched: DataFrame, *keys: Column | str) -> DataFrame:
+    """Each order as a group of its own, which takes no shuffle."""
+    return enriched.select(
+        *keys,
+        F.lit(1).cast("bigint").alias("num_rows"),
+        F.isnotnull("order_id").cast("bigint").alias("num_orders"),
+        F.isnotnull("total_amount").cast("bigint").alias("num_amounts"),
+        F.col("total_amount").alias("total_sales"),
+        F.col("quantity").alias("total_units"),
+    )
+
+
 def summed_totals(totals: DataFrame) -> list[Column]:
     """Aggregates that add up whichever totals the frame has, keeping their types."""
     present = [name for name in TOTALS if name in totals.columns]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.ordering import first_per_key
 from orderloom.operators.skew import join_null_safe, prefilter
-from orderloom.plans.batches import each_batch
+from orderloom.plans.batches import pending_batches
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.history import Write
 from orderloom.sources.tables import VersionedTable
@@ -25,8 +25,8 @@ def append_batches(feed: DataFrame, target: VersionedTable, feed_name: str = "fe
     Batches that the target's history lists under ``feed_name`` are skipped, so the job can be
     restarted or given the same feed again. A batch with other columns or types is refused.
     """
-    for batch_no, batch in each_batch(feed):
-        target.append(enrich_delivered(batch), batch_id=f"{feed_name}/{batch_no}")
+    for batch in pending_batches(feed, target, feed_name):
+        target.append(enrich_delivered(batch.rows), batch_id=batch.id)
 
 
 def append_new_orders(feed: DataFrame, target: VersionedTable) -> Write:

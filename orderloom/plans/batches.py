@@ -1,13 +1,35 @@
-"""Taking a delivery apart into its numbered batches."""
+"""Telling which numbered batches of a delivery a table still lacks."""
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.sources.tables import VersionedTable
 
-def each_batch(delivered: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each ``batch_no`` in ascending order, with its rows. Only the numbers are collected."""
+
+@dataclass(frozen=True)
+class Batch:
+    """A batch's number, the id under which tables record it, and its rows."""
+
+    number: int
+    id: str
+    rows: DataFrame
+
+
+def pending_batches(delivered: DataFrame, table: VersionedTable, feed_name: str) -> list[Batch]:
+    """The batches that the table's history does not list under ``feed_name``, in ascending order.
+
+    Only the batch numbers are collected.
+    """
     numbers = sorted(row.batch_no for row in delivered.select("batch_no").distinct().collect())
-    for batch_no in numbers:
-        yield batch_no, delivered.where(F.col("batch_no") == batch_no)
+    return [
+        Batch(number, batch_id, delivered.where(F.col("batch_no") == number))
+        for number in numbers
+        if not table.write_of(batch_id := f"{feed_name}/{number}")
+    ]
+
+
+def in_batches(delivered: DataFrame, batches: list[Batch]) -> DataFrame:
+    """The rows of all these batches, as a single scan."""
+    return delivered.where(F.col("batch_no").isin([batch.number for batch in batches]))

@@ -4,34 +4,21 @@ A change replaces all rows of its order id with one row, or is inserted. Its der
 worked out afresh. A merge that fails leaves the table as it was.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.changes import CHANGE_ORDER, judge_changes, latest_changes
+from orderloom.operators.changes import CHANGE_ORDER, latest_changes
 from orderloom.operators.enrich import enrich_sales
-from orderloom.operators.skew import join_lookup
-from orderloom.plans.batches import each_batch
 from orderloom.schemas import CHANGE
 from orderloom.sources.history import Write
-from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
 
 KEY = ["order_id"]
 
-AUDIT_COLUMNS = {
-    "batch_no": "int",
-    "num_changes": "bigint",
-    "num_rejected": "bigint",
-    "num_updated": "bigint",
-    "num_inserted": "bigint",
-    "table_rows": "bigint",
-    "total_revenue": "decimal(33,2)",
-}
-
 
 def merge_changes(changes: DataFrame, target: VersionedTable) -> Write:
     """Merge the latest change of each order as one new version of the target."""
-    write = target.merge(_as_enriched_orders(latest_changes(changes)), KEY)
+    write = target.merge(as_enriched_orders(latest_changes(changes)), KEY)
     target.compact_if_due()
     return write
 
@@ -70,55 +57,6 @@ def merge_newer_changes(
     return target.merge(enrich_sales(newer), KEY, batch_id=batch_id)
 
 
-def merge_batches_with_audit(
-    changes: DataFrame, target: VersionedTable, rejects: VersionedTable, feed_name: str = "changes"
-) -> DataFrame:
-    """Merge batch by batch, and return an account of every batch merged so far.
-
-    Changes without an order id, or sharing it with another change of their batch, go to
-    ``rejects`` with a reason. A batch's account is recorded together with its merge, so after
-    a stop the job goes on with the first batch that the target's history lacks.
-    """
-    judged = materialize(judge_changes(changes), partition_by=["batch_no"])
-    for batch_no, batch in each_batch(judged):
-        batch_id = f"{feed_name}/{batch_no}"
-        if target.write_of(batch_id):
-            continue
-        rejected = rejects.append(batch.where("reason IS NOT NULL"), batch_id=batch_id)
-        accepted = batch.where("reason IS NULL").drop("reason")
-        load = target.stage(_as_enriched_orders(accepted), adding=True)
-        outcome = _outcome_of_merge(target.read(), load.rows)
-        account = {
-            "batch_no": batch_no,
-            "num_changes": rejected.rows_written + load.num_rows,
-            "num_rejected": rejected.rows_written,
-            "num_inserted": load.num_rows - outcome.num_updated,
-            **outcome.asDict(),
-        }
-        target.merge(load, KEY, batch_id=batch_id, details=account)
-    target.compact_if_due()
-    accounts = target.history().where(F.col("batch_id").startswith(f"{feed_name}/"))
-    return accounts.select(
-        *(F.col("details")[name].cast(kind).alias(name) for name, kind in AUDIT_COLUMNS.items())
-    ).orderBy("batch_no")
-
-
-def _as_enriched_orders(changes: DataFrame) -> DataFrame:
+def as_enriched_orders(changes: DataFrame) -> DataFrame:
+    """The orders that changes hold, enriched and without the columns that describe the change."""
     return enrich_sales(changes.drop("batch_no", *CHANGE_ORDER))
-
-
-def _outcome_of_merge(current: DataFrame, incoming: DataFrame) -> Row:
-    """The orders updated and the table's rows and revenue afterwards, from one narrow pass."""
-    incoming_ids = incoming.select("order_id", F.col("order_id").alias("replaced_id"))
-    old_rows = join_lookup(current.select("order_id", "total_amount"), incoming_ids, KEY)
-    all_rows = old_rows.unionByName(incoming.select("total_amount"), allowMissingColumns=True)
-    # The rows that stay or arrive form a single group, and each replaced order one more.
-    groups = all_rows.groupBy("replaced_id").agg(
-        F.count("*").alias("num_rows"), F.sum("total_amount").alias("sales")
-    )
-    stays = F.isnull("replaced_id")
-    return groups.agg(
-        F.count("replaced_id").alias("num_updated"),
-        F.coalesce(F.sum(F.when(stays, F.col("num_rows"))), F.lit(0)).alias("table_rows"),
-        F.sum(F.when(stays, F.col("sales"))).alias("total_revenue"),
-    ).first()

@@ -9,8 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import changes as change_operators
-from orderloom.plans import append, export, gate, ingest, merge, refresh, stored_reports
-from orderloom.plans.stored_reports import MONTH, StoredReport
+from orderloom.plans import (
+    append,
+    audited_merge,
+    country_report,
+    export,
+    gate,
+    ingest,
+    merge,
+    monthly,
+    refresh,
+)
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources import tables
 from orderloom.sources.inputs import (
@@ -127,7 +136,8 @@ def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections batch by batch and return what became of each batch."""
     target = published_target(enriched_orders(spark, data_dir))
     rejects = target.companion("_rejected_changes")
-    return merge.merge_batches_with_audit(order_changes(spark, data_dir), target, rejects)
+    audited_merge.merge_batches(order_changes(spark, data_dir), target, rejects)
+    return audited_merge.batch_accounts(target)
 
 
 def rollback_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,15 +163,17 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed to a table kept by month, and return its months before and after."""
-    target = published_target(enriched_orders(spark, data_dir), partition_by=MONTH)
-    report = StoredReport(target.companion("_by_month"), target, MONTH)
-    return stored_reports.reload_touched_months(order_feed(spark, data_dir), report, "feed")
+    """Add the feed to a table kept by month, and return the touched months before and after."""
+    target = scratch_table(spark, partition_by=monthly.MONTH)
+    report = target.companion("_by_month")
+    monthly.publish_months(enriched_orders(spark, data_dir), target, report)
+    return monthly.reload_touched_months(order_feed(spark, data_dir), target, report, "feed")
 
 
 def incremental_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the corrections, and return the stored country report after each batch."""
-    target = published_target(merge.with_change_tracking(enriched_orders(spark, data_dir)))
-    report = StoredReport(target.companion("_by_country"), target, ["country"])
-    snapshots = stored_reports.follow_change_batches(order_changes(spark, data_dir), report)
+    report = scratch_table(spark, "sales_by_country")
+    orders, changes = enriched_orders(spark, data_dir), order_changes(spark, data_dir)
+    country_report.follow_changes(orders, changes, report)
+    snapshots = report.read().where("batch_no IS NOT NULL")
     return snapshots.select("batch_no", "country", "num_orders", "total_sales", "avg_order_value")
