@@ -1,0 +1,195 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.functions.columns import quote
+from orderloom.models import queries as model_queries
+from orderloom.plans import append, audited_merge, export, gate, ingest, merge, refresh, workflow
+from orderloom.plans import queries as job_queries
+from orderloom.quality import queries as quality_queries
+from orderloom.reports import queries as report_queries
+from orderloom.settings import session_builder
+from orderloom.sources.csv_lines import read_upload_lines
+from orderloom.sources.tables import VersionedTable, table_history, table_scan
+from orderloom.streaming import queries as stream_queries
+
+SHOWN_ROWS = 50
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query that runs on a data folder, by name."""
+    modules = (report_queries, quality_queries, model_queries, job_queries, stream_queries)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _show(title: str, rows: DataFrame) -> None:
+    print(title.replace("_", " ").capitalize())
+    rows.show(SHOWN_ROWS, truncate=80)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Profile and enrich the source, overwrite and verify the target, and show the reports."""
+    result = refresh.run_refresh(
+        spark,
+        args.source,
+        args.target,
+        catalog=args.catalog,
+        schema=args.schema,
+        partition_by=args.partition_by,
+    )
+    for title, report in {**result.reports, "run_summary": refresh.run_summary(result)}.items():
+        _show(title, report)
+
+
+def _gated_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite the target with the valid orders, and quarantine the others."""
+    target = VersionedTable(spark, args.target)
+    orders, quarantine = table_scan(spark, args.source), target.companion("_quarantine")
+    gate.run_gated_refresh(orders, target, quarantine, max_invalid_share=args.max_invalid_share)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Replace the source table with the CSV files in a folder."""
+    if args.by_line:
+        source, lines = VersionedTable(spark, args.source), read_upload_lines(spark, args.inbox)
+        print(ingest.load_good_lines(lines, source, source.companion("_quarantine")))
+    else:
+        source = ingest.csv_ingest(spark, args.inbox, args.source)
+        _show("refused_files", source.companion(ingest.REFUSED_FILES).read())
+
+
+def _workflow(spark: SparkSession, args: Namespace) -> None:
+    """Go from CSV files to business figures, resuming a run of the same id."""
+    tables = workflow.WorkflowTables.in_schema(spark.catalog.currentDatabase())
+    figures = workflow.run_workflow(spark, args.inbox, tables, args.run_id)
+    _show("sales_figures", figures.orderBy(figures.total_sales.desc()))
+
+
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Append the batches of a Parquet feed that the target lacks."""
+    job = append.append_new_orders if args.new_orders_only else append.append_batches
+    job(spark.read.parquet(args.feed), VersionedTable(spark, args.target))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge corrections, given as Parquet, into the target."""
+    changes, target = spark.read.parquet(args.changes), VersionedTable(spark, args.target)
+    if args.audited:
+        audited_merge.merge_batches(changes, target, target.companion("_rejected_changes"))
+        _show("batches", audited_merge.batch_accounts(target))
+    else:
+        merge.merge_changes(changes, target)
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest writes to the target."""
+    _show("history", table_history(spark, args.target, args.last))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Undo the target's last load, or restore a given version."""
+    target = VersionedTable(spark, args.target)
+    if args.version is None:
+        merge.undo_last_load(target)
+    else:
+        target.restore(args.version)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the target as a single load."""
+    VersionedTable(spark, args.target).compact()
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the target's newest versions do not need."""
+    for folder in VersionedTable(spark, args.target).unused_folders(args.keep):
+        print(folder)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export the target to a folder, split by month."""
+    months = export.export_by_month(table_scan(spark, args.target), args.folder, args.format)
+    _show("exported_months", months.orderBy("year", "month"))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a report, audit, model or trial job on a data folder."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.save_as:
+        VersionedTable(spark, args.save_as).overwrite(result)
+    else:
+        _show(args.name, result)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. Each sets ``run`` to its function."""
+    parser = argparse.ArgumentParser(prog="orderloom")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    default_tables = {"source": "orders", "target": "enriched_orders"}
+
+    def command(name: str, run: Callable, *tables: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        options.add_argument("--catalog", help="catalog of the tables (default: the session's)")
+        options.add_argument("--schema", help="schema of the tables, created if it is missing")
+        for table in tables:
+            options.add_argument(
+                f"--{table}", default=default_tables[table], help="table (default: %(default)s)"
+            )
+        return options
+
+    options = command("refresh", _refresh, "source", "target")
+    options.add_argument("--partition-by", nargs="*", metavar="COLUMN")
+    options = command("gated-refresh", _gated_refresh, "source", "target")
+    options.add_argument("--max-invalid-share", type=float, default=1.0)
+    options = command("ingest", _ingest, "source")
+    options.add_argument("inbox")
+    options.add_argument("--by-line", action="store_true", help="quarantine lines, not files")
+    options = command("workflow", _workflow)
+    options.add_argument("inbox")
+    options.add_argument("--run-id", required=True)
+    options = command("append", _append, "target")
+    options.add_argument("feed")
+    options.add_argument("--new-orders-only", action="store_true", help="skip known order ids")
+    options = command("merge", _merge, "target")
+    options.add_argument("changes")
+    options.add_argument("--audited", action="store_true", help="batch by batch, with rejects")
+    command("history", _history, "target").add_argument("--last", type=int, default=5)
+    command("restore", _restore, "target").add_argument("--version", type=int)
+    command("compact", _compact, "target")
+    command("unused", _unused, "target").add_argument("--keep", type=int, default=5)
+    options = command("export", _export, "target")
+    options.add_argument("folder")
+    options.add_argument("--format", choices=("parquet", "orc"), default="parquet")
+    options = command("query", _query)
+    options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    options.add_argument("data_dir")
+    options.add_argument("--save-as", metavar="TABLE", help="store the whole result")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    if args.catalog:
+        spark.catalog.setCurrentCatalog(args.catalog)
+    if args.schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(args.schema)}")
+        spark.catalog.setCurrentDatabase(args.schema)
+    args.run(spark, args)

@@ -20,6 +20,8 @@ from orderloom.sources.tables import VerificationError, VersionedTable
 
 log = logging.getLogger(__name__)
 
+REFUSED_FILES = "_refused_files"
+
 
 @dataclass(frozen=True)
 class LineCounts:
@@ -38,7 +40,7 @@ def csv_ingest(
     The refused files are listed in the table ``<table>_refused_files``.
     """
     source = VersionedTable(spark, table)
-    refused = source.companion("_refused_files")
+    refused = source.companion(REFUSED_FILES)
     load_whole_files(read_upload_lines(spark, inbox), source, refused, schema)
     return source
 

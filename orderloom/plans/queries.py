@@ -3,8 +3,6 @@
 Each run writes to a scratch schema of its own, and returns what it then reads back from there.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,22 +30,7 @@ from orderloom.sources.inputs import (
 )
 from orderloom.sources.scratch import scratch_folder, scratch_schema
 from orderloom.sources.tables import VersionedTable
-
-TARGET = "enriched_orders"
-
-
-def scratch_table(
-    spark: SparkSession, name: str = TARGET, partition_by: Sequence[str] = ()
-) -> VersionedTable:
-    """A table that has not been written yet, in a new scratch schema."""
-    return VersionedTable(spark, f"{scratch_schema(spark)}.{name}", partition_by)
-
-
-def published_target(enriched: DataFrame, partition_by: Sequence[str] = ()) -> VersionedTable:
-    """A scratch table whose first version holds the given orders."""
-    target = scratch_table(enriched.sparkSession, partition_by=partition_by)
-    target.overwrite(enriched)
-    return target
+from orderloom.sources.trial_tables import TARGET, published_target, scratch_table
 
 
 def _refresh(spark: SparkSession, data_dir: str, source: str, schema: str) -> refresh.RefreshResult:

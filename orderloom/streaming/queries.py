@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import schemas
 from orderloom.plans.merge import with_change_tracking
 from orderloom.plans.monthly import MONTH
-from orderloom.plans.queries import published_target, scratch_table
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.inputs import enriched_orders, input_path, parquet_stream
 from orderloom.sources.scratch import scratch_folder, scratch_schema
+from orderloom.sources.trial_tables import published_target, scratch_table
 from orderloom.streaming import loads, running_reports
 from orderloom.streaming.sinks import StreamOptions, await_all
 
