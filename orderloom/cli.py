@@ -15,8 +15,8 @@ from orderloom.plans import queries as job_queries
 from orderloom.quality import queries as quality_queries
 from orderloom.reports import queries as report_queries
 from orderloom.settings import session_builder
-from orderloom.sources.csv_lines import read_upload_lines
 from orderloom.sources.tables import VersionedTable, table_history, table_scan
+from orderloom.sources.uploads import read_upload_lines
 from orderloom.streaming import queries as stream_queries
 
 SHOWN_ROWS = 50
@@ -103,7 +103,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     """Undo the target's last load, or restore a given version."""
     target = VersionedTable(spark, args.target)
     if args.version is None:
-        merge.undo_last_load(target)
+        target.undo_last_load()
     else:
         target.restore(args.version)
 

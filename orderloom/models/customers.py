@@ -34,10 +34,8 @@ def customer_segments(
         )
     )
     measures = [F.col("recency_days"), F.log("num_purchases"), F.log("total_sales")]
-    num_customers, *moments = customers.agg(
-        F.count("*"), *(F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
-    ).first()
-    if not num_customers:
+    moments = customers.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in measures)).first()
+    if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(1))
 
     scaled = ((measure - mean) / (spread or 1) for measure, (mean, spread) in zip(measures, moments))

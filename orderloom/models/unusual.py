@@ -26,7 +26,8 @@ def unusual_order_scores(history: DataFrame, feed: DataFrame, flag_from: float =
     ``score`` is their sum and ``main_reason`` the largest. A price of zero or less, or zero
     units, scores ``flag_from`` outright. ``flagged`` marks the orders that reach that score.
     """
-    price, units = _log_if_positive(F.col("price")), _log_if_positive(F.abs("quantity"))
+    price = _log_if_positive(F.col("price"))
+    units = _log_if_positive(F.abs(F.col("quantity").cast("double")))
     products = materialize(
         history.where("product_name IS NOT NULL")
         .groupBy("product_name")

@@ -9,14 +9,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import join_lookup
 from orderloom.schemas import ORDER
-from orderloom.sources.csv_lines import (
-    bad_lines,
-    good_rows,
-    is_skipped,
-    judge_lines,
-    read_upload_lines,
-)
+from orderloom.sources.csv_lines import bad_lines, good_rows, is_skipped, trusted_rows
 from orderloom.sources.tables import VerificationError, VersionedTable
+from orderloom.sources.uploads import read_upload_lines
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +47,9 @@ def load_whole_files(
 
     ``refused`` gets one row for each other file, with its number of bad lines and the first.
     """
-    judged = judge_lines(lines, schema)
     first_bad = F.min(F.struct("line_no", "reason"))
     report = refused.overwrite(
-        bad_lines(judged, schema)
+        bad_lines(lines, schema)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("num_bad_lines"),
@@ -66,10 +60,8 @@ def load_whole_files(
     if report.rows_written:
         log.warning("refused %d file(s); see %s", report.rows_written, refused.name)
     accepted = join_lookup(lines, refused.read().select("file_id"), ["file_id"], "left_anti")
-    source.overwrite(
-        good_rows(judge_lines(accepted, schema), schema=schema),
-        details={"refused_files": report.rows_written},
-    )
+    rows = trusted_rows(accepted, schema).drop(*lines.columns)
+    source.overwrite(rows, details={"refused_files": report.rows_written})
 
 
 def load_good_lines(
@@ -85,9 +77,8 @@ def load_good_lines(
     Neither table changes unless every line is accounted for. The source is published last, so
     its history shows ``run_id`` only once the whole load is done.
     """
-    judged = judge_lines(lines, schema)
-    good = source.stage(good_rows(judged, schema=schema))
-    bad = quarantine.stage(bad_lines(judged, schema))
+    good = source.stage(good_rows(lines, schema).drop(*lines.columns))
+    bad = quarantine.stage(bad_lines(lines, schema))
     num_lines, skipped = lines.agg(F.count("*"), F.count_if(is_skipped())).first()
     counts = LineCounts(good.num_rows, bad.num_rows, skipped)
     if counts.loaded + counts.quarantined + counts.skipped != num_lines:

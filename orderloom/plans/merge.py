@@ -23,14 +23,6 @@ def merge_changes(changes: DataFrame, target: VersionedTable) -> Write:
     return write
 
 
-def undo_last_load(target: VersionedTable) -> Write:
-    """Restore the rows that the target held before they were last changed."""
-    write = target.latest
-    while write.operation == "compact":
-        write = target.write_at(write.version - 1)
-    return target.restore(write.version - 1)
-
-
 def with_change_tracking(enriched: DataFrame) -> DataFrame:
     """Add the empty ``changed_at`` and ``change_id`` that ``merge_newer_changes`` fills."""
     return enriched.withColumns(
@@ -38,9 +30,7 @@ def with_change_tracking(enriched: DataFrame) -> DataFrame:
     )
 
 
-def merge_newer_changes(
-    changes: DataFrame, target: VersionedTable, batch_id: str | None = None
-) -> Write:
+def merge_newer_changes(changes: DataFrame, target: VersionedTable) -> Write:
     """Merge into a target with change tracking, ignoring changes older than those it holds.
 
     The outcome is the same in whatever order and however often the changes arrive. Only orders
@@ -54,7 +44,7 @@ def merge_newer_changes(
         .where(F.isnull("applied") | (F.struct(*CHANGE_ORDER) > F.col("applied")))
         .drop("applied")
     )
-    return target.merge(enrich_sales(newer), KEY, batch_id=batch_id)
+    return target.merge(enrich_sales(newer), KEY)
 
 
 def as_enriched_orders(changes: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed batch by batch and return the table's last five writes."""
     target = _target_with_batches(spark, data_dir)
-    return tables.table_history(spark, str(target.name)).drop("batch_id", "details")
+    latest = tables.table_history(spark, str(target.name))
+    return latest.drop("batch_id", "restored_version", "details")
 
 
 def append_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def rollback_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     is_last = F.col("batch_no") == changes.agg(F.max("batch_no")).first()[0]
     merge.merge_changes(changes.where(~is_last), target)
     merge.merge_changes(changes.where(is_last), target)
-    merge.undo_last_load(target)
+    target.undo_last_load()
     return target.read().select(*ORDER_COLUMNS, "total_amount")
 
 

@@ -67,7 +67,8 @@ def _running_spend_in_slices(orders: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("days_since_previous", F.datediff("order_date", previous_day))
     )
-    return join_lookup(join_lookup(orders, materialize(pauses), day), materialize(figures), _PLACE)
+    figures = materialize(join_lookup(figures, materialize(pauses), day))
+    return join_lookup(orders, figures, _PLACE)
 
 
 def cohort_retention(enriched: DataFrame) -> DataFrame:

@@ -1,61 +1,32 @@
-"""Reading uploaded CSV files strictly, one line at a time.
+"""Parsing the lines of CSV files strictly, against a declared schema.
 
-Spark's CSV reader is too forgiving for money: it reads ``28,50`` as 2850, rounds ``29.997``
-and lets an open quote pass. Here it only splits the fields, and each field must then have
-exactly the form of its declared type. Since a line is judged alone, a file of any size is
-spread over many tasks, and the same code serves batches and streams.
+Spark's CSV parser is too forgiving for money: it reads ``28,50`` as 2850, rounds ``29.997`` and
+lets an open quote pass. Here each field must have exactly the form of its declared type. Empty
+fields are null, and nothing is trimmed. A line is judged alone and by built-in expressions, so a
+file of any size is spread over many tasks, and streams work like batches.
+
+The input has the columns ``line_no`` and ``line_text``; any others pass through.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.functions.columns import column
-from orderloom.operators.skew import join_lookup
 from orderloom.schemas import ORDER, SchemaError
-from orderloom.sources.folders import Folder
-from orderloom.sources.scratch import materialize
 
 # A field by RFC 4180: in quotes, with inner quotes doubled, or free of quotes and commas.
 # The possessive quantifiers keep very long fields from exhausting the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def read_upload_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of all files under a folder: ``file_id``, ``path``, ``line_no``, ``line_text``.
+class _Form(NamedTuple):
+    """The spellings that a type allows, and those among them that are surely in its range."""
 
-    ``file_id`` names the upload: a file directly in the inbox, or a subfolder that holds one
-    upload in several parts, each with a header. Lines are numbered from 1 in each file.
-
-    Large files are read in splits. A first pass counts the lines of each split, which lets the
-    second number all lines without sorting or moving them.
-    """
-    split = ["path", "split_start"]
-    lines = spark.read.text(inbox, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
-    )
-    lines_so_far = F.sum("num_lines").over(Window.partitionBy("path").orderBy("split_start"))
-    splits = (
-        lines.groupBy(split)
-        .agg(F.count("*").alias("num_lines"), F.max("row_id").alias("last_row_id"))
-        .select(
-            *split,
-            _upload_name(spark, inbox).alias("file_id"),
-            (lines_so_far - F.col("last_row_id")).alias("shift"),
-        )
-    )
-    return join_lookup(lines, materialize(splits), split, "inner").select(
-        "file_id", "path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
-
-
-def _upload_name(spark: SparkSession, inbox: str) -> Column:
-    """The first part of ``path`` below the inbox."""
-    depth = Folder(spark, inbox).depth()
-    return F.regexp_extract(F.parse_url("path", F.lit("PATH")), rf"(?:/[^/]+){{{depth}}}/([^/]+)", 1)
+    allowed: str
+    sure: str
 
 
 def is_skipped() -> Column:
@@ -63,49 +34,84 @@ def is_skipped() -> Column:
     return (F.col("line_no") == 1) | (F.col("line_text") == "")
 
 
-def judge_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
-    """The data lines, with the typed columns of ``schema`` and a ``reason`` added.
+def good_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
+    """The good lines, with their typed columns in place of their text."""
+    return _judge(lines, schema).where("reason IS NULL").drop("line_text", "reason")
 
-    ``reason`` is null for a good line. It is ``structure`` if the quoting is broken or the
-    number of fields is wrong, and otherwise the name of the first field that does not fit.
-    Empty fields are null, and nothing is trimmed.
+
+def bad_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
+    """The bad lines as they came, with a ``reason``. Only the doubtful ones are parsed.
+
+    The reason is ``structure`` if the quoting is broken or the number of fields is wrong, and
+    otherwise the name of the first field that does not fit.
     """
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    fields = F.from_csv("line_text", as_text.toDDL(), {"escape": '"'})
-    has_structure = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-
-    typed = {field.name: _strict_cast(F.col("_text")[field.name], field) for field in schema}
-    reason = F.when(~has_structure, "structure")
-    for name in schema.names:
-        reason = reason.when(F.col("_text")[name].isNotNull() & column(name).isNull(), name)
-    parsed = lines.where(~is_skipped()).withColumn("_text", fields).withColumns(typed)
+    doubtful = lines.where(~_is_surely_good(schema))
+    return _judge(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
+
+
+def trusted_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
+    """Like ``good_rows``, but without checking, for lines already known to be good."""
+    return _parse(lines, schema).drop("line_text", "_fields")
+
+
+def _judge(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The parsed data lines, with a ``reason`` that is null for the good ones."""
+    has_structure = _matches(F.col("line_text"), ",".join([_FIELD] * len(schema)))
+    reason = F.when(_is_surely_good(schema), None).when(~has_structure, "structure")
+    for place, field in enumerate(schema):
+        if form := _form(field):
+            text = _field_text(place)
+            fits = _matches(text, form.allowed) & column(field.name).isNotNull()
+            reason = reason.when(text.isNotNull() & ~fits, field.name)
     # Behind a generator, a filter on the reason is not rewritten into one parse per field.
-    return parsed.withColumn("reason", F.explode_outer(F.array(reason))).drop("_text")
+    judged = _parse(lines, schema).withColumn("reason", F.explode_outer(F.array(reason)))
+    return judged.drop("_fields")
+
+
+def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    typed = {
+        field.name: _field_text(place).try_cast(field.dataType)
+        for place, field in enumerate(schema)
+    }
+    return lines.where(~is_skipped()).withColumn("_fields", fields).withColumns(typed)
+
+
+def _field_text(place: int) -> Column:
+    """A field without its quoting; null if it is empty."""
+    field = F.get("_fields", place)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def good_rows(judged: DataFrame, *origin: str, schema: T.StructType = ORDER) -> DataFrame:
-    """The typed rows of the good lines, after the ``origin`` columns that are asked for."""
-    return judged.where("reason IS NULL").select(*origin, *map(column, schema.names))
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def bad_lines(judged: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
-    """The bad lines as they came, with their reason."""
-    return judged.where("reason IS NOT NULL").drop(*schema.names)
+def _is_surely_good(schema: T.StructType) -> Column:
+    """A single match that settles nearly all good lines, and never holds for a bad one."""
+    fields = (f'(?:{form.sure}|"(?:{form.sure})?"|)' if form else _FIELD for form in map(_form, schema))
+    return _matches(F.col("line_text"), ",".join(fields))
 
 
-def _strict_cast(text: Column, field: T.StructField) -> Column:
-    """The value that a text spells in the field's type, or null if it is not exactly one."""
+def _form(field: T.StructField) -> _Form | None:
+    """None for text, which has no particular form."""
     match field.dataType:
         case T.StringType():
-            return text
-        case T.IntegralType():
-            form = r"-?[0-9]+"
-        case T.DecimalType(scale=scale):
-            form = rf"-?[0-9]+(?:\.[0-9]{{1,{scale}}})?" if scale else r"-?[0-9]+"
+            return None
+        case T.IntegerType():
+            return _Form(r"-?\d+", r"-?\d{1,9}")
+        case T.LongType():
+            return _Form(r"-?\d+", r"-?\d{1,18}")
+        case T.DecimalType(precision=precision, scale=scale) if precision > scale:
+            decimals = rf"(?:\.\d{{1,{scale}}})?" if scale else ""
+            return _Form(rf"-?\d+{decimals}", rf"-?\d{{1,{precision - scale}}}{decimals}")
         case T.DoubleType():
-            form = r"-?[0-9]+(?:\.[0-9]+)?"
+            return _Form(r"-?\d+(?:\.\d+)?", r"-?\d+(?:\.\d+)?")
         case T.DateType():
-            form = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+            year = r"(?!0000)\d{4}"
+            any_day = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+            doubtful_day = r"02-29|02-3|(?:04|06|09|11)-31"
+            return _Form(rf"{year}-\d\d-\d\d", rf"{year}-(?!{doubtful_day}){any_day}")
         case other:
             raise SchemaError(f"{field.name}: cannot read {other.simpleString()} from CSV")
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(field.dataType))

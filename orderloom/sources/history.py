@@ -1,6 +1,7 @@
 """The write history of a table: an audit log with one small JSON file per successful write."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -10,7 +11,8 @@ from orderloom.sources.folders import Folder
 
 HISTORY_COLUMNS = """
     version bigint, written_at timestamp, operation string, rows_written bigint,
-    table_rows bigint, num_columns int, batch_id string, details map<string, string>
+    table_rows bigint, num_columns int, batch_id string, restored_version bigint,
+    details map<string, string>
 """
 
 
@@ -49,6 +51,7 @@ class Write:
     table_rows: int | None
     num_columns: int
     batch_id: str | None
+    restored_version: int | None
     details: dict[str, str | None]
     contents: Contents
 
@@ -59,12 +62,12 @@ class History:
     def __init__(self, spark: SparkSession, folder: Folder):
         self._spark = spark
         self._folder = folder
-        self._version_by_batch: dict[str, int] = {}
+        self._trail: list[tuple[str | None, int | None]] = []
         self.latest: Write | None = None
         if folder.has(self._file_name(0)):
-            entries = self.read().select("batch_id", "version").collect()
-            self._version_by_batch = dict(sorted(entries, key=lambda entry: entry.version))
-            self.latest = self.at(max(entry.version for entry in entries))
+            entries = sorted(self.read().select("version", "batch_id", "restored_version").collect())
+            self._trail = [(entry.batch_id, entry.restored_version) for entry in entries]
+            self.latest = self.at(entries[-1].version)
 
     def read(self) -> DataFrame:
         """All entries, as stored."""
@@ -79,10 +82,21 @@ class History:
         entry["contents"] = Contents(**entry["contents"])
         return Write(**entry)
 
+    def versions_in_effect(self) -> Iterator[int]:
+        """The versions that no restore has undone, newest first, without the restores."""
+        version = len(self._trail) - 1
+        while version >= 0:
+            _, restored_version = self._trail[version]
+            if restored_version is None:
+                yield version
+                version -= 1
+            else:
+                version = restored_version
+
     def of_batch(self, batch_id: str) -> Write | None:
-        """The last entry recorded under this batch id, if any."""
-        version = self._version_by_batch.get(batch_id)
-        return None if version is None else self.at(version)
+        """The last entry in effect that was recorded under this batch id, if any."""
+        found = (v for v in self.versions_in_effect() if self._trail[v][0] == batch_id)
+        return next(map(self.at, found), None)
 
     def add(self, write: Write) -> None:
         """Record a write. From this moment it counts as done."""
@@ -91,7 +105,7 @@ class History:
             self._folder.write_text(self._file_name(write.version), entry)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job has written {error}") from error
-        self._version_by_batch[write.batch_id] = write.version
+        self._trail.append((write.batch_id, write.restored_version))
         self.latest = write
 
     @staticmethod

@@ -94,7 +94,7 @@ class VersionedTable:
         return self._history.at(version)
 
     def write_of(self, batch_id: str | None) -> Write | None:
-        """The write that loaded a batch; None if it has not been loaded."""
+        """The write that loaded a batch; None if it has not been loaded, or was undone."""
         return self._history.of_batch(batch_id) if batch_id else None
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -193,8 +193,17 @@ class VersionedTable:
     def restore(self, version: int) -> Write:
         """Publish an earlier version again, as a new version. No rows are read or written."""
         earlier = self.write_at(version)
-        details = {"restored_version": version}
-        return self._publish("restore", earlier.contents, 0, earlier.table_rows, details=details)
+        return self._publish(
+            "restore", earlier.contents, 0, earlier.table_rows, restored_version=version
+        )
+
+    def undo_last_load(self) -> Write:
+        """Restore the version before the last overwrite, append or merge that is still in effect."""
+        writes = map(self.write_at, self._history.versions_in_effect())
+        last = next((write.version for write in writes if write.operation != "compact"), 0)
+        if last == 0:
+            raise LookupError(f"{self.name} has no earlier version to go back to")
+        return self.restore(last - 1)
 
     def compact(self) -> Write:
         """Rewrite the same rows as one load, which frees readers from applying the merges."""
@@ -292,6 +301,7 @@ class VersionedTable:
         table_rows: int | None,
         batch_id: str | None = None,
         details: Mapping[str, object] | None = None,
+        restored_version: int | None = None,
     ) -> Write:
         now = datetime.now(UTC)
         write = Write(
@@ -302,6 +312,7 @@ class VersionedTable:
             table_rows=table_rows,
             num_columns=len(StructType.fromDDL(contents.ddl)),
             batch_id=batch_id,
+            restored_version=restored_version,
             details={key: str(value) for key, value in (details or {}).items() if value is not None},
             contents=contents,
         )

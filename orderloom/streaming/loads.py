@@ -7,7 +7,7 @@ from orderloom.operators.enrich import enrich_sales
 from orderloom.plans.append import append_unseen_orders
 from orderloom.plans.merge import merge_newer_changes
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.csv_lines import bad_lines, good_rows, judge_lines
+from orderloom.sources.csv_lines import bad_lines, good_rows
 from orderloom.sources.tables import VersionedTable
 from orderloom.streaming.sinks import StreamOptions, start_appending, start_applying
 
@@ -21,10 +21,9 @@ def start_csv_ingest(
     lines: DataFrame, source: str, quarantine: str, options: StreamOptions
 ) -> list[StreamingQuery]:
     """Append arriving CSV lines to ``source`` if they are good and to ``quarantine`` if not."""
-    judged = judge_lines(lines)
     return [
-        start_appending(good_rows(judged, "file_id", "line_no"), source, options),
-        start_appending(bad_lines(judged), quarantine, options),
+        start_appending(good_rows(lines), source, options),
+        start_appending(bad_lines(lines), quarantine, options),
     ]
 
 

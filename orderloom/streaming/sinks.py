@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,8 @@ from orderloom.sources.folders import Folder
 from orderloom.sources.names import TableName
 from orderloom.sources.tables import VersionedTable
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -85,9 +88,10 @@ def _writer(rows: DataFrame, output: TableName, options: StreamOptions) -> DataS
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Set the number for a stream that starts inside the block, which copies the settings."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _STARTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

@@ -7,7 +7,9 @@ from orderloom import settings
 from orderloom.sources.scratch import scratch_schema
 from orderloom.sources.tables import VersionedTable
 from tests import datasets
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, session_settings
+
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +21,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "4g")
-        # On inputs this small, the JVM's optimizing compiler costs more time than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        # On inputs this small, compiling code takes longer than running it.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -68,13 +72,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small inputs take the routes for large ones: no broadcasts, and many heavy keys."""
-    configure(
-        {
-            settings.BROADCAST_BYTES: "0",
-            settings.HEAVY_KEY_ROWS: "8",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.files.maxPartitionBytes": "8k",
-        }
-    )
+    configure(AS_IF_LARGE)

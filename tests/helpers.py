@@ -10,10 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from orderloom.sources.facts import facts_frame
 from orderloom.sources.history import History
 from tests.datasets import LAYOUTS
 
+# Settings that make small inputs take the routes for large ones: no broadcasts, many heavy keys.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    HEAVY_KEY_ROWS: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "8k",
+}
+
 DEFAULTS = {
     "order_id": 1,
     "order_date": date(2024, 1, 15),

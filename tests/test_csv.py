@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.plans import ingest
 from orderloom.schemas import CSV_LINE, ORDER_COLUMNS
-from orderloom.sources.csv_lines import judge_lines, read_upload_lines
+from orderloom.sources.csv_lines import bad_lines, good_rows
 from orderloom.sources.facts import facts_frame
+from orderloom.sources.uploads import read_upload_lines
 from tests.datasets import BYTE_ORDER_MARK, HEADER, csv_line
 from tests.helpers import assert_same_rows, values
 
@@ -86,15 +87,21 @@ def test_lines_are_judged_like_by_a_reader_written_by_hand(spark):
     texts = [csv_line(rng) for _ in range(3000)]
     texts += [f"1,2024-01-15,7,{noise()},{noise()},2,3.5,{noise()}" for _ in range(12000)]
     texts += [line_for(1).replace("Lamp", 'x""' * 200_000), line_for(2).replace("2024", "0001")]
-    for row in judge_lines(lines_of(spark, texts)).collect():
-        verdict = row.reason or tuple(row[name] for name in ORDER_COLUMNS)
-        assert verdict == judge_by_hand(row.line_text), repr(row.line_text)
+    days = [f"{y}-{m:02d}-{d:02d}" for y in (1900, 2000) for m in range(14) for d in range(33)]
+    texts += [line_for(3).replace("2024-01-15", day) for day in days]
+    lines = lines_of(spark, texts)
+    verdicts = [(row.line_no, row.reason) for row in bad_lines(lines).collect()]
+    verdicts += [(row.line_no, row[2:]) for row in good_rows(lines).collect()]
+    assert len(verdicts) == len(dict(verdicts)) == len(texts)
+    for line_no, verdict in verdicts:
+        assert verdict == judge_by_hand(texts[line_no - 2]), repr(texts[line_no - 2])
 
 
 def test_another_layout_can_be_declared(spark):
     layout = StructType.fromDDL("sku string, weight double, stock decimal(3,0)")
-    judged = judge_lines(lines_of(spark, ["a,1.25,7", "b,heavy,7", "c,1,7.0"]), layout)
-    assert values(judged, "sku", "reason") == [("a", None), ("b", "weight"), ("c", "stock")]
+    lines = lines_of(spark, ["a,1.25,7", "b,heavy,7", "c,1,7.0"])
+    assert values(good_rows(lines, layout), *layout.names) == [("a", 1.25, 7)]
+    assert values(bad_lines(lines, layout), "reason") == [("weight",), ("stock",)]
 
 
 @pytest.mark.parametrize("large", [False, True])

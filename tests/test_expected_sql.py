@@ -1,11 +1,12 @@
 """Every query that has an SQL statement of its result must agree with it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module, resources
 
 import pytest
 
 from orderloom.expected import expected_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, session_settings
 
 PACKAGE_OF = {
     file.name.removesuffix(".sql"): package
@@ -39,15 +40,38 @@ def check(spark, name, data_dir):
     assert_matches_sql(query(spark, data_dir), expected_sql(package, name), data_dir)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def check_side_by_side(spark, names, data_dir):
+    """Run the checks in threads, since one small query leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+def selected(request, fixture):
+    """The query names of the tests in this run that use a fixture."""
+    tests = (test for test in request.session.items if fixture in test.fixturenames)
+    return sorted({test.callspec.params["name"] for test in tests})
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def checks(spark, request):
+    data_dir = request.getfixturevalue(request.param)
+    return check_side_by_side(spark, selected(request, "checks"), data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks_as_if_large(spark, request, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return check_side_by_side(spark, selected(request, "checks_as_if_large"), awkward_dir)
+
+
 @pytest.mark.parametrize("name", PACKAGE_OF)
-def test_query_agrees_with_its_sql(spark, request, name, folder):
-    check(spark, name, request.getfixturevalue(folder))
+def test_query_agrees_with_its_sql(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_plan_for_large_data_gives_the_same_rows(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_plan_for_large_data_gives_the_same_rows(checks_as_if_large, name):
+    checks_as_if_large[name].result()
 
 
 @pytest.mark.parametrize(

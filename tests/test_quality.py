@@ -10,7 +10,7 @@ from orderloom.operators.enrich import enrich_sales
 from orderloom.quality import labels, profile, queries, sampling
 from orderloom.quality.rules import Repeated, quality_report, with_failed_rules
 from orderloom.sources.inputs import enriched_orders
-from tests.datasets import ACUTE, NO_BREAK_SPACE, awkward_tables
+from tests.datasets import ACUTE, LAYOUTS, NO_BREAK_SPACE, awkward_tables
 from tests.helpers import assert_same_rows, orders, values
 
 
@@ -54,7 +54,7 @@ def test_schema_drift(spark, awkward_dir):
     assert (report["price"].old_type, report["price"].new_type) == ("decimal(12,2)", "double")
     for name, row in report.items():
         for counted, table in ((row.old_nulls, "raw_orders"), (row.new_nulls, "raw_orders_wide")):
-            stored = [order[name] for order in tables[table] if name in order]
+            stored = [order[name] for order in tables[table] if name in LAYOUTS[table].names]
             assert counted == (stored.count(None) if stored else None)
 
 

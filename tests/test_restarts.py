@@ -60,15 +60,17 @@ def test_offering_a_feed_or_changes_again_alters_nothing(spark, awkward_dir, tab
 def test_an_undone_load_is_in_the_history(spark, table):
     table().overwrite(enrich_sales(orders(spark, {"quantity": 1})))
     merge.merge_changes(changes(spark, {"quantity": 1000}), table())
-    merge.undo_last_load(table())
+    table().undo_last_load()
     assert values(table().read(), "quantity") == [(1,)]
     newest = table().history().first()
-    assert (newest.operation, newest.details) == ("restore", {"restored_version": "0"})
+    assert (newest.operation, newest.restored_version) == ("restore", 0)
+    with pytest.raises(LookupError):
+        table().undo_last_load()
 
 
 def test_an_undone_batch_can_be_delivered_again(spark, table):
     append.append_batches(deliveries(spark, {}, {"batch_no": 2, "quantity": 1000}), table())
-    merge.undo_last_load(table())
+    table().undo_last_load()
     append.append_batches(deliveries(spark, {}, {"batch_no": 2, "quantity": 2}), table())
     assert_same_rows(table().read().select("quantity"), [(1,), (2,)])
 
@@ -77,7 +79,7 @@ def test_undoing_twice_goes_back_two_loads(spark, table):
     batches = ({"batch_no": number, "quantity": number} for number in (1, 2, 3))
     append.append_batches(deliveries(spark, *batches), table())
     for _ in range(2):
-        merge.undo_last_load(table())
+        table().undo_last_load()
     assert values(table().read(), "quantity") == [(1,)]
 
 

@@ -13,7 +13,7 @@ from orderloom.operators.skew import fits_broadcast, join_lookup, prefilter
 from orderloom.operators.sliced_window import SlicedWindow
 from orderloom.reports import customers, queries
 from orderloom.sources import scratch
-from orderloom.sources.csv_lines import good_rows, judge_lines
+from orderloom.sources.csv_lines import good_rows
 from orderloom.sources.inputs import enriched_orders, order_csv_lines
 from tests.helpers import assert_same_rows, physical_plan
 
@@ -54,8 +54,8 @@ def test_customers_of_ordinary_size_take_one_shuffle_and_one_sort(spark, sample_
 
 
 def test_a_csv_line_is_split_only_once(spark, sample_dir):
-    plan = physical_plan(good_rows(judge_lines(order_csv_lines(spark, sample_dir))))
-    assert plan.count("from_csv") == 1 and "Exchange" not in plan
+    plan = physical_plan(good_rows(order_csv_lines(spark, sample_dir)))
+    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
 
 
 def test_the_size_of_a_broadcast_counts_the_length_of_its_text(spark, configure):
