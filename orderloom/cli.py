@@ -18,6 +18,8 @@ from orderloom.settings import session_builder
 from orderloom.sources.tables import VersionedTable, table_history, table_scan
 from orderloom.sources.uploads import read_upload_lines
 from orderloom.streaming import queries as stream_queries
+from orderloom.streaming.loads import start_watching_inbox
+from orderloom.streaming.sinks import StreamOptions, await_all
 
 SHOWN_ROWS = 50
 
@@ -71,6 +73,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         _show("refused_files", source.companion(ingest.REFUSED_FILES).read())
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Append the CSV files that have newly arrived in a folder to the source table."""
+    source = VersionedTable(spark, args.source)
+    options = StreamOptions(args.checkpoints, args.interval)
+    await_all(start_watching_inbox(args.inbox, source, source.companion("_quarantine"), options))
+
+
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Go from CSV files to business figures, resuming a run of the same id."""
     tables = workflow.WorkflowTables.in_schema(spark.catalog.currentDatabase())
@@ -158,6 +167,10 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("ingest", _ingest, "source")
     options.add_argument("inbox")
     options.add_argument("--by-line", action="store_true", help="quarantine lines, not files")
+    options = command("watch", _watch, "source")
+    options.add_argument("inbox")
+    options.add_argument("--checkpoints", required=True, help="shared folder for the progress")
+    options.add_argument("--interval", help="keep running, and look this often, e.g. '5 minutes'")
     options = command("workflow", _workflow)
     options.add_argument("inbox")
     options.add_argument("--run-id", required=True)
@@ -175,7 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("folder")
     options.add_argument("--format", choices=("parquet", "orc"), default="parquet")
     options = command("query", _query)
-    options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    names = sorted(named_queries())
+    options.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
     options.add_argument("data_dir")
     options.add_argument("--save-as", metavar="TABLE", help="store the whole result")
     return parser

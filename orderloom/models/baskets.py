@@ -42,7 +42,8 @@ def frequent_product_sets(
     # Only a product with enough rows can be in enough baskets. That bounds a basket's length,
     # and numbers are cheaper to shuffle than names.
     popular = purchases.groupBy("product_name").count().where(is_frequent)
-    products = materialize(popular.select("product_name", F.monotonically_increasing_id().alias("item")))
+    item = F.monotonically_increasing_id().alias("item")
+    products = materialize(popular.select("product_name", item))
     baskets = materialize(
         join_lookup(purchases, products, ["product_name"], "inner")
         .groupBy(*BASKET)

@@ -52,6 +52,22 @@ def predict_categories(labelled: DataFrame, arriving: DataFrame) -> DataFrame:
     )
 
 
+def fill_categories(labelled: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The arriving orders, with a predicted category where theirs is null or blank.
+
+    ``category_is_predicted`` marks those rows. A row without a product name stays as it is.
+    """
+    has_category = F.coalesce(F.trim("category") != "", F.lit(False))
+    predictions = predict_categories(labelled.where(has_category), arriving.where(~has_category))
+    is_predicted = ~has_category & F.isnotnull("predicted_category")
+    category = F.when(is_predicted, F.col("predicted_category")).otherwise(F.col("category"))
+    return (
+        join_lookup(arriving, materialize(predictions.drop("is_new")), ["product_name"])
+        .withColumns({"category": category, "category_is_predicted": is_predicted})
+        .drop("predicted_category")
+    )
+
+
 def _whole_name() -> Column:
     # No word holds an equals sign, so a name of one word stays apart from that word.
     return F.concat(F.lit("="), "key")

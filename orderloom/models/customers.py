@@ -38,9 +38,10 @@ def customer_segments(
     if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(1))
 
-    scaled = ((measure - mean) / (spread or 1) for measure, (mean, spread) in zip(measures, moments))
+    scaled = ((value - mean) / (spread or 1) for value, (mean, spread) in zip(measures, moments))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    clustered = KMeans(k=num_segments, seed=seed, maxIter=100, tol=0.005).fit(points).transform(points)
+    model = KMeans(k=num_segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    clustered = model.transform(points)
     mean_sales = dict(clustered.groupBy("prediction").agg(F.avg("total_sales")).collect())
     ascending = F.lit(sorted(mean_sales, key=mean_sales.get))
     segment = F.array_position(ascending, F.col("prediction")).cast("int")

@@ -37,7 +37,7 @@ def price_tier_refit(orders: DataFrame, bands: Bands = PRICE_CATEGORIES) -> Data
     price_type = orders.schema["price"].dataType.simpleString()
     return facts_frame(
         orders.sparkSession,
-        [(t.band, t.min_price, t.max_price, t.num_rows, exp(t.centre), t.moved_rows) for t in tiers],
+        [(*tier[:4], exp(tier.centre), tier.moved_rows) for tier in tiers],
         f"price_category string, min_price {price_type}, max_price {price_type}, "
         "num_rows bigint, typical_price double, moved_rows bigint",
     )

@@ -60,6 +60,11 @@ def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.predict_categories(raw_orders(spark, data_dir), order_feed(spark, data_dir))
 
 
+def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, with a predicted category for each order that came without one."""
+    return categories.fill_categories(raw_orders(spark, data_dir), order_feed(spark, data_dir))
+
+
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order in the feed, scored by how unusual it is."""
     return unusual.unusual_order_scores(raw_orders(spark, data_dir), order_feed(spark, data_dir))

@@ -101,7 +101,10 @@ def forecast_accuracy(
     means = (
         _daily_totals(enriched, first_day, cutoff)
         .groupBy("category")
-        .agg((F.sum("num_rows") / span).alias("mean_rows"), (F.sum("sales") / span).alias("mean_sales"))
+        .agg(
+            (F.sum("num_rows") / span).alias("mean_rows"),
+            (F.sum("sales") / span).alias("mean_sales"),
+        )
     )
     actual = _daily_totals(enriched, cutoff + timedelta(1), cutoff + timedelta(horizon_days))
     compared = join_null_safe(

@@ -1,4 +1,4 @@
-"""Scoring arriving orders by how little they resemble the history of their customer and product."""
+"""Scoring arriving orders by how little they resemble their customer's and product's history."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,89 +8,94 @@ from orderloom.sources.scratch import materialize
 
 # A product's or customer's own history outweighs the wider picture from this many orders on.
 PRIOR_ORDERS = 5
-# Prices and quantities within this logarithmic distance of each other are never surprising.
+# The least spread assumed for logarithms, so that a discount on a fixed price is no sensation.
 MIN_SPREAD = 0.25
 
 
-
 def unusual_order_scores(history: DataFrame, feed: DataFrame, flag_from: float = 8.0) -> DataFrame:
     """Every arriving order with its scores, to be looked at from the highest ``score`` down.
 
     Each part is a surprise in natural-log units, 0 for the expected and for a missing value:
 
-    - ``price_score``: the price against the product's earlier prices;
     - ``quantity_score``: the units, bought or returned, against the customer's earlier orders,
       leaning on the product's while the customer has few;
+    - ``price_score``: the price against the product's earlier prices;
     - ``country_score``: the country against those that the customer ordered from before.
 
     ``score`` is their sum and ``main_reason`` the largest. A price of zero or less, or zero
     units, scores ``flag_from`` outright. ``flagged`` marks the orders that reach that score.
     """
-    price = _log_if_positive(F.col("price"))
-    units = _log_if_positive(F.abs(F.col("quantity").cast("double")))
-    products = materialize(
-        history.where("product_name IS NOT NULL")
-        .groupBy("product_name")
-        .agg(*_moments("product_price", price), *_moments("product_units", units))
-    )
-    visits = materialize(
-        history.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "country")
-        .agg(F.count("country").alias("orders_here"), *_moments("customer_units", units)[:2])
-    )
-    customers = materialize(
-        visits.groupBy("customer_id").agg(
-            F.max("orders_here").alias("orders_at_home"),
-            F.sum("customer_units_count").alias("customer_units_count"),
-            F.sum("customer_units_sum").alias("customer_units_sum"),
-        )
-    )
-    mean_units, units_variance = history.agg(F.avg(units), F.var_pop(units)).first()
-
-    orders = join_lookup(feed, products, ["product_name"])
-    orders = join_lookup(orders, customers, ["customer_id"])
-    place = ["customer_id", "country"]
-    orders = join_lookup(orders, visits.select(*place, "orders_here"), place)
-
-    usual_price = F.try_divide("product_price_sum", "product_price_count")
-    usual_units = _blend("customer_units", _blend("product_units", F.lit(mean_units or 0.0)))
+    mean_units, units_variance = history.agg(F.avg(_log_units()), F.var_pop(_log_units())).first()
+    usual_units = _blend_units("customer", _blend_units("product", F.lit(mean_units or 0.0)))
     rarity = (F.col("orders_at_home") + 0.5) / (F.coalesce("orders_here", F.lit(0)) + 0.5)
-    scores = {
+    parts = {
         "quantity": F.when(F.col("quantity") == 0, flag_from).otherwise(
-            _surprise(units - usual_units, F.lit(units_variance or 0.0))
+            _surprise(_log_units() - usual_units, F.lit(units_variance or 0.0))
         ),
         "price": F.when(F.col("price") <= 0, flag_from).otherwise(
-            _surprise(price - usual_price, F.col("product_price_variance"))
+            _surprise(F.log("price") - F.col("usual_price"), F.col("price_variance"))
         ),
         "country": F.when(F.isnotnull("country"), F.log(rarity)),
     }
-    parts = {name: F.coalesce(score, F.lit(0.0)) for name, score in scores.items()}
-    score = sum(parts.values())
-    largest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
-    return orders.select(
+    scored = _with_profiles(feed, history).select(
         *feed.columns,
-        *(part.alias(f"{name}_score") for name, part in parts.items()),
-        score.alias("score"),
-        F.when(score > 0, largest["name"]).alias("main_reason"),
-        (score >= flag_from).alias("flagged"),
+        *(F.coalesce(part, F.lit(0.0)).alias(f"{name}_score") for name, part in parts.items()),
+    )
+    score = sum(F.col(f"{name}_score") for name in parts)
+    largest = F.greatest(
+        *(F.struct(F.col(f"{name}_score").alias("size"), F.lit(name).alias("of")) for name in parts)
+    )
+    return scored.withColumns(
+        {
+            "score": score,
+            "main_reason": F.when(score > 0, largest["of"]),
+            "flagged": score >= flag_from,
+        }
     )
 
 
-def _log_if_positive(value: Column) -> Column:
-    return F.when(value > 0, F.log(value))
+def _with_profiles(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Add what the history says about each order's product, customer and their country."""
+    products = materialize(
+        history.where("product_name IS NOT NULL")
+        .groupBy("product_name")
+        .agg(
+            F.avg(F.log("price")).alias("usual_price"),
+            F.var_pop(F.log("price")).alias("price_variance"),
+            F.count(_log_units()).alias("product_orders"),
+            F.sum(_log_units()).alias("product_units"),
+        )
+    )
+    place = ["customer_id", "country"]
+    places = materialize(
+        history.where("customer_id IS NOT NULL")
+        .groupBy(place)
+        .agg(
+            F.count("country").alias("orders_here"),
+            F.count(_log_units()).alias("customer_orders"),
+            F.sum(_log_units()).alias("customer_units"),
+        )
+    )
+    customers = materialize(
+        places.groupBy("customer_id").agg(
+            F.max("orders_here").alias("orders_at_home"),
+            F.sum("customer_orders").alias("customer_orders"),
+            F.sum("customer_units").alias("customer_units"),
+        )
+    )
+    feed = join_lookup(feed, products, ["product_name"])
+    feed = join_lookup(feed, customers, ["customer_id"])
+    return join_lookup(feed, places.select(*place, "orders_here"), place)
 
 
-def _moments(name: str, value: Column) -> list[Column]:
-    return [
-        F.count(value).alias(f"{name}_count"),
-        F.sum(value).alias(f"{name}_sum"),
-        F.var_pop(value).alias(f"{name}_variance"),
-    ]
+def _log_units() -> Column:
+    """Null for zero units, as the logarithm is for any price that is not positive."""
+    return F.log(F.abs(F.col("quantity").cast("double")))
 
 
-def _blend(name: str, prior: Column) -> Column:
-    """The mean of a history, drawn towards ``prior`` while that history is short or missing."""
-    total, count = (F.coalesce(f"{name}_{moment}", F.lit(0)) for moment in ("sum", "count"))
+def _blend_units(whose: str, prior: Column) -> Column:
+    """The mean log units of a history, drawn towards ``prior`` while it is short or missing."""
+    total, count = (F.coalesce(f"{whose}_{name}", F.lit(0)) for name in ("units", "orders"))
     return (total + PRIOR_ORDERS * prior) / (count + PRIOR_ORDERS)
 
 

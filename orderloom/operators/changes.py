@@ -24,7 +24,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes.dropna(subset="order_id"), ["order_id"], CHANGE_ORDER)
 
 
-def judge_changes(changes: DataFrame) -> DataFrame:
+def screen_changes(changes: DataFrame) -> DataFrame:
     """One row per change, with a ``reason`` if it has no key of its own within its batch.
 
     The reason is ``missing_order_id``, ``repeated_order_id``, or null for a usable change.
@@ -39,8 +39,8 @@ def judge_changes(changes: DataFrame) -> DataFrame:
         F.isnull("is_sole"), "repeated_order_id"
     )
     # Joining back on the unique change_id keeps a much-changed order out of any single task.
-    judged = changes.distinct().join(sole_changes, "change_id", "left")
-    return judged.select(*changes.columns, reason.alias("reason"))
+    screened = changes.dropDuplicates(["change_id"]).join(sole_changes, "change_id", "left")
+    return screened.select(*changes.columns, reason.alias("reason"))
 
 
 def order_version_history(changes: DataFrame) -> DataFrame:

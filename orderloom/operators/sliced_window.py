@@ -38,7 +38,9 @@ class SlicedWindow:
         """Slice every group. For rows that form only a few groups, or a single one."""
         ranges = rows.repartitionByRange(*self._keys, *self._order)
         # Spark picks the ranges anew for each evaluation; storing the rows fixes them.
-        return materialize(ranges.withColumns({IS_SLICED: F.lit(True), SLICE: F.spark_partition_id()}))
+        return materialize(
+            ranges.withColumns({IS_SLICED: F.lit(True), SLICE: F.spark_partition_id()})
+        )
 
     def slice_heavy(self, rows: DataFrame, *, copies_matter: bool = True) -> DataFrame:
         """Slice the heavy groups and leave the others whole.

@@ -5,7 +5,7 @@ from decimal import localcontext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.changes import judge_changes
+from orderloom.operators.changes import screen_changes
 from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.skew import prefilter
 from orderloom.operators.totals import as_totals, sales_totals
@@ -39,11 +39,11 @@ def merge_batches(
     batches = pending_batches(changes, target, feed_name)
     if not batches:
         return
-    judged = materialize(judge_changes(in_batches(changes, batches)), partition_by=["batch_no"])
-    rejects.merge(judged.where("reason IS NOT NULL"), ["change_id"])
-    accounts = _draw_up_accounts(judged, target.read())
+    screened = materialize(screen_changes(in_batches(changes, batches)), partition_by=["batch_no"])
+    rejects.merge(screened.where("reason IS NOT NULL"), ["change_id"])
+    accounts = _draw_up_accounts(screened, target.read())
     for batch in batches:
-        accepted = in_batches(judged, [batch]).where("reason IS NULL").drop("reason")
+        accepted = in_batches(screened, [batch]).where("reason IS NULL").drop("reason")
         account = accounts[batch.number]
         target.merge(as_enriched_orders(accepted), KEY, batch_id=batch.id, details=account)
     for table in (target, rejects):
@@ -54,15 +54,16 @@ def merge_batches(
 def batch_accounts(target: VersionedTable, feed_name: str = "changes") -> DataFrame:
     """For each merged batch: its changes by outcome, and the table's rows and revenue after it."""
     writes = target.history().where(F.col("batch_id").startswith(f"{feed_name}/"))
-    figures = (F.col("details")[name].cast(kind).alias(name) for name, kind in ACCOUNT_COLUMNS.items())
-    return writes.select(*figures).orderBy("batch_no")
+    return writes.select(
+        *(F.col("details")[name].cast(kind).alias(name) for name, kind in ACCOUNT_COLUMNS.items())
+    ).orderBy("batch_no")
 
 
-def _draw_up_accounts(judged: DataFrame, current: DataFrame) -> dict[int, dict[str, object]]:
+def _draw_up_accounts(screened: DataFrame, current: DataFrame) -> dict[int, dict[str, object]]:
     """The account of each batch, found by running the table's totals through their effects."""
     balance = {name: value or 0 for name, value in sales_totals(current).first().asDict().items()}
     accounts = {}
-    for batch in sorted(_effects(judged, current).collect()):
+    for batch in sorted(_effects(screened, current).collect()):
         with localcontext(prec=38):
             balance = {name: balance[name] + batch[name] for name in _BALANCES}
         accounts[batch.batch_no] = {
@@ -77,13 +78,13 @@ def _draw_up_accounts(judged: DataFrame, current: DataFrame) -> dict[int, dict[s
     return accounts
 
 
-def _effects(judged: DataFrame, current: DataFrame) -> DataFrame:
+def _effects(screened: DataFrame, current: DataFrame) -> DataFrame:
     """One row per batch with what it does to the table, all from a single pass over that table.
 
     An accepted change replaces the previous state of its order: the change of an earlier batch,
     or else the order's current rows. A window therefore holds at most one row per batch.
     """
-    accepted = enrich_sales(judged.where("reason IS NULL"))
+    accepted = enrich_sales(screened.where("reason IS NULL"))
     states = as_totals(accepted, "order_id", "batch_no").unionByName(
         sales_totals(prefilter(current, accepted, KEY), "order_id"), allowMissingColumns=True
     )
@@ -101,5 +102,5 @@ def _effects(judged: DataFrame, current: DataFrame) -> DataFrame:
             *differences,
         )
     )
-    sizes = judged.groupBy("batch_no").agg(F.count("*").alias("num_changes"))
+    sizes = screened.groupBy("batch_no").agg(F.count("*").alias("num_changes"))
     return sizes.join(effects, "batch_no", "left").fillna(0)

@@ -52,7 +52,9 @@ def _snapshot(totals: DataFrame, batch_no: int | None) -> DataFrame:
     )
 
 
-def _journal_entries(enriched: DataFrame, posted: DataFrame | None, changes: DataFrame) -> DataFrame:
+def _journal_entries(
+    enriched: DataFrame, posted: DataFrame | None, changes: DataFrame
+) -> DataFrame:
     """The entries for those changes that are newer than all that came before them.
 
     Each order's states are lined up: its original rows, those posted earlier, and its latest

@@ -30,7 +30,8 @@ def reload_touched_months(
     added = target.rows_written(target.append(enrich_delivered(feed), batch_id=batch_id))
     increase = sales_totals(added, *MONTH)
     touched = join_null_safe(report.read(), increase, MONTH, "left_semi")
-    restated = report.merge(roll_up(touched.unionByName(increase), *MONTH), MONTH, batch_id=batch_id)
+    new_totals = roll_up(touched.unionByName(increase), *MONTH)
+    restated = report.merge(new_totals, MONTH, batch_id=batch_id)
     report.compact_if_due()
 
     def figures(months: DataFrame, when: str) -> DataFrame:

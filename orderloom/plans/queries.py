@@ -18,6 +18,7 @@ from orderloom.plans import (
     monthly,
     refresh,
 )
+from orderloom.quality.reconcile import reconcile
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources import tables
 from orderloom.sources.inputs import (
@@ -57,7 +58,7 @@ def refresh_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
         "ship_to": ["ship_to.city AS ship_city", "ship_to.postcode AS ship_postcode"],
         "coupons": ["array_size(coupons) AS num_coupons"],
     }
-    return stored.selectExpr(*(shown for name in stored.columns for shown in flat.get(name, [name])))
+    return stored.selectExpr(*(part for name in stored.columns for part in flat.get(name, [name])))
 
 
 def quality_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +136,13 @@ def rollback_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select(*ORDER_COLUMNS, "total_amount")
 
 
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the corrections, and compare each month with the table's version before that."""
+    target = published_target(enriched_orders(spark, data_dir))
+    merged = merge.merge_changes(order_changes(spark, data_dir), target)
+    return reconcile(target.read(merged.version - 1), target.read(), monthly.MONTH)
+
+
 def merge_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the corrections alter, and how."""
     changes = order_changes(spark, data_dir)

@@ -10,7 +10,7 @@ WITH checked AS (
             OR coalesce(category, '') SIMILAR TO ' *'
             OR coalesce(country, '') SIMILAR TO ' *' AS blank_text
     FROM raw_orders
-), judged AS (
+), screened AS (
     SELECT
         *,
         nullif(concat_ws(
@@ -30,4 +30,4 @@ SELECT
         AS total_amount,
     if(failed_rules IS NULL, 'published', 'quarantined') AS destination,
     failed_rules
-FROM judged
+FROM screened

@@ -54,7 +54,8 @@ def run_workflow(spark: SparkSession, inbox: str, tables: WorkflowTables, run_id
         totals = sales_totals(table_scan(spark, tables.enriched), "country", "category")
         figures.overwrite(headline_figures(materialize(totals)), batch_id=run_id)
 
-    for task, name in ((ingest, tables.source), (refresh, tables.enriched), (report, tables.figures)):
+    outputs = {ingest: tables.source, refresh: tables.enriched, report: tables.figures}
+    for task, name in outputs.items():
         output = VersionedTable(spark, name)
         if output.write_of(run_id):
             log.info("run %s: %s is already done", run_id, task.__name__)

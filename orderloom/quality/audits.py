@@ -18,11 +18,11 @@ def duplicate_order_audit(orders: DataFrame) -> DataFrame:
     ``kind`` is ``copy`` if all its rows are equal and ``conflict`` if not. ``surplus_amount``
     is the revenue that is counted again because of exact copies.
     """
-    surplus = F.coalesce(F.sum(total_amount()) - total_amount(), F.lit(0))
+    surplus = F.coalesce(F.col("sales") - total_amount(), F.lit(0))
     variants = (
         orders.where("order_id IS NOT NULL")
         .groupBy(*ORDER_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.sum(total_amount()).alias("sales"), surplus.alias("surplus"))
+        .agg(F.count("*").alias("copies"), F.sum(total_amount()).alias("sales"))
     )
     return (
         variants.groupBy("order_id")
@@ -30,7 +30,7 @@ def duplicate_order_audit(orders: DataFrame) -> DataFrame:
             F.sum("copies").alias("num_rows"),
             F.count("*").alias("num_variants"),
             F.when(F.count("*") == 1, "copy").otherwise("conflict").alias("kind"),
-            cast_like(F.sum("surplus"), variants, "sales").alias("surplus_amount"),
+            cast_like(F.sum(surplus), variants, "sales").alias("surplus_amount"),
         )
         .where("num_rows > 1")
     )

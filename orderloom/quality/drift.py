@@ -52,24 +52,23 @@ def batch_mix_drift(
     """
     known = _value_counts(baseline, dimensions).withColumnRenamed("count", "known")
     seen = _value_counts(feed, dimensions, "batch_no").withColumnRenamed("count", "seen")
-    sizes = (
-        seen.groupBy("batch_no", "dimension")
-        .agg(F.sum("seen").alias("all_seen"))
-        .join(known.groupBy("dimension").agg(F.sum("known").alias("all_known")), "dimension", "left")
+    sizes = join_null_safe(
+        seen.groupBy("batch_no", "dimension").agg(F.sum("seen").alias("all_seen")),
+        known.groupBy("dimension").agg(F.sum("known").alias("all_known")),
+        ["dimension"],
+        "left",
     )
     known_share = F.coalesce(F.col("known") / F.col("all_known"), F.lit(0))
     differences = F.sum(F.abs(F.col("seen") / F.col("all_seen") - known_share))
     # Values that the batch lacks are not paired with it: together they hold whatever part of
     # the baseline the batch's own values leave over.
     left_over = 1 - F.coalesce(F.sum("known"), F.lit(0)) / F.max("all_known")
+    distance = F.least((differences + F.coalesce(left_over, F.lit(0))) / 2, F.lit(1))
+    paired = join_null_safe(seen, known, ["dimension", "value"], "left")
     return (
-        join_null_safe(seen, known, ["dimension", "value"], "left")
-        .join(sizes, ["batch_no", "dimension"])
+        join_null_safe(paired, sizes, ["batch_no", "dimension"], "inner")
         .groupBy("batch_no", "dimension")
-        .agg(
-            F.least((differences + F.coalesce(left_over, F.lit(0))) / 2, F.lit(1)).alias("distance"),
-            F.count_if(F.isnull("known")).alias("new_values"),
-        )
+        .agg(distance.alias("distance"), F.count_if(F.isnull("known")).alias("new_values"))
     )
 
 

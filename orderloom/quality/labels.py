@@ -12,18 +12,23 @@ from orderloom.sources.scratch import materialize
 LABEL_COLUMNS = ("country", "category", "product_name")
 
 
-def label_spellings(orders: DataFrame, names: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+def label_spellings(
+    rows: DataFrame, names: Sequence[str] = LABEL_COLUMNS, weight: str | None = None
+) -> DataFrame:
     """Every spelling in the named columns, with its rows and its standard spelling.
 
     Spellings match if they differ only in case, Unicode form or white space at the ends. The
     standard is the matching spelling with the most rows; ties go to the first in sort order.
+    If the input is already aggregated, ``weight`` names the column that counts its rows.
+
     Rows are counted first, so only distinct spellings are normalized and ranked.
     """
     counts = (
-        orders.unpivot([], list(names), "column_name", "spelling")
+        rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+        .unpivot("_weight", list(names), "column_name", "spelling")
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
-        .agg(F.count("*").alias("num_rows"))
+        .agg(F.sum("_weight").alias("num_rows"))
         .withColumn("key", spelling_key("spelling"))
     )
     matching = Window.partitionBy("column_name", "key").orderBy(F.desc("num_rows"), "spelling")
@@ -31,16 +36,19 @@ def label_spellings(orders: DataFrame, names: Sequence[str] = LABEL_COLUMNS) ->
     return counts.select("column_name", "spelling", standard, "num_rows")
 
 
-def standardize_labels(orders: DataFrame, names: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """The same orders, with each label in the named columns in its standard spelling."""
-    repairs = materialize(label_spellings(orders, names).where("spelling != standard_spelling"))
+def standardize_labels(
+    rows: DataFrame, names: Sequence[str] = LABEL_COLUMNS, weight: str | None = None
+) -> DataFrame:
+    """The same rows, with each label in the named columns in its standard spelling."""
+    spellings = label_spellings(rows, names, weight)
+    repairs = materialize(spellings.where("spelling != standard_spelling"))
     for name in names:
         lookup = repairs.where(F.col("column_name") == name).select(
             F.col("spelling").alias(name), "standard_spelling"
         )
-        orders = (
-            join_lookup(orders, lookup, [name])
+        rows = (
+            join_lookup(rows, lookup, [name])
             .withColumn(name, F.coalesce("standard_spelling", name))
             .drop("standard_spelling")
         )
-    return orders
+    return rows

@@ -76,8 +76,9 @@ def cohort_retention(enriched: DataFrame) -> DataFrame:
     known = enriched.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
     # With one row per customer and month, a count of rows is a count of distinct customers.
     active = sales_totals(known, "customer_id", F.trunc("order_date", "month").alias("active_in"))
+    first_month = F.min("active_in").over(Window.partitionBy("customer_id"))
     cells = (
-        active.withColumn("cohort_month", F.min("active_in").over(Window.partitionBy("customer_id")))
+        active.withColumn("cohort_month", first_month)
         .withColumn("months_since", F.months_between("active_in", "cohort_month").cast("int"))
         .groupBy("cohort_month", "months_since")
         .agg(
@@ -109,13 +110,14 @@ def return_matching(orders: DataFrame) -> DataFrame:
     item = ["customer_id", "product_name"]
     day = [*item, "order_date"]
     is_return = F.col("quantity") < 0
-    returns = orders.where(is_return).select("order_id", "order_date", *item, "quantity")
+    returns = orders.where(is_return).select("order_id", "order_date", *item, "quantity", "price")
     purchase = F.when(F.col("quantity") > 0, F.struct("order_date", "order_id", "price"))
+    latest_purchase = F.max("purchase").over(Window.partitionBy(item).orderBy("order_date"))
     matches = (
         prefilter(orders.dropna(subset=day), returns, item)
         .groupBy(day)
         .agg(F.max(purchase).alias("purchase"), F.bool_or(is_return).alias("has_return"))
-        .withColumn("purchase", F.max("purchase").over(Window.partitionBy(item).orderBy("order_date")))
+        .withColumn("purchase", latest_purchase)
         .where("has_return AND purchase IS NOT NULL")
         .select(
             *day,
@@ -126,3 +128,32 @@ def return_matching(orders: DataFrame) -> DataFrame:
         )
     )
     return join_lookup(returns, materialize(matches), day)
+
+
+def product_return_rates(orders: DataFrame) -> DataFrame:
+    """For each product with returns: the share of its units that came back, and how.
+
+    ``num_unmatched`` counts the returns that no purchase explains, and ``num_overpaid`` those
+    refunded at more than the purchase price.
+    """
+    named = orders.where("product_name IS NOT NULL")
+    sold = named.groupBy("product_name").agg(
+        F.sum(F.greatest("quantity", F.lit(0))).alias("units_sold")
+    )
+    returned = (
+        return_matching(named)
+        .groupBy("product_name")
+        .agg(
+            (-F.sum("quantity")).alias("units_returned"),
+            F.count("*").alias("num_returns"),
+            F.count_if(F.isnull("purchase_date")).alias("num_unmatched"),
+            F.count_if(F.col("price") > F.col("purchase_price")).alias("num_overpaid"),
+            F.avg("days_held").alias("avg_days_held"),
+        )
+    )
+    return sold.join(returned, "product_name").select(
+        *sold.columns,
+        "units_returned",
+        F.try_divide("units_returned", "units_sold").alias("return_rate"),
+        *returned.columns[2:],
+    )

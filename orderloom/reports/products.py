@@ -92,7 +92,7 @@ def price_volume_bridge(enriched: DataFrame, old_year: int, new_year: int) -> Da
 def _scale_to_cents(amount: Column, numerator: Column, denominator: Column) -> Column:
     """A positive amount times a fraction, to the cent, with halves going away from zero.
 
-    Works in whole numbers, because a decimal division would round a first time at six places.
+    Works in whole numbers, because a decimal division would already be inexact at six places.
     """
     whole = "decimal(38,0)"
     dividend = (amount * 200).cast(whole) * F.abs(numerator) + denominator

@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.totals import roll_up, sales_totals
+from orderloom.quality.labels import standardize_labels
 from orderloom.reports import customers, estimates, products, sales, trends
 from orderloom.sources.inputs import enriched_orders, raw_orders
+from orderloom.sources.scratch import materialize
+
+
+def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with all seven derived columns, without storing anything."""
+    return enriched_orders(spark, data_dir)
 
 
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +44,13 @@ def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_country(enriched_orders(spark, data_dir))
 
 
+def standardized_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report, with all spellings of a country brought together in one row."""
+    totals = materialize(sales_totals(enriched_orders(spark, data_dir), "country"))
+    standardized = standardize_labels(totals, ["country"], weight="num_rows")
+    return sales.country_report(roll_up(standardized, "country"))
+
+
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's orders, sales and units."""
     return sales.sales_by_category(enriched_orders(spark, data_dir))
@@ -98,7 +113,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return with the purchase that it most likely undoes."""
-    return customers.return_matching(raw_orders(spark, data_dir))
+    return customers.return_matching(raw_orders(spark, data_dir)).drop("price")
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back, and how many of its refunds look wrong."""
+    return customers.product_return_rates(raw_orders(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def monthly_sales_growth(enriched: DataFrame) -> DataFrame:
     """
     months = sales_totals(enriched.dropna(subset="order_date"), "category", "year", "month")
     timeline = Window.partitionBy("category").orderBy(F.col("year") * 12 + F.col("month"))
-    year_to_date = F.sum("total_sales").over(Window.partitionBy("category", "year").orderBy("month"))
+    calendar_year = Window.partitionBy("category", "year").orderBy("month")
+    year_to_date = F.sum("total_sales").over(calendar_year)
 
     def sales_earlier(num_months: int) -> Column:
         return F.max("total_sales").over(timeline.rangeBetween(-num_months, -num_months))

@@ -1,8 +1,8 @@
 """Parsing the lines of CSV files strictly, against a declared schema.
 
-Spark's CSV parser is too forgiving for money: it reads ``28,50`` as 2850, rounds ``29.997`` and
+Spark's CSV parser is too forgiving for money: it reads ``28,50`` as 2850, ``29.997`` as 30 and
 lets an open quote pass. Here each field must have exactly the form of its declared type. Empty
-fields are null, and nothing is trimmed. A line is judged alone and by built-in expressions, so a
+fields are null, and nothing is trimmed. A line is parsed alone and by built-in expressions, so a
 file of any size is spread over many tasks, and streams work like batches.
 
 The input has the columns ``line_no`` and ``line_text``; any others pass through.
@@ -36,7 +36,7 @@ def is_skipped() -> Column:
 
 def good_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
     """The good lines, with their typed columns in place of their text."""
-    return _judge(lines, schema).where("reason IS NULL").drop("line_text", "reason")
+    return _with_reason(lines, schema).where("reason IS NULL").drop("line_text", "reason")
 
 
 def bad_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
@@ -46,7 +46,7 @@ def bad_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
     otherwise the name of the first field that does not fit.
     """
     doubtful = lines.where(~_is_surely_good(schema))
-    return _judge(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
+    return _with_reason(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
 
 
 def trusted_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
@@ -54,7 +54,7 @@ def trusted_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
     return _parse(lines, schema).drop("line_text", "_fields")
 
 
-def _judge(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def _with_reason(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """The parsed data lines, with a ``reason`` that is null for the good ones."""
     has_structure = _matches(F.col("line_text"), ",".join([_FIELD] * len(schema)))
     reason = F.when(_is_surely_good(schema), None).when(~has_structure, "structure")
@@ -64,8 +64,8 @@ def _judge(lines: DataFrame, schema: T.StructType) -> DataFrame:
             fits = _matches(text, form.allowed) & column(field.name).isNotNull()
             reason = reason.when(text.isNotNull() & ~fits, field.name)
     # Behind a generator, a filter on the reason is not rewritten into one parse per field.
-    judged = _parse(lines, schema).withColumn("reason", F.explode_outer(F.array(reason)))
-    return judged.drop("_fields")
+    screened = _parse(lines, schema).withColumn("reason", F.explode_outer(F.array(reason)))
+    return screened.drop("_fields")
 
 
 def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -90,7 +90,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _is_surely_good(schema: T.StructType) -> Column:
     """A single match that settles nearly all good lines, and never holds for a bad one."""
-    fields = (f'(?:{form.sure}|"(?:{form.sure})?"|)' if form else _FIELD for form in map(_form, schema))
+    forms = map(_form, schema)
+    fields = (f'(?:{form.sure}|"(?:{form.sure})?"|)' if form else _FIELD for form in forms)
     return _matches(F.col("line_text"), ",".join(fields))
 
 

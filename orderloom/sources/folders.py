@@ -6,14 +6,18 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session can reach. It need not exist yet."""
+    """A folder on any file system that the session can reach. It need not exist yet.
+
+    ``path`` is absolute and names the file system.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._spark = spark
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._to_path(self.path)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._to_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = self._files.makeQualified(given)
+        self.path: str = self._folder.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
@@ -29,9 +33,13 @@ class Folder:
         self._files.deleteOnExit(made._folder)
         return made
 
+    def is_file(self) -> bool:
+        """Whether the path in fact names a file."""
+        return self._files.isFile(self._folder)
+
     def depth(self) -> int:
         """The number of parts in the folder's absolute path."""
-        return self._files.makeQualified(self._folder).depth()
+        return self._folder.depth()
 
     def names(self) -> list[str]:
         """The sorted names of the files and subfolders; none if the folder is missing."""

@@ -65,7 +65,8 @@ class History:
         self._trail: list[tuple[str | None, int | None]] = []
         self.latest: Write | None = None
         if folder.has(self._file_name(0)):
-            entries = sorted(self.read().select("version", "batch_id", "restored_version").collect())
+            entries = self.read().select("version", "batch_id", "restored_version").collect()
+            entries.sort()
             self._trail = [(entry.batch_id, entry.restored_version) for entry in entries]
             self.latest = self.at(entries[-1].version)
 

@@ -1,12 +1,11 @@
 """The input tables in a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.operators.enrich import enrich_sales
+from orderloom.sources.folders import Folder
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -51,7 +50,8 @@ def parquet_stream(
 
     A backlog is worked off in micro-batches of at most ``files_per_batch`` files.
     """
-    # The file source refuses the plain path of a single file, but takes a pattern matching it.
-    pattern = re.sub(r"\.parquet$", "{.parquet}", path)
+    if Folder(spark, path).is_file():
+        # The file source refuses the plain path of a file, but takes a pattern that matches it.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(path)

@@ -198,7 +198,7 @@ class VersionedTable:
         )
 
     def undo_last_load(self) -> Write:
-        """Restore the version before the last overwrite, append or merge that is still in effect."""
+        """Restore the version before the last overwrite, append or merge still in effect."""
         writes = map(self.write_at, self._history.versions_in_effect())
         last = next((write.version for write in writes if write.operation != "compact"), 0)
         if last == 0:
@@ -313,28 +313,31 @@ class VersionedTable:
             num_columns=len(StructType.fromDDL(contents.ddl)),
             batch_id=batch_id,
             restored_version=restored_version,
-            details={key: str(value) for key, value in (details or {}).items() if value is not None},
+            details={name: str(note) for name, note in (details or {}).items() if note is not None},
             contents=contents,
         )
         self._history.add(write)
-        self._define_view()
+        self._define_view(just_written=True)
         log.info("%s version %d: %s of %d rows", self.name, write.version, operation, rows_written)
         return write
 
-    def _define_view(self) -> None:
+    def _define_view(self, just_written: bool = False) -> None:
         """Point the published name at the newest recorded write.
 
         This also repairs a stop between recording and publishing, and registers the table again
         in a catalog that does not outlive the session.
         """
-        view, catalog = self.name.sql, self.spark.catalog
-        comment = f"version {self.latest.version}"
-        if not catalog.tableExists(view):
-            select = self._select(self.latest.contents)
-            self.spark.sql(f"CREATE VIEW {view} COMMENT '{comment}' AS {select}")
-        elif catalog.getTable(view).description != comment:
-            self.spark.sql(f"ALTER VIEW {view} AS {self._select(self.latest.contents)}")
-            self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES (comment = '{comment}')")
+        view, select = self.name.sql, self._select(self.latest.contents)
+        stamp = f"TBLPROPERTIES ('orderloom.version' = '{self.latest.version}')"
+        if not self.spark.catalog.tableExists(view):
+            self.spark.sql(f"CREATE VIEW {view} {stamp} AS {select}")
+        elif just_written or self._version_of_view() < self.latest.version:
+            self.spark.sql(f"ALTER VIEW {view} AS {select}")
+            self.spark.sql(f"ALTER VIEW {view} SET {stamp}")
+
+    def _version_of_view(self) -> int:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name.sql}").collect())
+        return int(properties["orderloom.version"])
 
     def _read_loads(self, contents: Contents, load_ids: list[str]) -> DataFrame:
         return self.spark.sql(self._select(Contents(contents.ddl, contents.partition_by, load_ids)))
@@ -389,7 +392,7 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:
     """Give existing Parquet data a table name. It is not copied, and the table does not own it."""
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=Folder(spark, path).path, source="parquet")
 
 
 def verify_table(spark: SparkSession, name: str, expected_rows: int | None = None) -> DataFrame:

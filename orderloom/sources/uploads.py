@@ -13,25 +13,32 @@ def read_upload_lines(spark: SparkSession, inbox: str) -> DataFrame:
 
     ``file_id`` names the upload: a file directly in the inbox, or a subfolder that holds one
     upload in several parts, each with a header. Lines are numbered from 1 in each file.
+    """
+    return number_lines(_with_origin(spark.read.text(inbox, recursiveFileLookup=True)), inbox)
+
+
+def stream_uploads(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The lines of files arriving under a folder. Pass each micro-batch to ``number_lines``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_origin(reader.text(inbox, recursiveFileLookup=True))
+
 
-    Large files are read in splits. A first pass counts the lines of each split, which lets the
-    second number all lines without sorting or moving them. Both must split the files alike, so
-    leave the session's ``spark.sql.files`` settings alone while the result is in use.
+def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
+    """Number lines that come straight from a scan of whole files.
+
+    Large files are read in splits. The lines of a split get consecutive ids, and the sizes of the
+    splits turn those into line numbers, so no file is sorted or gathered in one task.
     """
     split = ["path", "split_start"]
-    lines = spark.read.text(inbox, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
-    )
+    # Stored, because Spark would cut the files differently after executors have come or gone.
+    lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     lines_so_far = F.sum("num_lines").over(Window.partitionBy("path").orderBy("split_start"))
     splits = (
         lines.groupBy(split)
         .agg(F.count("*").alias("num_lines"), F.max("row_id").alias("last_row_id"))
         .select(
             *split,
-            _upload_name(Folder(spark, inbox)).alias("file_id"),
+            _upload_name(Folder(lines.sparkSession, inbox)).alias("file_id"),
             (lines_so_far - F.col("last_row_id")).alias("shift"),
         )
     )
@@ -40,6 +47,14 @@ def read_upload_lines(spark: SparkSession, inbox: str) -> DataFrame:
     )
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _upload_name(inbox: Folder) -> Column:
     """The first part of ``path`` below the inbox."""
     parts = F.split(F.parse_url("path", F.lit("PATH")), "/")

@@ -9,6 +9,7 @@ from orderloom.plans.merge import merge_newer_changes
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.csv_lines import bad_lines, good_rows
 from orderloom.sources.tables import VersionedTable
+from orderloom.sources.uploads import number_lines, stream_uploads
 from orderloom.streaming.sinks import StreamOptions, start_appending, start_applying
 
 
@@ -27,6 +28,19 @@ def start_csv_ingest(
     ]
 
 
+def start_watching_inbox(
+    inbox: str, source: VersionedTable, quarantine: VersionedTable, options: StreamOptions
+) -> StreamingQuery:
+    """The same for CSV files that are put into a folder. Each must appear there complete."""
+
+    def load(scanned: DataFrame, batch_id: str) -> None:
+        lines = number_lines(scanned, inbox)
+        quarantine.append(bad_lines(lines), batch_id=batch_id)
+        source.append(good_rows(lines).drop(*lines.columns), batch_id=batch_id)
+
+    return start_applying(stream_uploads(source.spark, inbox), source, load, options)
+
+
 def start_dropping_resends(
     feed: DataFrame, target: VersionedTable, options: StreamOptions
 ) -> StreamingQuery:
@@ -36,11 +50,13 @@ def start_dropping_resends(
     the record of what has been seen. Partition it by year and month.
     """
     target.create_if_missing(enrich_sales(feed.select(*ORDER_COLUMNS)).schema)
-    return start_applying(feed, target, lambda batch: append_unseen_orders(batch, target), options)
+    return start_applying(feed, target, lambda rows, _: append_unseen_orders(rows, target), options)
 
 
 def start_merging(
     changes: DataFrame, target: VersionedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Merge arriving changes into a target with change tracking; the latest change wins."""
-    return start_applying(changes, target, lambda batch: merge_newer_changes(batch, target), options)
+    return start_applying(
+        changes, target, lambda rows, _: merge_newer_changes(rows, target), options
+    )

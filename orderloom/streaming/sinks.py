@@ -42,24 +42,30 @@ def start_upserting(
     groups: DataFrame, table: VersionedTable, keys: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, writing only the groups that changed."""
+
+    def upsert(changed: DataFrame, _batch_id: str) -> None:
+        # A repeated micro-batch is merged again, because Spark rebuilds its state by running it.
+        table.merge(changed, keys)
+
     table.create_if_missing(groups.schema)
     with _shuffle_partitions(groups.sparkSession, options.state_partitions):
-        return start_applying(groups, table, lambda changed: table.merge(changed, keys), options)
+        return start_applying(groups, table, upsert, options)
 
 
 def start_applying(
     rows: DataFrame,
     table: VersionedTable,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[DataFrame, str], object],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Let ``apply`` write each micro-batch to the table.
+    """Let ``apply`` write each micro-batch to the table, given the rows and a batch id.
 
-    Spark offers an interrupted micro-batch again, so applying one twice must do no harm.
+    Spark offers an interrupted micro-batch again under the same id, and that must do no harm.
     """
 
-    def write_batch(batch: DataFrame, _batch_no: int) -> None:
-        apply(batch)
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"stream-{stream_id}/{batch_no}")
         table.compact_if_due(more_to_come=True)
 
     return _writer(rows, table.name, options).outputMode("update").foreachBatch(write_batch).start()

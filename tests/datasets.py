@@ -48,7 +48,7 @@ CHOICES = {
     "customer_id": [None, 7, 7, 7, 7, 0, -1, 2, 3, 4, 5, 2**62],
     "product_name": [None, "", " ", "Lamp", "Lamp", "Lamp", "lamp", 'TV 27", flat', "Ｚ", "🌿"]
     + ["Café", f"Cafe{ACUTE}", "CAFÉ ", "long " * 900],
-    "category": [None, "", "Home", "Home", "Home", "home", f"Home{NO_BREAK_SPACE}", "Tools, Hardware"],
+    "category": [None, "", "Home", "Home", "Home", "home", f"Home{NO_BREAK_SPACE}", "Tools, Etc"],
     "quantity": [None, -3, -1, 0, 1, 1, 1, 2, 4, 5, 9, 10, 2**31 - 1, -(2**31)],
     "price": [None, *map(Decimal, PRICES.split())],
     "country": [None, "", "  ", "Chile", "Chile", "Chile", "CHILE", "Perú", "Вельмарра"],

@@ -88,9 +88,10 @@ def _tuples(rows):
 
 
 def _sort_key(row):
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float | Decimal)]
+    exact += [(False, f"{value:.2f}") for value in row if isinstance(value, Decimal)]
     inexact = [f"{value:.6e}" for value in row if isinstance(value, float)]
-    return [(is_null, f"{value:.2f}" if isinstance(value, Decimal) else str(value)) for is_null, value in exact], inexact
+    return [value is None for value in row], exact, inexact
 
 
 def _same_value(got, wanted):

@@ -60,7 +60,7 @@ def convert_by_hand(name, text):
     return int(text) if re.fullmatch("-?[0-9]+", text) and -limit <= int(text) < limit else None
 
 
-def judge_by_hand(line):
+def parse_by_hand(line):
     """The typed values of a good line, or the reason of a bad one."""
     fields = split_by_hand(line)
     if fields is None or len(fields) != len(ORDER_COLUMNS):
@@ -76,9 +76,9 @@ def judge_by_hand(line):
     return tuple(typed)
 
 
-def test_lines_are_judged_like_by_a_reader_written_by_hand(spark):
+def test_lines_are_parsed_like_by_a_reader_written_by_hand(spark):
     rng = random.Random(3)
-    alphabet = ['"', '"', '""', ",", " ", "a", "\\", "\t", "\0", "\r", "\n", "#", "'", BYTE_ORDER_MARK]
+    alphabet = ['"', '"', '""', *", a\\\t\0\r\n#'", BYTE_ORDER_MARK]
 
     def noise():
         text = "".join(rng.choices(alphabet, k=rng.randrange(4)))
@@ -94,7 +94,7 @@ def test_lines_are_judged_like_by_a_reader_written_by_hand(spark):
     verdicts += [(row.line_no, row[2:]) for row in good_rows(lines).collect()]
     assert len(verdicts) == len(dict(verdicts)) == len(texts)
     for line_no, verdict in verdicts:
-        assert verdict == judge_by_hand(texts[line_no - 2]), repr(texts[line_no - 2])
+        assert verdict == parse_by_hand(texts[line_no - 2]), repr(texts[line_no - 2])
 
 
 def test_another_layout_can_be_declared(spark):
@@ -142,4 +142,5 @@ def test_every_line_is_loaded_quarantined_or_skipped(spark, table):
     counts = ingest.load_good_lines(lines, table("orders"), table("quarantine"))
     assert counts == ingest.LineCounts(loaded=2, quarantined=2, skipped=2)
     assert_same_rows(table("orders").read().select("order_id"), [(1,), (2,)])
-    assert_same_rows(table("quarantine").read(), [(1, 4, HEADER, "order_id"), (1, 5, " ", "structure")])
+    quarantined = [(1, 4, HEADER, "order_id"), (1, 5, " ", "structure")]
+    assert_same_rows(table("quarantine").read(), quarantined)

@@ -12,7 +12,7 @@ from tests.helpers import orders, values
 
 
 def test_size_bounds_are_inclusive_and_the_rest_is_small(spark):
-    expected = {None: "Small", -20: "Small", 0: "Small", 4: "Small", 5: "Medium", 9: "Medium", 10: "Large"}
+    expected = {**dict.fromkeys([None, -20, 0, 4], "Small"), 5: "Medium", 9: "Medium", 10: "Large"}
     enriched = enrich_sales(orders(spark, *({"quantity": quantity} for quantity in expected)))
     assert dict(values(enriched, "quantity", "order_size")) == expected
 

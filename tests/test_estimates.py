@@ -23,7 +23,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         GROUP BY ROLLUP (country, year)
         HAVING count(*) > 0
     """).fetchall()
-    estimated = {row[:3]: row[3:] for row in queries.approx_distinct_counts(spark, data_dir).collect()}
+    result = queries.approx_distinct_counts(spark, data_dir)
+    estimated = {row[:3]: row[3:] for row in result.collect()}
     assert len(estimated) == len(exact)
     for row in exact:
         num_rows, *estimates = estimated[row[:3]]
@@ -37,7 +38,8 @@ def test_percentiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
         FROM raw_orders
         GROUP BY ALL
     """).fetchall()
-    estimated = {row[:2]: row for row in queries.approx_amount_percentiles(spark, data_dir).collect()}
+    result = queries.approx_amount_percentiles(spark, data_dir)
+    estimated = {row[:2]: row for row in result.collect()}
     assert len(estimated) == len(exact)
     for country, year, amounts in exact:
         row, amounts = estimated[country, year], sorted(a for a in amounts if a is not None)
@@ -53,7 +55,7 @@ def test_percentiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
 
 
 def test_no_frequent_product_is_missed(spark, data_dir):
-    counting = "SELECT product_name, count(*) FROM raw_orders WHERE product_name IS NOT NULL GROUP BY 1"
+    counting = "SELECT product_name, count(product_name) FROM raw_orders GROUP BY product_name"
     exact = dict(duck(data_dir).sql(counting).fetchall())
     total = sum(exact.values())
     found = queries.approx_frequent_products(spark, data_dir).collect()

@@ -25,6 +25,7 @@ SIZE_AWARE = [
     "merge_version_diff",
     "order_version_history",
     "price_outliers",
+    "product_return_rates",
     "product_revenue_pareto",
     "quality_gated_refresh",
     "return_matching",

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from orderloom.sources.exports import FORMATS, read_export, write_export
@@ -11,7 +9,8 @@ from tests.helpers import assert_same_rows, failing
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_all_columns_come_back_unchanged(spark, awkward_dir, tmp_path, file_format):
     enriched = materialize(enriched_orders(spark, awkward_dir))
-    folder = Path(write_export(enriched, str(tmp_path), file_format=file_format))
+    folder = tmp_path / "export-000001"
+    assert write_export(enriched, str(tmp_path), file_format=file_format) == f"file:{folder}"
     assert (folder / "year=2024" / "month=2").is_dir()
     exported = read_export(spark, str(tmp_path))
     assert exported.dtypes == enriched.dtypes

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import chain, combinations
 from statistics import fmean
 
 import numpy as np
@@ -34,6 +34,7 @@ def data_dir(request):
         queries.customer_segments,
         queries.repeat_purchase_scores,
         queries.category_prediction,
+        queries.fill_missing_categories,
         queries.unusual_order_scores,
     ],
 )
@@ -46,7 +47,9 @@ def refit_by_hand(prices):
     first = [(price >= 100) + (price >= 500) for price in prices]
     previous, bands = None, first
     while bands != previous:
-        members = {b: [p for p, band in zip(prices, bands) if band == b] for b in sorted(set(bands))}
+        members = {band: [] for band in sorted(set(bands))}
+        for price, band in zip(prices, bands):
+            members[band].append(price)
         centres = {band: fmean(map(math.log, held)) for band, held in members.items()}
         previous = bands
         bands = [min(centres, key=lambda b: abs(centres[b] - math.log(p))) for p in prices]
@@ -62,9 +65,9 @@ def test_price_tiers_equal_a_refit_row_by_row(spark, data_dir):
     assert_same_rows(queries.price_tier_refit(spark, data_dir), refit_by_hand(prices))
 
 
-@pytest.mark.parametrize("prices", [["5.00"], ["1.00", "99.00", "600.00"], ["99.00", "100.00", "499.00", "500.00"]])
+@pytest.mark.parametrize("prices", ["5.00", "1.00 99.00 600.00", "99.00 100.00 499.00 500.00"])
 def test_an_empty_price_tier_stays_empty(spark, prices):
-    rows = orders(spark, *({"price": price} for price in prices))
+    rows = orders(spark, *({"price": price} for price in prices.split()))
     tiers = pricing.price_tier_refit(rows)
     assert_same_rows(tiers, refit_by_hand([row.price for row in rows.collect()]))
     assert tiers.where("price_category = 'Standard'").isEmpty()
@@ -118,14 +121,16 @@ def test_forecast_beats_the_daily_mean_on_days_it_has_not_seen(spark, large_samp
     assert all(errors <= 0.85 * mean_errors)
 
     accuracy = queries.forecast_accuracy(spark, large_sample_dir)
-    reported = accuracy.groupBy().sum("rows_error", "sales_error", "mean_rows_error", "mean_sales_error")
+    names = ("rows_error", "sales_error", "mean_rows_error", "mean_sales_error")
+    reported = accuracy.groupBy().sum(*names)
     assert list(reported.first()) == pytest.approx([*errors, *mean_errors])
 
 
 def test_forecast_is_usable_and_ignores_orders_outside_its_span(spark, data_dir):
     forecast = queries.daily_sales_forecast(spark, data_dir).collect()
     assert all(0 <= figure < math.inf for row in forecast for figure in row[2:])
-    known = enriched_orders(spark, data_dir).where(F.col("order_date").between(FIRST_DAY, FORECAST_CUTOFF))
+    in_span = F.col("order_date").between(FIRST_DAY, FORECAST_CUTOFF)
+    known = enriched_orders(spark, data_dir).where(in_span)
     assert_same_rows(seasonality.daily_sales_forecast(known, FIRST_DAY, FORECAST_CUTOFF), forecast)
 
 
@@ -143,9 +148,14 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, configur
     rng = random.Random(2)
     names = [f"product {number}" for number in range(22)]
     bought = [rng.sample(names, rng.choice([1, 2, 3, 5])) for _ in range(200)] + [names] * 2
-    rows = [{"customer_id": c, "product_name": n} for c, held in enumerate(bought) for n in held * 2]
+    rows = [
+        {"customer_id": customer, "product_name": name}
+        for customer, held in enumerate(bought)
+        for name in held * 2
+    ]
 
-    counts = Counter(s for held in bought for size in (2, 3, 4) for s in combinations(sorted(held), size))
+    subsets = (combinations(sorted(held), size) for held in bought for size in (2, 3, 4))
+    counts = Counter(chain.from_iterable(subsets))
     expected = [(*s, *[None] * (4 - len(s)), count) for s, count in counts.items() if count >= 3]
     found = baskets.frequent_product_sets(orders(spark, *rows))
     assert_same_rows(found.drop("support", "lift"), expected)
@@ -178,9 +188,11 @@ def test_segments_are_tighter_than_quarters_by_sales(spark, sample_dir):
     assert (nearest == rows.segment).mean() >= 0.97
 
 
-def test_customers_who_are_all_alike_form_one_segment(spark):
-    alike = enrich_sales(orders(spark, {"customer_id": 1}, {"customer_id": 2}))
-    assert values(customers.customer_segments(alike, FIRST_DAY, LAST_DAY), "segment") == [(1,)] * 2
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_there_are_no_more_segments_than_kinds_of_customers(spark, kinds):
+    rows = ({"customer_id": number, "quantity": number % kinds + 1} for number in range(6))
+    segmented = customers.customer_segments(enrich_sales(orders(spark, *rows)), FIRST_DAY, LAST_DAY)
+    assert all(row.segment == row.customer_id % kinds + 1 for row in segmented.collect())
 
 
 def test_repeat_purchase_scores_beat_the_best_constant(spark, sample_dir):
@@ -220,12 +232,13 @@ def test_categories_are_mostly_right_even_for_new_names(spark, sample_dir):
     predictions = queries.category_prediction(spark, sample_dir).collect()
     known = {name for name, _ in labelled}
     names = {name for name, _ in feed if name is not None}
-    assert_same_rows([row[:2] for row in predictions], [(name, name not in known) for name in names])
+    novelty = [(name, name not in known) for name in names]
+    assert_same_rows([row[:2] for row in predictions], novelty)
 
     predicted = {row.product_name: row.predicted_category for row in predictions}
     ((commonest, _),) = Counter(category for _, category in labelled).most_common(1)
-    judged = [row for row in feed if None not in row]
-    for rows in (judged, [row for row in judged if row[0] not in known]):
+    complete = [row for row in feed if None not in row]
+    for rows in (complete, [row for row in complete if row[0] not in known]):
         mistakes = sum(predicted[name] != category for name, category in rows)
         assert mistakes <= 0.25 * sum(commonest != category for _, category in rows)
 
@@ -244,6 +257,22 @@ def test_the_telling_word_decides_wherever_it_stands(spark):
     assert values(untaught, "is_new", "predicted_category") == [(True, None)] * 3
 
 
+def test_only_missing_categories_are_filled_in(spark):
+    pen = {"product_name": "Pen", "category": "Paper"}
+    labelled = orders(spark, {}, *[{"category": " "}] * 5, pen)
+    feed = deliveries(
+        spark,
+        {"category": None},
+        {"category": "", "product_name": "Red pen"},
+        {"category": "Toys"},
+        {"category": None, "product_name": None},
+    )
+    filled = categories.fill_categories(labelled, feed).orderBy("delivery_id")
+    assert filled.columns == [*feed.columns, "category_is_predicted"]
+    expected = [("Home", True), ("Paper", True), ("Toys", False), (None, False)]
+    assert values(filled, "category", "category_is_predicted") == expected
+
+
 def test_each_kind_of_unusual_order_is_flagged_for_its_reason(spark):
     history = orders(spark, *[{"quantity": 1}, {"quantity": 2, "price": "11.00"}] * 2000)
     faults = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.enrich import enrich_sales
 from orderloom.quality import labels, profile, queries, sampling
+from orderloom.quality.reconcile import reconcile
 from orderloom.quality.rules import Repeated, quality_report, with_failed_rules
 from orderloom.sources.inputs import enriched_orders
 from tests.datasets import ACUTE, LAYOUTS, NO_BREAK_SPACE, awkward_tables
@@ -45,7 +46,8 @@ def test_schema_report_needs_no_rows(spark, empty_dir):
 
 def test_schema_drift(spark, awkward_dir):
     tables = awkward_tables()
-    report = {row.column_name: row for row in queries.schema_drift_report(spark, awkward_dir).collect()}
+    drift = queries.schema_drift_report(spark, awkward_dir)
+    report = {row.column_name: row for row in drift.collect()}
     assert {name: row.status for name, row in report.items() if row.status != "same"} == {
         "customer_id": "dropped",
         **dict.fromkeys(["order_date", "price"], "retyped"),
@@ -79,6 +81,18 @@ def test_case_form_and_outer_space_do_not_split_a_label_but_accents_do(spark):
     assert Counter(row.country for row in standardized.collect()) == Counter(["Perú"] * 5 + others)
 
 
+def test_reconciling_sees_what_counts_and_sums_miss(spark):
+    old = [{"country": "same", "order_id": number} for number in (1, 2, 2)]
+    new = old[::-1]
+    old += [{"country": "other copies", "order_id": number} for number in (1, 1, 2)]
+    new += [{"country": "other copies", "order_id": number} for number in (1, 2, 2)]
+    old += [{"country": "moved text", "product_name": "x", "category": None}]
+    new += [{"country": "moved text", "product_name": None, "category": "x"}, {"country": None}]
+    compared = reconcile(*(enrich_sales(orders(spark, *rows)) for rows in (old, new)), ["country"])
+    assert values(compared.where("is_same"), "country") == [("same",)]
+    assert values(compared.where("old_rows != new_rows"), "country", "old_rows") == [(None, 0)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_sample_has_the_right_size_and_only_real_rows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -91,9 +105,12 @@ def test_sample_has_the_right_size_and_only_real_rows(spark, request, folder):
         chosen = [row for row in drawn if row[-3:-1] == stratum]
         assert [row.stratum_rows for row in chosen] == [size] * min(size, 100)
         if size >= 1000:
-            days = [r.order_date.toordinal() for r in population if r[-2:] == stratum and r.order_date]
-            lower, _, upper = quantiles(days, n=4)
-            assert lower <= median_low(r.order_date.toordinal() for r in chosen if r.order_date) <= upper
+            lower, _, upper = quantiles(day_numbers(r for r in population if r[-2:] == stratum))
+            assert lower <= median_low(day_numbers(chosen)) <= upper
+
+
+def day_numbers(rows):
+    return [row.order_date.toordinal() for row in rows if row.order_date]
 
 
 def test_copies_are_drawn_one_by_one(spark):

@@ -21,7 +21,8 @@ def refresh(spark, schema, awkward_dir):
         register_parquet(spark, f"{schema}.{name}", input_path(awkward_dir, name))
 
     def run(source="raw_orders", **options):
-        return run_refresh(spark, source, "target", catalog="spark_catalog", schema=schema, **options)
+        names = {"catalog": "spark_catalog", "schema": schema, "source": source, "target": "target"}
+        return run_refresh(spark, **names, **options)
 
     return run
 

@@ -58,8 +58,9 @@ def test_categories_come_by_descending_sales(shop):
 
 
 def test_counts_come_in_a_stable_order(shop):
-    assert values(category_counts(shop)) == [("Electronics", 6), ("Furniture", 2), ("Stationery", 2)]
-    assert values(sales.order_size_distribution(shop)) == [("Large", 2), ("Medium", 2), ("Small", 6)]
+    categories, sizes = category_counts(shop), sales.order_size_distribution(shop)
+    assert values(categories) == [("Electronics", 6), ("Furniture", 2), ("Stationery", 2)]
+    assert values(sizes) == [("Large", 2), ("Medium", 2), ("Small", 6)]
     assert values(sales.top_category_share(shop)) == [("Electronics", 6, 0.6)]
 
 
@@ -110,7 +111,7 @@ def test_volume_effect_is_taken_to_cents_only_once(spark):
 
 def test_a_class_ends_once_its_share_is_reached(spark):
     prices = {"a": "80.00", "b": "15.00", "c": "5.00", "refunded": "-1.00"}
-    sold = orders(spark, *({"product_name": name, "price": price} for name, price in prices.items()))
+    sold = orders(spark, *({"product_name": name, "price": prices[name]} for name in prices))
     ranked = products.product_revenue_pareto(enrich_sales(sold)).drop("total_sales")
     assert_same_rows(ranked, [("a", 1, 0.8, "A"), ("b", 2, 0.95, "B"), ("c", 3, 1.0, "C")])
 

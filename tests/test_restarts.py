@@ -35,7 +35,8 @@ def test_batches_are_appended_exactly_once(spark, awkward_dir, table, monkeypatc
     for _ in range(2):
         append.append_batches(feed, table())
     check(table().read(), "append_batches", awkward_dir)
-    assert values(table().history(), "batch_id") == [("feed/10",), ("feed/3",), ("feed/2",), (None,)]
+    batch_ids = [write.batch_id for write in table().history().collect()]
+    assert batch_ids == ["feed/10", "feed/3", "feed/2", None]
 
 
 def test_a_batch_in_another_layout_is_refused(spark, table):
@@ -83,7 +84,7 @@ def test_undoing_twice_goes_back_two_loads(spark, table):
     assert values(table().read(), "quantity") == [(1,)]
 
 
-def test_audited_merge_goes_on_after_the_last_finished_batch(spark, awkward_dir, table, monkeypatch):
+def test_audited_merge_resumes_after_the_last_batch(spark, awkward_dir, table, monkeypatch):
     table().overwrite(enriched_orders(spark, awkward_dir))
     corrections = order_changes(spark, awkward_dir)
     with stopping_before(monkeypatch, "target", version=2):
@@ -100,7 +101,9 @@ def test_audited_merge_goes_on_after_the_last_finished_batch(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(("stopped", "version"), [("report_journal", 1), ("report", 2)])
-def test_country_report_counts_each_batch_once(spark, awkward_dir, table, monkeypatch, stopped, version):
+def test_country_report_counts_each_batch_once(
+    spark, awkward_dir, table, monkeypatch, stopped, version
+):
     original, corrections = enriched_orders(spark, awkward_dir), order_changes(spark, awkward_dir)
     country_report.follow_changes(original, corrections.where("batch_no = 0"), table("report"))
     with stopping_before(monkeypatch, stopped, version):
@@ -117,7 +120,7 @@ def test_late_orders_restate_only_their_months(spark, awkward_dir, table, monkey
     monthly.publish_months(original, table(partition_by=monthly.MONTH), table("report"))
 
     def files():
-        return {row[0] for row in table().read().selectExpr("input_file_name()").distinct().collect()}
+        return set(table().read().selectExpr("input_file_name()").collect())
 
     files_before = files()
     feed = order_feed(spark, awkward_dir).where("order_date IS NULL OR order_date > '2026-01-01'")

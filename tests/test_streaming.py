@@ -12,8 +12,8 @@ from orderloom.sources.inputs import enriched_orders, parquet_stream
 from orderloom.sources.tables import VersionedTable
 from orderloom.streaming import loads, running_reports
 from orderloom.streaming.sinks import StreamOptions, await_all
-from tests.datasets import awkward_tables, write_table
-from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, duck
+from tests.datasets import HEADER, awkward_tables, write_table
+from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, duck, stopping_before
 
 LAYOUTS = {
     "order_feed": schemas.DELIVERY,
@@ -89,6 +89,30 @@ def test_csv_ingest(spark, schema, tmp_path, awkward_dir):
     assert_matches_sql(spark.table(quarantine), bad_lines, awkward_dir)
 
 
+def test_watching_an_inbox(tmp_path, table, monkeypatch):
+    inbox, options = tmp_path / "uploads", StreamOptions(str(tmp_path / "checkpoints"))
+    inbox.mkdir()
+
+    def upload(order_id):
+        # The last line of each upload is broken on purpose.
+        (inbox / f"{order_id}.csv").write_text(f"{HEADER}\n{order_id},,,Lamp,,1,2.50,\nEND")
+
+    def catch_up():
+        await_all(loads.start_watching_inbox(str(inbox), table("source"), table("bad"), options))
+
+    upload(1)
+    catch_up()
+    upload(2)
+    with stopping_before(monkeypatch, "source", version=1):
+        catch_up()
+    upload(3)
+    catch_up()
+    assert_same_rows(table("source").read().select("order_id"), [(1,), (2,), (3,)])
+    quarantined = table("bad").read().select("file_id", "line_no")
+    assert_same_rows(quarantined, [("1.csv", 3), ("2.csv", 3), ("3.csv", 3)])
+    assert "None" not in table("source").latest.batch_id
+
+
 def test_dropping_resends(feed, table, run_with_crash, awkward_dir):
     def start():
         return [loads.start_dropping_resends(feed.stream, table(partition_by=MONTH), feed.options)]

@@ -84,7 +84,7 @@ def test_a_stop_between_recording_and_publishing_is_repaired(spark, schema, tabl
     target = table()
     target.overwrite(numbered(spark, 1))
 
-    def stop():
+    def stop(**_options):
         raise Stopped
 
     monkeypatch.setattr(target, "_define_view", stop)
