@@ -15,7 +15,9 @@ from orderloom.plans import queries as job_queries
 from orderloom.quality import queries as quality_queries
 from orderloom.reports import queries as report_queries
 from orderloom.settings import session_builder
-from orderloom.sources.tables import VersionedTable, table_history, table_scan
+from orderloom.sources.catalog import DELTA, PARQUET, table_history, table_scan
+from orderloom.sources.exports import FORMATS
+from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import read_upload_lines
 from orderloom.streaming import queries as stream_queries
 from orderloom.streaming.loads import start_watching_inbox
@@ -50,6 +52,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         args.target,
         catalog=args.catalog,
         schema=args.schema,
+        table_format=args.format,
         partition_by=args.partition_by,
     )
     for title, report in {**result.reports, "run_summary": refresh.run_summary(result)}.items():
@@ -118,7 +121,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the target as a single load."""
+    """Rewrite the target's recent appends and merges as a single load."""
     VersionedTable(spark, args.target).compact()
 
 
@@ -161,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     options = command("refresh", _refresh, "source", "target")
+    options.add_argument("--format", choices=(PARQUET, DELTA), default=PARQUET)
     options.add_argument("--partition-by", nargs="*", metavar="COLUMN")
     options = command("gated-refresh", _gated_refresh, "source", "target")
     options.add_argument("--max-invalid-share", type=float, default=1.0)
@@ -186,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("unused", _unused, "target").add_argument("--keep", type=int, default=5)
     options = command("export", _export, "target")
     options.add_argument("folder")
-    options.add_argument("--format", choices=("parquet", "orc"), default="parquet")
+    options.add_argument("--format", choices=FORMATS, default=PARQUET)
     options = command("query", _query)
     names = sorted(named_queries())
     options.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")

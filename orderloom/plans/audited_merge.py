@@ -11,8 +11,9 @@ from orderloom.operators.skew import prefilter
 from orderloom.operators.totals import as_totals, sales_totals
 from orderloom.plans.batches import in_batches, pending_batches
 from orderloom.plans.merge import KEY, as_enriched_orders
+from orderloom.sources.catalog import verify_table
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import VersionedTable, verify_table
+from orderloom.sources.tables import VersionedTable
 
 ACCOUNT_COLUMNS = {
     "batch_no": "int",

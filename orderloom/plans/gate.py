@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from orderloom.operators.enrich import enrich_sales
 from orderloom.quality.rules import ORDER_RULES, Rules, with_failed_rules
 from orderloom.schemas import require_sales_columns
-from orderloom.sources.tables import VerificationError, VersionedTable
+from orderloom.sources.catalog import VerificationError
+from orderloom.sources.tables import VersionedTable
 
 
 class QualityError(RuntimeError):

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import join_lookup
 from orderloom.schemas import ORDER
+from orderloom.sources.catalog import VerificationError
 from orderloom.sources.csv_lines import bad_lines, good_rows, is_skipped, trusted_rows
-from orderloom.sources.tables import VerificationError, VersionedTable
+from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import read_upload_lines
 
 log = logging.getLogger(__name__)

@@ -20,7 +20,7 @@ from orderloom.plans import (
 )
 from orderloom.quality.reconcile import reconcile
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources import tables
+from orderloom.sources import catalog
 from orderloom.sources.inputs import (
     enriched_orders,
     input_path,
@@ -35,13 +35,13 @@ from orderloom.sources.trial_tables import TARGET, published_target, scratch_tab
 
 
 def _refresh(spark: SparkSession, data_dir: str, source: str, schema: str) -> refresh.RefreshResult:
-    tables.register_parquet(spark, f"{schema}.{source}", input_path(data_dir, source))
+    catalog.register_parquet(spark, f"{schema}.{source}", input_path(data_dir, source))
     return refresh.run_refresh(spark, source, TARGET, schema=schema)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job and return the enriched table."""
-    return _refresh(spark, data_dir, "raw_orders", scratch_schema(spark)).target.read()
+    return _refresh(spark, data_dir, "raw_orders", scratch_schema(spark)).target
 
 
 def refresh_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def refresh_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh one target from the older layout and then the newer; show nested columns flat."""
     schema = scratch_schema(spark)
     _refresh(spark, data_dir, "raw_orders", schema)
-    stored = _refresh(spark, data_dir, "raw_orders_wide", schema).target.read()
+    stored = _refresh(spark, data_dir, "raw_orders_wide", schema).target
     flat = {
         "ship_to": ["ship_to.city AS ship_city", "ship_to.postcode AS ship_postcode"],
         "coupons": ["array_size(coupons) AS num_coupons"],
@@ -99,7 +99,7 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed batch by batch and return the table's last five writes."""
     target = _target_with_batches(spark, data_dir)
-    latest = tables.table_history(spark, str(target.name))
+    latest = catalog.table_history(spark, str(target.name))
     return latest.drop("batch_id", "restored_version", "details")
 
 

@@ -13,25 +13,31 @@ from orderloom.operators.ordering import preview, sort_by_key, sort_by_metric
 from orderloom.operators.totals import avg_order_value, roll_up, summed_totals, total_columns
 from orderloom.quality.profile import schema_report
 from orderloom.reports.sales import category_report, country_report, order_details
+from orderloom.sources.catalog import (
+    PARQUET,
+    overwrite_table,
+    table_history,
+    table_scan,
+    verify_table,
+)
 from orderloom.sources.facts import facts_frame
 from orderloom.sources.names import TableName
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import VerificationError, VersionedTable, table_scan, verify_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The facts of a finished refresh, and its reports by name in reading order.
+    """The facts of a finished refresh, both tables as it saw them, and its reports by name.
 
     The reports are small, and showing them does not scan either table again.
     """
 
     source_table: str
-    target: VersionedTable
-    source_columns: list[str]
-    target_columns: list[str]
+    target_table: str
+    source: DataFrame
+    target: DataFrame
     source_rows: int
     rows_written: int
     target_rows: int
@@ -48,6 +54,7 @@ def run_refresh(
     catalog: str | None = None,
     schema: str | None = None,
     at: datetime | None = None,
+    table_format: str = PARQUET,
     partition_by: Sequence[str] | None = None,
     run_id: str | None = None,
 ) -> RefreshResult:
@@ -70,14 +77,16 @@ def run_refresh(
     figures = _gather_figures(orders)
     source_rows = figures.agg(F.sum("num_rows")).first()[0] or 0
 
-    table = VersionedTable(spark, target_name, partition_by)
-    load = table.stage(enriched)
-    if load.num_rows != source_rows:
-        raise VerificationError(f"read {source_rows} rows, but wrote {load.num_rows}")
-    table.overwrite(load, batch_id=run_id, details={"source": source_name})
-
+    rows_written = overwrite_table(
+        enriched,
+        target_name,
+        table_format,
+        partition_by=partition_by,
+        expected_rows=source_rows,
+        run_id=run_id,
+    )
     verified = verify_table(spark, target_name, expected_rows=source_rows)
-    stored = table.read()
+    stored = table_scan(spark, target_name)
     reports = {
         "source_preview": preview(orders, 5),
         **_profile_reports(figures, orders.columns),
@@ -85,15 +94,15 @@ def run_refresh(
         **_sales_reports(figures),
         "target": verified,
         "schemas": schema_report({"source": orders, "target": stored}),
-        "history": table.history().limit(5),
+        "history": table_history(spark, target_name, 5, table_format),
     }
     return RefreshResult(
         source_table=source_name,
-        target=table,
-        source_columns=orders.columns,
-        target_columns=stored.columns,
+        target_table=target_name,
+        source=orders,
+        target=stored,
         source_rows=source_rows,
-        rows_written=load.num_rows,
+        rows_written=rows_written,
         target_rows=verified.first().num_rows,
         started_at=started_at,
         finished_at=max(started_at, datetime.now(UTC)),
@@ -103,20 +112,20 @@ def run_refresh(
 
 def run_summary(result: RefreshResult) -> DataFrame:
     """The facts of a refresh in one row."""
-    added = [name for name in result.target_columns if name not in result.source_columns]
+    added = [name for name in result.target.columns if name not in result.source.columns]
     facts = {
         "source_table string": result.source_table,
-        "target_table string": str(result.target.name),
+        "target_table string": result.target_table,
         "source_rows bigint": result.source_rows,
         "rows_written bigint": result.rows_written,
         "target_rows bigint": result.target_rows,
-        "source_columns int": len(result.source_columns),
-        "target_columns int": len(result.target_columns),
+        "source_columns int": len(result.source.columns),
+        "target_columns int": len(result.target.columns),
         "added_columns string": ",".join(added),
         "started_at timestamp": result.started_at,
         "finished_at timestamp": result.finished_at,
     }
-    return facts_frame(result.target.spark, [list(facts.values())], ", ".join(facts))
+    return facts_frame(result.target.sparkSession, [list(facts.values())], ", ".join(facts))
 
 
 def _gather_figures(orders: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from orderloom.operators.totals import sales_totals
 from orderloom.plans.ingest import load_good_lines
 from orderloom.plans.refresh import run_refresh
 from orderloom.reports.sales import headline_figures
+from orderloom.sources.catalog import table_scan
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import VersionedTable, table_scan
+from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import read_upload_lines
 
 log = logging.getLogger(__name__)

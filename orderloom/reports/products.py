@@ -1,5 +1,7 @@
 """Which products carry the sales, and why sales changed from one year to the next."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +65,13 @@ def price_volume_bridge(enriched: DataFrame, old_year: int, new_year: int) -> Da
     def in_year(year: int, name: str) -> Column:
         return F.sum(F.when(F.col("year") == year, F.col(name)).otherwise(0))
 
+    def dated_in(year: int) -> Column:
+        # Unlike a test of the derived year, a range of dates reaches the scan.
+        day = F.col("order_date")
+        return (day >= date(year, 1, 1)) & (day < date(year + 1, 1, 1))
+
     products = (
-        enriched.where(is_paid_purchase() & F.col("year").isin(old_year, new_year))
+        enriched.where(is_paid_purchase() & (dated_in(old_year) | dated_in(new_year)))
         .groupBy("category", "product_name")
         .agg(
             in_year(old_year, "quantity").alias("old_units"),

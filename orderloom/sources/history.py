@@ -25,11 +25,13 @@ class Contents:
     """The loads that make up a table at one version.
 
     A row of a merged load hides the rows of earlier loads that have the same ``merge_keys``.
+    The first ``num_settled`` loads are the initial one and those that compaction made.
     """
 
     ddl: str
     partition_by: list[str]
     load_ids: list[str] = field(default_factory=list)
+    num_settled: int = 1
     merged_load_ids: list[str] = field(default_factory=list)
     merge_keys: list[str] = field(default_factory=list)
     merged_key_bytes: int = 0

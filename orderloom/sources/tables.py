@@ -27,24 +27,19 @@ from orderloom.functions.columns import column, quote
 from orderloom.operators.skew import total_bytes
 from orderloom.schemas import SchemaError
 from orderloom.settings import broadcast_limit
-from orderloom.sources.facts import facts_frame
 from orderloom.sources.folders import Folder
 from orderloom.sources.history import ConcurrentWriteError, Contents, History, Write
 from orderloom.sources.names import TableName, sql_string
 
 log = logging.getLogger(__name__)
 
-MAX_MERGED_LOADS = 100
+MAX_RECENT_LOADS = 100
 
 
 class DuplicateKeyError(ValueError):
     """The rows offered to a merge hold the same key more than once."""
 
 
-class VerificationError(RuntimeError):
-    """Row counts that must agree do not."""
-
-
 @dataclass(frozen=True)
 class Load:
     """Rows that are stored but not yet published, so that a job can check them first."""
@@ -107,17 +102,17 @@ class VersionedTable:
         """The rows that one overwrite, append or merge stored."""
         return self._read_loads(write.contents, write.contents.load_ids[-1:])
 
-    def stage(self, rows: DataFrame, *, adding: bool = False) -> Load:
+    def stage(self, rows: DataFrame, *, keep_layout: bool = False) -> Load:
         """Store rows for the next version without publishing them.
 
-        With ``adding`` they are meant for an append or merge, and must have the table's columns
+        With ``keep_layout``, as an append or merge needs it, they must have the table's columns
         and types, in any order.
         """
         current = self.latest.contents if self.latest else None
         partition_by = list(self._partition_by or [])
-        if current and (adding or self._partition_by is None):
+        if current and (keep_layout or self._partition_by is None):
             partition_by = current.partition_by
-        if current and adding:
+        if current and keep_layout:
             rows = self._in_table_order(rows)
         # Load ids sort by version, and a second attempt never reuses the id of a failed one.
         load_id = f"{self._next_version:010d}-{uuid4().hex[:8]}"
@@ -140,7 +135,7 @@ class VersionedTable:
         details: Mapping[str, object] | None = None,
     ) -> Write:
         """Create the table or replace all its rows and, if allowed, its columns."""
-        load = self._as_load(rows, adding=not replace_schema)
+        load = self._as_load(rows, keep_layout=not replace_schema)
         return self._publish(
             "overwrite", load.contents, load.num_rows, load.num_rows, batch_id, details
         )
@@ -155,7 +150,7 @@ class VersionedTable:
         """Add rows. A batch that is already loaded is skipped, and its write is returned."""
         if earlier := self.write_of(batch_id):
             return earlier
-        load = self._as_load(rows, adding=True)
+        load = self._as_load(rows, keep_layout=True)
         rows_before = self.latest.table_rows if self.latest else 0
         table_rows = None if rows_before is None else rows_before + load.num_rows
         return self._publish(
@@ -179,7 +174,7 @@ class VersionedTable:
             return earlier
         if self.latest and self.latest.contents.merge_keys not in ([], list(keys)):
             raise ValueError(f"compact {self.name} before merging it on other keys")
-        load = self._as_load(rows, adding=True)
+        load = self._as_load(rows, keep_layout=True)
         num_rows, key_bytes = _measure_unique_keys(load.rows, keys)
         contents = self._extended(load)
         contents = replace(
@@ -206,20 +201,29 @@ class VersionedTable:
         return self.restore(last - 1)
 
     def compact(self) -> Write:
-        """Rewrite the same rows as one load, which frees readers from applying the merges."""
-        load = self.stage(self.read(), adding=True)
-        return self._publish("compact", load.contents, load.num_rows, load.num_rows)
+        """Rewrite the loads added since the last compaction as one, without changing any row.
+
+        After a merge this takes in the whole table, which frees readers from hiding old rows.
+        """
+        current = self.latest.contents
+        kept = [] if current.merged_load_ids else current.load_ids[: current.num_settled]
+        rewritten = replace(current, load_ids=current.load_ids[len(kept) :])
+        load = self.stage(self.spark.sql(self._select(rewritten)), keep_layout=True)
+        load_ids = kept + load.contents.load_ids
+        contents = replace(load.contents, load_ids=load_ids, num_settled=len(load_ids))
+        table_rows = self.latest.table_rows if kept else load.num_rows
+        return self._publish("compact", contents, load.num_rows, table_rows)
 
     def compact_if_due(self, more_to_come: bool = False) -> None:
-        """Compact once the merges are many, or their keys too large for readers to broadcast.
+        """Compact once the loads are many, or the merged keys too large for readers to broadcast.
 
-        In the middle of a series of merges only their number counts, so that large batches do
-        not each rewrite the table.
+        In the middle of a series of writes only their number counts, so that large merges do not
+        each rewrite the table.
         """
         if self.latest:
             contents = self.latest.contents
             slow_to_read = not more_to_come and not self._has_few_keys(contents)
-            if slow_to_read or len(contents.merged_load_ids) >= MAX_MERGED_LOADS:
+            if slow_to_read or len(contents.load_ids) - contents.num_settled >= MAX_RECENT_LOADS:
                 self.compact()
 
     def unused_folders(self, keep_versions: int = 5) -> list[str]:
@@ -242,12 +246,12 @@ class VersionedTable:
     def _next_version(self) -> int:
         return self.latest.version + 1 if self.latest else 0
 
-    def _as_load(self, rows: DataFrame | Load, adding: bool) -> Load:
+    def _as_load(self, rows: DataFrame | Load, keep_layout: bool) -> Load:
         if isinstance(rows, DataFrame):
-            return self.stage(rows, adding=adding)
+            return self.stage(rows, keep_layout=keep_layout)
         if rows.version != self._next_version:
             raise ConcurrentWriteError(f"{self.name} was written after this load was staged")
-        if adding and self.latest and _layout(rows.contents) != _layout(self.latest.contents):
+        if keep_layout and self.latest and _layout(rows.contents) != _layout(self.latest.contents):
             raise SchemaError(f"the load was not staged in the layout of {self.name}")
         return rows
 
@@ -381,30 +385,3 @@ def _measure_unique_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int
     if repeated:
         raise DuplicateKeyError(f"{repeated} value(s) of {', '.join(keys)} occur more than once")
     return num_keys, num_bytes
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """All rows and columns of any catalog table or view, named by one to three parts."""
-    if not spark.catalog.tableExists(name):
-        return VersionedTable(spark, name).read()
-    return spark.table(name)
-
-
-def register_parquet(spark: SparkSession, name: str, path: str) -> None:
-    """Give existing Parquet data a table name. It is not copied, and the table does not own it."""
-    spark.catalog.createTable(name, path=Folder(spark, path).path, source="parquet")
-
-
-def verify_table(spark: SparkSession, name: str, expected_rows: int | None = None) -> DataFrame:
-    """Read a table back by name and report its size; fail unless it has ``expected_rows``."""
-    rows = table_scan(spark, name)
-    num_rows = rows.count()
-    if expected_rows not in (None, num_rows):
-        raise VerificationError(f"{name} has {num_rows} rows, but should have {expected_rows}")
-    facts = (name, num_rows, len(rows.columns))
-    return facts_frame(spark, [facts], "table_name string, num_rows bigint, num_columns int")
-
-
-def table_history(spark: SparkSession, name: str, n: int = 5) -> DataFrame:
-    """The latest ``n`` writes to a table, newest first."""
-    return VersionedTable(spark, name).history().limit(n)

@@ -10,8 +10,9 @@ from orderloom.plans.refresh import run_refresh
 from orderloom.quality import profile
 from orderloom.reports import sales
 from orderloom.schemas import SchemaError
+from orderloom.sources.catalog import VerificationError, register_parquet
 from orderloom.sources.inputs import input_path, raw_orders, raw_orders_wide
-from orderloom.sources.tables import VerificationError, VersionedTable, register_parquet
+from orderloom.sources.tables import VersionedTable
 from tests.helpers import assert_same_rows, orders, values
 
 
@@ -42,10 +43,10 @@ def test_reports_of_a_run_equal_those_computed_one_by_one(spark, awkward_dir, re
 
 
 def test_a_second_run_differs_only_in_its_processing_time(refresh):
-    first = refresh(at=datetime(2020, 1, 1, tzinfo=UTC)).target.read()
+    first = refresh(at=datetime(2020, 1, 1, tzinfo=UTC)).target
     second = refresh(partition_by=["year"])
-    assert_same_rows(first.drop("processed_at"), second.target.read().drop("processed_at"))
-    (stamp,) = second.target.read().select("processed_at").distinct().collect()
+    assert_same_rows(first.drop("processed_at"), second.target.drop("processed_at"))
+    (stamp,) = second.target.select("processed_at").distinct().collect()
     assert stamp.processed_at.astimezone(UTC) == second.started_at
     assert second.source_rows == second.rows_written == second.target_rows == first.count()
     assert values(second.reports["history"], "version") == [(1,), (0,)]
@@ -54,7 +55,7 @@ def test_a_second_run_differs_only_in_its_processing_time(refresh):
 def test_a_new_layout_replaces_the_old_and_keeps_nested_columns(spark, awkward_dir, refresh):
     refresh()
     result = refresh("raw_orders_wide")
-    wide, stored = raw_orders_wide(spark, awkward_dir), result.target.read()
+    wide, stored = raw_orders_wide(spark, awkward_dir), result.target
     assert "customer_id" not in stored.columns
     kept = wide.drop("processed_at")
     assert_same_rows(stored.select(kept.columns), kept)
@@ -62,8 +63,8 @@ def test_a_new_layout_replaces_the_old_and_keeps_nested_columns(spark, awkward_d
 
 
 def test_a_table_can_be_refreshed_from_itself(refresh):
-    before = refresh().target.read().drop("processed_at")
-    assert_same_rows(refresh("target").target.read().drop("processed_at"), before)
+    before = refresh().target.drop("processed_at")
+    assert_same_rows(refresh("target").target.drop("processed_at"), before)
 
 
 def test_textual_prices_are_refused_before_anything_is_written(spark, schema, table, refresh):
@@ -76,7 +77,7 @@ def test_textual_prices_are_refused_before_anything_is_written(spark, schema, ta
 def test_rows_lost_in_the_write_are_never_published(refresh, table, monkeypatch):
     published = refresh().target_rows
     stage = VersionedTable.stage
-    monkeypatch.setattr(VersionedTable, "stage", lambda self, rows: stage(self, rows.limit(3)))
+    monkeypatch.setattr(VersionedTable, "stage", lambda self, rows, **_: stage(self, rows.limit(3)))
     with pytest.raises(VerificationError):
         refresh()
     assert table().read().count() == published

@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from orderloom import settings
 from orderloom.operators.enrich import enrich_sales
 from orderloom.schemas import ORDER, SchemaError
-from orderloom.sources import tables
+from orderloom.sources import catalog, tables
+from orderloom.sources.catalog import VerificationError, table_history, table_scan, verify_table
 from orderloom.sources.history import ConcurrentWriteError
 from orderloom.sources.names import TableName
-from orderloom.sources.tables import (
-    DuplicateKeyError,
-    VerificationError,
-    VersionedTable,
-    table_history,
-    table_scan,
-    verify_table,
-)
+from orderloom.sources.tables import DuplicateKeyError, VersionedTable
 from tests.helpers import Stopped, assert_same_rows, failing, orders, physical_plan, values
 
 
@@ -160,12 +154,35 @@ def test_merged_keys_are_broadcast_only_while_they_are_small(spark, table, confi
 
 
 def test_a_long_series_of_merges_is_compacted_on_the_way(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_MERGED_LOADS", 2)
+    monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
     target = table()
+    target.overwrite(numbered(spark, 1))
     for order_id in (1, 2):
         target.merge(numbered(spark, order_id), ["order_id"])
         target.compact_if_due(more_to_come=True)
-    assert values(target.history(), "operation") == [("compact",), ("merge",), ("merge",)]
+    assert values(target.history(), "operation")[:3] == [("compact",), ("merge",), ("merge",)]
+
+
+def test_compacting_appends_rewrites_each_row_only_once(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
+    target = table()
+    for order_id in range(5):
+        target.append(numbered(spark, order_id), batch_id=f"batch {order_id}")
+        target.compact_if_due()
+    compactions = target.history().where("operation = 'compact'")
+    assert values(compactions, "rows_written", "table_rows") == [(2, 5), (2, 3)]
+    assert ids(target.read()) == [0, 1, 2, 3, 4] and table().write_of("batch 1")
+
+
+def test_an_overwrite_in_a_transactional_format_is_left_to_it(spark, schema, monkeypatch):
+    # ORC stands in for Delta Lake, which the tests cannot count on.
+    monkeypatch.setattr(catalog, "DELTA", "orc")
+    name = f"{schema}.target"
+    catalog.overwrite_table(numbered(spark, 1), name, "orc")
+    assert catalog.overwrite_table(enrich_sales(numbered(spark, 2, 3)), name, "orc") == 2
+    assert spark.catalog.getTable(name).tableType == "MANAGED"
+    with pytest.raises(ValueError, match="table_format"):
+        catalog.overwrite_table(numbered(spark, 1), name, "csv")
 
 
 def test_restore_brings_back_rows_and_columns_as_a_new_version(spark, table):
