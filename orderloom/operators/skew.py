@@ -35,20 +35,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total_bytes(rows.schema)).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with too many rows for one task; None if none has.
+def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key with too many rows for one task.
 
-    Keys are recognized by their hash. A collision only sends a light key the longer way.
+    A collision does no harm: it only sends a light key the longer way.
     """
-    key_hash = F.xxhash64(*keys)
     heaviest = (
-        rows.groupBy(key_hash.alias("key_hash"))
+        rows.groupBy(F.xxhash64(*map(column, keys)).alias("key_hash"))
         .count()
         .where(F.col("count") > heavy_key_rows(rows.sparkSession))
         .orderBy(F.desc("count"))
         .take(MAX_HEAVY_KEYS)
     )
-    return key_hash.isin([key.key_hash for key in heaviest]) if heaviest else None
+    return [key.key_hash for key in heaviest]
+
+
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of the heavy keys; None if there is no such key."""
+    hashes = heavy_key_hashes(rows, keys)
+    return F.xxhash64(*map(column, keys)).isin(hashes) if hashes else None
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,0 +1,75 @@
+"""What a table consists of at one version, and the query that shows it."""
+
+from dataclasses import dataclass, field
+from hashlib import sha256
+
+from pyspark.sql.types import StructType
+
+from orderloom.functions.columns import quote
+from orderloom.sources.names import sql_string
+
+
+@dataclass(frozen=True)
+class Contents:
+    """A list of loads, which are partitions of a backing table.
+
+    The first ``num_settled`` loads are the initial one and those that compaction made. A row of
+    a merged load hides the rows of earlier loads that have the same ``merge_keys``.
+    ``heavy_key_hashes`` is None while the merged keys are small enough to broadcast. After that
+    it lists the keys that have too many rows to be shuffled to one task.
+    """
+
+    ddl: str
+    partition_by: list[str]
+    load_ids: list[str] = field(default_factory=list)
+    num_settled: int = 1
+    merged_load_ids: list[str] = field(default_factory=list)
+    merge_keys: list[str] = field(default_factory=list)
+    merged_key_bytes: int = 0
+    heavy_key_hashes: list[int] | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that readers see."""
+        return StructType.fromDDL(self.ddl)
+
+    @property
+    def layout(self) -> str:
+        """A short name for the columns and partitioning; each layout has its own backing table."""
+        return sha256(f"{self.ddl} {self.partition_by}".encode()).hexdigest()[:12]
+
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether readers have to shuffle the table to hide the replaced rows."""
+        return self.heavy_key_hashes is not None
+
+    def only(self, load_ids: list[str]) -> "Contents":
+        """These loads alone, with no row hidden."""
+        return Contents(self.ddl, self.partition_by, load_ids)
+
+    def select_from(self, backing_table: str) -> str:
+        """The SQL query for the visible rows."""
+        names = ", ".join(map(quote, self.schema.names))
+        keys = [quote(key) for key in self.merge_keys]
+
+        def loads(load_ids: list[str], condition: str) -> str:
+            listed = ", ".join(map(sql_string, load_ids)) or "NULL"
+            return f"(SELECT * FROM {backing_table} WHERE _load_id IN ({listed}) AND {condition})"
+
+        def not_replaced(condition: str, hint: str = "/*+ BROADCAST(newer) */") -> str:
+            same_key = " AND ".join(f"older.{key} <=> newer.{key}" for key in keys)
+            return (
+                f"SELECT {hint} {names} FROM {loads(self.load_ids, condition)} AS older "
+                f"LEFT ANTI JOIN {loads(self.merged_load_ids, condition)} AS newer "
+                f"ON {same_key} AND older._load_id < newer._load_id"
+            )
+
+        if not self.merged_load_ids:
+            return f"SELECT {names} FROM {loads(self.load_ids, 'true')}"
+        if not self.needs_shuffle:
+            return not_replaced("true")
+        if not self.heavy_key_hashes:
+            return not_replaced("true", hint="")
+        # Each merged load has at most one row per heavy key, so those few can still be broadcast.
+        is_heavy = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.heavy_key_hashes))})"
+        return f"{not_replaced(is_heavy)} UNION ALL {not_replaced(f'NOT {is_heavy}', hint='')}"

@@ -2,11 +2,12 @@
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.contents import Contents
 from orderloom.sources.folders import Folder
 
 HISTORY_COLUMNS = """
@@ -20,23 +21,6 @@ class ConcurrentWriteError(RuntimeError):
     """The table got a new version while this write was being prepared."""
 
 
-@dataclass(frozen=True)
-class Contents:
-    """The loads that make up a table at one version.
-
-    A row of a merged load hides the rows of earlier loads that have the same ``merge_keys``.
-    The first ``num_settled`` loads are the initial one and those that compaction made.
-    """
-
-    ddl: str
-    partition_by: list[str]
-    load_ids: list[str] = field(default_factory=list)
-    num_settled: int = 1
-    merged_load_ids: list[str] = field(default_factory=list)
-    merge_keys: list[str] = field(default_factory=list)
-    merged_key_bytes: int = 0
-
-
 @dataclass(frozen=True)
 class Write:
     """One entry of the history.

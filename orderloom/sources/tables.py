@@ -16,7 +16,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.columns import column, quote
-from orderloom.operators.skew import total_bytes
+from orderloom.operators.skew import heavy_key_hashes, total_bytes
 from orderloom.schemas import SchemaError
 from orderloom.settings import broadcast_limit
+from orderloom.sources.contents import Contents
 from orderloom.sources.folders import Folder
-from orderloom.sources.history import ConcurrentWriteError, Contents, History, Write
+from orderloom.sources.history import ConcurrentWriteError, History, Write
 from orderloom.sources.names import TableName, sql_string
 
 log = logging.getLogger(__name__)
@@ -96,11 +96,11 @@ class VersionedTable:
         """The rows as published now, or as of a version. Later writes do not change the result."""
         if version is None:
             return self.spark.table(self.name.sql)
-        return self.spark.sql(self._select(self.write_at(version).contents))
+        return self._read(self.write_at(version).contents)
 
     def rows_written(self, write: Write) -> DataFrame:
         """The rows that one overwrite, append or merge stored."""
-        return self._read_loads(write.contents, write.contents.load_ids[-1:])
+        return self._read(write.contents.only(write.contents.load_ids[-1:]))
 
     def stage(self, rows: DataFrame, *, keep_layout: bool = False) -> Load:
         """Store rows for the next version without publishing them.
@@ -118,7 +118,7 @@ class VersionedTable:
         load_id = f"{self._next_version:010d}-{uuid4().hex[:8]}"
         contents = Contents(rows.schema.toNullable().toDDL(), partition_by, [load_id])
         self._insert(rows, contents, load_id)
-        return Load(self._next_version, contents, self._read_loads(contents, [load_id]))
+        return Load(self._next_version, contents, self._read(contents))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty table, unless the table has been written before."""
@@ -167,8 +167,8 @@ class VersionedTable:
     ) -> Write:
         """Upsert: each row replaces all rows with its key, null matching null, or is inserted.
 
-        Only the new rows are written, and the view hides those they replace, so the cost does
-        not depend on the size of the table. Call ``compact_if_due`` after a series of merges.
+        Only the new rows are written, and the view hides those that they replace. Call
+        ``compact_if_due`` after a series of merges.
         """
         if earlier := self.write_of(batch_id):
             return earlier
@@ -183,6 +183,9 @@ class VersionedTable:
             merge_keys=list(keys),
             merged_key_bytes=contents.merged_key_bytes + key_bytes,
         )
+        if not contents.needs_shuffle and contents.merged_key_bytes > broadcast_limit(self.spark):
+            stored = self._read(contents.only(contents.load_ids))
+            contents = replace(contents, heavy_key_hashes=heavy_key_hashes(stored, keys))
         return self._publish("merge", contents, num_rows, None, batch_id, details)
 
     def restore(self, version: int) -> Write:
@@ -208,7 +211,7 @@ class VersionedTable:
         current = self.latest.contents
         kept = [] if current.merged_load_ids else current.load_ids[: current.num_settled]
         rewritten = replace(current, load_ids=current.load_ids[len(kept) :])
-        load = self.stage(self.spark.sql(self._select(rewritten)), keep_layout=True)
+        load = self.stage(self._read(rewritten), keep_layout=True)
         load_ids = kept + load.contents.load_ids
         contents = replace(load.contents, load_ids=load_ids, num_settled=len(load_ids))
         table_rows = self.latest.table_rows if kept else load.num_rows
@@ -222,7 +225,7 @@ class VersionedTable:
         """
         if self.latest:
             contents = self.latest.contents
-            slow_to_read = not more_to_come and not self._has_few_keys(contents)
+            slow_to_read = contents.needs_shuffle and not more_to_come
             if slow_to_read or len(contents.load_ids) - contents.num_settled >= MAX_RECENT_LOADS:
                 self.compact()
 
@@ -251,12 +254,12 @@ class VersionedTable:
             return self.stage(rows, keep_layout=keep_layout)
         if rows.version != self._next_version:
             raise ConcurrentWriteError(f"{self.name} was written after this load was staged")
-        if keep_layout and self.latest and _layout(rows.contents) != _layout(self.latest.contents):
+        if keep_layout and self.latest and rows.contents.layout != self.latest.contents.layout:
             raise SchemaError(f"the load was not staged in the layout of {self.name}")
         return rows
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        table = StructType.fromDDL(self.latest.contents.ddl)
+        table = self.latest.contents.schema
         wanted, offered = ({f.simpleString() for f in schema} for schema in (table, rows.schema))
         if wanted != offered:
             raise SchemaError(
@@ -285,9 +288,9 @@ class VersionedTable:
 
     def _backing_table(self, contents: Contents) -> str:
         """The table that holds all loads of this layout, registered if the catalog lacks it."""
-        name = self.name.with_suffix(f"__loads_{_layout(contents)}").sql
+        name = self.name.with_suffix(f"__loads_{contents.layout}").sql
         if not self.spark.catalog.tableExists(name):
-            folder = (self._folder / "data" / _layout(contents)).create()
+            folder = (self._folder / "data" / contents.layout).create()
             partition_by = ", ".join(["_load_id", *map(quote, contents.partition_by)])
             self.spark.sql(
                 f"CREATE TABLE {name} ({contents.ddl}, _load_id STRING) USING parquet "
@@ -314,7 +317,7 @@ class VersionedTable:
             operation=operation,
             rows_written=rows_written,
             table_rows=table_rows,
-            num_columns=len(StructType.fromDDL(contents.ddl)),
+            num_columns=len(contents.schema),
             batch_id=batch_id,
             restored_version=restored_version,
             details={name: str(note) for name, note in (details or {}).items() if note is not None},
@@ -343,34 +346,11 @@ class VersionedTable:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name.sql}").collect())
         return int(properties["orderloom.version"])
 
-    def _read_loads(self, contents: Contents, load_ids: list[str]) -> DataFrame:
-        return self.spark.sql(self._select(Contents(contents.ddl, contents.partition_by, load_ids)))
+    def _read(self, contents: Contents) -> DataFrame:
+        return self.spark.sql(self._select(contents))
 
     def _select(self, contents: Contents) -> str:
-        backing_table = self._backing_table(contents)
-
-        def loads(load_ids: list[str]) -> str:
-            listed = ", ".join(map(sql_string, load_ids)) or "NULL"
-            return f"(SELECT * FROM {backing_table} WHERE _load_id IN ({listed}))"
-
-        names = ", ".join(map(quote, StructType.fromDDL(contents.ddl).names))
-        if not contents.merged_load_ids:
-            return f"SELECT {names} FROM {loads(contents.load_ids)}"
-        hint = "/*+ BROADCAST(newer) */" if self._has_few_keys(contents) else ""
-        same_key = " AND ".join(f"older.{k} <=> newer.{k}" for k in map(quote, contents.merge_keys))
-        return (
-            f"SELECT {hint} {names} FROM {loads(contents.load_ids)} AS older "
-            f"LEFT ANTI JOIN {loads(contents.merged_load_ids)} AS newer "
-            f"ON {same_key} AND older._load_id < newer._load_id"
-        )
-
-    def _has_few_keys(self, contents: Contents) -> bool:
-        return contents.merged_key_bytes <= broadcast_limit(self.spark)
-
-
-def _layout(contents: Contents) -> str:
-    """A short name for a set of columns and partition columns."""
-    return sha256(f"{contents.ddl} {contents.partition_by}".encode()).hexdigest()[:12]
+        return contents.select_from(self._backing_table(contents))
 
 
 def _measure_unique_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:

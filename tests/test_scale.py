@@ -74,6 +74,17 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, as_if_large, h
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_reading_past_a_large_merge_does_not_gather_a_hot_key(spark, table, as_if_large, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
+    target = table()
+    target.overwrite(spark.range(0, 4000, numPartitions=10).select(key))
+    target.merge(spark.range(1, 1001).toDF("key"), ["key"])
+    assert target.read().count() == 4500 and largest_task_share(target.read()) < 0.15
+    target.merge(spark.range(1).select(key), ["key"])
+    assert target.read().count() == 2501
+
+
 def test_prefilter_gives_way_to_a_shuffle_when_the_keys_are_many(spark, configure):
     rows = spark.range(100)
     configure({settings.BROADCAST_BYTES: "100"})
