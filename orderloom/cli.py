@@ -92,8 +92,12 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append the batches of a Parquet feed that the target lacks."""
-    job = append.append_new_orders if args.new_orders_only else append.append_batches
-    job(spark.read.parquet(args.feed), VersionedTable(spark, args.target))
+    feed, target = spark.read.parquet(args.feed), VersionedTable(spark, args.target)
+    if args.new_orders_only:
+        append.append_new_orders(feed, target)
+    else:
+        append.append_batches(feed, target)
+    target.compact_if_due()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +125,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the target's recent appends and merges as a single load."""
+    """Rewrite the target as a single load."""
     VersionedTable(spark, args.target).compact()
 
 

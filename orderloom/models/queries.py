@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import baskets, categories, customers, pricing, seasonality, unusual
+from orderloom.operators.ordering import sort_by_metric
 from orderloom.sources.inputs import enriched_orders, order_feed, raw_orders
 
 FIRST_DAY = date(2023, 1, 1)
@@ -66,5 +67,6 @@ def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order in the feed, scored by how unusual it is."""
-    return unusual.unusual_order_scores(raw_orders(spark, data_dir), order_feed(spark, data_dir))
+    """Every order in the feed, scored by how unusual it is, the most unusual first."""
+    scored = unusual.unusual_order_scores(raw_orders(spark, data_dir), order_feed(spark, data_dir))
+    return sort_by_metric(scored, "score", ["delivery_id"])

@@ -27,7 +27,6 @@ def append_batches(feed: DataFrame, target: VersionedTable, feed_name: str = "fe
     """
     for batch in pending_batches(feed, target, feed_name):
         target.append(enrich_delivered(batch.rows), batch_id=batch.id)
-    target.compact_if_due()
 
 
 def append_new_orders(feed: DataFrame, target: VersionedTable) -> Write:

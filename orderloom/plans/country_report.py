@@ -38,7 +38,7 @@ def follow_changes(
 
     movements = materialize(roll_up(in_batches(journal.read(), batches), "batch_no", "country"))
     for batch in batches:
-        before = report.rows_written(report.latest).select(*movements.columns)
+        before = report.rows_written(report.last_load()).select(*movements.columns)
         after = roll_up(before.union(in_batches(movements, [batch])), "country")
         report.append(_snapshot(after, batch.number), batch_id=batch.id)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import cast_like, most_frequent
 from orderloom.functions.orders import total_amount
 from orderloom.operators.percentiles import exact_percentiles
-from orderloom.operators.skew import join_lookup
+from orderloom.operators.skew import join_lookup, prefilter
 from orderloom.operators.totals import sales_totals
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.scratch import materialize
@@ -19,8 +19,10 @@ def duplicate_order_audit(orders: DataFrame) -> DataFrame:
     is the revenue that is counted again because of exact copies.
     """
     surplus = F.coalesce(F.col("sales") - total_amount(), F.lit(0))
+    keyed = orders.where("order_id IS NOT NULL")
+    repeated = materialize(keyed.groupBy("order_id").count().where("count > 1"))
     variants = (
-        orders.where("order_id IS NOT NULL")
+        prefilter(keyed, repeated, ["order_id"])
         .groupBy(*ORDER_COLUMNS)
         .agg(F.count("*").alias("copies"), F.sum(total_amount()).alias("sales"))
     )

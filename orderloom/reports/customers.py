@@ -110,7 +110,9 @@ def return_matching(orders: DataFrame) -> DataFrame:
     item = ["customer_id", "product_name"]
     day = [*item, "order_date"]
     is_return = F.col("quantity") < 0
-    returns = orders.where(is_return).select("order_id", "order_date", *item, "quantity", "price")
+    returns = materialize(
+        orders.where(is_return).select("order_id", "order_date", *item, "quantity", "price")
+    )
     purchase = F.when(F.col("quantity") > 0, F.struct("order_date", "order_id", "price"))
     latest_purchase = F.max("purchase").over(Window.partitionBy(item).orderBy("order_date"))
     matches = (

@@ -63,7 +63,10 @@ def approx_distinct_counts(enriched: DataFrame) -> DataFrame:
 
 
 def approx_amount_percentiles(enriched: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of the amounts per country and year."""
+    """The estimated median, 90th and 99th percentile of the amounts per country and year.
+
+    The sketch holds doubles, which keep the cents of amounts of up to 15 digits.
+    """
     amount = F.col("total_amount").cast("double")
     sketches = (
         enriched.groupBy("country", "year", _lane())

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from orderloom.functions.columns import quote
 from orderloom.sources.names import sql_string
 
+# The partition column of the backing tables; readers of the published name never see it.
+LOAD_ID = "orderloom_load"
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -54,14 +57,14 @@ class Contents:
 
         def loads(load_ids: list[str], condition: str) -> str:
             listed = ", ".join(map(sql_string, load_ids)) or "NULL"
-            return f"(SELECT * FROM {backing_table} WHERE _load_id IN ({listed}) AND {condition})"
+            return f"(SELECT * FROM {backing_table} WHERE {LOAD_ID} IN ({listed}) AND {condition})"
 
         def not_replaced(condition: str, hint: str = "/*+ BROADCAST(newer) */") -> str:
             same_key = " AND ".join(f"older.{key} <=> newer.{key}" for key in keys)
             return (
                 f"SELECT {hint} {names} FROM {loads(self.load_ids, condition)} AS older "
                 f"LEFT ANTI JOIN {loads(self.merged_load_ids, condition)} AS newer "
-                f"ON {same_key} AND older._load_id < newer._load_id"
+                f"ON {same_key} AND older.{LOAD_ID} < newer.{LOAD_ID}"
             )
 
         if not self.merged_load_ids:

@@ -3,7 +3,7 @@
 A failed ``saveAsTable`` overwrite destroys the old table, and a failed append can leave half a
 batch. Jobs therefore publish the way warehouses do with a load id:
 
-1. The rows are inserted into a backing table as a new ``_load_id`` partition.
+1. The rows are inserted into a backing table as a new partition, called a load.
 2. The write is recorded in the table's history.
 3. The published name, a view that lists the recorded loads, is redefined.
 
@@ -26,7 +26,7 @@ from orderloom.functions.columns import column, quote
 from orderloom.operators.skew import heavy_key_hashes, total_bytes
 from orderloom.schemas import SchemaError
 from orderloom.settings import broadcast_limit
-from orderloom.sources.contents import Contents
+from orderloom.sources.contents import LOAD_ID, Contents
 from orderloom.sources.folders import Folder
 from orderloom.sources.history import ConcurrentWriteError, History, Write
 from orderloom.sources.names import TableName, sql_string
@@ -92,6 +92,11 @@ class VersionedTable:
         """The write that loaded a batch; None if it has not been loaded, or was undone."""
         return self._history.of_batch(batch_id) if batch_id else None
 
+    def last_load(self) -> Write | None:
+        """The newest overwrite, append or merge that has not been undone."""
+        writes = map(self.write_at, self._history.versions_in_effect())
+        return next((write for write in writes if write.operation != "compact"), None)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as published now, or as of a version. Later writes do not change the result."""
         if version is None:
@@ -196,38 +201,35 @@ class VersionedTable:
         )
 
     def undo_last_load(self) -> Write:
-        """Restore the version before the last overwrite, append or merge still in effect."""
-        writes = map(self.write_at, self._history.versions_in_effect())
-        last = next((write.version for write in writes if write.operation != "compact"), 0)
-        if last == 0:
+        """Restore the version before ``last_load``."""
+        last = self.last_load()
+        if last is None or last.version == 0:
             raise LookupError(f"{self.name} has no earlier version to go back to")
-        return self.restore(last - 1)
+        return self.restore(last.version - 1)
 
     def compact(self) -> Write:
-        """Rewrite the loads added since the last compaction as one, without changing any row.
-
-        After a merge this takes in the whole table, which frees readers from hiding old rows.
-        """
-        current = self.latest.contents
-        kept = [] if current.merged_load_ids else current.load_ids[: current.num_settled]
-        rewritten = replace(current, load_ids=current.load_ids[len(kept) :])
-        load = self.stage(self._read(rewritten), keep_layout=True)
-        load_ids = kept + load.contents.load_ids
-        contents = replace(load.contents, load_ids=load_ids, num_settled=len(load_ids))
-        table_rows = self.latest.table_rows if kept else load.num_rows
-        return self._publish("compact", contents, load.num_rows, table_rows)
+        """Rewrite the same rows as one load, which frees readers from hiding replaced rows."""
+        load = self.stage(self.read(), keep_layout=True)
+        return self._publish("compact", load.contents, load.num_rows, load.num_rows)
 
     def compact_if_due(self, more_to_come: bool = False) -> None:
-        """Compact once the loads are many, or the merged keys too large for readers to broadcast.
+        """Keep the table cheap to read, rewriting as little as possible.
 
-        In the middle of a series of writes only their number counts, so that large merges do not
-        each rewrite the table.
+        The whole table is rewritten once its merged keys are too large to broadcast. With
+        ``more_to_come`` that waits until the loads are many, so that a series of large merges
+        shares one rewrite. A long run of appends, or of small merges, is folded into one load.
         """
-        if self.latest:
-            contents = self.latest.contents
-            slow_to_read = contents.needs_shuffle and not more_to_come
-            if slow_to_read or len(contents.load_ids) - contents.num_settled >= MAX_RECENT_LOADS:
+        if not self.latest:
+            return
+        contents = self.latest.contents
+        recent = contents.load_ids[contents.num_settled :]
+        if len(recent) < MAX_RECENT_LOADS:
+            if contents.needs_shuffle and not more_to_come:
                 self.compact()
+        elif contents.merged_load_ids in ([], recent) and not contents.needs_shuffle:
+            self._fold(recent)
+        else:
+            self.compact()
 
     def unused_folders(self, keep_versions: int = 5) -> list[str]:
         """The folders that the newest versions do not need, for a retention job to remove."""
@@ -240,8 +242,8 @@ class VersionedTable:
             f"{data.path}/{layout}/{name}"
             for layout in data.names()
             for name in (data / layout).names()
-            if name.startswith("_load_id=")
-            and (load_id := name.removeprefix("_load_id=")) not in needed
+            if name.startswith(f"{LOAD_ID}=")
+            and (load_id := name.removeprefix(f"{LOAD_ID}=")) not in needed
             and load_id < being_staged
         ]
 
@@ -274,13 +276,23 @@ class VersionedTable:
         current = self.latest.contents
         return replace(current, load_ids=current.load_ids + load.contents.load_ids)
 
+    def _fold(self, recent: list[str]) -> None:
+        current = self.latest.contents
+        load = self.stage(self._read(replace(current, load_ids=recent)), keep_layout=True)
+        load_ids = current.load_ids[: current.num_settled] + load.contents.load_ids
+        if current.merged_load_ids:
+            folded = replace(current, load_ids=load_ids, merged_load_ids=load.contents.load_ids)
+        else:
+            folded = replace(current, load_ids=load_ids, num_settled=len(load_ids))
+        self._publish("compact", folded, load.num_rows, self.latest.table_rows)
+
     def _insert(self, rows: DataFrame, contents: Contents, load_id: str) -> None:
         partition_by = contents.partition_by
         if partition_by:
             # Gives each partition few files, while Spark splits the large ones over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         names = [name for name in rows.columns if name not in partition_by] + partition_by
-        partition = ", ".join([f"_load_id = '{load_id}'", *map(quote, partition_by)])
+        partition = ", ".join([f"{LOAD_ID} = '{load_id}'", *map(quote, partition_by)])
         rows.sparkSession.sql(
             f"INSERT INTO {self._backing_table(contents)} PARTITION ({partition}) TABLE {{rows}}",
             rows=rows.selectExpr(*map(quote, names)),
@@ -291,9 +303,9 @@ class VersionedTable:
         name = self.name.with_suffix(f"__loads_{contents.layout}").sql
         if not self.spark.catalog.tableExists(name):
             folder = (self._folder / "data" / contents.layout).create()
-            partition_by = ", ".join(["_load_id", *map(quote, contents.partition_by)])
+            partition_by = ", ".join([LOAD_ID, *map(quote, contents.partition_by)])
             self.spark.sql(
-                f"CREATE TABLE {name} ({contents.ddl}, _load_id STRING) USING parquet "
+                f"CREATE TABLE {name} ({contents.ddl}, {LOAD_ID} STRING) USING parquet "
                 f"PARTITIONED BY ({partition_by}) LOCATION {sql_string(folder.path)}"
             )
             if folder.names():

@@ -31,7 +31,10 @@ class StreamOptions:
 
 
 def start_appending(rows: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once, through Spark's file sink."""
+    """Append a stream to a Parquet table, exactly once, through Spark's file sink.
+
+    As with any Parquet table, a session that has read it sees new rows after ``REFRESH TABLE``.
+    """
     spark = rows.sparkSession
     name = TableName.resolve(spark, table)
     folder = Folder(spark, name.location(spark)).create()

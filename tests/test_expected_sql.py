@@ -19,6 +19,7 @@ SIZE_AWARE = [
     "amount_percentiles",
     "append_new_orders",
     "customer_running_spend",
+    "duplicate_order_audit",
     "frequent_product_sets",
     "incremental_sales_by_country",
     "merge_batch_audit",

@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 import pytest
@@ -153,14 +154,38 @@ def test_merged_keys_are_broadcast_only_while_they_are_small(spark, table, confi
     assert target.latest.operation == "compact" and ids(target.read()) == [1, 2, 3]
 
 
-def test_a_long_series_of_merges_is_compacted_on_the_way(spark, table, monkeypatch):
+def test_a_long_run_of_small_merges_is_folded_without_the_table(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
     target = table()
-    target.overwrite(numbered(spark, 1))
-    for order_id in (1, 2):
-        target.merge(numbered(spark, order_id), ["order_id"])
+    target.overwrite(numbered(spark, 1, 1, 2, 3))
+    for quantity in (2, 3, 4):
+        target.merge(numbered(spark, 1, quantity=quantity), ["order_id"])
+        target.compact_if_due(more_to_come=True)
+    assert (target.latest.operation, target.latest.rows_written) == ("compact", 1)
+    assert_same_rows(target.read().select("order_id", "quantity"), [(1, 4), (2, 1), (3, 1)])
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_series_of_writes_equals_the_same_on_a_list(spark, table, monkeypatch, configure, seed):
+    monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
+    configure({settings.BROADCAST_BYTES: "100", settings.HEAVY_KEY_ROWS: "2"})
+    rng, target, states = random.Random(seed), table(), [[]]
+    target.create_if_missing(ORDER)
+    for step in range(14):
+        keys = rng.sample([None, 1, 2, 3], 2)
+        rows, new = numbered(spark, *keys, quantity=step), [(key, step) for key in keys]
+        action = rng.choice(["append", "append", "merge", "merge", "merge", "undo"])
+        if action == "merge":
+            target.merge(rows, ["order_id"])
+            states.append([row for row in states[-1] if row[0] not in keys] + new)
+        elif action == "undo" and len(states) > 1:
+            target.undo_last_load()
+            states.pop()
+        else:
+            target.append(rows)
+            states.append(states[-1] + new)
         target.compact_if_due(more_to_come=True)
-    assert values(target.history(), "operation")[:3] == [("compact",), ("merge",), ("merge",)]
+        assert_same_rows(target.read().select("order_id", "quantity"), states[-1])
 
 
 def test_compacting_appends_rewrites_each_row_only_once(spark, table, monkeypatch):
