@@ -1,5 +1,5 @@
 """Runs the command line, as ``python -m orderloom`` or as the script given to ``spark-submit``."""
 
-from orderloom.cli import main
+from orderloom.cli.main import main
 
 main()

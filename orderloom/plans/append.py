@@ -7,6 +7,7 @@ from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.ordering import first_per_key
 from orderloom.operators.skew import join_null_safe, prefilter
 from orderloom.plans.batches import pending_batches
+from orderloom.plans.merge import tracks_changes, with_change_tracking
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.history import Write
 from orderloom.sources.tables import VersionedTable
@@ -14,9 +15,12 @@ from orderloom.sources.tables import VersionedTable
 DELIVERY_COLUMNS = ("delivery_id", "batch_no", "received_at")
 
 
-def enrich_delivered(feed: DataFrame) -> DataFrame:
-    """The orders of a feed, enriched and without the columns that describe their delivery."""
-    return enrich_sales(feed.drop(*DELIVERY_COLUMNS))
+def append_orders(feed: DataFrame, target: VersionedTable, batch_id: str | None = None) -> Write:
+    """Enrich and append all orders of a feed, without the columns that describe their delivery."""
+    enriched = enrich_sales(feed.drop(*DELIVERY_COLUMNS))
+    if tracks_changes(target):
+        enriched = with_change_tracking(enriched)
+    return target.append(enriched, batch_id=batch_id)
 
 
 def append_batches(feed: DataFrame, target: VersionedTable, feed_name: str = "feed") -> None:
@@ -26,7 +30,7 @@ def append_batches(feed: DataFrame, target: VersionedTable, feed_name: str = "fe
     restarted or given the same feed again. A batch with other columns or types is refused.
     """
     for batch in pending_batches(feed, target, feed_name):
-        target.append(enrich_delivered(batch.rows), batch_id=batch.id)
+        append_orders(batch.rows, target, batch.id)
 
 
 def append_new_orders(feed: DataFrame, target: VersionedTable) -> Write:
@@ -37,7 +41,7 @@ def append_new_orders(feed: DataFrame, target: VersionedTable) -> Write:
     keyed = feed.where("order_id IS NOT NULL")
     known = prefilter(target.read(), keyed, ["order_id"]).select("order_id").distinct()
     first = first_per_key(keyed, ["order_id"], ["received_at", "delivery_id"])
-    return target.append(enrich_delivered(first.join(known, "order_id", "left_anti")))
+    return append_orders(first.join(known, "order_id", "left_anti"), target)
 
 
 def append_unseen_orders(feed: DataFrame, target: VersionedTable) -> Write:
@@ -52,4 +56,4 @@ def append_unseen_orders(feed: DataFrame, target: VersionedTable) -> Write:
     stored = target.read().where(month_no.isin(months)).select(*ORDER_COLUMNS)
     seen = prefilter(stored, orders, ORDER_COLUMNS)
     unseen = join_null_safe(orders.distinct(), seen, ORDER_COLUMNS, "left_anti")
-    return target.append(enrich_sales(unseen))
+    return append_orders(unseen, target)

@@ -10,7 +10,7 @@ from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.skew import prefilter
 from orderloom.operators.totals import as_totals, sales_totals
 from orderloom.plans.batches import in_batches, pending_batches
-from orderloom.plans.merge import KEY, as_enriched_orders
+from orderloom.plans.merge import KEY, as_target_rows
 from orderloom.sources.catalog import verify_table
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
@@ -46,7 +46,7 @@ def merge_batches(
     for batch in batches:
         accepted = in_batches(screened, [batch]).where("reason IS NULL").drop("reason")
         account = accounts[batch.number]
-        target.merge(as_enriched_orders(accepted), KEY, batch_id=batch.id, details=account)
+        target.merge(as_target_rows(accepted, target), KEY, batch_id=batch.id, details=account)
     for table in (target, rejects):
         table.compact_if_due()
     verify_table(target.spark, str(target.name), expected_rows=account["table_rows"])

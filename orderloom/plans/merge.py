@@ -2,6 +2,9 @@
 
 A change replaces all rows of its order id with one row, or is inserted. Its derived columns are
 worked out afresh. A merge that fails leaves the table as it was.
+
+A table with *change tracking* also keeps the ``changed_at`` and ``change_id`` behind each row,
+null for rows never changed. It can therefore tell when a change arrives too late to count.
 """
 
 from pyspark.sql import DataFrame
@@ -16,37 +19,50 @@ from orderloom.sources.tables import VersionedTable
 KEY = ["order_id"]
 
 
-def merge_changes(changes: DataFrame, target: VersionedTable) -> Write:
-    """Merge the latest change of each order as one new version of the target."""
-    write = target.merge(as_enriched_orders(latest_changes(changes)), KEY)
-    target.compact_if_due()
+def merge_changes(changes: DataFrame, target: VersionedTable, more_to_come: bool = False) -> Write:
+    """Merge the latest change of each order as one new version of the target.
+
+    With change tracking, the outcome is the same in whatever order and however often the changes
+    are merged. Without it, each merge overrules the earlier ones.
+    """
+    winners = latest_changes(changes)
+    if tracks_changes(target):
+        winners = _newer_than_applied(winners, target.read())
+    write = target.merge(as_target_rows(winners, target), KEY)
+    target.compact_if_due(more_to_come)
     return write
 
 
+def as_target_rows(changes: DataFrame, target: VersionedTable) -> DataFrame:
+    """The orders that changes hold, enriched, and stamped if the target tracks changes."""
+    stamped = enrich_sales(changes.drop("batch_no"))
+    return stamped if tracks_changes(target) else stamped.drop(*CHANGE_ORDER)
+
+
+def tracks_changes(target: VersionedTable) -> bool:
+    """Whether the table has the tracking columns."""
+    return set(CHANGE_ORDER) <= set(target.columns)
+
+
 def with_change_tracking(enriched: DataFrame) -> DataFrame:
-    """Add the empty ``changed_at`` and ``change_id`` that ``merge_newer_changes`` fills."""
+    """Add the tracking columns to orders that have never been changed."""
     return enriched.withColumns(
         {name: F.lit(None).cast(CHANGE[name].dataType) for name in CHANGE_ORDER}
     )
 
 
-def merge_newer_changes(changes: DataFrame, target: VersionedTable) -> Write:
-    """Merge into a target with change tracking, ignoring changes older than those it holds.
+def enable_change_tracking(target: VersionedTable) -> None:
+    """Rewrite the table with the tracking columns, unless it has them."""
+    if not tracks_changes(target):
+        target.overwrite(with_change_tracking(target.read()))
 
-    The outcome is the same in whatever order and however often the changes arrive. Only orders
-    that were changed before are compared, and Parquet statistics skip the files without any.
-    """
-    applied = target.read().where("change_id IS NOT NULL")
-    applied = applied.select("order_id", F.struct(*CHANGE_ORDER).alias("applied"))
-    newer = (
-        latest_changes(changes.drop("batch_no"))
-        .join(applied, "order_id", "left")
-        .where(F.isnull("applied") | (F.struct(*CHANGE_ORDER) > F.col("applied")))
+
+def _newer_than_applied(winners: DataFrame, current: DataFrame) -> DataFrame:
+    # Parquet statistics let this scan skip the files that hold no changed order.
+    stamp = F.struct(*CHANGE_ORDER)
+    applied = current.where("change_id IS NOT NULL").select("order_id", stamp.alias("applied"))
+    return (
+        winners.join(applied, "order_id", "left")
+        .where(F.isnull("applied") | (stamp > F.col("applied")))
         .drop("applied")
     )
-    return target.merge(enrich_sales(newer), KEY)
-
-
-def as_enriched_orders(changes: DataFrame) -> DataFrame:
-    """The orders that changes hold, enriched and without the columns that describe the change."""
-    return enrich_sales(changes.drop("batch_no", *CHANGE_ORDER))

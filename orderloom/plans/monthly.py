@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators.skew import join_null_safe
 from orderloom.operators.totals import roll_up, sales_totals
-from orderloom.plans.append import enrich_delivered
+from orderloom.plans.append import append_orders
 from orderloom.sources.tables import VersionedTable
 
 MONTH = ("year", "month")
@@ -27,7 +27,7 @@ def reload_touched_months(
     No stored order is read or rewritten: the delivery's totals are added to the stored ones. A
     second run with the same ``batch_id`` only finishes what the first left undone.
     """
-    added = target.rows_written(target.append(enrich_delivered(feed), batch_id=batch_id))
+    added = target.rows_written(append_orders(feed, target, batch_id))
     increase = sales_totals(added, *MONTH)
     touched = join_null_safe(report.read(), increase, MONTH, "left_semi")
     new_totals = roll_up(touched.unionByName(increase), *MONTH)

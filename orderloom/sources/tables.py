@@ -76,6 +76,11 @@ class VersionedTable:
         """The newest write; None before the first."""
         return self._history.latest
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns; none before the first write."""
+        return self.latest.contents.schema.names if self.latest else []
+
     def companion(self, suffix: str) -> "VersionedTable":
         """The table in the same schema whose name is this one's followed by ``suffix``."""
         return VersionedTable(self.spark, str(self.name.with_suffix(suffix)))

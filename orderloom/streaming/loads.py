@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.enrich import enrich_sales
 from orderloom.plans.append import append_unseen_orders
-from orderloom.plans.merge import merge_newer_changes
+from orderloom.plans.merge import enable_change_tracking, merge_changes
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.csv_lines import bad_lines, good_rows
 from orderloom.sources.tables import VersionedTable
@@ -56,7 +56,10 @@ def start_dropping_resends(
 def start_merging(
     changes: DataFrame, target: VersionedTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Merge arriving changes into a target with change tracking; the latest change wins."""
-    return start_applying(
-        changes, target, lambda rows, _: merge_newer_changes(rows, target), options
-    )
+    """Merge arriving changes into the target, which gains change tracking; the latest wins."""
+
+    def merge_batch(arrived: DataFrame, _batch_id: str) -> None:
+        merge_changes(arrived, target, more_to_come=True)
+
+    enable_change_tracking(target)
+    return start_applying(changes, target, merge_batch, options)

@@ -2,8 +2,9 @@ import inspect
 
 import pytest
 
-from orderloom import cli
-from orderloom.sources.inputs import input_path
+from orderloom.cli.commands import STREAM_JOBS, named_queries
+from orderloom.cli.main import main
+from orderloom.sources.inputs import enriched_orders, input_path
 from tests.datasets import HEADER
 from tests.helpers import values
 
@@ -11,7 +12,7 @@ from tests.helpers import values
 @pytest.fixture
 def run(spark, schema, capsys):
     def run_command(*arguments):
-        cli.main([*map(str, arguments), "--catalog", "spark_catalog", "--schema", schema])
+        main([*map(str, arguments), "--catalog", "spark_catalog", "--schema", schema])
         return capsys.readouterr().out
 
     yield run_command
@@ -37,6 +38,27 @@ def test_the_life_of_a_table(run, table, tmp_path, awkward_dir):
     assert "2024" in run("export", tmp_path / "processed")
 
 
+def test_uploads_can_be_loaded_by_line_and_gated(run, table, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # One order lacks its price and one line is broken, both on purpose.
+    lines = [HEADER, "1,2024-01-15,7,Lamp,Home,2,10.50,Chile", "2,2024-01-15,7,A,B,1,,Peru", "?"]
+    (inbox / "orders.csv").write_text("\n".join(lines))
+    assert "loaded=2, quarantined=1" in run("ingest", inbox, "--by-line")
+    run("watch", inbox, "--source", "watched", "--checkpoints", tmp_path / "checkpoints")
+    run("gated-refresh", "--source", "watched")
+    assert values(table("enriched_orders").read(), "order_id") == [(1,)]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_each_stream_job_fills_its_table(spark, run, table, tmp_path, awkward_dir, empty_dir, job):
+    if job == "merge":
+        table("output").overwrite(enriched_orders(spark, empty_dir))
+    folder = input_path(awkward_dir, "order_changes" if job == "merge" else "order_feed")
+    run("stream", job, folder, "output", "--checkpoints", tmp_path)
+    assert not spark.table("output").isEmpty()
+
+
 def test_a_query_can_be_shown_or_stored(run, table, awkward_dir):
     assert "Medium" in run("query", "order_size_distribution", awkward_dir)
     run("query", "order_size_distribution", awkward_dir, "--save-as", "sizes")
@@ -44,5 +66,5 @@ def test_a_query_can_be_shown_or_stored(run, table, awkward_dir):
 
 
 def test_every_named_query_is_described_and_takes_a_data_folder():
-    for query in cli.named_queries().values():
+    for query in named_queries().values():
         assert query.__doc__ and list(inspect.signature(query).parameters) == ["spark", "data_dir"]

@@ -9,7 +9,7 @@ from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.totals import sales_totals
 from orderloom.plans import append, audited_merge, country_report, merge, monthly
 from orderloom.plans.workflow import WorkflowTables, run_workflow
-from orderloom.schemas import SchemaError
+from orderloom.schemas import ORDER_COLUMNS, SchemaError
 from orderloom.sources.inputs import enriched_orders, order_changes, order_feed
 from tests.datasets import HEADER
 from tests.helpers import (
@@ -58,6 +58,17 @@ def test_offering_a_feed_or_changes_again_alters_nothing(spark, awkward_dir, tab
     check(table("corrected").read(), "merge_order_changes", awkward_dir)
 
 
+def test_a_table_with_change_tracking_takes_appends_and_ignores_stale_changes(spark, table):
+    table().overwrite(enrich_sales(orders(spark, {"order_id": 1})))
+    merge.enable_change_tracking(table())
+    append.append_batches(deliveries(spark, {"order_id": 2}), table())
+    for change_id in (8, 7):
+        change = {"order_id": 2, "change_id": change_id, "quantity": change_id}
+        merge.merge_changes(changes(spark, change), table())
+    stored = table().read().select("order_id", "quantity", "change_id")
+    assert_same_rows(stored, [(1, 1, None), (2, 8, 8)])
+
+
 def test_an_undone_load_is_in_the_history(spark, table):
     table().overwrite(enrich_sales(orders(spark, {"quantity": 1})))
     merge.merge_changes(changes(spark, {"quantity": 1000}), table())
@@ -133,7 +144,7 @@ def test_late_orders_restate_only_their_months(spark, awkward_dir, table, monkey
     assert_same_rows(first, again)
     assert_same_rows(first.select(*monthly.MONTH), [(None, None), (2026, 3), (2099, 12)])
     assert len(files() - files_before) == 3 and files_before < files()
-    refreshed = original.unionByName(append.enrich_delivered(feed))
+    refreshed = original.unionByName(enrich_sales(feed.select(*ORDER_COLUMNS)))
     assert_same_rows(table().read().drop("processed_at"), refreshed.drop("processed_at"))
     assert_same_rows(table("report").read(), sales_totals(refreshed, *monthly.MONTH))
 
