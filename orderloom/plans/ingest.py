@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from orderloom.operators.skew import join_lookup
 from orderloom.schemas import ORDER
 from orderloom.sources.catalog import VerificationError
-from orderloom.sources.csv_lines import bad_lines, good_rows, is_skipped, trusted_rows
+from orderloom.sources.csv_lines import bad_lines, good_rows, is_skipped
 from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import read_upload_lines
 
@@ -61,7 +61,7 @@ def load_whole_files(
     if report.rows_written:
         log.warning("refused %d file(s); see %s", report.rows_written, refused.name)
     accepted = join_lookup(lines, refused.read().select("file_id"), ["file_id"], "left_anti")
-    rows = trusted_rows(accepted, schema).drop(*lines.columns)
+    rows = good_rows(accepted, schema).drop(*lines.columns)
     source.overwrite(rows, details={"refused_files": report.rows_written})
 
 

@@ -1,9 +1,11 @@
 """Parsing the lines of CSV files strictly, against a declared schema.
 
 Spark's CSV parser is too forgiving for money: it reads ``28,50`` as 2850, ``29.997`` as 30 and
-lets an open quote pass. Here each field must have exactly the form of its declared type. Empty
-fields are null, and nothing is trimmed. A line is parsed alone and by built-in expressions, so a
-file of any size is spread over many tasks, and streams work like batches.
+lets an open quote pass. It is therefore given only the lines that a single pattern shows to be
+surely good, which are nearly all. The doubtful rest is taken apart and checked field by field.
+
+Empty fields are null, and nothing is trimmed. Each line is handled alone, so a file of any size
+is spread over many tasks, and streams work like batches.
 
 The input has the columns ``line_no`` and ``line_text``; any others pass through.
 """
@@ -14,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.functions.columns import column
 from orderloom.schemas import ORDER, SchemaError
 
 # A field by RFC 4180: in quotes, with inner quotes doubled, or free of quotes and commas.
 # The possessive quantifiers keep very long fields from exhausting the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The same without NUL characters, which Spark's parser sometimes drops.
+_SURE_TEXT = r'(?:"(?:[^"\x00]++|"")*+"|[^",\x00]*+)'
 
 
 class _Form(NamedTuple):
@@ -36,45 +39,42 @@ def is_skipped() -> Column:
 
 def good_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
     """The good lines, with their typed columns in place of their text."""
-    return _with_reason(lines, schema).where("reason IS NULL").drop("line_text", "reason")
+    return _parse(lines, schema).where("reason IS NULL").drop("line_text", "reason")
 
 
 def bad_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
-    """The bad lines as they came, with a ``reason``. Only the doubtful ones are parsed.
+    """The bad lines as they came, with a ``reason``.
 
     The reason is ``structure`` if the quoting is broken or the number of fields is wrong, and
     otherwise the name of the first field that does not fit.
     """
     doubtful = lines.where(~_is_surely_good(schema))
-    return _with_reason(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
-
+    return _parse(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
 
-def trusted_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
-    """Like ``good_rows``, but without checking, for lines already known to be good."""
-    return _parse(lines, schema).drop("line_text", "_fields")
 
-
-def _with_reason(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """The parsed data lines, with a ``reason`` that is null for the good ones."""
-    has_structure = _matches(F.col("line_text"), ",".join([_FIELD] * len(schema)))
-    reason = F.when(_is_surely_good(schema), None).when(~has_structure, "structure")
+def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The data lines, with their typed columns and a ``reason`` that is null for good ones."""
+    line, is_sure = F.col("line_text"), F.col("_is_sure")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    has_structure = _matches(line, ",".join([_FIELD] * len(schema)))
+    reason, typed = F.when(is_sure, None).when(~has_structure, "structure"), {}
     for place, field in enumerate(schema):
+        text = _field_text(place)
+        value = text.try_cast(field.dataType)
+        typed[field.name] = F.when(is_sure, F.col("_row")[field.name]).otherwise(value)
         if form := _form(field):
-            text = _field_text(place)
-            fits = _matches(text, form.allowed) & column(field.name).isNotNull()
+            fits = _matches(text, form.allowed) & value.isNotNull()
             reason = reason.when(text.isNotNull() & ~fits, field.name)
-    # Behind a generator, a filter on the reason is not rewritten into one parse per field.
-    screened = _parse(lines, schema).withColumn("reason", F.explode_outer(F.array(reason)))
-    return screened.drop("_fields")
-
-
-def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    typed = {
-        field.name: _field_text(place).try_cast(field.dataType)
-        for place, field in enumerate(schema)
-    }
-    return lines.where(~is_skipped()).withColumn("_fields", fields).withColumns(typed)
+    return (
+        lines.where(~is_skipped())
+        .withColumn("_is_sure", _is_surely_good(schema))
+        .withColumn("_fields", F.when(~is_sure, fields))
+        # Behind a generator, a filter on the reason is not rewritten into one match per field.
+        .withColumn("reason", F.explode_outer(F.array(reason)))
+        .withColumn("_row", F.when(is_sure, F.from_csv(line, schema.toDDL(), {"escape": '"'})))
+        .withColumns(typed)
+        .drop("_is_sure", "_fields", "_row")
+    )
 
 
 def _field_text(place: int) -> Column:
@@ -91,7 +91,7 @@ def _matches(text: Column, pattern: str) -> Column:
 def _is_surely_good(schema: T.StructType) -> Column:
     """A single match that settles nearly all good lines, and never holds for a bad one."""
     forms = map(_form, schema)
-    fields = (f'(?:{form.sure}|"(?:{form.sure})?"|)' if form else _FIELD for form in forms)
+    fields = (f'(?:{form.sure}|"(?:{form.sure})?"|)' if form else _SURE_TEXT for form in forms)
     return _matches(F.col("line_text"), ",".join(fields))
 
 

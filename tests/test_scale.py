@@ -55,7 +55,8 @@ def test_customers_of_ordinary_size_take_one_shuffle_and_one_sort(spark, sample_
 
 def test_a_csv_line_is_split_only_once(spark, sample_dir):
     plan = physical_plan(good_rows(order_csv_lines(spark, sample_dir)))
-    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+    assert plan.count("from_csv") == plan.count("regexp_extract_all") == 1
+    assert "Exchange" not in plan
 
 
 def test_the_size_of_a_broadcast_counts_the_length_of_its_text(spark, configure):
