@@ -45,16 +45,17 @@ def merge_batches(
     accounts = _draw_up_accounts(screened, target.read())
     for batch in batches:
         accepted = in_batches(screened, [batch]).where("reason IS NULL").drop("reason")
-        account = accounts[batch.number]
-        target.merge(as_target_rows(accepted, target), KEY, batch_id=batch.id, details=account)
+        rows = as_target_rows(accepted, target)
+        target.merge(rows, KEY, batch_id=batch.id, details=accounts[batch.number])
     for table in (target, rejects):
         table.compact_if_due()
-    verify_table(target.spark, str(target.name), expected_rows=account["table_rows"])
+    verify_table(target.spark, str(target.name), accounts[batches[-1].number]["table_rows"])
 
 
 def batch_accounts(target: VersionedTable, feed_name: str = "changes") -> DataFrame:
     """For each merged batch: its changes by outcome, and the table's rows and revenue after it."""
-    writes = target.history().where(F.col("batch_id").startswith(f"{feed_name}/"))
+    of_this_feed = F.col("batch_id").startswith(f"{feed_name}/")
+    writes = target.history(only_in_effect=True).where(of_this_feed)
     return writes.select(
         *(F.col("details")[name].cast(kind).alias(name) for name, kind in ACCOUNT_COLUMNS.items())
     ).orderBy("batch_no")

@@ -87,6 +87,7 @@ def run_refresh(
     )
     verified = verify_table(spark, target_name, expected_rows=source_rows)
     stored = table_scan(spark, target_name)
+    log.info("verified %s: %d rows, %d columns", target_name, source_rows, len(stored.columns))
     reports = {
         "source_preview": preview(orders, 5),
         **_profile_reports(figures, orders.columns),

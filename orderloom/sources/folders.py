@@ -27,12 +27,6 @@ class Folder:
         self._files.mkdirs(self._folder)
         return self
 
-    def new_temporary(self, prefix: str) -> "Folder":
-        """Make a subfolder under a new name. It is removed when the application ends."""
-        made = (self / f"{prefix}-{uuid4().hex}").create()
-        self._files.deleteOnExit(made._folder)
-        return made
-
     def is_file(self) -> bool:
         """Whether the path in fact names a file."""
         return self._files.isFile(self._folder)
@@ -69,3 +63,20 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._to_path(self._folder, name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A subfolder made here under a new name, and removed when the application ends at the latest.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/orderloom-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)

@@ -4,19 +4,38 @@ What is stored there outlives the loss of an executor, and lasts until the appli
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.columns import column
-from orderloom.sources.folders import Folder
+from orderloom.sources.folders import Folder, TemporaryFolder
 from orderloom.sources.names import sql_string
 
+_MADE_IN_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that every executor can reach."""
-    return Folder(spark, _shared_root(spark)).new_temporary("orderloom")
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _MADE_IN_SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for long-running jobs."""
+    made: list[TemporaryFolder] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def scratch_schema(spark: SparkSession) -> str:

@@ -85,9 +85,12 @@ class VersionedTable:
         """The table in the same schema whose name is this one's followed by ``suffix``."""
         return VersionedTable(self.spark, str(self.name.with_suffix(suffix)))
 
-    def history(self) -> DataFrame:
-        """All recorded writes, newest first."""
-        return self._history.read().orderBy(F.desc("version"))
+    def history(self, only_in_effect: bool = False) -> DataFrame:
+        """The recorded writes, newest first: all, or those that no restore has undone."""
+        writes = self._history.read()
+        if only_in_effect:
+            writes = writes.where(F.col("version").isin(list(self._history.versions_in_effect())))
+        return writes.orderBy(F.desc("version"))
 
     def write_at(self, version: int) -> Write:
         """The write that made a version."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.sources.folders import Folder
 from orderloom.sources.names import TableName
+from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.tables import VersionedTable
 
 _STARTING = Lock()
@@ -68,7 +69,8 @@ def start_applying(
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"stream-{stream_id}/{batch_no}")
+        with scratch_scope():
+            apply(batch, f"stream-{stream_id}/{batch_no}")
         table.compact_if_due(more_to_come=True)
 
     return _writer(rows, table.name, options).outputMode("update").foreachBatch(write_batch).start()

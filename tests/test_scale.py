@@ -133,6 +133,15 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert named in folder.path
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark)
+        for folder in (outside, inside):
+            folder.write_text("note", "in use")
+    assert (outside.names(), inside.names()) == (["note"], [])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
