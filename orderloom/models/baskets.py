@@ -23,6 +23,7 @@ from orderloom.sources.scratch import materialize
 BASKET = ("customer_id", "order_date")
 # About this many frequent sets, a few numbers each, are sent to the tasks at a time.
 SETS_PER_PASS = 500_000
+EXTENSIONS_PER_RUN = 500_000
 
 
 def frequent_product_sets(
@@ -85,18 +86,23 @@ def _count_extensions(
     items, members = np.unique(sets, return_inverse=True)
     stem_no = np.cumsum(np.r_[False, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)])
     stem_ends = np.searchsorted(stem_no, stem_no, side="right")
+    # The sets are taken in runs, each with a bounded number of extensions to hold in memory.
+    run_no = np.cumsum(stem_ends - np.arange(len(sets))) // EXTENSIONS_PER_RUN
+    runs = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(run_no)) + 1)
+
+    def count(bitmaps: np.ndarray, row: int) -> np.ndarray:
+        additions = members[row + 1 : stem_ends[row], -1]
+        with_set = np.bitwise_and.reduce(bitmaps[members[row]])
+        counts = np.bitwise_count(bitmaps[additions] & with_set).sum(axis=1, dtype="int64")
+        return np.stack([np.full_like(additions, row), additions, counts])[:, counts > 0]
+
     for batch in batches:
         bitmaps = _bitmaps(batch.column("items"), items)
-        found = []
-        for row, stem_end in enumerate(stem_ends):
-            additions = members[row + 1 : stem_end, -1]
-            with_set = np.bitwise_and.reduce(bitmaps[members[row]])
-            counts = np.bitwise_count(bitmaps[additions] & with_set).sum(axis=1, dtype="int64")
-            found.append(np.stack([np.full_like(additions, row), additions, counts])[:, counts > 0])
-        rows, additions, counts = np.hstack(found)
-        extended = np.column_stack([sets[rows], items[additions]])
-        lists = pa.FixedSizeListArray.from_arrays(extended.ravel(), extended.shape[1])
-        yield pa.record_batch({"items": lists.cast(pa.list_(pa.int64())), "count": counts})
+        for run in runs:
+            rows, additions, counts = np.hstack([count(bitmaps, row) for row in run])
+            extended = np.column_stack([sets[rows], items[additions]])
+            lists = pa.FixedSizeListArray.from_arrays(extended.ravel(), extended.shape[1])
+            yield pa.record_batch({"items": lists.cast(pa.list_(pa.int64())), "count": counts})
 
 
 def _bitmaps(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:

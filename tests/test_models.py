@@ -141,9 +141,10 @@ def test_forecast_carries_a_weekly_pattern_into_a_new_year(spark):
     assert_same_rows(forecast.where("forecast_rows > 0"), [("Home", date(2025, 1, 6), 3.0, 30.0)])
 
 
-@pytest.mark.parametrize("sets_per_pass", [baskets.SETS_PER_PASS, 500])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, configure, sets_per_pass):
-    monkeypatch.setattr(baskets, "SETS_PER_PASS", sets_per_pass)
+@pytest.mark.parametrize("at_a_time", [baskets.SETS_PER_PASS, 500])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, configure, at_a_time):
+    monkeypatch.setattr(baskets, "SETS_PER_PASS", at_a_time)
+    monkeypatch.setattr(baskets, "EXTENSIONS_PER_RUN", at_a_time)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
     rng = random.Random(2)
     names = [f"product {number}" for number in range(22)]
