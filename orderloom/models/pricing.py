@@ -26,6 +26,17 @@ def price_tier_refit(orders: DataFrame, bands: Bands = PRICE_CATEGORIES) -> Data
         .count()
         .withColumns({"log_price": F.log("price"), "first_band": bands.label("price")})
     )
+    tiers = _settle_tiers(prices)
+    price_type = orders.schema["price"].dataType.simpleString()
+    return facts_frame(
+        orders.sparkSession,
+        [(*tier[:4], exp(tier.centre), tier.moved_rows) for tier in tiers],
+        f"price_category string, min_price {price_type}, max_price {price_type}, "
+        "num_rows bigint, typical_price double, moved_rows bigint",
+    )
+
+
+def _settle_tiers(prices: DataFrame) -> list[Row]:
     previous, tiers = None, _describe_tiers(prices, F.col("first_band"))
     # Tiers are ranges of prices, so no row has moved if their sizes are unchanged.
     while tiers and (sizes := [tier.num_rows for tier in tiers]) != previous:
@@ -34,13 +45,7 @@ def price_tier_refit(orders: DataFrame, bands: Bands = PRICE_CATEGORIES) -> Data
             is_past_middle = F.col("log_price") > (cheaper.centre + dearer.centre) / 2
             nearest = F.when(is_past_middle, dearer.band).otherwise(nearest)
         previous, tiers = sizes, _describe_tiers(prices, nearest)
-    price_type = orders.schema["price"].dataType.simpleString()
-    return facts_frame(
-        orders.sparkSession,
-        [(*tier[:4], exp(tier.centre), tier.moved_rows) for tier in tiers],
-        f"price_category string, min_price {price_type}, max_price {price_type}, "
-        "num_rows bigint, typical_price double, moved_rows bigint",
-    )
+    return tiers
 
 
 def _describe_tiers(prices: DataFrame, band: Column) -> list[Row]:

@@ -69,7 +69,7 @@ def _journal_entries(
         originals, allowMissingColumns=True
     )
     if posted is not None:
-        earlier = posted.where("num_rows > 0").drop("batch_no")
+        earlier = prefilter(posted, keyed, ["order_id"]).where("num_rows > 0").drop("batch_no")
         states = states.unionByName(earlier, allowMissingColumns=True)
 
     order = Window.partitionBy("order_id")
