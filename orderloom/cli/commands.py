@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
 from orderloom.models import queries as model_queries
+from orderloom.operators.enrich import enrich_sales
 from orderloom.plans import queries as job_queries
 from orderloom.plans.append import append_batches, append_new_orders
 from orderloom.plans.audited_merge import batch_accounts, merge_batches
+from orderloom.plans.country_report import follow_changes
 from orderloom.plans.export import export_by_month
 from orderloom.plans.gate import run_gated_refresh
 from orderloom.plans.ingest import REFUSED_FILES, csv_ingest, load_good_lines
 from orderloom.plans.merge import merge_changes
-from orderloom.plans.monthly import MONTH
+from orderloom.plans.monthly import MONTH, reload_touched_months
 from orderloom.plans.refresh import run_refresh, run_summary
 from orderloom.plans.workflow import WorkflowTables, run_workflow
 from orderloom.quality import queries as quality_queries
@@ -103,7 +105,7 @@ def append(spark: SparkSession, args: Namespace) -> None:
     if args.new_orders_only:
         append_new_orders(feed, target)
     else:
-        append_batches(feed, target)
+        append_batches(feed, target, args.feed_name)
     target.compact_if_due()
 
 
@@ -111,12 +113,25 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections, given as Parquet, into the target."""
     changes, target = spark.read.parquet(args.changes), VersionedTable(spark, args.target)
     if args.audited:
-        merge_batches(changes, target, target.companion("_rejected_changes"))
-        _show("batches", batch_accounts(target))
+        merge_batches(changes, target, target.companion("_rejected_changes"), args.feed_name)
+        _show("batches", batch_accounts(target, args.feed_name))
     else:
         merge_changes(changes, target)
 
 
+def reload_months(spark: SparkSession, args: Namespace) -> None:
+    """Append a delivery, and restate its months in the table <target>_by_month."""
+    feed, target = spark.read.parquet(args.feed), VersionedTable(spark, args.target)
+    months = reload_touched_months(feed, target, target.companion("_by_month"), args.batch_id)
+    _show("touched_months", months.orderBy(*MONTH))
+
+
+def country_report(spark: SparkSession, args: Namespace) -> None:
+    """Extend a stored country report of the source by each new batch of corrections."""
+    orders, changes = enrich_sales(table_scan(spark, args.source)), spark.read.parquet(args.changes)
+    follow_changes(orders, changes, VersionedTable(spark, args.table), args.feed_name)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a Parquet folder of delivered orders, or of corrections, into a table."""
     layout = schemas.CHANGE if args.job == "merge" else schemas.DELIVERY

@@ -63,10 +63,21 @@ def build_parser() -> ArgumentParser:
     options = add(commands.append, "target")
     options.add_argument("feed")
     options.add_argument("--new-orders-only", action="store_true", help="skip known order ids")
+    _add_feed_name(options, "feed")
+
+    options = add(commands.reload_months, "target")
+    options.add_argument("feed")
+    options.add_argument("--batch-id", required=True, help="a name for this delivery")
 
     options = add(commands.merge, "target")
     options.add_argument("changes")
     options.add_argument("--audited", action="store_true", help="batch by batch, with rejects")
+    _add_feed_name(options, "changes")
+
+    options = add(commands.country_report, "source")
+    options.add_argument("changes")
+    options.add_argument("table")
+    _add_feed_name(options, "changes")
 
     options = add(commands.watch, "source")
     options.add_argument("inbox")
@@ -95,6 +106,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _add_feed_name(options: ArgumentParser, default: str) -> None:
+    options.add_argument(
+        "--feed-name", default=default, help="tells apart senders that use the same batch numbers"
+    )
+
+
 def _add_stream_options(options: ArgumentParser) -> None:
     options.add_argument("--checkpoints", required=True, help="shared folder for the progress")
     options.add_argument("--interval", help="keep running, and look this often, e.g. '5 minutes'")

@@ -1,6 +1,7 @@
 """An enriched table and a report kept by month, which late orders restate only where they fall.
 
-Undated orders form a month of their own, with null ``year`` and ``month``.
+The table is best partitioned by ``MONTH``. Undated orders form a month of their own, with null
+``year`` and ``month``.
 """
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,16 @@ from pyspark.sql import DataFrame
 from orderloom.operators.skew import join_null_safe
 from orderloom.operators.totals import roll_up, sales_totals
 from orderloom.plans.append import append_orders
+from orderloom.sources.history import Write
 from orderloom.sources.tables import VersionedTable
 
 MONTH = ("year", "month")
 
 
-def publish_months(enriched: DataFrame, target: VersionedTable, report: VersionedTable) -> None:
-    """Overwrite the target, best partitioned by ``MONTH``, and the report of its monthly totals."""
-    target.overwrite(enriched)
-    report.overwrite(sales_totals(target.read(), *MONTH))
+def publish_report(target: VersionedTable, report: VersionedTable, version: int) -> None:
+    """Overwrite the report with the monthly totals of a version of the target."""
+    totals = sales_totals(target.read(version), *MONTH)
+    report.overwrite(totals, details={"target_version": version})
 
 
 def reload_touched_months(
@@ -24,15 +26,12 @@ def reload_touched_months(
 ) -> DataFrame:
     """Add a delivery to both tables, and return the months it touched, before and after.
 
-    No stored order is read or rewritten: the delivery's totals are added to the stored ones. A
-    second run with the same ``batch_id`` only finishes what the first left undone.
+    No stored order is read or rewritten: the delivery's totals are added to the stored ones. Only
+    a report that is missing, or that other jobs have left behind, is first computed afresh. A
+    second run with the same ``batch_id`` just finishes what the first left undone.
     """
-    added = target.rows_written(append_orders(feed, target, batch_id))
-    increase = sales_totals(added, *MONTH)
-    touched = join_null_safe(report.read(), increase, MONTH, "left_semi")
-    new_totals = roll_up(touched.unionByName(increase), *MONTH)
-    restated = report.merge(new_totals, MONTH, batch_id=batch_id)
-    report.compact_if_due()
+    added = append_orders(feed, target, batch_id)
+    restated = report.write_of(f"{batch_id}@{added.version}") or _restate(report, target, added)
 
     def figures(months: DataFrame, when: str) -> DataFrame:
         return months.selectExpr(*MONTH, f"num_rows AS rows_{when}", f"total_sales AS sales_{when}")
@@ -43,3 +42,19 @@ def reload_touched_months(
         .fillna({"rows_before": 0})
         .select(*MONTH, "rows_before", "rows_after", "sales_before", "sales_after")
     )
+
+
+def _restate(report: VersionedTable, target: VersionedTable, added: Write) -> Write:
+    last = report.last_load()
+    if last is None or int(last.details["target_version"]) != added.version - 1:
+        publish_report(target, report, added.version - 1)
+    increase = sales_totals(target.rows_written(added), *MONTH)
+    touched = join_null_safe(report.read(), increase, MONTH, "left_semi")
+    restated = report.merge(
+        roll_up(touched.unionByName(increase), *MONTH),
+        MONTH,
+        batch_id=f"{added.batch_id}@{added.version}",
+        details={"target_version": added.version},
+    )
+    report.compact_if_due()
+    return restated

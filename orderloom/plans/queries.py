@@ -158,7 +158,8 @@ def reload_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed to a table kept by month, and return the touched months before and after."""
     target = scratch_table(spark, partition_by=monthly.MONTH)
     report = target.companion("_by_month")
-    monthly.publish_months(enriched_orders(spark, data_dir), target, report)
+    first = target.overwrite(enriched_orders(spark, data_dir))
+    monthly.publish_report(target, report, first.version)
     return monthly.reload_touched_months(order_feed(spark, data_dir), target, report, "feed")
 
 

@@ -6,7 +6,7 @@ from orderloom.cli.commands import STREAM_JOBS, named_queries
 from orderloom.cli.main import main
 from orderloom.sources.inputs import enriched_orders, input_path
 from tests.datasets import HEADER
-from tests.helpers import values
+from tests.helpers import changes, deliveries, orders, values
 
 
 @pytest.fixture
@@ -50,6 +50,20 @@ def test_uploads_can_be_loaded_by_line_and_gated(run, table, tmp_path):
     assert values(table("enriched_orders").read(), "order_id") == [(1,)]
 
 
+def test_batches_can_be_loaded_with_accounts_and_stored_reports(spark, run, table, tmp_path):
+    table("orders").overwrite(orders(spark, {}))
+    feed, corrections = str(tmp_path / "feed"), str(tmp_path / "corrections")
+    deliveries(spark, {}).write.parquet(feed)
+    changes(spark, {"quantity": 7}).write.parquet(corrections)
+
+    for sender in ("shop", "shop", "market"):
+        run("append", feed, "--feed-name", sender)
+    assert "30.00" in run("reload-months", feed, "--batch-id", "late")
+    assert "70.00" in run("merge", corrections, "--audited")
+    run("country-report", corrections, "by_country")
+    assert values(table("by_country").read().where("batch_no = 1"), "total_sales") == [(70,)]
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_each_stream_job_fills_its_table(spark, run, table, tmp_path, awkward_dir, empty_dir, job):
     if job == "merge":

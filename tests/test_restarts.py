@@ -130,7 +130,8 @@ def test_country_report_counts_each_batch_once(
 
 def test_late_orders_restate_only_their_months(spark, awkward_dir, table, monkeypatch):
     original = enriched_orders(spark, awkward_dir)
-    monthly.publish_months(original, table(partition_by=monthly.MONTH), table("report"))
+    table(partition_by=monthly.MONTH).overwrite(original)
+    monthly.publish_report(table(), table("report"), version=0)
 
     def files():
         return set(table().read().selectExpr("input_file_name()").collect())
@@ -149,6 +150,15 @@ def test_late_orders_restate_only_their_months(spark, awkward_dir, table, monkey
     refreshed = original.unionByName(enrich_sales(feed.select(*ORDER_COLUMNS)))
     assert_same_rows(table().read().drop("processed_at"), refreshed.drop("processed_at"))
     assert_same_rows(table("report").read(), sales_totals(refreshed, *monthly.MONTH))
+    assert values(table("report").history(), "operation") == [("merge",), ("overwrite",)]
+
+
+def test_a_monthly_report_that_fell_behind_is_computed_afresh(spark, table):
+    table().overwrite(enrich_sales(orders(spark, {"quantity": 1})))
+    monthly.publish_report(table(), table("report"), version=0)
+    merge.merge_changes(changes(spark, {"quantity": 5}), table())
+    moved = monthly.reload_touched_months(deliveries(spark, {}), table(), table("report"), "late")
+    assert values(moved) == [(2024, 1, 1, 2, Decimal("50.00"), Decimal("60.00"))]
 
 
 def test_workflow_resumes_at_the_first_unfinished_task(spark, schema, table, tmp_path, monkeypatch):

@@ -127,6 +127,16 @@ def test_one_account_with_all_the_orders_is_spread_over_the_tasks(spark, as_if_l
     assert largest_task_share(spend.where("order_no > 0")) < 0.3
 
 
+def test_sliced_and_salted_work_is_redone_alike_after_losing_its_shuffles(
+    spark, awkward_dir, as_if_large
+):
+    spend = queries.customer_running_spend(spark, awkward_dir)
+    before = spend.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(spend.collect(), before)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     folder = scratch.scratch_folder(spark)
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
