@@ -31,7 +31,7 @@ def reload_touched_months(
     second run with the same ``batch_id`` just finishes what the first left undone.
     """
     added = append_orders(feed, target, batch_id)
-    restated = report.write_of(f"{batch_id}@{added.version}") or _restate(report, target, added)
+    restated = report.write_of(_report_batch_id(added)) or _restate(report, target, added)
 
     def figures(months: DataFrame, when: str) -> DataFrame:
         return months.selectExpr(*MONTH, f"num_rows AS rows_{when}", f"total_sales AS sales_{when}")
@@ -44,6 +44,11 @@ def reload_touched_months(
     )
 
 
+def _report_batch_id(added: Write) -> str:
+    # With the version in it, a delivery that was undone and loaded again counts as new.
+    return f"{added.batch_id}@{added.version}"
+
+
 def _restate(report: VersionedTable, target: VersionedTable, added: Write) -> Write:
     last = report.last_load()
     if last is None or int(last.details["target_version"]) != added.version - 1:
@@ -53,7 +58,7 @@ def _restate(report: VersionedTable, target: VersionedTable, added: Write) -> Wr
     restated = report.merge(
         roll_up(touched.unionByName(increase), *MONTH),
         MONTH,
-        batch_id=f"{added.batch_id}@{added.version}",
+        batch_id=_report_batch_id(added),
         details={"target_version": added.version},
     )
     report.compact_if_due()

@@ -2,8 +2,11 @@
 
 import random
 import re
+from datetime import date
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 from orderloom import settings
 from orderloom.operators.skew import fits_broadcast, join_lookup, prefilter
 from orderloom.operators.sliced_window import SlicedWindow
+from orderloom.plans.append import append_unseen_orders
+from orderloom.plans.monthly import MONTH
 from orderloom.reports import customers, queries
 from orderloom.sources import scratch
 from orderloom.sources.csv_lines import good_rows
 from orderloom.sources.inputs import enriched_orders, order_csv_lines
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, deliveries, physical_plan
 
 
 def largest_task_share(rows):
@@ -42,6 +47,22 @@ def test_reports_scan_once_and_only_what_they_need(spark, sample_dir, query, nee
     assert re.findall(r"(\w+)#", scanned) == needed
 
 
+def test_a_span_of_dates_reaches_the_scan(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = physical_plan(queries.price_volume_bridge(spark, sample_dir))
+    assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan
+
+
+def test_resends_are_looked_up_in_their_own_months_only(spark, table):
+    january, march = {"order_date": date(2024, 1, 15)}, {"order_date": date(2024, 3, 1)}
+    target = table(partition_by=MONTH)
+    append_unseen_orders(deliveries(spark, january, march), target)
+    # March's file is ruined for the test, so that reading it would fail.
+    (file,) = target.read().where("month = 3").select(F.input_file_name()).first()
+    Path(unquote(urlparse(file).path)).write_bytes(b"not Parquet")
+    assert append_unseen_orders(deliveries(spark, january), target).rows_written == 0
+
+
 def test_leaders_are_chosen_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(queries.top_products_by_country(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
