@@ -1,4 +1,7 @@
-"""Adding delivered orders to the enriched table without rewriting what it holds."""
+"""Adding delivered orders to the enriched table without rewriting what it holds.
+
+A table that does not exist yet is created.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ DELIVERY_COLUMNS = ("delivery_id", "batch_no", "received_at")
 
 def append_orders(feed: DataFrame, target: VersionedTable, batch_id: str | None = None) -> Write:
     """Enrich and append all orders of a feed, without the columns that describe their delivery."""
-    enriched = enrich_sales(feed.drop(*DELIVERY_COLUMNS))
+    enriched = _enriched(feed)
     if tracks_changes(target):
         enriched = with_change_tracking(enriched)
     return target.append(enriched, batch_id=batch_id)
@@ -38,6 +41,7 @@ def append_new_orders(feed: DataFrame, target: VersionedTable) -> Write:
 
     Rows without an order id are left out, since a resend of them could not be recognized.
     """
+    target.create_if_missing(_enriched(feed).schema)
     keyed = feed.where("order_id IS NOT NULL")
     known = prefilter(target.read(), keyed, ["order_id"]).select("order_id").distinct()
     first = first_per_key(keyed, ["order_id"], ["received_at", "delivery_id"])
@@ -51,9 +55,14 @@ def append_unseen_orders(feed: DataFrame, target: VersionedTable) -> Write:
     up. In a target partitioned by year and month, the other months are not read at all.
     """
     orders = feed.select(*ORDER_COLUMNS)
+    target.create_if_missing(_enriched(orders).schema)
     month_no = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
-    months = [row[0] for row in enrich_sales(orders).select(month_no).distinct().collect()]
+    months = [row[0] for row in _enriched(orders).select(month_no).distinct().collect()]
     stored = target.read().where(month_no.isin(months)).select(*ORDER_COLUMNS)
     seen = prefilter(stored, orders, ORDER_COLUMNS)
     unseen = join_null_safe(orders.distinct(), seen, ORDER_COLUMNS, "left_anti")
     return append_orders(unseen, target)
+
+
+def _enriched(feed: DataFrame) -> DataFrame:
+    return enrich_sales(feed.drop(*DELIVERY_COLUMNS))

@@ -58,6 +58,12 @@ def test_offering_a_feed_or_changes_again_alters_nothing(spark, awkward_dir, tab
     check(table("corrected").read(), "merge_order_changes", awkward_dir)
 
 
+def test_new_orders_start_a_table_with_their_first_deliveries(spark, table):
+    feed = deliveries(spark, {"quantity": 1}, {"quantity": 2}, {"order_id": None})
+    append.append_new_orders(feed, table())
+    assert values(table().read(), "order_id", "quantity") == [(1, 1)]
+
+
 def test_a_table_with_change_tracking_takes_appends_and_ignores_stale_changes(spark, table):
     table().overwrite(enrich_sales(orders(spark, {"order_id": 1})))
     merge.enable_change_tracking(table())
