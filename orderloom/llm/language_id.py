@@ -18,7 +18,8 @@ from orderloom.llm.frames import in_portions, with_fields
 
 UNDETERMINED = "und"
 
-_WINDOWS_PER_STEP = 256
+_WINDOWS_PER_STEP = 512
+_MIN_WIDTH = 8
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,13 @@ class LanguageTraining:
     """The size of the network and of its training.
 
     It learns from at most ``max_examples`` excerpts of ``window_bytes`` each, shared evenly among
-    the languages. Raise ``width`` and ``steps`` with the number of languages.
+    the languages. The network widens with their number; raise ``steps`` with it too.
     """
 
     max_examples: int = 40_000
     window_bytes: int = 64
-    width: int = 16
-    steps: int = 400
+    units_per_language: int = 2
+    steps: int = 300
     batch_size: int = 64
     rate: float = 0.03
     seed: int = 0
@@ -70,7 +71,8 @@ def train_language_model(
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     windows, _ = _cut(*from_binary(examples["excerpt"]), training.window_bytes)
     random = np.random.default_rng(training.seed)
-    network = ByteGRU(len(languages), training.width, random)
+    width = max(_MIN_WIDTH, training.units_per_language * len(languages))
+    network = ByteGRU(len(languages), width, random)
 
     def gradients() -> dict[str, np.ndarray]:
         batch = random.integers(len(windows), size=training.batch_size)
