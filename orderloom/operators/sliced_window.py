@@ -87,6 +87,19 @@ class SlicedWindow:
         """Add the next row's ``value``, which must not be null; null in the last row."""
         return self._with_neighbour(sliced, name, value, F.lead, F.min_by)
 
+    def with_latest(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the last ``value`` that is not null, up to and including the current row.
+
+        The values may be large, so those that cross the cuts are joined rather than broadcast.
+        """
+        start, place = Window.unboundedPreceding, F.when(value.isNotNull(), F.struct(*self._order))
+        edges = self._per_slice(sliced, F.max_by(value, place).alias("_edge"))
+        earlier = F.last("_edge", ignorenulls=True).over(self._over_slices.rowsBetween(start, -1))
+        inside = F.last(value, ignorenulls=True).over(self._inside_slice.rowsBetween(start, 0))
+        rows = sliced.withColumn(name, inside)
+        rows = join_null_safe(rows, edges.withColumn("_edge", earlier), self._slice_keys, "left")
+        return rows.withColumn(name, F.coalesce(name, "_edge")).drop("_edge")
+
     def _with_neighbour(
         self,
         sliced: DataFrame,
