@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
 from orderloom.llm.decontamination import find_contamination
+from orderloom.llm.html_extraction import extract_main_text, train_block_labeller
 from orderloom.llm.language_id import identify_language, train_language_model
 from orderloom.llm.line_dedup import dedup_lines
+from orderloom.llm.lm_scoring import score_documents
 from orderloom.llm.near_dedup import Resemblance, near_duplicate_groups
 from orderloom.llm.quality import judge_quality, train_quality_model
+from orderloom.llm.substring_dedup import dedup_passages
 from orderloom.sources.inputs import input_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -55,6 +58,13 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Resemblance(similarity=0.85))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", "n_chars", "n_blocks", "n_main_blocks")
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it leaks."""
     docs = read_table(spark, data_dir, "documents")
@@ -62,6 +72,17 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", "containment", "leaked_items")
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of all but a seventh of them."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=_in_fold(2, of=7))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds too."""
+    docs = read_table(spark, data_dir, "documents")
+    return dedup_passages(docs).select("doc_id", "n_words_removed", "passages", "text")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with checksums of its ids and of their decoding."""
     vocabulary = multilingual_vocabulary()
