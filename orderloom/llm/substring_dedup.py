@@ -9,9 +9,9 @@ The tokens of a text are its word shingles.
    in such windows under enough hash functions are candidates.
 4. Each twin aligns a candidate with a stretch of its document, and they are compared exactly.
 
-The earliest holder of a min-hash may have only a scrap of the passage. Where every twin fails like
-that, the candidate is compared for equality with all subsequences that share its min-hash, so no
-word-for-word repeat survives.
+The earliest holder of a min-hash may have only a scrap of the passage. A candidate that is left over
+for that reason is compared for equality with all subsequences that share its min-hash, so every
+word of every word-for-word repeat is cut.
 """
 
 import math
@@ -240,7 +240,7 @@ def _compare(rule: Repetition, stretches: pa.Table, source: Chunk) -> pa.Table:
 def _hidden_repeats(
     candidates: DataFrame, spans: DataFrame, chunks: DataFrame, rule: Repetition
 ) -> DataFrame:
-    """Exact repeats among the candidates that got every vote, but that no span touches."""
+    """Exact repeats among the candidates that got every vote, but that the spans do not cover."""
     groups = candidates.groupBy("chunk").cogroup(spans.groupBy("chunk"))
     schema = f"{_PLACE}, signature bigint, digest bigint"
     doubts = store(groups.applyInArrow(partial(_doubts, rule), schema))
@@ -274,9 +274,10 @@ def _subsequences(rule: Repetition, tokens: Hashes) -> tuple[Windows, np.ndarray
 def _doubts(rule: Repetition, stretches: pa.Table, spans: pa.Table) -> pa.Table:
     sizes = stretches["n_tokens"].to_numpy()
     places = ranges(stretches["start"].to_numpy(), sizes)
-    reach, end = (spans["start"].to_numpy() - rule.length + 1).clip(0), spans["end"].to_numpy()
-    is_touched = coverage(reach, end, places.max() + 1) > 0
-    is_doubtful = from_binary(stretches["unanimous"])[0].view(bool) & ~is_touched[places]
+    covered = coverage(spans["start"].to_numpy(), spans["end"].to_numpy(), places.max() + 1) > 0
+    covered_before = offsets_of(covered)
+    n_covered = covered_before.take(places + rule.length, mode="clip") - covered_before[places]
+    is_doubtful = from_binary(stretches["unanimous"])[0].view(bool) & (n_covered < rule.length)
 
     has_doubt = sums(is_doubtful, offsets_of(sizes)) > 0
     stretches, is_doubtful = stretches.filter(has_doubt), is_doubtful[has_doubt.repeat(sizes)]
