@@ -1,10 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing is broadcast before its size has been measured, and every broadcast has a shuffled
-alternative that gives the same rows.
+Whatever is broadcast has been measured first or is bounded by construction.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 
 from orderloom.functions.columns import column
 from orderloom.settings import broadcast_limit, heavy_key_rows
+from orderloom.sources.scratch import materialize
 
-# A key outside the heaviest thousand holds at most 0.1% of the rows and takes the plain route.
-MAX_HEAVY_KEYS = 1000
-NUM_SALTS = 4096
 BYTES_PER_VALUE = 16
+NUM_PARTS = "_num_parts"
 
+_HEAVY_SLOTS = 2**22
+_KEYS_PER_FILTER_WORD = 12
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -35,25 +36,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total_bytes(rows.schema)).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key with too many rows for one task.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """All keys with too many rows for one task.
 
-    A collision does no harm: it only sends a light key the longer way.
+    They are listed by a 22-bit hash, so the list is small enough to broadcast however many there
+    are. A collision does no harm: it only sends a light key the longer way.
     """
-    heaviest = (
-        rows.groupBy(F.xxhash64(*map(column, keys)).alias("key_hash"))
-        .count()
-        .where(F.col("count") > heavy_key_rows(rows.sparkSession))
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_KEYS)
-    )
-    return [key.key_hash for key in heaviest]
 
-
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the heavy keys; None if there is no such key."""
-    hashes = heavy_key_hashes(rows, keys)
-    return F.xxhash64(*map(column, keys)).isin(hashes) if hashes else None
+    keys: Sequence[str]
+    slots: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HeavyKeys | None":
+        """Count the rows of every key; None if no key is heavy."""
+        spark = rows.sparkSession
+        num_parts = F.ceil(F.count("*") / heavy_key_rows(spark)).alias(NUM_PARTS)
+        slots = (
+            rows.groupBy(_key_hash(keys).alias("hash"))
+            .agg(num_parts)
+            .where(F.col(NUM_PARTS) > 1)
+            .groupBy(F.pmod("hash", F.lit(_HEAVY_SLOTS)).alias("_slot"))
+            .agg(F.max(NUM_PARTS).alias(NUM_PARTS))
+            .toArrow()
+        )
+        return cls(keys, spark.createDataFrame(slots)) if len(slots) else None
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``NUM_PARTS``, the number of tasks that a row's key needs; null for a light key."""
+        in_slot = F.pmod(_key_hash(self.keys), F.lit(_HEAVY_SLOTS)) == F.col("_slot")
+        return rows.join(F.broadcast(self.slots), in_slot, "left").drop("_slot")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the light keys, and those of the heavy ones."""
+        marked, is_light = self.mark(rows), F.isnull(NUM_PARTS)
+        return marked.where(is_light).drop(NUM_PARTS), marked.where(~is_light).drop(NUM_PARTS)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -74,28 +91,37 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    is_heavy = find_heavy_keys(rows, keys)
-    if is_heavy is None:
+    heavy = HeavyKeys.find(rows, keys)
+    if heavy is None:
         return join_null_safe(rows, lookup, keys, how)
+    num_salts = F.coalesce(NUM_PARTS, F.lit(1))
     # The input partition spreads even identical rows, and is the same when a task is retried.
-    salt = F.when(is_heavy, F.spark_partition_id() % NUM_SALTS).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_heavy, NUM_SALTS - 1).otherwise(0))
-    return join_null_safe(
-        rows.withColumn("_salt", salt),
-        lookup.withColumn("_salt", F.explode(every_salt)),
-        [*keys, "_salt"],
-        how,
-    ).drop("_salt")
+    salted = heavy.mark(rows).withColumn("_salt", F.spark_partition_id() % num_salts)
+    copies = heavy.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), num_salts - 1)))
+    joined = join_null_safe(salted.drop(NUM_PARTS), copies.drop(NUM_PARTS), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Thin out rows before a shuffle, keeping at least those whose key is in ``wanted``.
+    """Thin out rows before costly work, keeping at least those whose key is in ``wanted``.
 
-    The hashes of the wanted keys are broadcast if there are few enough; otherwise all rows
-    stay. Callers aggregate by key and then join exactly, so this affects only the cost.
+    A Bloom filter within the broadcast limit does that in place. If the wanted keys are too many
+    even for that, a semi-join does. Callers join exactly later, so this affects only the cost.
     """
-    if wanted.count() * BYTES_PER_VALUE > broadcast_limit(rows.sparkSession):
-        return rows
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
-    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    key_hash = _key_hash(keys)
+    num_words = broadcast_limit(rows.sparkSession) // (2 * BYTES_PER_VALUE)
+    num_keys = wanted.agg(F.approx_count_distinct(key_hash)).first()[0]
+    if num_keys >= num_words * _KEYS_PER_FILTER_WORD:
+        return join_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, "left_semi")
+    # Each key sets three bits of one 64-bit word, and the filter is a table of those words.
+    word, bits = F.pmod(key_hash, F.lit(num_words)), F.lit(0)
+    for shift in (40, 46, 52):
+        place = F.shiftright(key_hash, shift).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(column, keys))

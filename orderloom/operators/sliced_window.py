@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import cast_like
-from orderloom.operators.skew import find_heavy_keys, join_null_safe
+from orderloom.operators.skew import HeavyKeys, join_null_safe
 from orderloom.sources.scratch import materialize
 
 IS_SLICED = "_is_sliced"
@@ -48,13 +48,13 @@ class SlicedWindow:
         Without heavy groups the optimizer reduces all that follows to a plain window. Unless
         ``copies_matter``, identical rows of a heavy group are collapsed into one.
         """
-        whole = rows.withColumns({IS_SLICED: F.lit(False), SLICE: F.lit(0)})
-        is_heavy = find_heavy_keys(rows, self._keys)
-        if is_heavy is None:
-            return whole
-        heavy = rows.where(is_heavy)
+        unsliced = {IS_SLICED: F.lit(False), SLICE: F.lit(0)}
+        heavy_keys = HeavyKeys.find(rows, self._keys)
+        if heavy_keys is None:
+            return rows.withColumns(unsliced)
+        light, heavy = heavy_keys.split(rows)
         sliced = self.slice_all(heavy if copies_matter else heavy.distinct())
-        return whole.where(~is_heavy).unionByName(sliced)
+        return light.withColumns(unsliced).unionByName(sliced)
 
     def with_sums(self, sliced: DataFrame, *names: str) -> DataFrame:
         """Add ``<name>_so_far``, through the current row, and the group's ``<name>_overall``.

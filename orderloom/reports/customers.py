@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import cast_like
-from orderloom.operators.skew import find_heavy_keys, join_lookup, prefilter
+from orderloom.operators.skew import HeavyKeys, join_lookup, prefilter
 from orderloom.operators.sliced_window import SlicedWindow
 from orderloom.operators.totals import sales_totals
 from orderloom.sources.scratch import materialize
@@ -26,11 +26,11 @@ def customer_running_spend(enriched: DataFrame) -> DataFrame:
     orders = enriched.where("customer_id IS NOT NULL AND order_date IS NOT NULL").select(
         *_PLACE, "total_amount"
     )
-    is_heavy = find_heavy_keys(orders, ["customer_id"])
-    if is_heavy is None:
+    heavy_keys = HeavyKeys.find(orders, ["customer_id"])
+    if heavy_keys is None:
         return _running_spend(orders)
-    heavy = _running_spend_in_slices(orders.where(is_heavy))
-    return _running_spend(orders.where(~is_heavy)).unionByName(heavy)
+    light, heavy = heavy_keys.split(orders)
+    return _running_spend(light).unionByName(_running_spend_in_slices(heavy))
 
 
 def _running_spend(orders: DataFrame) -> DataFrame:
