@@ -1,19 +1,16 @@
 """Sets of products that customers often order on the same day.
 
-This is Apriori with distributed counting (Agrawal and Shafer, 1996). Each pass extends the
-frequent sets of one size by one product: every task counts the extensions in its own baskets
-with bitmaps, and Spark adds the counts up. The subsets of a basket are never listed, so a huge
-basket costs no more than a small one. MLlib's FP-growth has no limit on the size of a set, and
-would spend exponential time on the baskets of a shared account.
+Sets grow one product at a time, in the order of the products' numbers. For every frequent set that
+it holds, a basket has a row with the later products that may still extend that set. A product
+stays on such a list only while the sets that it forms are frequent, so even a huge basket never
+lists its subsets. MLlib's FP-growth has no limit on the size of a set, and would spend exponential
+time on the baskets of a shared account.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +18,6 @@ from orderloom.operators.skew import join_lookup
 from orderloom.sources.scratch import materialize
 
 BASKET = ("customer_id", "order_date")
-# About this many frequent sets, a few numbers each, are sent to the tasks at a time.
-SETS_PER_PASS = 500_000
-EXTENSIONS_PER_RUN = 500_000
 
 
 def frequent_product_sets(
@@ -48,71 +42,39 @@ def frequent_product_sets(
     baskets = materialize(
         join_lookup(purchases, products, ["product_name"], "inner")
         .groupBy(*BASKET)
-        .agg(F.collect_set("item").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("item")).alias("later"))
+        .select("later")
     )
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    singles = baskets.select(F.explode("later").alias("item")).groupBy("item").count()
     singles = materialize(singles.where(is_frequent))
 
-    levels = [singles.select(F.array("item").alias("items"), "count")]
-    for size in range(2, max_size + 1):
-        counts = _extend(levels[-1], size - 1, baskets.where(F.size("items") >= size))
-        levels.append(materialize(counts.where(is_frequent)))
-    sets = reduce(DataFrame.union, levels[1:])
+    held, levels = baskets.withColumn("items", F.array().cast("array<bigint>")), []
+    for _ in range(2, max_size + 1):
+        held = _grow(_prune(held, levels[-1]) if levels else held)
+        counts = held.select("items", F.explode("later").alias("item")).groupBy("items", "item")
+        levels.append(materialize(counts.count().where(is_frequent)))
+    sets = reduce(DataFrame.union, levels)
+    sets = sets.select(F.array_append("items", F.col("item")).alias("items"), "count")
     return _describe(sets, singles.join(products, "item"), all_baskets, max_size)
 
 
-def _extend(sets: DataFrame, size: int, baskets: DataFrame) -> DataFrame:
-    """Count the baskets of each union of two sets that differ only in their last item.
+def _grow(held: DataFrame) -> DataFrame:
+    """Extend each set by each of its later items but the last."""
+    return (
+        held.select("*", F.posexplode("later").alias("place", "item"))
+        .where(F.col("place") < F.size("later") - 1)
+        .select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+        )
+    )
 
-    If there are too many sets to send to the tasks at once, they are split by all but their last
-    item, and each part gets a pass over the baskets.
-    """
-    num_parts = ceil(sets.count() / SETS_PER_PASS)
-    stem_hash = F.xxhash64(F.slice("items", 1, size - 1))
-    counts = [sets.where(F.lit(False))]
-    for part_no in range(num_parts):
-        part = sets.where(F.pmod(stem_hash, num_parts) == part_no).toArrow()["items"].to_pylist()
-        if part:
-            count_in_batches = partial(_count_extensions, np.array(sorted(part)))
-            counts.append(baskets.mapInArrow(count_in_batches, "items array<bigint>, count bigint"))
-    return reduce(DataFrame.union, counts).groupBy("items").agg(F.sum("count").alias("count"))
-
-
-def _count_extensions(
-    sets: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each batch of baskets, the extensions of the sorted ``sets`` that occur in it."""
-    items, members = np.unique(sets, return_inverse=True)
-    stem_no = np.cumsum(np.r_[False, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)])
-    stem_ends = np.searchsorted(stem_no, stem_no, side="right")
-    # The sets are taken in runs, each with a bounded number of extensions to hold in memory.
-    run_no = np.cumsum(stem_ends - np.arange(len(sets))) // EXTENSIONS_PER_RUN
-    runs = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(run_no)) + 1)
-
-    def count(bitmaps: np.ndarray, row: int) -> np.ndarray:
-        additions = members[row + 1 : stem_ends[row], -1]
-        with_set = np.bitwise_and.reduce(bitmaps[members[row]])
-        counts = np.bitwise_count(bitmaps[additions] & with_set).sum(axis=1, dtype="int64")
-        return np.stack([np.full_like(additions, row), additions, counts])[:, counts > 0]
-
-    for batch in batches:
-        bitmaps = _bitmaps(batch.column("items"), items)
-        for run in runs:
-            rows, additions, counts = np.hstack([count(bitmaps, row) for row in run])
-            extended = np.column_stack([sets[rows], items[additions]])
-            lists = pa.FixedSizeListArray.from_arrays(extended.ravel(), extended.shape[1])
-            yield pa.record_batch({"items": lists.cast(pa.list_(pa.int64())), "count": counts})
-
-
-def _bitmaps(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:
-    """One row for each of the sorted ``items``, with a bit set for each basket that holds it."""
-    held, basket_no = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
-    wanted = np.isin(held, items)
-    word, bit = np.divmod(basket_no[wanted].astype("uint64"), 64)
-    bitmaps = np.zeros((len(items), ceil(len(baskets) / 64)), "uint64")
-    np.bitwise_or.at(bitmaps, (np.searchsorted(items, held[wanted]), word), 1 << bit)
-    return bitmaps
+
+def _prune(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep of each set's later items those that extend it to a frequent set."""
+    allowed = materialize(frequent.groupBy("items").agg(F.collect_list("item").alias("allowed")))
+    rows = join_lookup(held.where(F.size("later") > 1), allowed, ["items"], "inner")
+    return rows.select("items", F.array_intersect("later", "allowed").alias("later"))
 
 
 def _describe(sets: DataFrame, products: DataFrame, all_baskets: int, max_size: int) -> DataFrame:
