@@ -1,7 +1,7 @@
 """What the prices actually paid say: natural price tiers, and how quantities respond."""
 
 from itertools import pairwise
-from math import exp
+from math import exp, ulp
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,13 +10,16 @@ from orderloom.functions.orders import PRICE_CATEGORIES, Bands, is_paid_purchase
 from orderloom.sources.facts import facts_frame
 from orderloom.sources.scratch import materialize
 
+# A price this many units in the last place from the middle of two centres counts as a tie.
+TIE_ULPS = 16
+
 
 def price_tier_refit(orders: DataFrame, bands: Bands = PRICE_CATEGORIES) -> DataFrame:
     """Move the price bands to where the positive prices cluster.
 
     This is k-means on the logarithm of the price, started from ``bands`` and run until no row
-    moves. A band that runs empty is dropped. ``typical_price`` is a band's geometric mean, and
-    ``moved_rows`` counts its rows that started elsewhere.
+    moves. A tie goes to the cheaper band, and a band that runs empty is dropped. ``typical_price``
+    is a band's geometric mean, and ``moved_rows`` counts its rows that started elsewhere.
 
     The orders are read once; each step aggregates the stored counts per distinct price.
     """
@@ -42,7 +45,8 @@ def _settle_tiers(prices: DataFrame) -> list[Row]:
     while tiers and (sizes := [tier.num_rows for tier in tiers]) != previous:
         nearest = F.lit(tiers[0].band)
         for cheaper, dearer in pairwise(tiers):
-            is_past_middle = F.col("log_price") > (cheaper.centre + dearer.centre) / 2
+            rounding = TIE_ULPS * ulp(max(abs(cheaper.centre), abs(dearer.centre), 1))
+            is_past_middle = F.col("log_price") > (cheaper.centre + dearer.centre) / 2 + rounding
             nearest = F.when(is_past_middle, dearer.band).otherwise(nearest)
         previous, tiers = sizes, _describe_tiers(prices, nearest)
     return tiers

@@ -18,6 +18,9 @@ from orderloom.operators.totals import sales_totals
 
 TOLERANCE = 1e-13
 MAX_SWEEPS = 1000
+# With few orders in an incomplete year, some factors only creep towards zero. A forecast has
+# settled once a sweep moves no day by this many orders.
+FORECAST_SLACK = 1e-4
 
 
 def seasonal_factors(enriched: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -69,7 +72,7 @@ def daily_sales_forecast(
         years_back = np.arange(len(calendar))[::-1] // 365
         codes = [years_back, calendar.month.to_numpy(), _weekday(calendar)]
         counts = _on_calendar(days, "num_rows", calendar[past])
-        factors = _fit_factors(counts, codes)
+        factors = _fit_factors(counts, codes, FORECAST_SLACK)
         rows = np.prod([factor[code[future]] for factor, code in zip(factors, codes)], axis=0)
 
         recent = (years_back[past] == 0) & (counts > 0)
@@ -147,11 +150,14 @@ def _on_calendar(days: pd.DataFrame, name: str, calendar: pd.DatetimeIndex) -> n
     return values.reindex(calendar).fillna(0.0).to_numpy()
 
 
-def _fit_factors(counts: np.ndarray, codes: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _fit_factors(
+    counts: np.ndarray, codes: Sequence[np.ndarray], slack: float = 0
+) -> list[np.ndarray]:
     """Fit a level and its seasonal factors by iterative proportional fitting.
 
     Each array of ``codes`` numbers the period that a day falls in, the first for the level. The
     codes may run on past the days that have counts; a period without such days gets factor 1.
+    A fit that does not settle is an error.
     """
     sizes = [code.max() + 1 for code in codes]
     codes = [code[: len(counts)] for code in codes]
@@ -164,8 +170,10 @@ def _fit_factors(counts: np.ndarray, codes: Sequence[np.ndarray]) -> list[np.nda
             step = np.divide(actual, expected, out=np.zeros(len(factor)), where=expected > 0)
             factor *= step
             modelled = modelled * step[code]
-        if np.allclose(modelled, before, rtol=TOLERANCE, atol=0):
+        if np.allclose(modelled, before, rtol=TOLERANCE, atol=slack):
             break
+    else:
+        raise ArithmeticError(f"the seasonal factors did not settle in {MAX_SWEEPS} sweeps")
     for factor, code in zip(factors[1:], codes[1:]):
         observed = np.isin(np.arange(len(factor)), code)
         mean = factor[observed].mean()

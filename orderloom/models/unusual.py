@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import join_lookup
+from orderloom.quality.labels import LABEL_COLUMNS, respell, spelling_repairs
 from orderloom.sources.scratch import materialize
 
 # A product's or customer's own history outweighs the wider picture from this many orders on.
@@ -19,26 +20,29 @@ def unusual_order_scores(history: DataFrame, feed: DataFrame, flag_from: float =
 
     - ``quantity_score``: the units, bought or returned, against the customer's earlier orders,
       leaning on the product's while the customer has few;
-    - ``price_score``: the price against the product's earlier prices;
+    - ``price_score``: the price against the product's earlier prices, or against those of its
+      category if it has none;
     - ``country_score``: the country against those that the customer ordered from before.
 
     ``score`` is their sum and ``main_reason`` the largest. A price of zero or less, or zero
     units, scores ``flag_from`` outright. ``flagged`` marks the orders that reach that score.
+    Spellings that differ only in case, Unicode form or outer white space count as one.
     """
     mean_units, units_variance = history.agg(F.avg(_log_units()), F.var_pop(_log_units())).first()
     usual_units = _blend_units("customer", _blend_units("product", F.lit(mean_units or 0.0)))
     rarity = (F.col("orders_at_home") + 0.5) / (F.coalesce("orders_here", F.lit(0)) + 0.5)
+    prices = F.coalesce("product_prices", "category_prices")
     parts = {
         "quantity": F.when(F.col("quantity") == 0, flag_from).otherwise(
             _surprise(_log_units() - usual_units, F.lit(units_variance or 0.0))
         ),
         "price": F.when(F.col("price") <= 0, flag_from).otherwise(
-            _surprise(F.log("price") - F.col("usual_price"), F.col("price_variance"))
+            _surprise(F.log("price") - prices["usual"], prices["variance"])
         ),
         "country": F.when(F.isnotnull("country"), F.log(rarity)),
     }
     scored = _with_profiles(feed, history).select(
-        *feed.columns,
+        "delivered.*",
         *(F.coalesce(part, F.lit(0.0)).alias(f"{name}_score") for name, part in parts.items()),
     )
     score = sum(F.col(f"{name}_score") for name in parts)
@@ -56,19 +60,28 @@ def unusual_order_scores(history: DataFrame, feed: DataFrame, flag_from: float =
 
 def _with_profiles(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Add what the history says about each order's product, customer and their country."""
+    repairs = spelling_repairs(history.select(*LABEL_COLUMNS).union(feed.select(*LABEL_COLUMNS)))
+    feed = respell(feed.withColumn("delivered", F.struct("*")), repairs)
+    log_price = F.log("price")
+    prices = F.struct(F.avg(log_price).alias("usual"), F.var_pop(log_price).alias("variance"))
+    prices = F.when(F.count(log_price) > 0, prices)
+    categories = materialize(
+        respell(history.where("category IS NOT NULL"), repairs, ["category"])
+        .groupBy("category")
+        .agg(prices.alias("category_prices"))
+    )
     products = materialize(
-        history.where("product_name IS NOT NULL")
+        respell(history.where("product_name IS NOT NULL"), repairs, ["product_name"])
         .groupBy("product_name")
         .agg(
-            F.avg(F.log("price")).alias("usual_price"),
-            F.var_pop(F.log("price")).alias("price_variance"),
+            prices.alias("product_prices"),
             F.count(_log_units()).alias("product_orders"),
             F.sum(_log_units()).alias("product_units"),
         )
     )
     place = ["customer_id", "country"]
     places = materialize(
-        history.where("customer_id IS NOT NULL")
+        respell(history.where("customer_id IS NOT NULL"), repairs, ["country"])
         .groupBy(place)
         .agg(
             F.count("country").alias("orders_here"),
@@ -83,6 +96,7 @@ def _with_profiles(feed: DataFrame, history: DataFrame) -> DataFrame:
             F.sum("customer_units").alias("customer_units"),
         )
     )
+    feed = join_lookup(feed, categories, ["category"])
     feed = join_lookup(feed, products, ["product_name"])
     feed = join_lookup(feed, customers, ["customer_id"])
     return join_lookup(feed, places.select(*place, "orders_here"), place)

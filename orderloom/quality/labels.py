@@ -40,8 +40,18 @@ def standardize_labels(
     rows: DataFrame, names: Sequence[str] = LABEL_COLUMNS, weight: str | None = None
 ) -> DataFrame:
     """The same rows, with each label in the named columns in its standard spelling."""
-    spellings = label_spellings(rows, names, weight)
-    repairs = materialize(spellings.where("spelling != standard_spelling"))
+    return respell(rows, spelling_repairs(rows, names, weight), names)
+
+
+def spelling_repairs(
+    rows: DataFrame, names: Sequence[str] = LABEL_COLUMNS, weight: str | None = None
+) -> DataFrame:
+    """The stored ``label_spellings`` that are not standard."""
+    return materialize(label_spellings(rows, names, weight).where("spelling != standard_spelling"))
+
+
+def respell(rows: DataFrame, repairs: DataFrame, names: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Apply ``spelling_repairs`` to the named columns of any rows."""
     for name in names:
         lookup = repairs.where(F.col("column_name") == name).select(
             F.col("spelling").alias(name), "standard_spelling"

@@ -141,11 +141,10 @@ def test_forecast_carries_a_weekly_pattern_into_a_new_year(spark):
     assert_same_rows(forecast.where("forecast_rows > 0"), [("Home", date(2025, 1, 6), 3.0, 30.0)])
 
 
-@pytest.mark.parametrize("at_a_time", [baskets.SETS_PER_PASS, 500])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, configure, at_a_time):
-    monkeypatch.setattr(baskets, "SETS_PER_PASS", at_a_time)
-    monkeypatch.setattr(baskets, "EXTENSIONS_PER_RUN", at_a_time)
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+@pytest.mark.parametrize("large", [False, True])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     rng = random.Random(2)
     names = [f"product {number}" for number in range(22)]
     bought = [rng.sample(names, rng.choice([1, 2, 3, 5])) for _ in range(200)] + [names] * 2
@@ -289,6 +288,34 @@ def test_each_kind_of_unusual_order_is_flagged_for_its_reason(spark):
     assert verdicts == [reason for _, reason in faults] + [None] * len(harmless)
 
 
+def test_another_spelling_or_a_new_name_neither_raises_nor_hides_an_alarm(spark):
+    history = orders(spark, *[{}, {"price": "11.00"}] * 3000)
+    dear = [{"product_name": name, "price": "1000.00"} for name in ("LAMP", "new")]
+    feed = deliveries(spark, {"country": "CHILE"}, dear[0] | {"category": None}, dear[1])
+    scored = unusual.unusual_order_scores(history, feed).orderBy("delivery_id")
+    expected = [("Lamp", "CHILE", False), ("LAMP", "Chile", True), ("new", "Chile", True)]
+    assert values(scored, "product_name", "country", "flagged") == expected
+
+
+@pytest.mark.parametrize("cheapest", [50, 55])
+def test_a_price_midway_between_two_centres_goes_to_the_cheaper(spark, cheapest):
+    priced = orders(spark, *({"price": str(cheapest * factor)} for factor in (1, 2, 8)))
+    tiers = values(pricing.price_tier_refit(priced), "price_category", "num_rows")
+    assert tiers == [("Budget", 2), ("Standard", 1)]
+
+
+def test_seasonal_factors_that_do_not_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(seasonality, "MAX_SWEEPS", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        queries.seasonal_factors(spark, awkward_dir).collect()
+
+
+def test_a_forecast_settles_with_orders_only_in_an_incomplete_year(spark):
+    days = [FIRST_DAY] * 50 + [date(2025, 6, 3)]
+    sparse = enrich_sales(orders(spark, *({"order_date": day} for day in days)))
+    assert seasonality.daily_sales_forecast(sparse, FIRST_DAY, date(2025, 12, 3)).count() == 28
+
+
 def test_planted_price_slips_reach_the_queue_and_little_else_does(spark, sample_dir):
     # Every fiftieth price is corrupted for the test.
     slipped = F.col("delivery_id") % 50 == 0
