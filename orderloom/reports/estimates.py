@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import cast_like
+from orderloom.operators.percentiles import exact_percentiles
+from orderloom.operators.skew import join_lookup
+from orderloom.sources.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 LOG_REGISTERS = 14
 # At this size a percentile is off by about 0.02% of the group's rows at worst.
 QUANTILE_SKETCH_SIZE = 16_384
+# A double keeps 15 digits, and so the cents of amounts below this.
+LARGEST_SKETCHED_AMOUNT = 10**13
 # The sketches of a group are merged in this many lanes first, so that no task has to merge
 # one sketch from every input partition.
 MERGE_LANES = 256
@@ -65,18 +70,21 @@ def approx_distinct_counts(enriched: DataFrame) -> DataFrame:
 def approx_amount_percentiles(enriched: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the amounts per country and year.
 
-    The sketch holds doubles, which keep the cents of amounts of up to 15 digits.
+    The sketch holds doubles, so a group with an amount too large for one is computed exactly.
     """
+    group, percents = ["country", "year"], {"p50": 50, "p90": 90, "p99": 99}
     amount = F.col("total_amount").cast("double")
     sketches = (
-        enriched.groupBy("country", "year", _lane())
+        enriched.groupBy(*group, _lane())
         .agg(
             F.count("total_amount").alias("num_amounts"),
+            F.count_if(F.abs(amount) >= LARGEST_SKETCHED_AMOUNT).alias("too_large"),
             F.kll_sketch_agg_double(amount, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .groupBy("country", "year")
+        .groupBy(*group)
         .agg(
             F.sum("num_amounts").alias("num_amounts"),
+            F.sum("too_large").alias("too_large"),
             F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
@@ -86,7 +94,14 @@ def approx_amount_percentiles(enriched: DataFrame) -> DataFrame:
         estimate = cast_like(estimate, enriched, "total_amount")
         return F.when(F.col("num_amounts") > 0, estimate).alias(f"p{percent}")
 
-    return sketches.select("country", "year", "num_amounts", *map(percentile, (50, 90, 99)))
+    figures = ["num_amounts", *map(percentile, percents.values())]
+    groups = materialize(sketches.select(*group, *figures, "too_large"))
+    estimated = groups.where("too_large = 0").drop("too_large")
+    unfit = groups.where("too_large > 0").select(*group)
+    if unfit.isEmpty():
+        return estimated
+    rows = join_lookup(enriched, unfit, group, "left_semi")
+    return estimated.union(exact_percentiles(rows, group, "total_amount", percents))
 
 
 def approx_frequent_products(orders: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -1,11 +1,13 @@
 """The sketches against exact answers."""
 
 import math
+from decimal import Decimal
 
 import pytest
 
-from orderloom.reports import queries
-from tests.helpers import duck
+from orderloom.operators.enrich import enrich_sales
+from orderloom.reports import estimates, queries
+from tests.helpers import assert_same_rows, duck, orders
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -63,3 +65,10 @@ def test_no_frequent_product_is_missed(spark, data_dir):
     for name, estimate, total_rows in found:
         assert total_rows == total and exact[name] >= 0.004 * total
         assert abs(estimate - exact[name]) <= 0.001 * total
+
+
+def test_an_amount_too_large_for_a_double_keeps_its_cents(spark):
+    huge = {"quantity": 99_999, "price": "9999999999.99", "country": None}
+    result = estimates.approx_amount_percentiles(enrich_sales(orders(spark, {}, huge)))
+    expected = [("Chile", Decimal("10.00")), (None, Decimal("999989999999000.01"))]
+    assert_same_rows(result.select("country", "p50"), expected)
