@@ -39,13 +39,15 @@ DEFAULTS = {
 }
 
 
-def _frame(spark, schema, rows):
-    full_rows = []
+def completed(rows):
+    """Fill in what the dicts leave out, and read prices given as text."""
     for number, row in enumerate(rows, start=1):
-        values = {**DEFAULTS, "delivery_id": number, "change_id": number, **row}
-        if isinstance(values["price"], str):
-            values["price"] = Decimal(values["price"])
-        full_rows.append([values[name] for name in schema.names])
+        row = {**DEFAULTS, "delivery_id": number, "change_id": number, **row}
+        yield row | {"price": Decimal(row["price"])} if isinstance(row["price"], str) else row
+
+
+def _frame(spark, schema, rows):
+    full_rows = ([row[name] for name in schema.names] for row in completed(rows))
     return facts_frame(spark, full_rows, schema.toDDL())
 
 
