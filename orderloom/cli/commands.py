@@ -11,18 +11,23 @@ from orderloom.models import queries as model_queries
 from orderloom.operators.enrich import enrich_sales
 from orderloom.plans import queries as job_queries
 from orderloom.plans.append import append_batches, append_new_orders
+from orderloom.plans.archive import archive_cancelled_orders
 from orderloom.plans.audited_merge import batch_accounts, merge_batches
+from orderloom.plans.cleaning import publish_cleaned_orders
+from orderloom.plans.compaction import compact_table
 from orderloom.plans.country_report import follow_changes
 from orderloom.plans.export import export_by_month
 from orderloom.plans.gate import run_gated_refresh
 from orderloom.plans.ingest import REFUSED_FILES, csv_ingest, load_good_lines
+from orderloom.plans.live_merge import LiveMerge
 from orderloom.plans.merge import merge_changes
 from orderloom.plans.monthly import MONTH, reload_touched_months
 from orderloom.plans.refresh import run_refresh, run_summary
+from orderloom.plans.star_schema import load_orders
 from orderloom.plans.workflow import WorkflowTables, run_workflow
 from orderloom.quality import queries as quality_queries
 from orderloom.reports import queries as report_queries
-from orderloom.sources.catalog import table_history, table_scan
+from orderloom.sources.catalog import overwrite_table, table_history, table_scan
 from orderloom.sources.inputs import parquet_stream
 from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import read_upload_lines
@@ -65,6 +70,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     )
     for title, report in {**result.reports, "run_summary": run_summary(result)}.items():
         _show(title, report)
+        if args.store_reports:
+            overwrite_table(report, f"{result.target_table}_{title}", args.format)
 
 
 def gated_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -74,6 +81,16 @@ def gated_refresh(spark: SparkSession, args: Namespace) -> None:
     run_gated_refresh(orders, target, quarantine, max_invalid_share=args.max_invalid_share)
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite the target with the source's orders, repaired and without copies."""
+    publish_cleaned_orders(table_scan(spark, args.source), VersionedTable(spark, args.target))
+
+
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Add the source's orders to a fact table and its product, country and date dimensions."""
+    load_orders(table_scan(spark, args.source), VersionedTable(spark, args.facts), args.load_no)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the source table with the CSV files in a folder."""
     if args.by_line:
@@ -106,7 +123,6 @@ def append(spark: SparkSession, args: Namespace) -> None:
         append_new_orders(feed, target)
     else:
         append_batches(feed, target, args.feed_name)
-    target.compact_if_due()
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +132,13 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         merge_batches(changes, target, target.companion("_rejected_changes"), args.feed_name)
         _show("batches", batch_accounts(target, args.feed_name))
     else:
-        merge_changes(changes, target)
+        merge_changes(changes, target, track=not args.untracked)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the orders that corrections cancel from the target to <target>_archive."""
+    changes, target = spark.read.parquet(args.changes), VersionedTable(spark, args.target)
+    print(archive_cancelled_orders(changes, target, target.companion("_archive")), "rows moved")
 
 
 def reload_months(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +168,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "drop-resends":
             await_all(loads.start_dropping_resends(arriving, table, options))
         case "merge":
-            await_all(loads.start_merging(arriving, table, options))
+            live = LiveMerge(table)
+            await_all(loads.start_merging(arriving, live, options))
+            live.settle()
         case "sales-by-country":
             await_all(running_reports.start_sales_by_country(arriving, table, options))
         case "null-monitor":
@@ -154,7 +178,6 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "daily-sales":
             aside = f"{table.name}_set_aside"
             await_all(*running_reports.start_daily_category_sales(arriving, table, aside, options))
-    table.compact_if_due()
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
@@ -172,8 +195,8 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the target as a single load."""
-    VersionedTable(spark, args.target).compact()
+    """Rewrite the target into few files."""
+    compact_table(VersionedTable(spark, args.target))
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:

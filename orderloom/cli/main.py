@@ -56,6 +56,15 @@ def build_parser() -> ArgumentParser:
     options = add(commands.refresh, "source", "target")
     options.add_argument("--format", choices=(PARQUET, DELTA), default=PARQUET)
     options.add_argument("--partition-by", nargs="*", metavar="COLUMN")
+    options.add_argument(
+        "--store-reports", action="store_true", help="keep each whole report as <target>_<report>"
+    )
+
+    add(commands.clean, "source", "target")
+
+    options = add(commands.star, "source")
+    options.add_argument("facts")
+    options.add_argument("--load-no", type=int, required=True)
 
     options = add(commands.gated_refresh, "source", "target")
     options.add_argument("--max-invalid-share", type=float, default=1.0)
@@ -72,8 +81,13 @@ def build_parser() -> ArgumentParser:
     options = add(commands.merge, "target")
     options.add_argument("changes")
     options.add_argument("--audited", action="store_true", help="batch by batch, with rejects")
+    options.add_argument(
+        "--untracked", action="store_true", help="add no columns; a later merge then always wins"
+    )
     _add_feed_name(options, "changes")
 
+    add(commands.archive, "target").add_argument("changes")
+
     options = add(commands.country_report, "source")
     options.add_argument("changes")
     options.add_argument("table")

@@ -1,5 +1,7 @@
 """Helpers for columns whose names or types are only known at run time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def cast_like(value: Column, rows: DataFrame, name: str) -> Column:
     return value.cast(rows.schema[name].dataType)
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the values of these columns."""
+    # The hash skips nulls, so each value goes in with a flag that keeps it in its place.
+    return F.xxhash64(*(part for name in names for part in (column(name).isNull(), column(name))))
+
+
 def most_frequent(value: Column | str, count: Column | str) -> Column:
     """Aggregate: the value with the highest count. Ties go to null, then to the smallest."""
     return F.min_by(value, F.struct(-as_column(count), as_column(value)))

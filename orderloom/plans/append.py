@@ -6,13 +6,15 @@ A table that does not exist yet is created.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import row_hash
 from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.ordering import first_per_key
-from orderloom.operators.skew import join_null_safe, prefilter
+from orderloom.operators.skew import join_lookup, join_null_safe, prefilter
 from orderloom.plans.batches import pending_batches
-from orderloom.plans.merge import tracks_changes, with_change_tracking
-from orderloom.schemas import ORDER_COLUMNS
+from orderloom.plans.merge import as_rows_of, with_change_tracking
+from orderloom.schemas import ORDER_COLUMNS, ORDER_HASH
 from orderloom.sources.history import Write
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
 
 DELIVERY_COLUMNS = ("delivery_id", "batch_no", "received_at")
@@ -20,10 +22,10 @@ DELIVERY_COLUMNS = ("delivery_id", "batch_no", "received_at")
 
 def append_orders(feed: DataFrame, target: VersionedTable, batch_id: str | None = None) -> Write:
     """Enrich and append all orders of a feed, without the columns that describe their delivery."""
-    enriched = _enriched(feed)
-    if tracks_changes(target):
-        enriched = with_change_tracking(enriched)
-    return target.append(enriched, batch_id=batch_id)
+    rows = _enriched(feed)
+    if target.latest:
+        rows = as_rows_of(target.read(), with_change_tracking(rows))
+    return target.append(rows, batch_id=batch_id)
 
 
 def append_batches(feed: DataFrame, target: VersionedTable, feed_name: str = "feed") -> None:
@@ -48,20 +50,45 @@ def append_new_orders(feed: DataFrame, target: VersionedTable) -> Write:
     return append_orders(first.join(known, "order_id", "left_anti"), target)
 
 
+def keep_order_hashes(feed: DataFrame, target: VersionedTable) -> None:
+    """Create the target with the column ``order_hash``, or rewrite it so if it lacks that."""
+    target.create_if_missing(_with_hash(_enriched(feed.select(*ORDER_COLUMNS))).schema)
+    if ORDER_HASH not in target.columns:
+        target.overwrite(_with_hash(target.read()))
+
+
 def append_unseen_orders(feed: DataFrame, target: VersionedTable) -> Write:
     """Append each order once, unless the target holds a row equal in all order columns.
 
-    A resend has the date of its original, so only the months that occur in the feed are looked
-    up. In a target partitioned by year and month, the other months are not read at all.
+    The feed is read once. The stored hashes tell which orders may be resends, and whole rows are
+    compared only on the days that have such a hit.
     """
-    orders = feed.select(*ORDER_COLUMNS)
-    target.create_if_missing(_enriched(orders).schema)
+    keep_order_hashes(feed, target)
+    orders = materialize(_with_hash(feed.select(*ORDER_COLUMNS).distinct()))
+    hits = materialize(probe_hashes(orders, target.read()))
+    suspects = prefilter(_on_days_of(hits, target.read()), hits, [ORDER_HASH])
+    seen = suspects.select(*ORDER_COLUMNS).distinct()
+    return append_orders(join_null_safe(orders, seen, ORDER_COLUMNS, "left_anti"), target)
+
+
+def probe_hashes(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The date and hash of the stored rows that have the hash of one of the orders."""
+    probe = _on_days_of(orders, stored).select("order_date", ORDER_HASH)
+    return join_lookup(probe, orders.select(ORDER_HASH), [ORDER_HASH], "left_semi")
+
+
+def _on_days_of(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """A resend has the date of its original, which prunes partitions by month and files by day."""
+    days = [row.order_date for row in orders.select("order_date").distinct().collect()]
     month_no = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
-    months = [row[0] for row in _enriched(orders).select(month_no).distinct().collect()]
-    stored = target.read().where(month_no.isin(months)).select(*ORDER_COLUMNS)
-    seen = prefilter(stored, orders, ORDER_COLUMNS)
-    unseen = join_null_safe(orders.distinct(), seen, ORDER_COLUMNS, "left_anti")
-    return append_orders(unseen, target)
+    months = {day.year * 100 + day.month if day else 0 for day in days}
+    is_undated = F.isnull("order_date") & F.lit(None in days)
+    on_a_day = F.col("order_date").isin([day for day in days if day]) | is_undated
+    return stored.where(month_no.isin(months) & on_a_day)
+
+
+def _with_hash(orders: DataFrame) -> DataFrame:
+    return orders.withColumn(ORDER_HASH, row_hash(ORDER_COLUMNS))
 
 
 def _enriched(feed: DataFrame) -> DataFrame:

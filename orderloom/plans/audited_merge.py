@@ -1,17 +1,12 @@
 """Merging corrections batch by batch, with an account of what became of every change."""
 
-from decimal import localcontext
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.changes import screen_changes
-from orderloom.operators.enrich import enrich_sales
 from orderloom.operators.skew import prefilter
-from orderloom.operators.totals import as_totals, sales_totals
 from orderloom.plans.batches import in_batches, pending_batches
-from orderloom.plans.merge import KEY, as_target_rows
-from orderloom.sources.catalog import verify_table
+from orderloom.plans.merge import KEY, as_rows_of, merge_table, upsert
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
 
@@ -25,8 +20,6 @@ ACCOUNT_COLUMNS = {
     "total_revenue": "decimal(33,2)",
 }
 
-_BALANCES = ("num_rows", "num_amounts", "total_sales")
-
 
 def merge_batches(
     changes: DataFrame, target: VersionedTable, rejects: VersionedTable, feed_name: str = "changes"
@@ -34,22 +27,22 @@ def merge_batches(
     """Merge each new batch as a version of its own, in ascending order of ``batch_no``.
 
     Changes without an order id, or sharing it with another change of their batch, go to
-    ``rejects`` with a reason. A batch's account is recorded together with its merge, so after
-    a stop the job goes on with the first batch that the target's history lacks.
+    ``rejects`` with a reason. A batch's account is measured on the stored rows and recorded with
+    its merge, so after a stop the job goes on with the first batch that the history lacks.
     """
     batches = pending_batches(changes, target, feed_name)
     if not batches:
         return
     screened = materialize(screen_changes(in_batches(changes, batches)), partition_by=["batch_no"])
-    rejects.merge(screened.where("reason IS NOT NULL"), ["change_id"])
-    accounts = _draw_up_accounts(screened, target.read())
+    merge_table(screened.where("reason IS NOT NULL"), rejects, ["change_id"])
+    outcomes = _count_outcomes(screened, target.read())
     for batch in batches:
         accepted = in_batches(screened, [batch]).where("reason IS NULL").drop("reason")
-        rows = as_target_rows(accepted, target)
-        target.merge(rows, KEY, batch_id=batch.id, details=accounts[batch.number])
-    for table in (target, rejects):
-        table.compact_if_due()
-    verify_table(target.spark, str(target.name), accounts[batches[-1].number]["table_rows"])
+        current = target.read()
+        load = target.stage(upsert(current, as_rows_of(current, accepted), KEY))
+        (revenue,) = load.rows.agg(F.sum("total_amount")).first()
+        account = {**outcomes[batch.number], "table_rows": load.num_rows, "total_revenue": revenue}
+        target.overwrite(load, operation="merge", batch_id=batch.id, details=account)
 
 
 def batch_accounts(target: VersionedTable, feed_name: str = "changes") -> DataFrame:
@@ -61,48 +54,17 @@ def batch_accounts(target: VersionedTable, feed_name: str = "changes") -> DataFr
     ).orderBy("batch_no")
 
 
-def _draw_up_accounts(screened: DataFrame, current: DataFrame) -> dict[int, dict[str, object]]:
-    """The account of each batch, found by running the table's totals through their effects."""
-    balance = {name: value or 0 for name, value in sales_totals(current).first().asDict().items()}
-    accounts = {}
-    for batch in sorted(_effects(screened, current).collect()):
-        with localcontext(prec=38):
-            balance = {name: balance[name] + batch[name] for name in _BALANCES}
-        accounts[batch.batch_no] = {
-            "batch_no": batch.batch_no,
-            "num_changes": batch.num_changes,
-            "num_rejected": batch.num_changes - batch.num_updated - batch.num_inserted,
-            "num_updated": batch.num_updated,
-            "num_inserted": batch.num_inserted,
-            "table_rows": balance["num_rows"],
-            "total_revenue": balance["total_sales"] if balance["num_amounts"] else None,
-        }
-    return accounts
-
-
-def _effects(screened: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per batch with what it does to the table, all from a single pass over that table.
-
-    An accepted change replaces the previous state of its order: the change of an earlier batch,
-    or else the order's current rows. A window therefore holds at most one row per batch.
-    """
-    accepted = enrich_sales(screened.where("reason IS NULL"))
-    states = as_totals(accepted, "order_id", "batch_no").unionByName(
-        sales_totals(prefilter(current, accepted, KEY), "order_id"), allowMissingColumns=True
-    )
-    previous = F.lag(F.struct(*_BALANCES)).over(Window.partitionBy("order_id").orderBy("batch_no"))
-    differences = (
-        F.expr(f"sum(coalesce({name}, 0) - coalesce(previous.{name}, 0)) AS {name}")
-        for name in _BALANCES
-    )
-    effects = (
-        states.withColumn("previous", previous)
-        .groupBy("batch_no")
-        .agg(
-            F.count("previous").alias("num_updated"),
-            F.count_if(F.isnull("previous")).alias("num_inserted"),
-            *differences,
-        )
+def _count_outcomes(screened: DataFrame, current: DataFrame) -> dict[int, dict[str, int]]:
+    """Each batch's changes by outcome. An unknown order is inserted by its first accepted one."""
+    accepted = screened.where("reason IS NULL")
+    known = prefilter(current, accepted, KEY).select(*KEY).distinct()
+    firsts = accepted.groupBy(*KEY).agg(F.min("batch_no").alias("batch_no"))
+    inserted = firsts.join(known, KEY, "left_anti").groupBy("batch_no").count()
+    outcomes = (
+        screened.groupBy("batch_no")
+        .agg(F.count("*").alias("num_changes"), F.count("reason").alias("num_rejected"))
+        .join(inserted.withColumnRenamed("count", "num_inserted"), "batch_no", "left")
+        .fillna(0)
+        .withColumn("num_updated", F.expr("num_changes - num_rejected - num_inserted"))
     )
-    sizes = screened.groupBy("batch_no").agg(F.count("*").alias("num_changes"))
-    return sizes.join(effects, "batch_no", "left").fillna(0)
+    return {batch.batch_no: batch.asDict() for batch in outcomes.collect()}

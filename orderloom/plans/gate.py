@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from orderloom.operators.enrich import enrich_sales
+from orderloom.quality.reconcile import VerificationError
 from orderloom.quality.rules import ORDER_RULES, Rules, with_failed_rules
 from orderloom.schemas import require_sales_columns
-from orderloom.sources.catalog import VerificationError
 from orderloom.sources.tables import VersionedTable
 
 

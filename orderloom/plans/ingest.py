@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import join_lookup
+from orderloom.quality.reconcile import VerificationError
 from orderloom.schemas import ORDER
-from orderloom.sources.catalog import VerificationError
-from orderloom.sources.csv_lines import bad_lines, good_rows, is_skipped
+from orderloom.sources.csv_lines import is_skipped, parse_lines
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import read_upload_lines
 
@@ -48,11 +49,10 @@ def load_whole_files(
 
     ``refused`` gets one row for each other file, with its number of bad lines and the first.
     """
+    good, bad, _ = _sort_lines(lines, schema)
     first_bad = F.min(F.struct("line_no", "reason"))
     report = refused.overwrite(
-        bad_lines(lines, schema)
-        .groupBy("file_id")
-        .agg(
+        bad.groupBy("file_id").agg(
             F.count("*").alias("num_bad_lines"),
             first_bad["line_no"].alias("first_bad_line_no"),
             first_bad["reason"].alias("first_reason"),
@@ -60,9 +60,8 @@ def load_whole_files(
     )
     if report.rows_written:
         log.warning("refused %d file(s); see %s", report.rows_written, refused.name)
-    accepted = join_lookup(lines, refused.read().select("file_id"), ["file_id"], "left_anti")
-    rows = good_rows(accepted, schema).drop(*lines.columns)
-    source.overwrite(rows, details={"refused_files": report.rows_written})
+    accepted = join_lookup(good, refused.read().select("file_id"), ["file_id"], "left_anti")
+    source.overwrite(accepted.drop(*lines.columns), details={"refused_files": report.rows_written})
 
 
 def load_good_lines(
@@ -78,12 +77,24 @@ def load_good_lines(
     Neither table changes unless every line is accounted for. The source is published last, so
     its history shows ``run_id`` only once the whole load is done.
     """
-    good = source.stage(good_rows(lines, schema).drop(*lines.columns))
-    bad = quarantine.stage(bad_lines(lines, schema))
-    num_lines, skipped = lines.agg(F.count("*"), F.count_if(is_skipped())).first()
-    counts = LineCounts(good.num_rows, bad.num_rows, skipped)
+    good_rows, bad_lines, skipped = _sort_lines(lines, schema)
+    good, bad = source.stage(good_rows.drop(*lines.columns)), quarantine.stage(bad_lines)
+    counts, num_lines = LineCounts(good.num_rows, bad.num_rows, skipped.count()), lines.count()
     if counts.loaded + counts.quarantined + counts.skipped != num_lines:
         raise VerificationError(f"{counts} does not add up to {num_lines} lines")
     quarantine.overwrite(bad, batch_id=run_id)
     source.overwrite(good, batch_id=run_id, details=asdict(counts))
     return counts
+
+
+def _sort_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse every line once, and store the good, the bad and the skipped ones apart."""
+    outcome = F.when(is_skipped(), "skipped").when(F.isnull("reason"), "good").otherwise("bad")
+    parsed = parse_lines(lines, schema).withColumns(
+        {"_outcome": outcome, "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))}
+    )
+    stored = materialize(parsed, partition_by=["_outcome"])
+    good, bad, skipped = (
+        stored.where(F.col("_outcome") == own).drop("_outcome") for own in ("good", "bad", "skipped")
+    )
+    return good.drop("line_text", "reason"), bad.drop(*schema.names), skipped

@@ -1,63 +1,93 @@
 """Applying corrections to the enriched table.
 
 A change replaces all rows of its order id with one row, or is inserted. Its derived columns are
-worked out afresh. A merge that fails leaves the table as it was.
+worked out afresh. A merge writes the surviving rows and the new ones as one version, so readers
+pay nothing for it, and one that fails leaves the table as it was.
 
 A table with *change tracking* also keeps the ``changed_at`` and ``change_id`` behind each row,
 null for rows never changed. It can therefore tell when a change arrives too late to count.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import column, row_hash
 from orderloom.operators.changes import CHANGE_ORDER, latest_changes
 from orderloom.operators.enrich import enrich_sales
-from orderloom.schemas import CHANGE
+from orderloom.operators.skew import join_lookup
+from orderloom.schemas import CHANGE, ORDER_COLUMNS, ORDER_HASH, fit_to
 from orderloom.sources.history import Write
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
 
 KEY = ["order_id"]
 
 
-def merge_changes(changes: DataFrame, target: VersionedTable, more_to_come: bool = False) -> Write:
+class DuplicateKeyError(ValueError):
+    """The rows offered to a merge hold the same key more than once."""
+
+
+def upsert(current: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``current`` without the keys of the stored ``rows``, null matching null, plus those rows."""
+    rows = fit_to(rows, current.schema)
+    return join_lookup(current, rows.select(*map(column, keys)), keys, "left_anti").union(rows)
+
+
+def merge_table(rows: DataFrame, target: VersionedTable, keys: Sequence[str]) -> Write:
+    """Upsert any rows into any table, which is created if it is missing. Keys must not repeat."""
+    rows = materialize(rows)
+    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
+    if repeated := counts.where(F.col("_rows") > 1).count():
+        raise DuplicateKeyError(f"{repeated} value(s) of {', '.join(keys)} occur more than once")
+    merged = upsert(target.read(), rows, keys) if target.latest else rows
+    return target.overwrite(merged, operation="merge")
+
+
+def merge_changes(changes: DataFrame, target: VersionedTable, *, track: bool = False) -> Write:
     """Merge the latest change of each order as one new version of the target.
 
-    With change tracking, the outcome is the same in whatever order and however often the changes
-    are merged. Without it, each merge overrules the earlier ones.
+    With change tracking, which ``track`` turns on for good, the outcome is the same in whatever
+    order and however often the changes are merged. Without it, each merge overrules the earlier.
     """
-    winners = latest_changes(changes)
-    if tracks_changes(target):
-        winners = _newer_than_applied(winners, target.read())
-    write = target.merge(as_target_rows(winners, target), KEY)
-    target.compact_if_due(more_to_come)
-    return write
+    current, winners = target.read(), latest_changes(changes)
+    if tracks_changes(current):
+        winners = newer_than_applied(winners, current)
+    elif track:
+        current = with_change_tracking(current)
+    rows = as_rows_of(current, materialize(winners))
+    return target.overwrite(upsert(current, rows, KEY), operation="merge")
 
 
-def as_target_rows(changes: DataFrame, target: VersionedTable) -> DataFrame:
-    """The orders that changes hold, enriched, and stamped if the target tracks changes."""
-    stamped = enrich_sales(changes.drop("batch_no"))
-    return stamped if tracks_changes(target) else stamped.drop(*CHANGE_ORDER)
+def as_rows_of(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders that changes hold, enriched, with those bookkeeping columns that the table has."""
+    rows = enrich_sales(changes.drop("batch_no"))
+    if ORDER_HASH in table.columns:
+        rows = rows.withColumn(ORDER_HASH, row_hash(ORDER_COLUMNS))
+    return rows if tracks_changes(table) else rows.drop(*CHANGE_ORDER)
 
 
-def tracks_changes(target: VersionedTable) -> bool:
+def tracks_changes(table: DataFrame) -> bool:
     """Whether the table has the tracking columns."""
-    return set(CHANGE_ORDER) <= set(target.columns)
+    return set(CHANGE_ORDER) <= set(table.columns)
 
 
-def with_change_tracking(enriched: DataFrame) -> DataFrame:
+def with_change_tracking(orders: DataFrame) -> DataFrame:
     """Add the tracking columns to orders that have never been changed."""
-    return enriched.withColumns(
+    return orders.withColumns(
         {name: F.lit(None).cast(CHANGE[name].dataType) for name in CHANGE_ORDER}
     )
 
 
 def enable_change_tracking(target: VersionedTable) -> None:
     """Rewrite the table with the tracking columns, unless it has them."""
-    if not tracks_changes(target):
+    if not tracks_changes(target.read()):
         target.overwrite(with_change_tracking(target.read()))
 
 
-def _newer_than_applied(winners: DataFrame, current: DataFrame) -> DataFrame:
+def newer_than_applied(winners: DataFrame, current: DataFrame) -> DataFrame:
+    """Those changes, one for each order, that are newer than what a tracking table holds."""
     # Parquet statistics let this scan skip the files that hold no changed order.
     stamp = F.struct(*CHANGE_ORDER)
     applied = current.where("change_id IS NOT NULL").select("order_id", stamp.alias("applied"))

@@ -37,8 +37,10 @@ def reload_touched_months(
         return months.selectExpr(*MONTH, f"num_rows AS rows_{when}", f"total_sales AS sales_{when}")
 
     before = figures(report.read(restated.version - 1), "before")
+    touched = target.rows_written(added).select(*MONTH).distinct()
+    after = join_null_safe(report.read(restated.version), touched, MONTH, "left_semi")
     return (
-        join_null_safe(figures(report.rows_written(restated), "after"), before, MONTH, "left")
+        join_null_safe(figures(after, "after"), before, MONTH, "left")
         .fillna({"rows_before": 0})
         .select(*MONTH, "rows_before", "rows_after", "sales_before", "sales_after")
     )
@@ -54,12 +56,8 @@ def _restate(report: VersionedTable, target: VersionedTable, added: Write) -> Wr
     if last is None or int(last.details["target_version"]) != added.version - 1:
         publish_report(target, report, added.version - 1)
     increase = sales_totals(target.rows_written(added), *MONTH)
-    touched = join_null_safe(report.read(), increase, MONTH, "left_semi")
-    restated = report.merge(
-        roll_up(touched.unionByName(increase), *MONTH),
-        MONTH,
+    return report.overwrite(
+        roll_up(report.read().unionByName(increase), *MONTH),
         batch_id=_report_batch_id(added),
         details={"target_version": added.version},
     )
-    report.compact_if_due()
-    return restated

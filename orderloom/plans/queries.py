@@ -3,13 +3,20 @@
 Each run writes to a scratch schema of its own, and returns what it then reads back from there.
 """
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import changes as change_operators
+from orderloom.operators.enrich import DERIVED_COLUMNS, enrich_sales
 from orderloom.plans import (
     append,
+    archive,
     audited_merge,
+    cleaning,
+    compaction,
     country_report,
     export,
     gate,
@@ -17,7 +24,9 @@ from orderloom.plans import (
     merge,
     monthly,
     refresh,
+    star_schema,
 )
+from orderloom.plans.batches import pending_batches
 from orderloom.quality.reconcile import reconcile
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources import catalog
@@ -72,6 +81,23 @@ def quality_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*ORDER_COLUMNS, "total_amount", "destination", "failed_rules")
 
 
+def publish_cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the repaired orders, and return them with the source rows that each stands for."""
+    target = scratch_table(spark, "cleaned_orders")
+    cleaning.publish_cleaned_orders(raw_orders(spark, data_dir), target)
+    return target.read().select(*ORDER_COLUMNS, "total_amount", "source_rows", "repaired_rows")
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders and then the feed as a star, and return the facts with their members."""
+    facts = scratch_table(spark, "sales")
+    for load_no, source in enumerate((raw_orders, order_feed), start=1):
+        star_schema.load_orders(source(spark, data_dir), facts, load_no)
+    keys = [dimension.key for dimension in star_schema.DIMENSIONS]
+    joined = star_schema.with_members(facts.read(), facts)
+    return joined.select("load_no", *keys, *ORDER_COLUMNS, *DERIVED_COLUMNS).drop("processed_at")
+
+
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good CSV lines and return the quarantined ones."""
     source = scratch_table(spark, "orders")
@@ -82,7 +108,8 @@ def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_processed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched orders by month, and return what each month's files hold."""
-    return export.export_by_month(enriched_orders(spark, data_dir), scratch_folder(spark).path)
+    enriched = enrich_sales(raw_orders(spark, data_dir), at=datetime.now(UTC))
+    return export.export_by_month(enriched, scratch_folder(spark).path)
 
 
 def _target_with_batches(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -136,6 +163,27 @@ def rollback_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select(*ORDER_COLUMNS, "total_amount")
 
 
+def archive_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the cancelled orders to an archive, and return both tables with where each row is."""
+    target = published_target(enriched_orders(spark, data_dir))
+    cancelled = target.companion("_archive")
+    archive.archive_cancelled_orders(order_changes(spark, data_dir), target, cancelled)
+    staying = target.read().withColumn("stored_in", F.lit("target"))
+    moved = cancelled.read().withColumn("stored_in", F.lit("archive"))
+    return staying.unionByName(moved, allowMissingColumns=True).selectExpr(
+        *ORDER_COLUMNS, "total_amount", "stored_in", "cancelled_by AS change_id", "cancelled_at"
+    )
+
+
+def compact_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append and merge batch by batch, compact the table, and then measure every version."""
+    target = _target_with_batches(spark, data_dir)
+    for batch in pending_batches(order_changes(spark, data_dir), target, "changes"):
+        merge.merge_changes(batch.rows, target, track=True)
+    versions = range(compaction.compact_table(target).version + 1)
+    return reduce(DataFrame.union, (compaction.describe_version(target, own) for own in versions))
+
+
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections, and compare each month with the table's version before that."""
     target = published_target(enriched_orders(spark, data_dir))

@@ -15,6 +15,7 @@ from orderloom.quality.profile import schema_report
 from orderloom.reports.sales import category_report, country_report, order_details
 from orderloom.sources.catalog import (
     PARQUET,
+    is_versioned,
     overwrite_table,
     table_history,
     table_scan,
@@ -62,6 +63,7 @@ def run_refresh(
 
     ``catalog`` and ``schema`` complete names that lack them. ``at`` fixes ``processed_at``,
     which is otherwise the start of the run. ``run_id`` is recorded in the target's history.
+    The target may be new, from an earlier run, or an ordinary table that something else wrote.
 
     The source is read twice and its rows are not shuffled, unless the target is partitioned:
     one pass gathers the figures for all reports, and one writes. The new rows are published
@@ -74,7 +76,10 @@ def run_refresh(
 
     orders = table_scan(spark, source_name)
     enriched = enrich_sales(orders, at or started_at)
-    figures = _gather_figures(orders)
+    figures = _gather_figures(orders, started_at)
+    # Other kinds of target must work with catalog access alone, so without scratch space.
+    in_files = is_versioned(spark, target_name, table_format)
+    figures = materialize(figures) if in_files else figures.persist()
     source_rows = figures.agg(F.sum("num_rows")).first()[0] or 0
 
     rows_written = overwrite_table(
@@ -129,16 +134,16 @@ def run_summary(result: RefreshResult) -> DataFrame:
     return facts_frame(result.target.sparkSession, [list(facts.values())], ", ".join(facts))
 
 
-def _gather_figures(orders: DataFrame) -> DataFrame:
-    """Store what all the reports need, at the finest split that any of them uses."""
+def _gather_figures(orders: DataFrame, at: datetime) -> DataFrame:
+    """What all the reports need, at the finest split that any of them uses."""
     # Nulls are noted before enriching, which replaces source columns with a derived name.
     marked = orders.withColumn("_source", F.struct("*"))
     nulls = [
         F.count_if(F.col("_source")[name].isNull()).alias(f"nulls_{place}")
         for place, name in enumerate(orders.columns)
     ]
-    return materialize(
-        enrich_sales(marked)
+    return (
+        enrich_sales(marked, at)
         .groupBy("country", "category", "order_size")
         .agg(
             *total_columns(),

@@ -2,13 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import column
+from orderloom.functions.columns import column, row_hash
 from orderloom.schemas import ORDER_COLUMNS
 
 
+class VerificationError(RuntimeError):
+    """Rows, or counts of rows, that must agree do not."""
+
+
+def require_same_rows(source: DataFrame, copy: DataFrame) -> None:
+    """Fail unless the copy has as many rows as its source, and the same checksum of all columns."""
+
+    def summarize(rows: DataFrame) -> Row:
+        # Spark hashes no maps.
+        maps = {name: F.to_json(column(name)) for name, kind in rows.dtypes if "map<" in kind}
+        return rows.withColumns(maps).agg(F.count("*"), _checksum(source.columns)).first()
+
+    if (expected := summarize(source)) != (found := summarize(copy)):
+        raise VerificationError(f"rows and checksum are {tuple(found)}, not {tuple(expected)}")
+
+
 def reconcile(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str] = ORDER_COLUMNS
 ) -> DataFrame:
@@ -18,14 +34,12 @@ def reconcile(
     ``compared`` columns. It rests on the sum of the rows' 64-bit hashes, which does not depend on
     their order, so the tables are neither joined nor shuffled.
     """
-    # The hash skips nulls, so each value goes in with a flag that keeps it in its place.
-    row_hash = F.xxhash64(*(F.struct(column(name).isNull(), column(name)) for name in compared))
 
     def summarize(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(*keys).agg(
             F.count("*").alias(f"{side}_rows"),
             F.sum("total_amount").alias(f"{side}_sales"),
-            F.sum(row_hash.cast("decimal(28,0)")).alias(f"{side}_checksum"),
+            _checksum(compared).alias(f"{side}_checksum"),
         )
 
     both = summarize(old, "old").unionByName(summarize(new, "new"), allowMissingColumns=True)
@@ -36,3 +50,7 @@ def reconcile(
     return paired.fillna(0, ["old_rows", "new_rows"]).select(
         *keys, "old_rows", "new_rows", "old_sales", "new_sales", is_same
     )
+
+
+def _checksum(names: Sequence[str]) -> Column:
+    return F.sum(row_hash(names).cast("decimal(28,0)"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from orderloom.functions.columns import column
+
 ORDER = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -16,6 +18,8 @@ ORDER = T.StructType(
     ]
 )
 ORDER_COLUMNS = tuple(ORDER.names)
+# A table that has to recognize resent orders keeps the hash of those columns under this name.
+ORDER_HASH = "order_hash"
 
 DELIVERY = T.StructType(
     [
@@ -48,6 +52,17 @@ class SchemaError(ValueError):
     """The columns of an input do not fit the work asked for."""
 
 
+def fit_to(rows: DataFrame, table: T.StructType) -> DataFrame:
+    """Put the columns in the order of a table's. Other names or types are an error."""
+    wanted, offered = ({field.simpleString() for field in own} for own in (table, rows.schema))
+    if wanted != offered:
+        raise SchemaError(
+            "the rows do not fit the table: "
+            f"missing {sorted(wanted - offered)}, unexpected {sorted(offered - wanted)}"
+        )
+    return rows.select(*map(column, table.names))
+
+
 def require_sales_columns(orders: DataFrame) -> None:
     """Refuse orders without a date or without a numeric quantity and price.
 

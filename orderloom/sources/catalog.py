@@ -1,25 +1,25 @@
 """Reading, writing and checking tables by their names of one to three parts.
 
-Tables are written as a ``VersionedTable`` on Parquet. On a cluster with Delta Lake, an overwrite
-can ask for that format, and then leaves atomicity and history to it.
+A new table is written as a ``VersionedTable`` on Parquet, and an existing ordinary table stays one.
+On a cluster with Delta Lake, an overwrite can ask for that format, and then leaves atomicity and
+history to it.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.quality.reconcile import VerificationError
+from orderloom.schemas import fit_to
 from orderloom.sources.facts import facts_frame
 from orderloom.sources.folders import Folder
 from orderloom.sources.names import TableName
+from orderloom.sources.ordinary_tables import is_ordinary, logged_writes, swap_in
 from orderloom.sources.tables import VersionedTable
 
 PARQUET, DELTA = "parquet", "delta"
 
 
-class VerificationError(RuntimeError):
-    """Row counts that must agree do not."""
-
-
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """All rows and columns of any table or view."""
     quoted = TableName.resolve(spark, name).sql
@@ -57,13 +57,24 @@ def overwrite_table(
     if table_format != PARQUET:
         raise ValueError(f"table_format must be {PARQUET} or {DELTA}, not {table_format!r}")
 
+    def check(num_rows: int) -> None:
+        if expected_rows not in (None, num_rows):
+            raise VerificationError(f"wrote {num_rows} rows for {name}, not {expected_rows}")
+
+    if not is_versioned(spark, name):
+        rows = rows if replace_schema else fit_to(rows, table_scan(spark, name).schema)
+        return swap_in(rows, TableName.resolve(spark, name), check, partition_by, run_id)
     table = VersionedTable(spark, name, partition_by)
     load = table.stage(rows, keep_layout=not replace_schema)
-    if expected_rows not in (None, load.num_rows):
-        raise VerificationError(f"wrote {load.num_rows} rows for {name}, not {expected_rows}")
+    check(load.num_rows)
     return table.overwrite(load, batch_id=run_id).rows_written
 
 
+def is_versioned(spark: SparkSession, name: str, table_format: str = PARQUET) -> bool:
+    """Whether writes go through a ``VersionedTable``, the only kind that needs access to files."""
+    return table_format == PARQUET and not is_ordinary(spark, TableName.resolve(spark, name))
+
+
 def verify_table(spark: SparkSession, name: str, expected_rows: int | None = None) -> DataFrame:
     """Read a table back and report its size; fail unless it has ``expected_rows``."""
     rows = table_scan(spark, name)
@@ -80,4 +91,6 @@ def table_history(
     """The latest ``n`` writes to a table, newest first."""
     if table_format == DELTA:
         return spark.sql(f"DESCRIBE HISTORY {TableName.resolve(spark, name).sql} LIMIT {n:d}")
-    return VersionedTable(spark, name).history().limit(n)
+    if not is_versioned(spark, name):
+        return logged_writes(spark, TableName.resolve(spark, name)).limit(n)
+    return VersionedTable(spark, name).history(last=n)

@@ -39,7 +39,8 @@ def is_skipped() -> Column:
 
 def good_rows(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
     """The good lines, with their typed columns in place of their text."""
-    return _parse(lines, schema).where("reason IS NULL").drop("line_text", "reason")
+    parsed = parse_lines(lines.where(~is_skipped()), schema)
+    return parsed.where("reason IS NULL").drop("line_text", "reason")
 
 
 def bad_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
@@ -48,12 +49,12 @@ def bad_lines(lines: DataFrame, schema: T.StructType = ORDER) -> DataFrame:
     The reason is ``structure`` if the quoting is broken or the number of fields is wrong, and
     otherwise the name of the first field that does not fit.
     """
-    doubtful = lines.where(~_is_surely_good(schema))
-    return _parse(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
+    doubtful = lines.where(~is_skipped() & ~_is_surely_good(schema))
+    return parse_lines(doubtful, schema).where("reason IS NOT NULL").drop(*schema.names)
 
 
-def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """The data lines, with their typed columns and a ``reason`` that is null for good ones."""
+def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """All lines, with their typed columns and a ``reason`` that is null for good ones."""
     line, is_sure = F.col("line_text"), F.col("_is_sure")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     has_structure = _matches(line, ",".join([_FIELD] * len(schema)))
@@ -66,8 +67,7 @@ def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
             fits = _matches(text, form.allowed) & value.isNotNull()
             reason = reason.when(text.isNotNull() & ~fits, field.name)
     return (
-        lines.where(~is_skipped())
-        .withColumn("_is_sure", _is_surely_good(schema))
+        lines.withColumn("_is_sure", _is_surely_good(schema))
         .withColumn("_fields", F.when(~is_sure, fields))
         # Behind a generator, a filter on the reason is not rewritten into one match per field.
         .withColumn("reason", F.explode_outer(F.array(reason)))

@@ -1,8 +1,8 @@
 """Exporting rows to a folder of files, for readers that have no access to the catalog.
 
-Each export goes to the next numbered subfolder and is finished by a file holding its schema.
-The newest finished one is *the* export. It replaces the earlier one at a single moment, a
-failed attempt changes nothing, and nothing in the given folder is ever deleted.
+The folder shows one export, in a numbered subfolder. Spark, Hive and Arrow skip names that begin
+with an underscore, so a new export is written and verified under such a name. Only then does it
+lose the underscore, while the earlier export gains one. Nothing in the folder is ever deleted.
 """
 
 import json
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.functions.columns import column
+from orderloom.quality.reconcile import require_same_rows
 from orderloom.sources.folders import Folder
 
 # The formats that keep every type, and keep null apart from empty text.
@@ -28,37 +29,41 @@ def write_export(
 ) -> str:
     """Replace the export in a folder, and return the subfolder that now holds it.
 
-    Rows with null partition values get a subfolder of their own.
+    Rows with null partition values get a subfolder of their own. ``rows`` is read a second time
+    to verify the files, so it must not depend on the clock.
     """
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     folder = Folder(rows.sparkSession, path)
-    export = folder / _export_name(max(_export_numbers(folder), default=0) + 1)
+    numbers = (re.fullmatch(r"_?export-(\d+)", name) for name in folder.names())
+    name = f"export-{max((int(number[1]) for number in numbers if number), default=0) + 1:06d}"
+    draft = folder / f"_{name}"
     # Gives each partition few files, while Spark splits the large ones over many tasks.
     balanced = rows.hint("rebalance", *partition_by)
-    balanced.write.format(file_format).partitionBy(*partition_by).save(export.path)
-    manifest = {"format": file_format, "schema": rows.schema.jsonValue()}
-    export.write_text(MANIFEST, json.dumps(manifest))
-    return export.path
+    balanced.write.format(file_format).partitionBy(*partition_by).save(f"{draft.path}/rows")
+    draft.write_text(MANIFEST, json.dumps({"format": file_format, "schema": rows.schema.jsonValue()}))
+    require_same_rows(rows, _read(rows.sparkSession, draft))
+    for earlier in _shown_exports(folder):
+        folder.rename(earlier, f"_{earlier}")
+    folder.rename(f"_{name}", name)
+    return f"{folder.path}/{name}/rows"
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The current export in a folder, with the columns and types it was written with."""
     folder = Folder(spark, path)
-    for number in sorted(_export_numbers(folder), reverse=True):
-        export = folder / _export_name(number)
-        if export.has(MANIFEST):
-            manifest = json.loads(export.read_text(MANIFEST))
-            schema = StructType.fromJson(manifest["schema"])
-            rows = spark.read.format(manifest["format"]).schema(schema).load(export.path)
-            return rows.select(*map(column, schema.names))
-    raise FileNotFoundError(f"no finished export in {path}")
+    if not (shown := _shown_exports(folder)):
+        raise FileNotFoundError(f"no finished export in {path}")
+    return _read(spark, folder / shown[-1])
 
 
-def _export_name(number: int) -> str:
-    return f"export-{number:06d}"
+def _shown_exports(folder: Folder) -> list[str]:
+    names = (name for name in folder.names() if re.fullmatch(r"export-\d+", name))
+    return [name for name in names if (folder / name).has(MANIFEST)]
 
 
-def _export_numbers(folder: Folder) -> list[int]:
-    matches = (re.fullmatch(r"export-(\d+)", name) for name in folder.names())
-    return [int(match[1]) for match in matches if match]
+def _read(spark: SparkSession, export: Folder) -> DataFrame:
+    manifest = json.loads(export.read_text(MANIFEST))
+    schema = StructType.fromJson(manifest["schema"])
+    rows = spark.read.format(manifest["format"]).schema(schema).load(f"{export.path}/rows")
+    return rows.select(*map(column, schema.names))

@@ -1,5 +1,6 @@
 """Folders on the cluster's storage, for listing them and for small marker files."""
 
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,26 @@ class Folder:
         """Whether a file or subfolder of this name exists."""
         return self._files.exists(self._to_path(self._folder, name))
 
+    def count_numbered(self, pattern: str) -> int:
+        """How many names fill the pattern with 0, 1, 2 and so on, without listing the folder."""
+
+        def is_missing(number: int) -> bool:
+            return not self.has(pattern.format(number))
+
+        bound = 0
+        while not is_missing(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not taken.
+
+        On an object store, neither the check nor the renaming of a subfolder is atomic.
+        """
+        old, new = (self._to_path(self._folder, own) for own in (name, new_name))
+        if self.has(new_name) or not self._files.rename(old, new):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._to_path(self._folder, name))
@@ -55,14 +76,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Make a small file that appears whole or not at all. An existing one is an error."""
-        draft = self._to_path(self._folder, f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._to_path(self._folder, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._to_path(self._folder, name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):

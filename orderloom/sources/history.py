@@ -1,13 +1,16 @@
-"""The write history of a table: an audit log with one small JSON file per successful write."""
+"""The write history of a table: an audit log with one small JSON file per successful write.
+
+Opening it, adding to it and looking up a batch read a fixed number of entries, however long it is.
+"""
 
 import json
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from orderloom.sources.contents import Contents
 from orderloom.sources.folders import Folder
 
 HISTORY_COLUMNS = """
@@ -16,30 +19,67 @@ HISTORY_COLUMNS = """
     details map<string, string>
 """
 
+_ENTRY = "{:010d}.json"
+
+# Ascending numbers as [first, last] of each run, which stays short through any number of appends.
+Runs = list[list[int]]
+
+
+def extended(runs: Runs, number: int) -> Runs:
+    """The runs with a higher number added."""
+    if runs and runs[-1][1] == number - 1:
+        return [*runs[:-1], [runs[-1][0], number]]
+    return [*runs, [number, number]]
+
+
+def lies_in(name: str, runs: Runs) -> str:
+    """The SQL condition that a column holds one of the numbers."""
+    return " OR ".join(f"{name} >= {first} AND {name} <= {last}" for first, last in runs) or "false"
+
 
 class ConcurrentWriteError(RuntimeError):
     """The table got a new version while this write was being prepared."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns and the partitioning of a table."""
+
+    ddl: str
+    partition_by: list[str]
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that readers see."""
+        return StructType.fromDDL(self.ddl)
+
+    @property
+    def name(self) -> str:
+        """A short name, since each layout has a backing table of its own."""
+        return sha256(f"{self.ddl} {self.partition_by}".encode()).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class Write:
     """One entry of the history.
 
-    ``table_rows`` is None from a merge until the table is next rewritten, because counting
-    would cost the pass over the table that a merge avoids. ``batch_id`` names the input, so
-    that a job can tell what it has already loaded. ``details`` are the job's own notes.
+    ``batch_id`` names the input, so that a job can tell what it has already loaded, and
+    ``details`` are the job's own notes. After this write the table consists of the ``loads``, and
+    ``in_effect`` are the versions that no restore has undone, without the restores themselves.
     """
 
     version: int
     written_at: datetime
     operation: str
     rows_written: int
-    table_rows: int | None
+    table_rows: int
     num_columns: int
     batch_id: str | None
     restored_version: int | None
-    details: dict[str, str | None]
-    contents: Contents
+    details: dict[str, str]
+    layout: Layout
+    loads: Runs
+    in_effect: Runs
 
 
 class History:
@@ -48,53 +88,47 @@ class History:
     def __init__(self, spark: SparkSession, folder: Folder):
         self._spark = spark
         self._folder = folder
-        self._trail: list[tuple[str | None, int | None]] = []
-        self.latest: Write | None = None
-        if folder.has(self._file_name(0)):
-            entries = self.read().select("version", "batch_id", "restored_version").collect()
-            entries.sort()
-            self._trail = [(entry.batch_id, entry.restored_version) for entry in entries]
-            self.latest = self.at(entries[-1].version)
-
-    def read(self) -> DataFrame:
-        """All entries, as stored."""
-        return self._spark.read.schema(HISTORY_COLUMNS).json(self._folder.path)
+        count = folder.count_numbered(_ENTRY)
+        self.latest: Write | None = self.at(count - 1) if count else None
+
+    def read(self, last: int | None = None) -> DataFrame:
+        """All entries as stored, or only the ``last`` few."""
+        paths = [self._folder.path]
+        if last is not None:
+            versions = range(self.latest.version if self.latest else -1, -1, -1)[:last]
+            paths = [f"{self._folder.path}/{_ENTRY.format(version)}" for version in versions]
+        return self._spark.read.schema(HISTORY_COLUMNS).json(paths)
 
     def at(self, version: int) -> Write:
         """The entry of one version."""
-        if not self._folder.has(self._file_name(version)):
+        if not self._folder.has(_ENTRY.format(version)):
             raise LookupError(f"no version {version} in {self._folder.path}")
-        entry = json.loads(self._folder.read_text(self._file_name(version)))
+        entry = json.loads(self._folder.read_text(_ENTRY.format(version)))
         entry["written_at"] = datetime.fromisoformat(entry["written_at"])
-        entry["contents"] = Contents(**entry["contents"])
+        entry["layout"] = Layout(**entry["layout"])
         return Write(**entry)
 
-    def versions_in_effect(self) -> Iterator[int]:
-        """The versions that no restore has undone, newest first, without the restores."""
-        version = len(self._trail) - 1
-        while version >= 0:
-            _, restored_version = self._trail[version]
-            if restored_version is None:
-                yield version
-                version -= 1
-            else:
-                version = restored_version
-
     def of_batch(self, batch_id: str) -> Write | None:
         """The last entry in effect that was recorded under this batch id, if any."""
-        found = (v for v in self.versions_in_effect() if self._trail[v][0] == batch_id)
-        return next(map(self.at, found), None)
+        in_effect = self.latest.in_effect if self.latest else []
+        attempts = (int(name) for name in self._attempts(batch_id).names() if name.isdigit())
+        for version in sorted(attempts, reverse=True):
+            if any(first <= version <= last for first, last in in_effect):
+                if (write := self.at(version)).batch_id == batch_id:
+                    return write
+        return None
 
     def add(self, write: Write) -> None:
         """Record a write. From this moment it counts as done."""
+        if write.batch_id:
+            (self._attempts(write.batch_id) / str(write.version)).create()
         entry = json.dumps(asdict(write), default=datetime.isoformat)
         try:
-            self._folder.write_text(self._file_name(write.version), entry)
+            self._folder.write_text(_ENTRY.format(write.version), entry)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job has written {error}") from error
-        self._trail.append((write.batch_id, write.restored_version))
         self.latest = write
 
-    @staticmethod
-    def _file_name(version: int) -> str:
-        return f"{version:010d}.json"
+    def _attempts(self, batch_id: str) -> Folder:
+        """The folder that names the versions as which a batch was about to be recorded."""
+        return self._folder / f"_batches/{sha256(batch_id.encode()).hexdigest()}"

@@ -42,6 +42,11 @@ class TableName:
         """The name with each part quoted."""
         return f"{quote(self.catalog)}.{quote(self.schema)}.{quote(self.table)}"
 
+    @property
+    def in_catalog(self) -> str:
+        """The quoted schema and table alone, as the new name in a ``RENAME TO`` needs them."""
+        return f"{quote(self.schema)}.{quote(self.table)}"
+
     def with_suffix(self, suffix: str) -> "TableName":
         """The name of a companion table in the same schema."""
         return replace(self, table=self.table + suffix)

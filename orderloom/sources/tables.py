@@ -1,51 +1,56 @@
 """Catalog tables whose writes happen wholly or not at all, on plain Parquet.
 
 A failed ``saveAsTable`` overwrite destroys the old table, and a failed append can leave half a
-batch. Jobs therefore publish the way warehouses do with a load id:
+batch. Jobs therefore publish the way warehouses do with a load number:
 
 1. The rows are inserted into a backing table as a new partition, called a load.
 2. The write is recorded in the table's history.
-3. The published name, a view that lists the recorded loads, is redefined.
+3. The published name, a view that selects the recorded loads, is redefined.
 
-Readers use ``spark.table(name)`` and never see an unfinished load. No load is changed or
-removed afterwards, so earlier versions stay readable. A table takes one writer at a time.
+Readers use ``spark.table(name)``, get a plain scan, and never see an unfinished load. Each write
+makes exactly one version. No load is changed or removed afterwards, so earlier versions stay
+readable. A table takes one writer at a time.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
-from uuid import uuid4
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.columns import column, quote
-from orderloom.operators.skew import heavy_key_hashes, total_bytes
-from orderloom.schemas import SchemaError
-from orderloom.settings import broadcast_limit
-from orderloom.sources.contents import LOAD_ID, Contents
+from orderloom.functions.columns import quote
+from orderloom.schemas import SchemaError, fit_to
 from orderloom.sources.folders import Folder
-from orderloom.sources.history import ConcurrentWriteError, History, Write
+from orderloom.sources.history import (
+    ConcurrentWriteError,
+    History,
+    Layout,
+    Runs,
+    Write,
+    extended,
+    lies_in,
+)
 from orderloom.sources.names import TableName, sql_string
 
 log = logging.getLogger(__name__)
 
-MAX_RECENT_LOADS = 100
-
-
-class DuplicateKeyError(ValueError):
-    """The rows offered to a merge hold the same key more than once."""
+# The partition column of the backing tables; readers of the published name never see it.
+LOAD = "orderloom_load"
 
 
 @dataclass(frozen=True)
 class Load:
     """Rows that are stored but not yet published, so that a job can check them first."""
 
+    number: int
     version: int
-    contents: Contents
+    layout: Layout
     rows: DataFrame
 
     @cached_property
@@ -79,18 +84,16 @@ class VersionedTable:
     @property
     def columns(self) -> list[str]:
         """The names of the columns; none before the first write."""
-        return self.latest.contents.schema.names if self.latest else []
+        return self.latest.layout.schema.names if self.latest else []
 
     def companion(self, suffix: str) -> "VersionedTable":
         """The table in the same schema whose name is this one's followed by ``suffix``."""
         return VersionedTable(self.spark, str(self.name.with_suffix(suffix)))
 
-    def history(self, only_in_effect: bool = False) -> DataFrame:
-        """The recorded writes, newest first: all, or those that no restore has undone."""
-        writes = self._history.read()
-        if only_in_effect:
-            writes = writes.where(F.col("version").isin(list(self._history.versions_in_effect())))
-        return writes.orderBy(F.desc("version"))
+    def history(self, last: int | None = None, only_in_effect: bool = False) -> DataFrame:
+        """All recorded writes or the ``last`` few, newest first, if wanted without undone ones."""
+        wanted = lies_in("version", self.latest.in_effect) if only_in_effect else "true"
+        return self._history.read(last).where(wanted).orderBy(F.desc("version"))
 
     def write_at(self, version: int) -> Write:
         """The write that made a version."""
@@ -101,57 +104,61 @@ class VersionedTable:
         return self._history.of_batch(batch_id) if batch_id else None
 
     def last_load(self) -> Write | None:
-        """The newest overwrite, append or merge that has not been undone."""
-        writes = map(self.write_at, self._history.versions_in_effect())
+        """The newest write that changed the rows and has not been undone."""
+        runs = reversed(self.latest.in_effect if self.latest else [])
+        versions = (version for first, last in runs for version in range(last, first - 1, -1))
+        writes = map(self.write_at, versions)
         return next((write for write in writes if write.operation != "compact"), None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as published now, or as of a version. Later writes do not change the result."""
         if version is None:
             return self.spark.table(self.name.sql)
-        return self._read(self.write_at(version).contents)
+        write = self.write_at(version)
+        return self._read(write.layout, write.loads)
 
     def rows_written(self, write: Write) -> DataFrame:
-        """The rows that one overwrite, append or merge stored."""
-        return self._read(write.contents.only(write.contents.load_ids[-1:]))
+        """The rows that one overwrite or append stored."""
+        return self._read(write.layout, extended([], write.loads[-1][1]))
 
     def stage(self, rows: DataFrame, *, keep_layout: bool = False) -> Load:
         """Store rows for the next version without publishing them.
 
-        With ``keep_layout``, as an append or merge needs it, they must have the table's columns
-        and types, in any order.
+        With ``keep_layout``, as an append needs it, they must have the table's columns and types,
+        in any order.
         """
-        current = self.latest.contents if self.latest else None
         partition_by = list(self._partition_by or [])
-        if current and (keep_layout or self._partition_by is None):
-            partition_by = current.partition_by
-        if current and keep_layout:
-            rows = self._in_table_order(rows)
-        # Load ids sort by version, and a second attempt never reuses the id of a failed one.
-        load_id = f"{self._next_version:010d}-{uuid4().hex[:8]}"
-        contents = Contents(rows.schema.toNullable().toDDL(), partition_by, [load_id])
-        self._insert(rows, contents, load_id)
-        return Load(self._next_version, contents, self._read(contents))
+        if self.latest and (keep_layout or self._partition_by is None):
+            partition_by = self.latest.layout.partition_by
+        if self.latest and keep_layout:
+            rows = fit_to(rows, self.latest.layout.schema)
+        layout, number = Layout(rows.schema.toNullable().toDDL(), partition_by), self._claim_load()
+        self._insert(rows, layout, number)
+        return Load(number, self._next_version, layout, self._read(layout, extended([], number)))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty table, unless the table has been written before."""
         if not self.latest:
-            contents = Contents(schema.toNullable().toDDL(), list(self._partition_by or []))
-            self._publish("create", contents, rows_written=0, table_rows=0)
+            layout = Layout(schema.toNullable().toDDL(), list(self._partition_by or []))
+            self._publish(self._entry("create", layout, [], rows_written=0, table_rows=0))
 
     def overwrite(
         self,
         rows: DataFrame | Load,
         *,
         replace_schema: bool = True,
+        operation: str = "overwrite",
         batch_id: str | None = None,
         details: Mapping[str, object] | None = None,
     ) -> Write:
-        """Create the table or replace all its rows and, if allowed, its columns."""
+        """Create the table or replace all its rows and, if allowed, its columns.
+
+        A job that derives the rows from the current ones names its ``operation`` for the history.
+        """
         load = self._as_load(rows, keep_layout=not replace_schema)
-        return self._publish(
-            "overwrite", load.contents, load.num_rows, load.num_rows, batch_id, details
-        )
+        loads, size = extended([], load.number), load.num_rows
+        entry = self._entry(operation, load.layout, loads, size, size, batch_id, details)
+        return self._publish(entry)
 
     def append(
         self,
@@ -164,49 +171,16 @@ class VersionedTable:
         if earlier := self.write_of(batch_id):
             return earlier
         load = self._as_load(rows, keep_layout=True)
-        rows_before = self.latest.table_rows if self.latest else 0
-        table_rows = None if rows_before is None else rows_before + load.num_rows
-        return self._publish(
-            "append", self._extended(load), load.num_rows, table_rows, batch_id, details
-        )
-
-    def merge(
-        self,
-        rows: DataFrame | Load,
-        keys: Sequence[str],
-        *,
-        batch_id: str | None = None,
-        details: Mapping[str, object] | None = None,
-    ) -> Write:
-        """Upsert: each row replaces all rows with its key, null matching null, or is inserted.
-
-        Only the new rows are written, and the view hides those that they replace. Call
-        ``compact_if_due`` after a series of merges.
-        """
-        if earlier := self.write_of(batch_id):
-            return earlier
-        if self.latest and self.latest.contents.merge_keys not in ([], list(keys)):
-            raise ValueError(f"compact {self.name} before merging it on other keys")
-        load = self._as_load(rows, keep_layout=True)
-        num_rows, key_bytes = _measure_unique_keys(load.rows, keys)
-        contents = self._extended(load)
-        contents = replace(
-            contents,
-            merged_load_ids=contents.merged_load_ids + load.contents.load_ids,
-            merge_keys=list(keys),
-            merged_key_bytes=contents.merged_key_bytes + key_bytes,
-        )
-        if not contents.needs_shuffle and contents.merged_key_bytes > broadcast_limit(self.spark):
-            stored = self._read(contents.only(contents.load_ids))
-            contents = replace(contents, heavy_key_hashes=heavy_key_hashes(stored, keys))
-        return self._publish("merge", contents, num_rows, None, batch_id, details)
+        loads = extended(self.latest.loads if self.latest else [], load.number)
+        size = load.num_rows + (self.latest.table_rows if self.latest else 0)
+        entry = self._entry("append", load.layout, loads, load.num_rows, size, batch_id, details)
+        return self._publish(entry)
 
     def restore(self, version: int) -> Write:
         """Publish an earlier version again, as a new version. No rows are read or written."""
         earlier = self.write_at(version)
-        return self._publish(
-            "restore", earlier.contents, 0, earlier.table_rows, restored_version=version
-        )
+        entry = self._entry("restore", earlier.layout, earlier.loads, 0, earlier.table_rows)
+        return self._publish(replace(entry, restored_version=version, in_effect=earlier.in_effect))
 
     def undo_last_load(self) -> Write:
         """Restore the version before ``last_load``."""
@@ -215,137 +189,98 @@ class VersionedTable:
             raise LookupError(f"{self.name} has no earlier version to go back to")
         return self.restore(last.version - 1)
 
-    def compact(self) -> Write:
-        """Rewrite the same rows as one load, which frees readers from hiding replaced rows."""
-        load = self.stage(self.read(), keep_layout=True)
-        return self._publish("compact", load.contents, load.num_rows, load.num_rows)
-
-    def compact_if_due(self, more_to_come: bool = False) -> None:
-        """Keep the table cheap to read, rewriting as little as possible.
-
-        The whole table is rewritten once its merged keys are too large to broadcast. With
-        ``more_to_come`` that waits until the loads are many, so that a series of large merges
-        shares one rewrite. A long run of appends, or of small merges, is folded into one load.
-        """
-        if not self.latest:
-            return
-        contents = self.latest.contents
-        recent = contents.load_ids[contents.num_settled :]
-        if len(recent) < MAX_RECENT_LOADS:
-            if contents.needs_shuffle and not more_to_come:
-                self.compact()
-        elif contents.merged_load_ids in ([], recent) and not contents.needs_shuffle:
-            self._fold(recent)
-        else:
-            self.compact()
-
     def unused_folders(self, keep_versions: int = 5) -> list[str]:
         """The folders that the newest versions do not need, for a retention job to remove."""
-        newest = self._next_version - 1
-        kept = range(max(0, newest + 1 - max(1, keep_versions)), newest + 1)
-        needed = {load for version in kept for load in self.write_at(version).contents.load_ids}
-        being_staged = f"{self._next_version:010d}"
+        kept = range(self._next_version)[-max(1, keep_versions) :]
+        runs = [run for version in kept for run in self.write_at(version).loads]
+        newest = max((last for _, last in runs), default=-1)
         data = self._folder / "data"
         return [
             f"{data.path}/{layout}/{name}"
             for layout in data.names()
             for name in (data / layout).names()
-            if name.startswith(f"{LOAD_ID}=")
-            and (load_id := name.removeprefix(f"{LOAD_ID}=")) not in needed
-            and load_id < being_staged
+            if name.startswith(f"{LOAD}=")
+            and (number := int(name.removeprefix(f"{LOAD}="))) < newest
+            and not any(first <= number <= last for first, last in runs)
         ]
 
     @property
     def _next_version(self) -> int:
         return self.latest.version + 1 if self.latest else 0
 
+    def _claim_load(self) -> int:
+        """The next load number. No other attempt gets it, whether this one fails or not."""
+        claims = self._folder / "claims"
+        for number in count(claims.count_numbered("{}")):
+            with suppress(FileExistsError):
+                claims.write_text(str(number), "")
+                return number
+
     def _as_load(self, rows: DataFrame | Load, keep_layout: bool) -> Load:
         if isinstance(rows, DataFrame):
             return self.stage(rows, keep_layout=keep_layout)
         if rows.version != self._next_version:
             raise ConcurrentWriteError(f"{self.name} was written after this load was staged")
-        if keep_layout and self.latest and rows.contents.layout != self.latest.contents.layout:
+        if keep_layout and self.latest and rows.layout != self.latest.layout:
             raise SchemaError(f"the load was not staged in the layout of {self.name}")
         return rows
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        table = self.latest.contents.schema
-        wanted, offered = ({f.simpleString() for f in schema} for schema in (table, rows.schema))
-        if wanted != offered:
-            raise SchemaError(
-                f"rows do not fit {self.name}: "
-                f"missing {sorted(wanted - offered)}, unexpected {sorted(offered - wanted)}"
-            )
-        return rows.select(*map(column, table.names))
-
-    def _extended(self, load: Load) -> Contents:
-        if not self.latest:
-            return load.contents
-        current = self.latest.contents
-        return replace(current, load_ids=current.load_ids + load.contents.load_ids)
-
-    def _fold(self, recent: list[str]) -> None:
-        current = self.latest.contents
-        load = self.stage(self._read(replace(current, load_ids=recent)), keep_layout=True)
-        load_ids = current.load_ids[: current.num_settled] + load.contents.load_ids
-        if current.merged_load_ids:
-            folded = replace(current, load_ids=load_ids, merged_load_ids=load.contents.load_ids)
-        else:
-            folded = replace(current, load_ids=load_ids, num_settled=len(load_ids))
-        self._publish("compact", folded, load.num_rows, self.latest.table_rows)
-
-    def _insert(self, rows: DataFrame, contents: Contents, load_id: str) -> None:
-        partition_by = contents.partition_by
+    def _insert(self, rows: DataFrame, layout: Layout, number: int) -> None:
+        partition_by = layout.partition_by
         if partition_by:
             # Gives each partition few files, while Spark splits the large ones over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         names = [name for name in rows.columns if name not in partition_by] + partition_by
-        partition = ", ".join([f"{LOAD_ID} = '{load_id}'", *map(quote, partition_by)])
+        partition = ", ".join([f"{LOAD} = {number}", *map(quote, partition_by)])
         rows.sparkSession.sql(
-            f"INSERT INTO {self._backing_table(contents)} PARTITION ({partition}) TABLE {{rows}}",
+            f"INSERT INTO {self._backing_table(layout)} PARTITION ({partition}) TABLE {{rows}}",
             rows=rows.selectExpr(*map(quote, names)),
         )
 
-    def _backing_table(self, contents: Contents) -> str:
+    def _backing_table(self, layout: Layout) -> str:
         """The table that holds all loads of this layout, registered if the catalog lacks it."""
-        name = self.name.with_suffix(f"__loads_{contents.layout}").sql
+        name = self.name.with_suffix(f"__loads_{layout.name}").sql
         if not self.spark.catalog.tableExists(name):
-            folder = (self._folder / "data" / contents.layout).create()
-            partition_by = ", ".join([LOAD_ID, *map(quote, contents.partition_by)])
+            folder = (self._folder / "data" / layout.name).create()
+            partition_by = ", ".join([LOAD, *map(quote, layout.partition_by)])
             self.spark.sql(
-                f"CREATE TABLE {name} ({contents.ddl}, {LOAD_ID} STRING) USING parquet "
+                f"CREATE TABLE {name} ({layout.ddl}, {LOAD} BIGINT) USING parquet "
                 f"PARTITIONED BY ({partition_by}) LOCATION {sql_string(folder.path)}"
             )
             if folder.names():
                 self.spark.catalog.recoverPartitions(name)
         return name
 
-    def _publish(
+    def _entry(
         self,
         operation: str,
-        contents: Contents,
+        layout: Layout,
+        loads: Runs,
         rows_written: int,
-        table_rows: int | None,
+        table_rows: int,
         batch_id: str | None = None,
         details: Mapping[str, object] | None = None,
-        restored_version: int | None = None,
     ) -> Write:
         now = datetime.now(UTC)
-        write = Write(
+        return Write(
             version=self._next_version,
             written_at=max(now, self.latest.written_at) if self.latest else now,
             operation=operation,
             rows_written=rows_written,
             table_rows=table_rows,
-            num_columns=len(contents.schema),
+            num_columns=len(layout.schema),
             batch_id=batch_id,
-            restored_version=restored_version,
+            restored_version=None,
             details={name: str(note) for name, note in (details or {}).items() if note is not None},
-            contents=contents,
+            layout=layout,
+            loads=loads,
+            in_effect=extended(self.latest.in_effect if self.latest else [], self._next_version),
         )
+
+    def _publish(self, write: Write) -> Write:
         self._history.add(write)
         self._define_view(just_written=True)
-        log.info("%s version %d: %s of %d rows", self.name, write.version, operation, rows_written)
+        log.info("%s version %d: %s", self.name, write.version, write.operation)
         return write
 
     def _define_view(self, just_written: bool = False) -> None:
@@ -354,7 +289,7 @@ class VersionedTable:
         This also repairs a stop between recording and publishing, and registers the table again
         in a catalog that does not outlive the session.
         """
-        view, select = self.name.sql, self._select(self.latest.contents)
+        view, select = self.name.sql, self._select(self.latest.layout, self.latest.loads)
         stamp = f"TBLPROPERTIES ('orderloom.version' = '{self.latest.version}')"
         if not self.spark.catalog.tableExists(view):
             self.spark.sql(f"CREATE VIEW {view} {stamp} AS {select}")
@@ -366,22 +301,9 @@ class VersionedTable:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name.sql}").collect())
         return int(properties["orderloom.version"])
 
-    def _read(self, contents: Contents) -> DataFrame:
-        return self.spark.sql(self._select(contents))
-
-    def _select(self, contents: Contents) -> str:
-        return contents.select_from(self._backing_table(contents))
-
-
-def _measure_unique_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """The number of keys and their size in bytes, after checking that none is repeated."""
-    key_columns = rows.select(*map(column, keys))
-    num_keys, repeated, num_bytes = (
-        key_columns.groupBy(*map(column, keys))
-        .agg(F.count("*").alias("_rows"))
-        .agg(F.count("*"), F.count_if(F.col("_rows") > 1), total_bytes(key_columns.schema))
-        .first()
-    )
-    if repeated:
-        raise DuplicateKeyError(f"{repeated} value(s) of {', '.join(keys)} occur more than once")
-    return num_keys, num_bytes
+    def _read(self, layout: Layout, loads: Runs) -> DataFrame:
+        return self.spark.sql(self._select(layout, loads))
+
+    def _select(self, layout: Layout, loads: Runs) -> str:
+        names = ", ".join(map(quote, layout.schema.names))
+        return f"SELECT {names} FROM {self._backing_table(layout)} WHERE {lies_in(LOAD, loads)}"

@@ -1,4 +1,8 @@
-"""Reading a folder of uploaded text files as numbered lines."""
+"""Reading a folder of uploaded text files as numbered lines.
+
+A line ends at a line feed, with or without one carriage return before it. Any other carriage return
+belongs to its line, as it may inside quotes.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +11,8 @@ from orderloom.operators.skew import join_lookup
 from orderloom.sources.folders import Folder
 from orderloom.sources.scratch import materialize
 
+_READING = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def read_upload_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of all files under a folder: ``file_id``, ``path``, ``line_no``, ``line_text``.
@@ -14,13 +20,13 @@ def read_upload_lines(spark: SparkSession, inbox: str) -> DataFrame:
     ``file_id`` names the upload: a file directly in the inbox, or a subfolder that holds one
     upload in several parts, each with a header. Lines are numbered from 1 in each file.
     """
-    return number_lines(_with_origin(spark.read.text(inbox, recursiveFileLookup=True)), inbox)
+    return number_lines(_with_origin(spark.read.text(inbox, **_READING)), inbox)
 
 
 def stream_uploads(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of files arriving under a folder. Pass each micro-batch to ``number_lines``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(inbox, recursiveFileLookup=True))
+    return _with_origin(reader.text(inbox, **_READING))
 
 
 def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
@@ -48,10 +54,12 @@ def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    line = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        line.alias("line_text"),
     )
 
 

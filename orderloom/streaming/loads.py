@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.enrich import enrich_sales
-from orderloom.plans.append import append_unseen_orders
-from orderloom.plans.merge import enable_change_tracking, merge_changes
-from orderloom.schemas import ORDER_COLUMNS
+from orderloom.plans.append import append_unseen_orders, keep_order_hashes
+from orderloom.plans.live_merge import LiveMerge
 from orderloom.sources.csv_lines import bad_lines, good_rows
 from orderloom.sources.tables import VersionedTable
 from orderloom.sources.uploads import number_lines, stream_uploads
@@ -49,17 +48,10 @@ def start_dropping_resends(
     No watermark could bound the state for that, so the stream keeps none: the target itself is
     the record of what has been seen. Partition it by year and month.
     """
-    target.create_if_missing(enrich_sales(feed.select(*ORDER_COLUMNS)).schema)
+    keep_order_hashes(feed, target)
     return start_applying(feed, target, lambda rows, _: append_unseen_orders(rows, target), options)
 
 
-def start_merging(
-    changes: DataFrame, target: VersionedTable, options: StreamOptions
-) -> StreamingQuery:
-    """Merge arriving changes into the target, which gains change tracking; the latest wins."""
-
-    def merge_batch(arrived: DataFrame, _batch_id: str) -> None:
-        merge_changes(arrived, target, more_to_come=True)
-
-    enable_change_tracking(target)
-    return start_applying(changes, target, merge_batch, options)
+def start_merging(changes: DataFrame, merge: LiveMerge, options: StreamOptions) -> StreamingQuery:
+    """Let arriving changes take effect in the target's live view; the latest of an order wins."""
+    return start_applying(changes, merge.target, lambda arrived, _: merge.add(arrived), options)

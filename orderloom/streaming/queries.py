@@ -6,6 +6,7 @@ Each run streams what the folder holds into a scratch schema, stops, and returns
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
+from orderloom.plans.live_merge import LiveMerge
 from orderloom.plans.merge import with_change_tracking
 from orderloom.plans.monthly import MONTH
 from orderloom.schemas import ORDER_COLUMNS
@@ -50,8 +51,9 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections into the enriched table as they arrive."""
     target = published_target(with_change_tracking(enriched_orders(spark, data_dir)))
     changes = parquet_stream(spark, input_path(data_dir, "order_changes"), schemas.CHANGE)
-    await_all(loads.start_merging(changes, target, _options(spark)))
-    target.compact_if_due()
+    merge = LiveMerge(target)
+    await_all(loads.start_merging(changes, merge, _options(spark)))
+    merge.settle()
     return target.read().select(*ORDER_COLUMNS, "total_amount", "change_id")
 
 

@@ -14,7 +14,7 @@ from orderloom.operators.totals import avg_order_value, total_columns
 from orderloom.quality.profile import null_count
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.tables import VersionedTable
-from orderloom.streaming.sinks import StreamOptions, start_appending, start_upserting
+from orderloom.streaming.sinks import StreamOptions, start_appending, start_reporting
 
 
 def start_sales_by_country(
@@ -27,7 +27,7 @@ def start_sales_by_country(
         .agg(*total_columns(), F.max("received_at").alias("last_received_at"))
         .select("country", "num_orders", "total_sales", avg_order_value(), "last_received_at")
     )
-    return start_upserting(countries, report, ["country"], options)
+    return start_reporting(countries, report, options)
 
 
 def start_daily_category_sales(
@@ -57,7 +57,7 @@ def start_daily_category_sales(
     reason = F.when(F.isnull("order_date"), "undated").when(is_late, "late")
     unusable = feed.withColumn("reason", reason).where("reason IS NOT NULL")
     return [
-        start_upserting(days, report, ["order_date", "category"], options),
+        start_reporting(days, report, options),
         start_appending(unusable, set_aside, options),
     ]
 
@@ -80,4 +80,4 @@ def start_null_monitor(
         .select("hour_start", "column_name", "num_rows", "num_nulls")
         .withColumn("alert", F.col("num_nulls") * 100 > F.col("num_rows") * alert_percent)
     )
-    return start_upserting(hours, report, ["hour_start", "column_name"], options)
+    return start_reporting(hours, report, options)

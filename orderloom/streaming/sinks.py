@@ -1,11 +1,10 @@
 """Starting a stream into a table, such that a restart neither loses nor doubles a row."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.sources.folders import Folder
@@ -13,8 +12,6 @@ from orderloom.sources.names import TableName
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.tables import VersionedTable
 
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -42,18 +39,13 @@ def start_appending(rows: DataFrame, table: str, options: StreamOptions) -> Stre
     return _writer(rows, name, options).option("path", folder.path).toTable(name.sql, "parquet")
 
 
-def start_upserting(
-    groups: DataFrame, table: VersionedTable, keys: Sequence[str], options: StreamOptions
+def start_reporting(
+    groups: DataFrame, report: VersionedTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, writing only the groups that changed."""
-
-    def upsert(changed: DataFrame, _batch_id: str) -> None:
-        # A repeated micro-batch is merged again, because Spark rebuilds its state by running it.
-        table.merge(changed, keys)
-
-    table.create_if_missing(groups.schema)
-    with _shuffle_partitions(groups.sparkSession, options.state_partitions):
-        return start_applying(groups, table, upsert, options)
+    """Keep a small table equal to a streaming aggregation, by overwriting it."""
+    report.create_if_missing(groups.schema)
+    groups = _in_own_session(groups, options.state_partitions)
+    return start_applying(groups, report, lambda rows, _: report.overwrite(rows), options, "complete")
 
 
 def start_applying(
@@ -61,6 +53,7 @@ def start_applying(
     table: VersionedTable,
     apply: Callable[[DataFrame, str], object],
     options: StreamOptions,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Let ``apply`` write each micro-batch to the table, given the rows and a batch id.
 
@@ -71,9 +64,9 @@ def start_applying(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             apply(batch, f"stream-{stream_id}/{batch_no}")
-        table.compact_if_due(more_to_come=True)
 
-    return _writer(rows, table.name, options).outputMode("update").foreachBatch(write_batch).start()
+    writer = _writer(rows, table.name, options).outputMode(output_mode)
+    return writer.foreachBatch(write_batch).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -95,14 +88,15 @@ def _writer(rows: DataFrame, output: TableName, options: StreamOptions) -> DataS
     return writer.trigger(availableNow=True)
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Set the number for a stream that starts inside the block, which copies the settings."""
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
+    """The same stream in a session with other shuffle partitions, leaving the caller's alone."""
+    caller, own = stream.sparkSession, stream.sparkSession.newSession()
+    for setting, value in caller.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(setting, value)
+    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    name = f"orderloom_{uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        caller.catalog.dropGlobalTempView(name)

@@ -1,4 +1,5 @@
 import inspect
+from datetime import datetime
 
 import pytest
 
@@ -38,6 +39,26 @@ def test_the_life_of_a_table(run, table, tmp_path, awkward_dir):
     assert "2024" in run("export", tmp_path / "processed")
 
 
+def test_a_held_up_change_does_not_overrule_a_newer_one(spark, run, table, tmp_path):
+    table("orders").overwrite(orders(spark, {}))
+    run("gated-refresh")
+    for month in (2, 1):
+        change = {"change_id": month, "changed_at": datetime(2024, month, 1), "quantity": 2 - month}
+        changes(spark, change).write.parquet(str(tmp_path / str(month)))
+        run("merge", tmp_path / str(month))
+    assert values(table("enriched_orders").read(), "quantity") == [(0,)]
+    assert run("archive", tmp_path / "2") == "1 rows moved\n"
+
+
+def test_whole_reports_cleaned_orders_and_a_star_can_be_stored(spark, run, table):
+    table("orders").overwrite(orders(spark, *({"country": f"Land {n}"} for n in range(71))))
+    run("refresh", "--store-reports")
+    run("clean", "--target", "cleaned")
+    run("star", "sales", "--load-no", 1)
+    for name in ("enriched_orders_sales_by_country", "cleaned", "sales_country"):
+        assert table(name).latest.table_rows == 71
+
+
 def test_uploads_can_be_loaded_by_line_and_gated(run, table, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

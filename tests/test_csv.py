@@ -126,6 +126,14 @@ def test_orders_survive_the_trip_through_a_csv_file(spark, sample_dir, tmp_path,
     assert_same_rows(ingest.csv_ingest(spark, str(tmp_path), f"{schema}.orders").read(), original)
 
 
+def test_control_characters_in_a_text_field_stay_in_their_line(spark, tmp_path, schema):
+    names = ["one\rtwo", "nul\x00", "plain"]
+    lines = [HEADER, *(f'1,,,"{name}",,1,2.50,' for name in names)]
+    (tmp_path / "orders.csv").write_text("\r\n".join(lines), newline="")
+    source = ingest.csv_ingest(spark, str(tmp_path), f"{schema}.orders")
+    assert_same_rows(source.read().select("product_name"), [(name,) for name in names])
+
+
 def test_a_file_with_a_bad_line_is_refused_whole_and_reported(spark, tmp_path, schema, table):
     bad = [line_for(3), line_for(4).replace("2024-01-15", "15/01/2024"), "END OF FILE"]
     files = {"good.csv": [line_for(1), "", line_for(1)], "bad.csv": bad, "bare.csv": []}

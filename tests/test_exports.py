@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.quality.reconcile import VerificationError
 from orderloom.sources.exports import FORMATS, read_export, write_export
 from orderloom.sources.inputs import enriched_orders
 from orderloom.sources.scratch import materialize
@@ -9,23 +11,29 @@ from tests.helpers import assert_same_rows, failing
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_all_columns_come_back_unchanged(spark, awkward_dir, tmp_path, file_format):
     enriched = materialize(enriched_orders(spark, awkward_dir))
-    folder = tmp_path / "export-000001"
+    folder = tmp_path / "export-000001" / "rows"
     assert write_export(enriched, str(tmp_path), file_format=file_format) == f"file:{folder}"
     assert (folder / "year=2024" / "month=2").is_dir()
     exported = read_export(spark, str(tmp_path))
     assert exported.dtypes == enriched.dtypes
     assert_same_rows(exported, enriched)
+    write_export(enriched, str(tmp_path), file_format=file_format)
+    assert spark.read.load(str(tmp_path), file_format).count() == enriched.count()
 
 
 def test_only_a_finished_export_replaces_the_earlier_one(spark, awkward_dir, tmp_path):
-    enriched, path = enriched_orders(spark, awkward_dir), str(tmp_path)
+    enriched, path = materialize(enriched_orders(spark, awkward_dir)), str(tmp_path)
     (tmp_path / "notes.txt").write_text("not part of any export")
     with pytest.raises(FileNotFoundError):
         read_export(spark, path)
     write_export(enriched, path)
     with pytest.raises(Exception, match="disk on fire"):
         write_export(failing(enriched), path)
+    with pytest.raises(VerificationError):
+        write_export(enriched.withColumn("processed_at", F.current_timestamp()), path)
     assert read_export(spark, path).count() == enriched.count()
     write_export(enriched.limit(3), path)
     assert read_export(spark, path).count() == 3
-    assert (tmp_path / "notes.txt").exists()
+    plain = spark.read.parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    assert plain.count() == 3
+    assert (tmp_path / "notes.txt").read_text() == "not part of any export"

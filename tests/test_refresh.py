@@ -8,12 +8,15 @@ from orderloom.plans import queries
 from orderloom.plans.gate import QualityError, run_gated_refresh
 from orderloom.plans.refresh import run_refresh
 from orderloom.quality import profile
+from orderloom.quality.reconcile import VerificationError
 from orderloom.reports import sales
 from orderloom.schemas import SchemaError
-from orderloom.sources.catalog import VerificationError, register_parquet
+from orderloom.sources import catalog
+from orderloom.sources.catalog import register_parquet
+from orderloom.sources.folders import Folder
 from orderloom.sources.inputs import input_path, raw_orders, raw_orders_wide
 from orderloom.sources.tables import VersionedTable
-from tests.helpers import assert_same_rows, orders, values
+from tests.helpers import assert_same_rows, failing, orders, values
 
 
 @pytest.fixture
@@ -67,6 +70,40 @@ def test_a_table_can_be_refreshed_from_itself(refresh):
     assert_same_rows(refresh("target").target.drop("processed_at"), before)
 
 
+@pytest.fixture
+def catalog_only(refresh, monkeypatch):
+    """As in a serverless session, nothing can reach the files or the Spark context."""
+
+    def refuse(*_arguments):
+        raise AssertionError("no access to files")
+
+    monkeypatch.setattr(Folder, "__init__", refuse)
+    monkeypatch.setattr("orderloom.sources.scratch._shared_root", refuse)
+
+
+def test_an_ordinary_table_is_taken_over_and_survives_a_failure(spark, schema, refresh, catalog_only):
+    name, old = f"{schema}.target", orders(spark, {}).drop("country")
+    old.write.saveAsTable(name)
+    with pytest.raises(Exception, match="disk on fire"):
+        catalog.overwrite_table(failing(old), name)
+    assert_same_rows(spark.table(name), old)
+    for _ in range(2):
+        result = refresh()
+        assert (len(spark.table(name).columns), spark.table(name).count()) == (15, result.source_rows)
+    newer, older = result.reports["history"].collect()
+    assert (newer.version, older.version, newer.table_rows) == (1, 0, result.source_rows)
+    assert_same_rows(spark.table(older.old_rows_in), old)
+
+
+def test_a_transactional_format_needs_only_the_catalog(refresh, catalog_only, monkeypatch):
+    # ORC stands in for Delta Lake, which the tests cannot count on, and has no history to describe.
+    monkeypatch.setattr(catalog, "DELTA", "orc")
+    monkeypatch.setattr("orderloom.plans.refresh.table_history", lambda spark, *_: spark.range(1))
+    result = refresh(table_format="orc")
+    assert result.target_rows == result.source_rows > 0
+    assert all(report.collect() for report in result.reports.values())
+
+
 def test_textual_prices_are_refused_before_anything_is_written(spark, schema, table, refresh):
     orders(spark, {}).withColumn("price", F.lit("9.99")).write.saveAsTable(f"{schema}.textual")
     with pytest.raises(SchemaError):

@@ -156,7 +156,7 @@ def test_late_orders_restate_only_their_months(spark, awkward_dir, table, monkey
     refreshed = original.unionByName(enrich_sales(feed.select(*ORDER_COLUMNS)))
     assert_same_rows(table().read().drop("processed_at"), refreshed.drop("processed_at"))
     assert_same_rows(table("report").read(), sales_totals(refreshed, *monthly.MONTH))
-    assert values(table("report").history(), "operation") == [("merge",), ("overwrite",)]
+    assert values(table("report").history(), "operation") == [("overwrite",)] * 2
 
 
 def test_a_monthly_report_that_fell_behind_is_computed_afresh(spark, table):

@@ -12,10 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import settings
-from orderloom.operators.skew import fits_broadcast, join_lookup, prefilter
+from orderloom.operators.skew import HeavyKeys, fits_broadcast, join_lookup, prefilter
 from orderloom.operators.sliced_window import SlicedWindow
-from orderloom.plans.append import append_unseen_orders
+from orderloom.plans.append import append_unseen_orders, probe_hashes
+from orderloom.plans.merge import upsert
 from orderloom.plans.monthly import MONTH
+from orderloom.plans.queries import merge_version_diff
+from orderloom.quality.queries import duplicate_order_audit
 from orderloom.reports import customers, queries
 from orderloom.sources import scratch
 from orderloom.sources.csv_lines import good_rows
@@ -63,6 +66,16 @@ def test_resends_are_looked_up_in_their_own_months_only(spark, table):
     assert append_unseen_orders(deliveries(spark, january), target).rows_written == 0
 
 
+def test_the_probe_for_resends_reads_only_the_date_and_the_hash(spark, table, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    target = table(partition_by=MONTH)
+    append_unseen_orders(deliveries(spark, {}), target)
+    plan = physical_plan(probe_hashes(scratch.materialize(target.read()), target.read()))
+    (scan,) = re.findall("FileScan.*target__loads.*", plan)
+    assert scan.endswith("struct<order_date:date,order_hash:bigint>")
+    assert "EqualTo(order_date,2024-01-15)" in scan
+
+
 def test_leaders_are_chosen_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(queries.top_products_by_country(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
@@ -91,27 +104,40 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, as_if_large, h
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 4000, numPartitions=40).select(key)
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], "inner")
-    assert "Broadcast" not in physical_plan(joined)
+    broadcasts = re.findall("BroadcastHashJoin.*", physical_plan(joined))
+    assert all("[_slot#" in join for join in broadcasts), "only the list of heavy keys is broadcast"
     assert_same_rows(joined.groupBy("count").count(), [(1, 2000), (2000, 2000)])
     assert largest_task_share(joined) < 0.25
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_reading_past_a_large_merge_does_not_gather_a_hot_key(spark, table, as_if_large, hot_key):
+def test_a_large_merge_does_not_gather_a_hot_key(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
-    target = table()
-    target.overwrite(spark.range(0, 4000, numPartitions=10).select(key))
-    target.merge(spark.range(1, 1001).toDF("key"), ["key"])
-    assert target.read().count() == 4500 and largest_task_share(target.read()) < 0.15
-    target.merge(spark.range(1).select(key), ["key"])
-    assert target.read().count() == 2501
-
-
-def test_prefilter_gives_way_to_a_shuffle_when_the_keys_are_many(spark, configure):
-    rows = spark.range(100)
-    configure({settings.BROADCAST_BYTES: "100"})
-    assert prefilter(rows, spark.range(3), ["id"]).count() == 3
-    assert prefilter(rows, spark.range(50), ["id"]) is rows
+    current = spark.range(0, 4000, numPartitions=40).select(key)
+    merged = upsert(current, spark.range(1, 1001).toDF("key"), ["key"])
+    assert merged.count() == 4500 and largest_task_share(merged) < 0.2
+    assert upsert(merged, spark.range(1).select(key), ["key"]).count() == 2501
+
+
+def test_every_heavy_key_is_split_however_many_there_are(spark, as_if_large):
+    rows = spark.range(0, 13_000, numPartitions=10).selectExpr("if(id < 12000, id % 1200, id) AS key")
+    light, heavy = HeavyKeys.find(rows, ["key"]).split(rows)
+    assert light.where("key < 1200").isEmpty() and light.count() + heavy.count() == 13_000
+    assert light.count() > 990
+
+
+@pytest.mark.parametrize(("limit", "join"), [(3200, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_prefilter_thins_out_rows_for_any_number_of_keys(spark, as_if_large, configure, limit, join):
+    configure({settings.BROADCAST_BYTES: str(limit)})
+    kept = prefilter(spark.range(5000), spark.range(9000).selectExpr("id % 500 AS id"), ["id"])
+    assert join in physical_plan(kept)
+    assert kept.where("id < 500").count() == 500 and kept.count() < 700
+
+
+@pytest.mark.parametrize("query", [merge_version_diff, duplicate_order_audit])
+def test_orders_are_filtered_before_a_wide_aggregate(spark, awkward_dir, as_if_large, query):
+    plan = physical_plan(query(spark, awkward_dir))
+    assert re.search(r"(?s)partial_sum\(\(cast\(quantity.*SortMergeJoin[^\n]*LeftSemi", plan)
 
 
 def test_sliced_window_equals_a_walk_through_each_group(spark, as_if_large):

@@ -1,15 +1,16 @@
 """Streams give the same tables for shuffled and split input, and across stops and restarts."""
 
 import random
+from contextlib import contextmanager
 
 import pytest
 
 from orderloom import schemas
 from orderloom.expected import expected_sql
+from orderloom.plans.live_merge import LiveMerge
 from orderloom.plans.monthly import MONTH
 from orderloom.sources.inputs import enriched_orders, parquet_stream
-from orderloom.sources.tables import VersionedTable
-from orderloom.streaming import loads, running_reports
+from orderloom.streaming import loads, running_reports, sinks
 from orderloom.streaming.sinks import StreamOptions, await_all
 from tests.datasets import HEADER, awkward_tables, write_table
 from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, duck, stopping_before
@@ -49,7 +50,9 @@ def feed(spark, tmp_path):
 def run_with_crash(monkeypatch):
     """Runs a job that dies right after writing its second micro-batch, and restarts it."""
 
-    def stop(*_arguments, **_options):
+    @contextmanager
+    def stop_afterwards():
+        yield
         raise Stopped("job stopped")
 
     def run(arrivals, start):
@@ -57,7 +60,7 @@ def run_with_crash(monkeypatch):
         await_all(*start())
         arrivals.deliver(2)
         with monkeypatch.context() as patch, pytest.raises(Exception, match="job stopped"):
-            patch.setattr(VersionedTable, "compact_if_due", stop)
+            patch.setattr(sinks, "scratch_scope", stop_afterwards)
             await_all(*start())
         await_all(*start())
 
@@ -123,8 +126,17 @@ def test_dropping_resends(feed, table, run_with_crash, awkward_dir):
 def test_merging(spark, tmp_path, table, run_with_crash, awkward_dir):
     table().overwrite(enriched_orders(spark, awkward_dir))
     changes = Arrivals(spark, tmp_path, "order_changes")
-    run_with_crash(changes, lambda: [loads.start_merging(changes.stream, table(), changes.options)])
-    check(table().read(), "stream_merge_changes", awkward_dir)
+
+    def start():
+        return [loads.start_merging(changes.stream, LiveMerge(table()), changes.options)]
+
+    run_with_crash(changes, start)
+    assert table().latest.version == 1, "the stream rewrites the target only to start tracking"
+    check(LiveMerge(table()).read(), "stream_merge_changes", awkward_dir)
+    LiveMerge(table()).settle()
+    for rows in (table().read(), LiveMerge(table()).read()):
+        check(rows, "stream_merge_changes", awkward_dir)
+    assert table("target_pending").read().isEmpty()
 
 
 @pytest.mark.parametrize(

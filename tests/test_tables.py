@@ -1,17 +1,23 @@
+import json
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import settings
 from orderloom.operators.enrich import enrich_sales
+from orderloom.plans.compaction import compact_table
+from orderloom.plans.merge import DuplicateKeyError, merge_table
+from orderloom.quality.reconcile import VerificationError
 from orderloom.schemas import ORDER, SchemaError
-from orderloom.sources import catalog, tables
-from orderloom.sources.catalog import VerificationError, table_history, table_scan, verify_table
+from orderloom.sources import catalog
+from orderloom.sources.catalog import table_history, table_scan, verify_table
+from orderloom.sources.folders import Folder
 from orderloom.sources.history import ConcurrentWriteError
 from orderloom.sources.names import TableName
-from orderloom.sources.tables import DuplicateKeyError, VersionedTable
+from orderloom.sources.tables import VersionedTable
 from tests.helpers import Stopped, assert_same_rows, failing, orders, physical_plan, values
 
 
@@ -19,6 +25,10 @@ def numbered(spark, *order_ids, **shared):
     return orders(spark, *({"order_id": order_id, **shared} for order_id in order_ids))
 
 
+def merge(target, rows):
+    return merge_table(rows, target, ["order_id"])
+
+
 def ids(rows):
     return sorted(row.order_id for row in rows.collect())
 
@@ -57,13 +67,13 @@ def test_nested_columns_and_odd_names_come_back_unchanged(spark, table):
     )
     target = table()
     target.overwrite(rows)
-    target.merge(rows, ["order_id"])
+    merge(target, rows)
     assert target.read().columns == rows.columns and target.read().collect() == rows.collect()
 
 
 @pytest.mark.parametrize(
     "write",
-    [VersionedTable.overwrite, VersionedTable.append, lambda t, rows: t.merge(rows, ["order_id"])],
+    [VersionedTable.overwrite, VersionedTable.append, merge],
     ids=["overwrite", "append", "merge"],
 )
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, write):
@@ -93,7 +103,7 @@ def test_a_stop_between_recording_and_publishing_is_repaired(spark, schema, tabl
 def test_a_table_is_found_again_by_a_catalog_that_forgot_it(spark, schema, table):
     target = table(partition_by=["year"])
     target.overwrite(enrich_sales(numbered(spark, 1, 2)))
-    target.merge(enrich_sales(numbered(spark, 2, 3, order_date=None)), ["order_id"])
+    merge(target, enrich_sales(numbered(spark, 2, 3, order_date=None)))
     spark.sql(f"DROP VIEW {schema}.target")
     for backing in spark.catalog.listTables(schema, "target__*"):
         spark.sql(f"DROP TABLE {schema}.{backing.name}")
@@ -119,56 +129,58 @@ def test_added_rows_must_have_the_columns_of_the_table_in_any_order(spark, table
 def test_merges_replace_earlier_rows_only(spark, table):
     target = table()
     target.overwrite(numbered(spark, 1, 1, 2, 2, None, price="1.00"))
-    target.merge(numbered(spark, 1, 3, None, price="2.00"), ["order_id"])
+    merge(target, numbered(spark, 1, 3, None, price="2.00"))
     target.append(numbered(spark, 1, 4, price="3.00"))
-    target.merge(numbered(spark, 3, 4, price="4.00"), ["order_id"])
+    merge(target, numbered(spark, 3, 4, price="4.00"))
     prices = [(2, 1), (2, 1), (1, 2), (None, 2), (1, 3), (3, 4), (4, 4)]
     expected = [(order_id, Decimal(price)) for order_id, price in prices]
     assert_same_rows(target.read().select("order_id", "price"), expected)
 
-    assert target.compact().table_rows == 7
-    assert_same_rows(target.read().select("order_id", "price"), expected)
+    assert target.latest.table_rows == 7
     assert "Join" not in physical_plan(target.read())
 
 
-def test_a_merge_refuses_repeated_keys_and_a_change_of_keys(spark, table):
+def test_a_merge_refuses_repeated_keys_and_other_columns(spark, table):
     target = table()
-    target.merge(numbered(spark, 1), ["order_id"])
+    merge(target, numbered(spark, 1))
     with pytest.raises(DuplicateKeyError):
-        target.merge(numbered(spark, 2, 2), ["order_id"])
-    with pytest.raises(ValueError, match="other keys"):
-        target.merge(numbered(spark, 2), ["customer_id"])
+        merge(target, numbered(spark, 2, 2))
+    with pytest.raises(SchemaError):
+        merge(target, numbered(spark, 2).drop("country"))
     assert ids(target.read()) == [1]
 
 
-def test_merged_keys_are_broadcast_only_while_they_are_small(spark, table, configure):
-    configure({settings.BROADCAST_BYTES: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("limit", [100, 64 * 2**20])
+def test_a_merge_is_one_counted_version_at_every_size(spark, table, configure, limit):
+    configure({settings.BROADCAST_BYTES: str(limit)})
     target = table()
-    target.merge(numbered(spark, 1, 2), ["order_id"])
-    target.compact_if_due()
-    assert "BroadcastHashJoin" in physical_plan(target.read())
-    target.merge(numbered(spark, 2, 3), ["order_id"])
-    target.compact_if_due(more_to_come=True)
-    assert "SortMergeJoin" in physical_plan(target.read())
-    target.compact_if_due()
-    assert target.latest.operation == "compact" and ids(target.read()) == [1, 2, 3]
-
-
-def test_a_long_run_of_small_merges_is_folded_without_the_table(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
+    target.overwrite(numbered(spark, *range(30)))
+    merge(target, numbered(spark, *range(20, 50)))
+    history = values(target.history(), "version", "operation", "table_rows")
+    assert history == [(1, "merge", 50), (0, "overwrite", 30)]
+    target.restore(target.latest.version - 1)
+    assert ids(target.read()) == list(range(30))
+
+
+def test_a_long_history_is_not_read_to_open_a_table_or_find_a_batch(spark, table, monkeypatch):
+    table().append(numbered(spark, 1), batch_id="first")
+    folder = Path(table().name.location(spark).removeprefix("file:"), "history")
+    entry = json.loads((folder / "0000000000.json").read_text())
+    for version in range(1, 10_000):
+        later = {"version": version, "batch_id": None, "in_effect": [[0, version]]}
+        (folder / f"{version:010d}.json").write_text(json.dumps(entry | later))
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *call: opened.append(call) or read_text(*call))
     target = table()
-    target.overwrite(numbered(spark, 1, 1, 2, 3))
-    for quantity in (2, 3, 4):
-        target.merge(numbered(spark, 1, quantity=quantity), ["order_id"])
-        target.compact_if_due(more_to_come=True)
-    assert (target.latest.operation, target.latest.rows_written) == ("compact", 1)
-    assert_same_rows(target.read().select("order_id", "quantity"), [(1, 4), (2, 1), (3, 1)])
+    assert (target.latest.version, target.write_of("first").version) == (9999, 0)
+    assert target.write_of("second") is None and len(opened) == 2
+    assert len(target.history(last=5).inputFiles()) == 5
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_any_series_of_writes_equals_the_same_on_a_list(spark, table, monkeypatch, configure, seed):
-    monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
-    configure({settings.BROADCAST_BYTES: "100", settings.HEAVY_KEY_ROWS: "2"})
+def test_any_series_of_writes_equals_the_same_on_a_list(spark, table, configure, seed):
+    configure({settings.BROADCAST_BYTES: str(20 * seed), settings.HEAVY_KEY_ROWS: "2"})
     rng, target, states = random.Random(seed), table(), [[]]
     target.create_if_missing(ORDER)
     for step in range(14):
@@ -176,7 +188,7 @@ def test_any_series_of_writes_equals_the_same_on_a_list(spark, table, monkeypatc
         rows, new = numbered(spark, *keys, quantity=step), [(key, step) for key in keys]
         action = rng.choice(["append", "append", "merge", "merge", "merge", "undo"])
         if action == "merge":
-            target.merge(rows, ["order_id"])
+            merge(target, rows)
             states.append([row for row in states[-1] if row[0] not in keys] + new)
         elif action == "undo" and len(states) > 1:
             target.undo_last_load()
@@ -184,19 +196,18 @@ def test_any_series_of_writes_equals_the_same_on_a_list(spark, table, monkeypatc
         else:
             target.append(rows)
             states.append(states[-1] + new)
-        target.compact_if_due(more_to_come=True)
+        if step % 5 == 4:
+            compact_table(target)
         assert_same_rows(target.read().select("order_id", "quantity"), states[-1])
 
 
-def test_compacting_appends_rewrites_each_row_only_once(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_RECENT_LOADS", 2)
+def test_a_series_of_appends_keeps_the_view_short(spark, table):
     target = table()
-    for order_id in range(5):
+    for order_id in range(3):
         target.append(numbered(spark, order_id), batch_id=f"batch {order_id}")
-        target.compact_if_due()
-    compactions = target.history().where("operation = 'compact'")
-    assert values(compactions, "rows_written", "table_rows") == [(2, 5), (2, 3)]
-    assert ids(target.read()) == [0, 1, 2, 3, 4] and table().write_of("batch 1")
+    assert target.latest.loads == [[0, 2]]
+    compact_table(target)
+    assert ids(target.read()) == [0, 1, 2] and table().write_of("batch 1")
 
 
 def test_an_overwrite_in_a_transactional_format_is_left_to_it(spark, schema, monkeypatch):
@@ -250,4 +261,4 @@ def test_unused_folders_spare_kept_versions_and_staged_loads(spark, table):
     target.stage(numbered(spark, 4))
     assert target.unused_folders(keep_versions=3) == []
     (unused,) = target.unused_folders(keep_versions=1)
-    assert unused.endswith(first.contents.load_ids[0])
+    assert unused.endswith(f"={first.loads[0][0]}")
