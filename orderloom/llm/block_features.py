@@ -11,9 +11,10 @@ from orderloom.llm.arrays import offsets_of, owners, ranges
 from orderloom.llm.html_blocks import Page
 from orderloom.llm.words import WITHOUT_PUNCTUATION, find_words
 
-PATH_BUCKETS = 2**13
+_MARK_BUCKETS = 2**12
+PATH_BUCKETS = 3 * _MARK_BUCKETS
 WORD_BUCKETS = 64
-N_MEASURES = 9
+N_MEASURES = 10
 
 
 class Blocks(NamedTuple):
@@ -53,22 +54,22 @@ class Blocks(NamedTuple):
         return Blocks(paths, offsets_of(sizes), self.dense[rows], offsets_of(n_blocks)), rows
 
 
-def _tag_paths(page: Page) -> list[frozenset[int]]:
-    """The innermost tag gets a bucket of its own besides."""
-    around = [frozenset()]
-    for parent, marks in zip(page.parents[1:], page.marks[1:]):
-        own = frozenset(map(_bucket, marks))
-        around.append(around[parent] if own <= around[parent] else around[parent] | own)
+def _tag_paths(page: Page) -> list[list[int]]:
+    """The marks of the two innermost elements count again, each level in buckets of its own."""
+    own = [{crc32(mark.encode()) % _MARK_BUCKETS for mark in marks} for marks in page.marks]
+    around = [set()]
+    for parent, marks in zip(page.parents[1:], own[1:]):
+        around.append(around[parent] if marks <= around[parent] else around[parent] | marks)
     return [
-        around[block.element] | {_bucket(f"in {page.marks[block.element][:1]}")}
-        for block in page.blocks
+        [
+            *around[element],
+            *(bucket + _MARK_BUCKETS for bucket in own[element]),
+            *(bucket + 2 * _MARK_BUCKETS for bucket in own[page.parents[element]]),
+        ]
+        for _, element, _ in page.blocks
     ]
 
 
-def _bucket(mark: str) -> int:
-    return crc32(mark.encode()) % PATH_BUCKETS
-
-
 def _measures(page: Page) -> list[tuple[float, ...]]:
     """Each block's length and links, its place in the tree, and the weight of its siblings."""
     depths, text_below = [0], [0.0] * len(page.parents)
@@ -83,6 +84,7 @@ def _measures(page: Page) -> list[tuple[float, ...]]:
             min(len(text), 1024).bit_length() / 4 - 1.5,
             link_share,
             text[-1:] in ".!?",
+            text.startswith(("©", "Copyright")),
             text_below[page.parents[own]] / total,
             page.parents[own] == page.parents[previous],
             page.parents[own] == page.parents[following],

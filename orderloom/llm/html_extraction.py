@@ -31,9 +31,9 @@ class LabellerTraining:
 
     sample_pages: int = 200
     sample_words: int = 500
-    layouts: int = 2500
+    layouts: int = 3000
     width: int = 16
-    steps: int = 300
+    steps: int = 400
     batch_size: int = 32
     rate: float = 0.03
     seed: int = 0

@@ -69,6 +69,7 @@ class _Layout:
         self._words, self._random = words, random
         self._tag_chance = random.choice([0, 0.7, 1, 1])
         self._name_chance = random.choice([0, 0.6, 1, 1])
+        self._bare_chance = random.choice([0, 0, 0.9])
         self._phrase_chance = random.choice([0, 0.3, 0.8])
 
     def page(self) -> str:
@@ -76,9 +77,19 @@ class _Layout:
         before += self._some({self._advert: 0.4, self._form: 0.1, self._sidebar: 0.2})
         after = self._some({self._share: 0.2, self._comments: 0.45, self._advert: 0.2})
         beside = self._some({self._sidebar: 0.45, self._form: 0.2, self._menu: 0.1})
-        middle = self._frame(self._frame(self._article() + after, "main") + beside)
+        main = self._frame(self._article() + after, "main")
         end = self._some({self._footer: 0.85}) + self._some({self._notice: 0.2})
-        body = self._article() if self._chance(0.05) else self._frame(before + middle + end)
+        if self._chance(0.1):
+            rows = ([before], self._random.sample([main, beside], 2), [end])
+            cells = ("".join(_element("td", part) for part in row) for row in rows)
+            body = _element("table", "".join(_element("tr", row) for row in cells))
+        else:
+            body = main if self._chance(0.05) else before + self._frame(main + beside) + end
+        # What wraps a whole page says nothing, even if it is a form or is named after a part.
+        if self._chance(0.2):
+            kinds = " ".join(self._random.sample(list(CLASS_NAMES), self._count(4)))
+            body = f'<div class="has {kinds}">{body}</div>'
+        body = _element("form" if self._chance(0.05) else "", self._frame(body))
         return f"<html><body>{body}</body></html>" if self._chance(0.9) else body
 
     def _article(self) -> str:
@@ -118,6 +129,8 @@ class _Layout:
 
     def _own(self, tag: str, longest: int) -> str:
         text = self._text(longest)
+        if self._chance(0.02):
+            text = f"{text} {self._text(longest, self._random.choice(list(PHRASES)))}"
         if longest > 20 and self._chance(0.15):
             text = f"{text} {self._link(4)} {self._text(longest)}"
         return _element(tag, _ARTICLE_MARK + text)
@@ -125,7 +138,7 @@ class _Layout:
     def _header(self) -> str:
         name = self._link(3) if self._chance(0.6) else self._text(3)
         motto = _element("p", self._text(12)) if self._chance(0.4) else ""
-        logo = _element(self._random.choice(["h1", "div", "div"]), name)
+        logo = _element(self._random.choice(["h1", "div", ""]), name)
         return self._part("header", logo + motto + self._some({self._menu: 0.5, self._form: 0.15}))
 
     def _menu(self) -> str:
@@ -138,7 +151,8 @@ class _Layout:
         def box() -> str:
             heading = _element(self._random.choice(["h2", "h3", "h4"]), self._text(3, "sidebar"))
             teasers = self._several(lambda: _element("p", self._text(60)), 3)
-            return self._frame(heading + (self._links("sidebar", 12) if self._chance(0.6) else teasers))
+            entries = self._links("sidebar", 12) if self._chance(0.6) else teasers
+            return self._frame(heading + entries)
 
         return self._part("sidebar", self._several(box, 3) + self._some({self._advert: 0.2}))
 
@@ -178,13 +192,15 @@ class _Layout:
         return self._part("footer", lines + self._links("menu", 3) * self._chance(0.5))
 
     def _part(self, kind: str, inner: str, tag: str = "div", named: float = 0) -> str:
-        """Wrap a part in an element whose tag and class may tell its kind."""
+        """Set a part off, mostly by an element whose tag and class may tell its kind."""
         is_semantic = kind in TAGS and self._chance(self._tag_chance)
         tag = self._random.choice(TAGS[kind].split()) if is_semantic else tag
         if self._chance(max(named, self._name_chance) * (0.3 if is_semantic else 1)):
             name = self._random.choice(CLASS_NAMES[kind].split())
         else:
             name = f"{self._random.getrandbits(24):x}" * self._chance(0.3)
+        if not name and tag == "div" and self._chance(self._bare_chance):
+            return f"<hr>{inner}<hr>"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _frame(self, inner: str, tag: str = "div") -> str:
