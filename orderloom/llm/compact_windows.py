@@ -20,7 +20,7 @@ _GATHER = pow(_SCATTER, -1, 2**32)
 
 
 class Windows(NamedTuple):
-    """Tree nodes: their min-hash, their sequence, and the span ``[start, end)`` with its minimum."""
+    """Tree nodes: a min-hash, a sequence, and the span ``[start, end)`` around its minimum."""
 
     signature: np.ndarray
     owner: np.ndarray

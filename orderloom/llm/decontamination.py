@@ -65,7 +65,8 @@ def find_contamination(
     null or have no words match nothing on either side. Repeated items count once, a null item id
     is listed as null, and repeated documents and null document ids are treated like any other.
     """
-    found = reduce(DataFrame.union, (_search(docs, part, rule) for part in _blocks(benchmark, rule)))
+    searches = (_search(docs, block, rule) for block in _blocks(benchmark, rule))
+    found = reduce(DataFrame.union, searches)
     items = F.sort_array(F.collect_set("item")).alias("items")
     rows, note = join_notes(docs, store(found.groupBy(*DOC_KEY).agg(items)))
     leaked = F.coalesce(F.col(note)["items"], F.array())

@@ -230,7 +230,7 @@ def _compare(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFra
         reached = roots[_first_reachable(linked | (roots[:, None] == roots))]
         return pa.table({"node": roots, "root": reached}).filter(roots != reached)
 
-    rows = members.join(texts, "node").select("cell", F.explode("tiles").alias("tile"), "root", "text")
+    rows = members.join(texts, "node").withColumn("tile", F.explode("tiles")).drop("node", "tiles")
     return rows.groupBy("cell", "tile").applyInArrow(span, "node bigint, root bigint")
 
 

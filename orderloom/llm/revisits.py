@@ -34,7 +34,8 @@ def canonical_url(url: Column) -> Column:
     url = F.trim(url)
     scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
-    kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
+    pairs = F.split(query, "&")
+    kept = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
     query = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), "^(?=.)", "?")
     canonical = F.concat(origin, F.regexp_replace(path, "^$", "/"), query)
     return F.when(url.rlike(_URL), canonical).otherwise(url)
@@ -69,11 +70,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         (kind == "response").alias("is_response"),
         F.coalesce("headers", F.array()).alias("headers"),
         "payload",
+        F.xxhash64("headers", "payload").alias("content_hash"),
     )
     # Revisits sort before the responses of the same instant, and those without a time before all.
     timeline = ["captured_at", "is_response", "record_id", "content_hash"]
     window = SlicedWindow(["canonical_url"], timeline)
-    sliced = window.slice_heavy(captures.withColumn("content_hash", F.xxhash64("headers", "payload")))
+    sliced = window.slice_heavy(captures)
     response = F.struct("record_id", "captured_at", "headers", "payload")
     rows = window.with_latest(sliced, "original", F.when(F.col("is_response"), response))
 
@@ -106,7 +108,7 @@ def _values(headers: Column, name: str) -> Column:
 
 
 def _validates(stored: Column, fresh: Column) -> Column:
-    """Entity tags decide if both sides have one, else the dates; a strong tag needs a strong one."""
+    """Entity tags decide if both sides have one, else dates. A strong tag needs a strong one."""
     old_tag, tag = (F.get(_values(side, "etag"), 0) for side in (stored, fresh))
     old_date, date = (F.get(_values(side, "last-modified"), 0) for side in (stored, fresh))
     same_tag = (tag == old_tag) | (tag == F.concat(F.lit("W/"), old_tag))

@@ -8,7 +8,8 @@ places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ),
 windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
     FROM places
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ),

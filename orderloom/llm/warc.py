@@ -36,7 +36,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of a file, cut by their stated lengths. A last one that is cut off is left out."""
+    """The records of a file, cut by their stated lengths. An incomplete last one is left out."""
     stream = gzip.open(BytesIO(content)) if content.startswith(_GZIP_MAGIC) else BytesIO(content)
     head = []
     try:

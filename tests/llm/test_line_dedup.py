@@ -58,7 +58,7 @@ def test_equals_comparing_every_line_with_every_earlier_one(spark, max_edits):
 
 def test_hot_lines_long_lines_odd_ids_and_clashing_columns(spark, without_broadcasts):
     long = prose(20_000, 1)
-    family = [(10 + n, f"same footer\nvisitor number {chr(0x4E00 + n)} of today") for n in range(90)]
+    family = [(10 + n, f"same footer\nvisitor number {chr(0x4E00 + n)} today") for n in range(90)]
     odd = [(1, long), (2, long + "!"), (3, "a\na"), (3, "a\na"), (3, "b"), (None, "b\nc")]
     docs = documents(spark, family + odd).withColumns(
         {name: F.lit("mine") for name in ("line", "doc_rank", "n_lines_removed")}

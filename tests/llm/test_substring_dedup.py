@@ -78,21 +78,22 @@ def test_query_cuts_every_exact_repeat_and_little_else(spark, sample_dir):
 def test_planted_passages_and_odd_rows(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_TOKENS_PER_TASK", 20_000)
     common, brief, near, whole = prose(50, 1), prose(49, 2), prose(80, 3).split(), prose(50, 4)
-    long, scraps = prose(50_000, 5), [whole.split()[:30], whole.split()[20:]]
+    long, scraps = prose(50_000, 5), runs(whole.split(), 5)
     untouched = [*enumerate(2 * ODD_TEXTS), (20, common), (20, common), (21, brief)]
     untouched += [(22, " ".join(near)), (23, f"{prose(9, 6)} {brief} {prose(9, 7)}"), (24, long)]
     untouched += [(25, f"{prose(60, 8)} {prose(60, 8)}")]
-    # Each min-hash of the whole passage has its earliest holder among these scraps of it.
-    untouched += [(26 + n, " ".join([*run, "gap"] * 20)) for n, run in enumerate(runs(whole.split(), 5))]
-    untouched += [(90 + n, " ".join(scrap)) for n, scrap in enumerate(scraps)] + [(99, whole)]
+    # The min-hashes of the whole passage have their earliest holders among these scraps of it.
+    untouched += [(26 + n, " ".join([*scrap, "gap"] * 20)) for n, scrap in enumerate(scraps)]
+    untouched += [(99, whole)]
     cases = [(doc_id, text, text, []) for doc_id, text in untouched]
     cases += [
         (100, " ".join(["so", *near[:40], "changed", *near[41:], "on"]), "so  on", [(1, 80, 22)]),
         (101, " ".join([*near[:40], "added", *near[40:]]), "", [(0, 81, 22)]),
         (102, f"é {whole}", "é ", [(1, 50, 99)]),
         (None, f"{long}\nend", "\nend", [(0, 50_000, 24)]),
-        *((n, f"a{n}\t{common.capitalize()}\nz{n}", f"a{n}\t\nz{n}", [(1, 50, 20)]) for n in range(200, 900)),
     ]
+    for n in range(200, 900):
+        cases += [(n, f"a{n}\t{common.capitalize()}\nz{n}", f"a{n}\t\nz{n}", [(1, 50, 20)])]
     docs = documents(spark, [case[:2] for case in cases][::-1]).withColumn("spans", F.lit("mine"))
     rows = dedup_passages(docs, chunk_bytes=100_000).collect()
     found = [(row.doc_id, row.text, [tuple(own) for own in row.passages]) for row in rows]

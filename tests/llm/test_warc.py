@@ -88,7 +88,8 @@ def test_validators(spark):
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Server: s", "X-Hop: old"]
     fresh = ["content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: 1", "Age: 5"]
-    records = [record("a", "http://x.example", 1, 200, stored), record("b", "http://x.example", 2, 304, fresh)]
+    url = "http://x.example"
+    records = [record("a", url, 1, 200, stored), record("b", url, 2, 304, fresh)]
     merged = resolve_revisits(parsed(spark, records)).first().headers
     expected = ["Content-Length: 4", "Server: s", "X-Hop: old", "set-cookie: c", "Age: 5"]
     assert [": ".join(header) for header in merged] == expected
@@ -111,7 +112,8 @@ def test_odd_records(spark):
     ]
     rows = parsed(spark, records).withColumns({"original": F.lit(1), "outcome": F.lit(1)})
     expected = [("later", "resolved", "b", long)] * 2
-    expected += [(name, "no_original", None, None) for name in ("same instant", "no date", "no address")]
+    for name in ("same instant", "no date", "no address"):
+        expected += [(name, "no_original", None, None)]
     result = resolve_revisits(rows).select("record_id", "outcome", "original_id", "payload")
     assert_same_rows(result, expected)
     assert values(resolve_revisits(parsed(spark, []))) == []
