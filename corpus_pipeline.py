@@ -6,6 +6,7 @@ given, whatever their names. Null and empty texts fail the first stage, and repe
 reduced to one by the third. An empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.llm.quality import judge_quality, train_quality_model
 from orderloom.llm.queries import multilingual_vocabulary, read_table
 from orderloom.llm.words import WORD_CHARACTER
+from orderloom.settings import session_builder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +85,16 @@ def _in_given_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -
     packed = packed.withColumn("given", F.col("given").withField("text", F.lit("")))
     restored = F.col("given").withField("text", F.col("text")).alias("given")
     return step(packed).select(restored).select("given.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
