@@ -94,7 +94,6 @@ def _sort_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
         {"_outcome": outcome, "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))}
     )
     stored = materialize(parsed, partition_by=["_outcome"])
-    good, bad, skipped = (
-        stored.where(F.col("_outcome") == own).drop("_outcome") for own in ("good", "bad", "skipped")
-    )
+    kinds = ("good", "bad", "skipped")
+    good, bad, skipped = (stored.where(F.col("_outcome") == own).drop("_outcome") for own in kinds)
     return good.drop("line_text", "reason"), bad.drop(*schema.names), skipped

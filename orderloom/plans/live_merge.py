@@ -8,7 +8,12 @@ merges them into the target itself, whenever that is worth a rewrite.
 from pyspark.sql import DataFrame
 
 from orderloom.operators.changes import latest_changes
-from orderloom.plans.merge import as_rows_of, enable_change_tracking, merge_changes, newer_than_applied
+from orderloom.plans.merge import (
+    as_rows_of,
+    enable_change_tracking,
+    merge_changes,
+    newer_than_applied,
+)
 from orderloom.sources.tables import VersionedTable
 
 _LIVE = """

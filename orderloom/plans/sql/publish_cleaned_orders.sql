@@ -27,7 +27,8 @@ WITH counts AS (
     FROM raw_orders AS o
     LEFT JOIN labels AS product
         ON product.column_name = 'product_name' AND product.spelling = o.product_name
-    LEFT JOIN labels AS grouped ON grouped.column_name = 'category' AND grouped.spelling = o.category
+    LEFT JOIN labels AS grouped
+        ON grouped.column_name = 'category' AND grouped.spelling = o.category
     LEFT JOIN labels AS place ON place.column_name = 'country' AND place.spelling = o.country
 )
 SELECT

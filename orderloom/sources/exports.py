@@ -41,7 +41,8 @@ def write_export(
     # Gives each partition few files, while Spark splits the large ones over many tasks.
     balanced = rows.hint("rebalance", *partition_by)
     balanced.write.format(file_format).partitionBy(*partition_by).save(f"{draft.path}/rows")
-    draft.write_text(MANIFEST, json.dumps({"format": file_format, "schema": rows.schema.jsonValue()}))
+    manifest = {"format": file_format, "schema": rows.schema.jsonValue()}
+    draft.write_text(MANIFEST, json.dumps(manifest))
     require_same_rows(rows, _read(rows.sparkSession, draft))
     for earlier in _shown_exports(folder):
         folder.rename(earlier, f"_{earlier}")

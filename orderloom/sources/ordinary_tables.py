@@ -25,8 +25,8 @@ _LOG_COLUMNS = """
 
 def is_ordinary(spark: SparkSession, name: TableName) -> bool:
     """Whether the name is that of a table rather than a view, or was until a swap was stopped."""
-    if spark.catalog.tableExists(name.sql):
-        return spark.catalog.getTable(name.sql).tableType != "VIEW"
+    if kind := _kind(spark, name):
+        return kind != "VIEW"
     return spark.catalog.tableExists(name.with_suffix(_LOG).sql)
 
 
@@ -40,7 +40,9 @@ def swap_in(
     """Replace rows and schema, unless ``check`` objects to the number written, and return it."""
     spark, attempt = rows.sparkSession, uuid4().hex[:8]
     staged, aside = (name.with_suffix(f"__{role}_{attempt}") for role in ("staged", "before"))
-    rows.write.saveAsTable(staged.sql, partitionBy=partition_by or None)
+    # An external table stays external: its folder may lie just where a managed one would move.
+    where = {"path": staged.location(spark)} if _kind(spark, name) == "EXTERNAL" else {}
+    rows.write.saveAsTable(staged.sql, partitionBy=partition_by or None, **where)
     num_rows = spark.table(staged.sql).count()
     check(num_rows)
 
@@ -60,3 +62,8 @@ def logged_writes(spark: SparkSession, name: TableName) -> DataFrame:
     if not spark.catalog.tableExists(log):
         return facts_frame(spark, [], _LOG_COLUMNS)
     return spark.table(log).orderBy(F.desc("version"))
+
+
+def _kind(spark: SparkSession, name: TableName) -> str | None:
+    exists = spark.catalog.tableExists(name.sql)
+    return spark.catalog.getTable(name.sql).tableType if exists else None

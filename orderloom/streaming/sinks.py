@@ -43,9 +43,14 @@ def start_reporting(
     groups: DataFrame, report: VersionedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep a small table equal to a streaming aggregation, by overwriting it."""
+
+    def overwrite(rows: DataFrame, _batch_id: str) -> None:
+        # A repeated micro-batch is written again, because Spark rebuilds its state by running it.
+        report.overwrite(rows)
+
     report.create_if_missing(groups.schema)
     groups = _in_own_session(groups, options.state_partitions)
-    return start_applying(groups, report, lambda rows, _: report.overwrite(rows), options, "complete")
+    return start_applying(groups, report, overwrite, options, output_mode="complete")
 
 
 def start_applying(

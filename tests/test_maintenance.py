@@ -1,6 +1,7 @@
 """Compaction, archiving, cleaning and the star schema."""
 
 from datetime import date
+from operator import itemgetter
 
 import pytest
 
@@ -18,12 +19,12 @@ from tests.helpers import assert_same_rows, changes, orders, stopping_before, va
 
 
 def test_every_version_is_as_it_was_after_a_compaction(spark, awkward_dir):
-    tables, winners = awkward_tables(), {}
+    tables = awkward_tables()
     states = [("overwrite", tables["raw_orders"])]
     for batch_no in sorted({row["batch_no"] for row in tables["order_feed"]}):
         arrived = [row for row in tables["order_feed"] if row["batch_no"] == batch_no]
         states.append(("append", states[-1][1] + arrived))
-    in_order = sorted(tables["order_changes"], key=lambda row: (row["changed_at"], row["change_id"]))
+    in_order = sorted(tables["order_changes"], key=itemgetter("changed_at", "change_id"))
     for batch_no in sorted({row["batch_no"] for row in in_order}):
         winners = {row["order_id"]: row for row in in_order if row["batch_no"] <= batch_no}
         winners.pop(None, None)
@@ -53,11 +54,11 @@ def test_a_compaction_that_alters_a_value_is_not_published(spark, table, monkeyp
 def test_archiving_survives_a_stop_with_other_writes_in_between(spark, table, monkeypatch):
     table().overwrite(enrich_sales(orders(spark, *({"order_id": n} for n in (1, 1, 2, 3, None)))))
     steps = [(1, 0), (2, 0), (2, 4), (None, 0), (9, 0)]
-    steps = [{"order_id": order_id, "quantity": quantity} for order_id, quantity in steps]
+    arrived = changes(spark, *({"order_id": key, "quantity": units} for key, units in steps))
     with stopping_before(monkeypatch, "target", version=1):
-        archive_cancelled_orders(changes(spark, *steps), table(), table("archive"))
+        archive_cancelled_orders(arrived, table(), table("archive"))
     table().append(enrich_sales(orders(spark, {"order_id": 9})))
-    moved = [archive_cancelled_orders(changes(spark, *steps), table(), table("archive")) for _ in "ab"]
+    moved = [archive_cancelled_orders(arrived, table(), table("archive")) for _ in range(2)]
     assert moved == [3, 0] and table().latest.operation == "delete"
     assert_same_rows(table().read().select("order_id"), [(2,), (3,), (None,)])
     archived = table("archive").read().select("order_id", "cancelled_by")
@@ -68,7 +69,8 @@ def test_cleaning_combines_repaired_copies_and_is_then_done(spark):
     blank = {"order_id": None, "order_date": date(2099, 12, 31), "country": "\xa0"}
     cleaned = clean_orders(orders(spark, {}, {}, {"country": "CHILE "}, blank, blank))
     shown = cleaned.select("order_id", "order_date", "country", "source_rows", "repaired_rows")
-    assert_same_rows(shown, [(1, date(2024, 1, 15), "Chile", 3, 1), *[(None, None, None, 1, 1)] * 2])
+    emptied = (None, None, None, 1, 1)
+    assert_same_rows(shown, [(1, date(2024, 1, 15), "Chile", 3, 1), emptied, emptied])
     assert values(clean_orders(cleaned), "source_rows", "repaired_rows") == [(1, 0)] * 3
 
 

@@ -15,6 +15,7 @@ from orderloom.sources import catalog
 from orderloom.sources.catalog import register_parquet
 from orderloom.sources.folders import Folder
 from orderloom.sources.inputs import input_path, raw_orders, raw_orders_wide
+from orderloom.sources.names import TableName
 from orderloom.sources.tables import VersionedTable
 from tests.helpers import assert_same_rows, failing, orders, values
 
@@ -81,15 +82,18 @@ def catalog_only(refresh, monkeypatch):
     monkeypatch.setattr("orderloom.sources.scratch._shared_root", refuse)
 
 
-def test_an_ordinary_table_is_taken_over_and_survives_a_failure(spark, schema, refresh, catalog_only):
+@pytest.mark.parametrize("external", [False, True])
+def test_an_ordinary_table_is_taken_over_safely(spark, schema, refresh, catalog_only, external):
     name, old = f"{schema}.target", orders(spark, {}).drop("country")
-    old.write.saveAsTable(name)
+    where = {"path": TableName.resolve(spark, name).location(spark)} if external else {}
+    old.write.saveAsTable(name, **where)
     with pytest.raises(Exception, match="disk on fire"):
         catalog.overwrite_table(failing(old), name)
     assert_same_rows(spark.table(name), old)
     for _ in range(2):
         result = refresh()
-        assert (len(spark.table(name).columns), spark.table(name).count()) == (15, result.source_rows)
+        stored = spark.table(name)
+        assert (len(stored.columns), stored.count()) == (15, result.source_rows)
     newer, older = result.reports["history"].collect()
     assert (newer.version, older.version, newer.table_rows) == (1, 0, result.source_rows)
     assert_same_rows(spark.table(older.old_rows_in), old)

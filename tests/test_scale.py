@@ -120,14 +120,14 @@ def test_a_large_merge_does_not_gather_a_hot_key(spark, as_if_large, hot_key):
 
 
 def test_every_heavy_key_is_split_however_many_there_are(spark, as_if_large):
-    rows = spark.range(0, 13_000, numPartitions=10).selectExpr("if(id < 12000, id % 1200, id) AS key")
+    rows = spark.range(13_000).selectExpr("if(id < 12000, id % 1200, id) AS key")
     light, heavy = HeavyKeys.find(rows, ["key"]).split(rows)
     assert light.where("key < 1200").isEmpty() and light.count() + heavy.count() == 13_000
     assert light.count() > 990
 
 
 @pytest.mark.parametrize(("limit", "join"), [(3200, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_prefilter_thins_out_rows_for_any_number_of_keys(spark, as_if_large, configure, limit, join):
+def test_prefilter_works_for_any_number_of_keys(spark, as_if_large, configure, limit, join):
     configure({settings.BROADCAST_BYTES: str(limit)})
     kept = prefilter(spark.range(5000), spark.range(9000).selectExpr("id % 500 AS id"), ["id"])
     assert join in physical_plan(kept)
