@@ -19,8 +19,9 @@ from orderloom.llm.arrays import (
     to_binary,
     to_lists,
     to_strings,
+    to_struct,
 )
-from orderloom.llm.frames import in_portions
+from orderloom.llm.frames import in_portions, with_fields
 from orderloom.llm.merge_tree import NO_PAIR, merge_one, merge_rows
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
@@ -118,6 +119,17 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", in_portions(vocabulary.decode, "binary")("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task, not two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return to_struct(token_ids=ids, decoded=vocabulary.decode(ids))
+
+    returns = "token_ids array<int>, decoded binary"
+    return with_fields(docs, in_portions(both, returns, _TEXT_BYTES_PER_PORTION // 2)("text"))
+
+
 def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     """One number for two ids, negative if either is."""
     return left << 32 | right
