@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.byte_bpe import decode_tokens, encode_texts
+from orderloom.llm.byte_bpe import encode_and_decode
 from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.frames import store
 from orderloom.llm.line_dedup import dedup_lines
@@ -52,8 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text."""
-    vocabulary = multilingual_vocabulary()
-    rows = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    rows = encode_and_decode(docs, multilingual_vocabulary())
     return rows.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
