@@ -92,6 +92,6 @@ def _split_head(rows: DataFrame, has_head: Column, name: str) -> DataFrame:
     head = F.substring_index(rest.cast("string"), _BLANK_LINE.decode(), 1).cast("binary")
     after = F.substr(rest, F.length(name) + len(_BLANK_LINE) + 1)
     unfolded = F.regexp_replace(F.make_valid_utf8(F.col(name).cast("string")), r"\r\n[ \t]+", " ")
-    return rows.withColumn(name, F.when(has_head, head)).withColumns(
-        {"rest": F.coalesce(after, rest), name: unfolded}
-    )
+    rows = rows.withColumn(name, F.when(has_head, head)).withColumn("rest", F.coalesce(after, rest))
+    # Behind a generator, filters on the fields are not rewritten into one split of the record each.
+    return rows.withColumn(name, F.explode_outer(F.array(unfolded)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.revisits import canonical_url, resolve_revisits
 from orderloom.llm.warc import parse_records, read_warc
 from orderloom.sources.facts import facts_frame
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, physical_plan, values
 
 NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -49,6 +49,8 @@ def test_files_are_cut_by_length_and_payloads_keep_their_bytes(spark, tmp_path):
         ("b", "http://x.example/", 2, 304, [], b""),
     ]
     assert_same_rows(rows, 2 * expected)
+    plan = physical_plan(resolve_revisits(read_warc(spark, str(tmp_path))))
+    assert (plan.count("substring_index"), plan.count("Exchange")) == (2, 1)
 
 
 def test_canonical_urls(spark):
