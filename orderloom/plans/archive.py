@@ -31,7 +31,10 @@ def archive_cancelled_orders(
     current = target.read()
     leaving = join_lookup(current, cancelled, KEY, "inner")
     archive.create_if_missing(leaving.schema)
-    while (move := archive.last_load().batch_id) and not target.write_of(move):
+    prefix = f"cancelled in {target.name}/"
+    while (move := archive.last_load().batch_id or "").startswith(prefix):
+        if target.write_of(move):
+            break
         archive.undo_last_load()
 
     moved = archive.stage(leaving, keep_layout=True)
@@ -40,7 +43,7 @@ def archive_cancelled_orders(
     staying = target.stage(join_lookup(current, cancelled.select(*KEY), KEY, "left_anti"))
     if moved.num_rows + staying.num_rows != target.latest.table_rows:
         raise VerificationError(f"{moved.num_rows} + {staying.num_rows} rows are not {target.name}")
-    move = f"cancellations/{uuid4().hex}"
+    move = prefix + uuid4().hex
     archive.append(moved, batch_id=move)
     details = {"rows_deleted": moved.num_rows}
     target.overwrite(staying, operation="delete", batch_id=move, details=details)
