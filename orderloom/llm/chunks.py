@@ -33,7 +33,6 @@ from orderloom.llm.words import LOWER_CASE, Hashes, find_words
 
 CHUNK_BYTES = 2**22
 
-_KEYS_PER_BUCKET = 2**20
 _DOCUMENT_WEIGHT = 64
 
 
@@ -82,15 +81,18 @@ def exchange(
     ask: Callable[[Chunk], tuple[np.ndarray, np.ndarray]],
     answer: Callable[[Bucket], np.ndarray],
     max_entries: float,
+    bucket_entries: int = 2**20,
 ) -> DataFrame:
     """Ask for every chunk, answer for every bucket, and store the answers for ``with_answers``.
 
     ``ask`` gives sorted distinct hashes and a row of integers for each; ``max_entries`` estimates
-    their number over all chunks. ``answer`` gives a row of integers for each entry of a bucket.
+    their number over all chunks. ``answer`` gets a bucket of about ``bucket_entries`` at most, and
+    gives a row of integers for each entry.
+
     Each stored row also says how many keys of its bucket were sent with any value but zero.
     """
     partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(partitions, math.ceil(max_entries / _KEYS_PER_BUCKET))
+    n_buckets = max(partitions, math.ceil(max_entries / bucket_entries))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in each_chunk(batches):

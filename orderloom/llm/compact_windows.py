@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from orderloom.llm.arrays import ranges, rehash
+from orderloom.llm.arrays import ranges, rehash, run_starts
 from orderloom.llm.words import Hashes
 
 # 2**32 divided by the golden ratio. It scatters positions, so that equal hashes give a flat tree.
@@ -37,6 +37,17 @@ class Windows(NamedTuple):
         first = np.maximum(self.start, self.centre - length + 1)
         return first, np.minimum(self.centre, self.end - length) + 1
 
+    def runs_of(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first window and the joint ``starts_of`` of each run of windows with one min-hash.
+
+        Runs of several windows arise from ties, as in periodic text.
+        """
+        order = np.lexsort((self.centre, self.signature))
+        ordered = self.where(order)
+        first, last = ordered.starts_of(length)
+        opens = run_starts(ordered.signature, ordered.owner) | (first != np.roll(last, 1))
+        return order[opens], first[opens], last[np.roll(opens, -1)]
+
 
 def compact_windows(tokens: Hashes, min_length: int, n_hashes: int) -> Windows:
     """The windows of at least ``min_length`` tokens under each hash function.

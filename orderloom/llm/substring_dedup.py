@@ -9,9 +9,9 @@ The tokens of a text are its word shingles.
    in such windows under enough hash functions are candidates.
 4. Each twin aligns a candidate with a stretch of its document, and they are compared exactly.
 
-The earliest holder of a min-hash may have only a scrap of the passage. A candidate that is left over
-for that reason is compared for equality with all subsequences that share its min-hash, so every
-word of every word-for-word repeat is cut.
+The earliest holder of a min-hash may have only a scrap of the passage. A candidate that is left
+over for that reason is compared for equality with all subsequences that share its min-hash, so
+every word of every word-for-word repeat is cut.
 """
 
 import math
@@ -54,7 +54,8 @@ from orderloom.llm.passage_match import matching_spans
 from orderloom.llm.words import Hashes, find_words, rolling_hashes, shingles
 from orderloom.operators.skew import join_lookup
 
-_TOKENS_PER_TASK = 2**21
+_WINDOWS_PER_BUCKET = 2**18
+_TOKENS_PER_TASK = 2**19
 _TOKENS_PER_STEP = 2**16
 # Tokens are numbered through a chunk, and ``base`` is the number of a document's first token.
 _DOCUMENT = [*DOC_KEY, "chunk", "base"]
@@ -103,7 +104,8 @@ def dedup_passages(
     chunks = store_chunks(keyed_texts(docs), chunk_bytes)
     n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     n_windows = 2 * rule.n_hashes * n_words / (rule.length + 1)
-    twins = exchange(chunks, partial(_first_windows, rule), _earliest_windows, n_windows)
+    ask = partial(_first_windows, rule)
+    twins = exchange(chunks, ask, _earliest_windows, n_windows, _WINDOWS_PER_BUCKET)
     schema = (
         f"{_PLACE}, source_chunk bigint, source_centre bigint, lead bigint, n_tokens bigint, "
         "tokens binary, unanimous binary"
@@ -158,10 +160,11 @@ def _candidates(rule: Repetition, chunk: Chunk, answers: list[np.ndarray]) -> pa
     rank, source_chunk, centre = answers[0].reshape(-1, 3).T
     rank, centre = rank + index.first_rank, centre + index.first_centre
     has_twin = rank[index.group] < chunk.docs["doc_rank"].to_numpy()[index.windows.owner]
-    windows, twin = index.windows.where(has_twin), index.group[has_twin]
+    leaders, first, last = index.windows.where(has_twin).runs_of(rule.length)
+    chosen = np.flatnonzero(has_twin)[leaders]
+    windows, twin = index.windows.where(chosen), index.group[chosen]
 
     # Under one hash function the intervals do not overlap, so their depth is the number of votes.
-    first, last = windows.starts_of(rule.length)
     votes = coverage(first, last, len(index.tokens.values))
     voted = np.flatnonzero(votes >= rule.min_votes)
     first, last = np.searchsorted(voted, first), np.searchsorted(voted, last) - 1
@@ -186,7 +189,7 @@ def _candidates(rule: Repetition, chunk: Chunk, answers: list[np.ndarray]) -> pa
             "source_centre": centre[twin],
             "lead": windows.centre - start,
             "n_tokens": sizes,
-            "tokens": to_binary(index.tokens.values[places].astype(np.uint32), offsets),
+            "tokens": to_binary(index.tokens.values.astype(np.uint32)[places], offsets),
             "unanimous": to_binary(votes[places] == rule.n_hashes, offsets),
         }
     )

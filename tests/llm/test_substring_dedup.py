@@ -84,12 +84,13 @@ def test_planted_passages_and_odd_rows(spark, without_broadcasts, monkeypatch):
     untouched += [(25, f"{prose(60, 8)} {prose(60, 8)}")]
     # The min-hashes of the whole passage have their earliest holders among these scraps of it.
     untouched += [(26 + n, " ".join([*scrap, "gap"] * 20)) for n, scrap in enumerate(scraps)]
-    untouched += [(99, whole)]
+    untouched += [(98, "ha ho " * 500), (99, whole)]
     cases = [(doc_id, text, text, []) for doc_id, text in untouched]
     cases += [
         (100, " ".join(["so", *near[:40], "changed", *near[41:], "on"]), "so  on", [(1, 80, 22)]),
         (101, " ".join([*near[:40], "added", *near[40:]]), "", [(0, 81, 22)]),
         (102, f"é {whole}", "é ", [(1, 50, 99)]),
+        (103, "ho " + "ha ho " * 900, " ", [(0, 1801, 98)]),
         (None, f"{long}\nend", "\nend", [(0, 50_000, 24)]),
     ]
     for n in range(200, 900):
