@@ -27,7 +27,7 @@ from orderloom.llm.merge_tree import NO_PAIR, merge_one, merge_rows
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TEXT_BYTES_PER_PORTION = 2**23
+_TEXT_BYTES_PER_PORTION = 2**22
 _CELLS_PER_STEP = 2**16
 _MIN_ROWS_IN_STEP = 32
 
@@ -127,7 +127,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return to_struct(token_ids=ids, decoded=vocabulary.decode(ids))
 
     returns = "token_ids array<int>, decoded binary"
-    return with_fields(docs, in_portions(both, returns, _TEXT_BYTES_PER_PORTION // 2)("text"))
+    return with_fields(docs, in_portions(both, returns, _TEXT_BYTES_PER_PORTION)("text"))
 
 
 def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:

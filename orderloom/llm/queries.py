@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from orderloom.llm.byte_bpe import Vocabulary, encode_and_decode
 from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.html_extraction import extract_main_text, train_block_labeller
 from orderloom.llm.language_id import identify_language, train_language_model
@@ -85,10 +85,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with checksums of its ids and of their decoding."""
-    vocabulary = multilingual_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(docs, multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
