@@ -139,9 +139,7 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of those different ``lines`` that are within the bound of an earlier one."""
-    variants = _variants(lines, max_edits)
-    common = join_lookup(variants, _repeated(variants, "variant"), ["variant"], "left_semi")
-    pairs = _earliest_partners(store(common), max_edits)
+    pairs = _earliest_partners(_common_variants(_variant_runs(lines, max_edits)), max_edits)
 
     def verify(lines: pa.Array, others: pa.Array) -> pa.Array:
         texts = zip(to_strings(lines), to_strings(others))
@@ -172,8 +170,19 @@ def _earliest_partners(variants: DataFrame, max_edits: int) -> DataFrame:
     return met.where(F.col("partner") < F.col("place")).select("place", "partner").distinct()
 
 
-def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each ``variant`` of each line, with the ``gaps``: where in it characters were deleted."""
+def _common_variants(runs: DataFrame) -> DataFrame:
+    """Each ``variant`` that occurs again, with its ``gaps``: where characters were deleted."""
+    # Deleting either of two equal letters gives one variant, which must not count as a match.
+    distinct = runs.select(F.explode(F.array_distinct("hashes")).alias("variant"))
+    rows = runs.select("place", "gaps", F.posexplode("hashes").alias("step", "variant"))
+    last = F.size("gaps") - 1
+    gaps = F.transform("gaps", lambda gap, at: gap + F.when(at == last, F.col("step")).otherwise(0))
+    common = join_lookup(rows, _repeated(distinct, "variant"), ["variant"], "left_semi")
+    return store(common.select("place", "variant", gaps.alias("gaps")))
+
+
+def _variant_runs(lines: DataFrame, max_edits: int) -> DataFrame:
+    """One row for each run of each line's ``_neighbourhood``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,11 +198,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
             yield _runs_batch(batch["place"], runs)
 
     place = lines.schema["place"].dataType.simpleString()
-    runs = lines.mapInArrow(emit, f"place {place}, gaps array<int>, hashes array<bigint>")
-    rows = runs.select("place", "gaps", F.posexplode("hashes").alias("step", "variant"))
-    last = F.size("gaps") - 1
-    gaps = F.transform("gaps", lambda gap, at: gap + F.when(at == last, F.col("step")).otherwise(0))
-    return rows.select("place", "variant", gaps.alias("gaps"))
+    return lines.mapInArrow(emit, f"place {place}, gaps array<int>, hashes array<bigint>")
 
 
 def _runs_batch(places: pa.Array, runs: list[tuple]) -> pa.RecordBatch:
