@@ -73,6 +73,37 @@ class HeavyKeys:
         return marked.where(is_light).drop(NUM_PARTS), marked.where(~is_light).drop(NUM_PARTS)
 
 
+@dataclass(frozen=True)
+class _BloomFilter:
+    """Each key sets three bits of one 64-bit word, and the filter is a table of those words."""
+
+    words: DataFrame
+    may_hold: Column
+
+    @classmethod
+    def of(cls, wanted: DataFrame, keys: Sequence[str]) -> "_BloomFilter | None":
+        """None if the keys are too many for a filter within the broadcast limit."""
+        key_hash = _key_hash(keys)
+        num_words = broadcast_limit(wanted.sparkSession) // (2 * BYTES_PER_VALUE)
+        num_keys = wanted.agg(F.approx_count_distinct(key_hash)).first()[0]
+        if num_keys >= num_words * _KEYS_PER_FILTER_WORD:
+            return None
+        word, bits = F.pmod(key_hash, F.lit(num_words)), F.lit(0)
+        for shift in (40, 46, 52):
+            place = F.shiftright(key_hash, shift).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return cls(words, (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be wanted."""
+        return rows.join(F.broadcast(self.words), self.may_hold, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """The other rows, whose key certainly is not."""
+        return rows.join(F.broadcast(self.words), self.may_hold, "left_anti")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, null matching null. The left side's keys are kept."""
     renamed = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
@@ -91,6 +122,40 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return _join_salted(rows, lookup, keys, how)
+
+
+def join_wide_rows(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows that are costly to move to a stored lookup that is too large to broadcast.
+
+    Only the rows that pass a Bloom filter of the lookup's keys are shuffled, with salts for heavy
+    keys; the others go around the join. If the keys are too many for a filter, all are shuffled.
+    The lookup has one row per key, null matches null, and ``how`` is ``inner`` or ``left``.
+    """
+    bloom = _BloomFilter.of(lookup, keys)
+    if bloom is None:
+        return _join_salted(rows, lookup, keys, how)
+    joined = _join_salted(bloom.passed(rows), lookup, keys, how)
+    if how == "inner":
+        return joined
+    blanks = (F.lit(None).cast(field.dataType) for field in lookup.schema if field.name not in keys)
+    return joined.union(bloom.stopped(rows).select("*", *blanks))
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out rows before costly work, keeping at least those whose key is in ``wanted``.
+
+    A Bloom filter within the broadcast limit does that in place. If the wanted keys are too many
+    even for that, a semi-join does. Callers join exactly later, so this affects only the cost.
+    """
+    if bloom := _BloomFilter.of(wanted, keys):
+        return bloom.passed(rows)
+    return join_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, "left_semi")
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     heavy = HeavyKeys.find(rows, keys)
     if heavy is None:
         return join_null_safe(rows, lookup, keys, how)
@@ -102,26 +167,5 @@ def join_lookup(
     return joined.drop("_salt")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Thin out rows before costly work, keeping at least those whose key is in ``wanted``.
-
-    A Bloom filter within the broadcast limit does that in place. If the wanted keys are too many
-    even for that, a semi-join does. Callers join exactly later, so this affects only the cost.
-    """
-    key_hash = _key_hash(keys)
-    num_words = broadcast_limit(rows.sparkSession) // (2 * BYTES_PER_VALUE)
-    num_keys = wanted.agg(F.approx_count_distinct(key_hash)).first()[0]
-    if num_keys >= num_words * _KEYS_PER_FILTER_WORD:
-        return join_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, "left_semi")
-    # Each key sets three bits of one 64-bit word, and the filter is a table of those words.
-    word, bits = F.pmod(key_hash, F.lit(num_words)), F.lit(0)
-    for shift in (40, 46, 52):
-        place = F.shiftright(key_hash, shift).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))

@@ -12,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import settings
-from orderloom.operators.skew import HeavyKeys, fits_broadcast, join_lookup, prefilter
+from orderloom.operators.skew import (
+    HeavyKeys,
+    fits_broadcast,
+    join_lookup,
+    join_wide_rows,
+    prefilter,
+)
 from orderloom.operators.sliced_window import SlicedWindow
 from orderloom.plans.append import append_unseen_orders, probe_hashes
 from orderloom.plans.merge import upsert
@@ -119,6 +125,21 @@ def test_a_large_merge_does_not_gather_a_hot_key(spark, as_if_large, hot_key):
     assert upsert(merged, spark.range(1).select(key), ["key"]).count() == 2501
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 256, 2**20])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_wide_rows_match_whatever_the_filter_lets_through(
+    spark, as_if_large, configure, filter_bytes, how
+):
+    configure({settings.BROADCAST_BYTES: str(filter_bytes)})
+    rows = spark.range(0, 1200, numPartitions=12).selectExpr("if(id % 2 = 0, NULL, id) AS key")
+    lookup = rows.where("key < 100 OR key IS NULL").groupBy("key").count()
+    joined = join_wide_rows(rows, scratch.materialize(lookup), ["key"], how)
+    matched = [(None, 600)] * 600 + [(key, 1) for key in range(1, 100, 2)]
+    unmatched = [(key, None) for key in range(101, 1200, 2) if how == "left"]
+    assert_same_rows(joined, matched + unmatched)
+    assert largest_task_share(joined.where("key IS NULL")) < 0.5
+
+
 def test_every_heavy_key_is_split_however_many_there_are(spark, as_if_large):
     rows = spark.range(13_000).selectExpr("if(id < 12000, id % 1200, id) AS key")
     light, heavy = HeavyKeys.find(rows, ["key"]).split(rows)
