@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import portions
-from orderloom.operators.skew import fits_broadcast
+from orderloom.operators.skew import fits_broadcast, join_wide_rows
 from orderloom.sources.scratch import materialize
 
 DOC_KEY = ["doc_rank", "text_hash"]
@@ -61,6 +61,11 @@ def in_portions(
     return lambda *columns: call(F.struct(*columns))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. The value passes through a one-element list, so its work is not repeated."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Compute a struct once and add each of its fields as a column."""
     name = _unused_name()
@@ -73,13 +78,18 @@ def join_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> tuple[Da
     """Join stored ``notes``, at most one for each ``DOC_KEY``, to the documents.
 
     Returns the rows and the name of the new struct column that holds the note. Notes that are
-    measured to be small are broadcast, so that the texts stay where they are.
+    measured to be small are broadcast, so that the texts stay where they are. Otherwise the texts
+    that may have a note travel to it, and a much repeated document is spread over several tasks.
     """
     name = _unused_name()
-    packed = notes.select(F.struct("*").alias(name))
-    packed = F.broadcast(packed) if fits_broadcast(notes) else packed
-    same_document = [own == F.col(name)[key] for own, key in zip(doc_key(), DOC_KEY)]
-    return docs.join(packed, same_document, how), name
+    note = F.struct("*").alias(name)
+    if fits_broadcast(notes):
+        same_document = [own == F.col(name)[key] for own, key in zip(doc_key(), DOC_KEY)]
+        return docs.join(F.broadcast(notes.select(note)), same_document, how), name
+    # Inside a struct, the given columns cannot clash with those that the join adds.
+    rows = docs.select(*doc_key(), F.struct("*").alias("given"))
+    joined = join_wide_rows(rows, notes.select(*DOC_KEY, note), DOC_KEY, how)
+    return joined.select("given.*", name), name
 
 
 def texts_for(docs: DataFrame, notes: DataFrame) -> DataFrame:
