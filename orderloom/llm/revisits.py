@@ -8,6 +8,7 @@ validators agree. Validation and the update of headers follow RFC 9111, sections
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.frames import computed_once
 from orderloom.operators.sliced_window import SlicedWindow
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
@@ -22,23 +23,33 @@ PROTECTED_HEADERS = (
 TRACKING_PARAMETER = r"(?i)^(utm_\w*|fbclid|gclid|msclkid)(=|$)"
 
 _URL = r"(?s)^([^:/?#]+)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
-_DEFAULT_PORT = r"^(http://.*):80$|^(https://.*):443$"
+_DEFAULT_PORT = r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling for the addresses of a resource.
+    """One spelling for the addresses of a resource, after RFC 3986, section 6.2.
 
-    Scheme and host are in lower case, an empty path is a slash, and parameters are sorted. User
-    name, default port, tracking parameters and fragment are dropped. Other kinds of address stay.
+    Scheme and host are in lower case, escapes are in upper case or decoded where they are needless,
+    ``.`` and ``..`` segments are resolved, an empty path is a slash, and parameters are sorted.
+    User name, default port, tracking parameters and fragment are dropped. Other kinds of address
+    stay.
     """
+
+    def spell(address: Column) -> Column:
+        scheme, host, path, query = (F.regexp_extract(address, _URL, part) for part in range(1, 5))
+        origin = F.lower(F.concat(scheme, F.lit("://"), host))
+        pairs = F.split(query, "&")
+        kept = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
+        return F.concat(
+            F.regexp_replace(origin, _DEFAULT_PORT, "$1$2"),
+            computed_once(path, _resolved_path),
+            F.regexp_replace(F.array_join(F.sort_array(kept), "&"), "^(?=.)", "?"),
+        )
+
     url = F.trim(url)
-    scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
-    origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
-    pairs = F.split(query, "&")
-    kept = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
-    query = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), "^(?=.)", "?")
-    canonical = F.concat(origin, F.regexp_replace(path, "^$", "/"), query)
-    return F.when(url.rlike(_URL), canonical).otherwise(url)
+    return F.when(url.rlike(_URL), computed_once(_plain_escapes(url), spell)).otherwise(url)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -103,6 +114,31 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _plain_escapes(url: Column) -> Column:
+    def rewrite(piece: Column) -> Column:
+        sign = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        plain = F.when(sign.rlike(_UNRESERVED), sign).otherwise(F.upper(F.substring(piece, 1, 3)))
+        rewritten = F.concat(plain, F.substr(piece, F.lit(4)))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), rewritten).otherwise(piece)
+
+    pieces = F.transform(F.split(url, f"(?={_ESCAPE})"), rewrite)
+    return F.when(url.contains("%"), F.array_join(pieces, "")).otherwise(url)
+
+
+def _resolved_path(path: Column) -> Column:
+    def follow(walked: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", walked)
+            .when(segment == "..", F.regexp_replace(walked, r"/[^/]*+\z", ""))
+            .otherwise(F.concat(walked, F.lit("/"), segment))
+        )
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+    resolved = F.aggregate(segments, F.lit(""), follow)
+    return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)
+
+
 def _values(headers: Column, name: str) -> Column:
     return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
 
@@ -129,5 +165,4 @@ def _merged(stored: Column, fresh: Column) -> Column:
 
         return F.concat(F.filter(stored, stays), updates)
 
-    # Passing the permitted headers through a one-element list computes them only once.
-    return F.transform(F.array(F.filter(fresh, is_permitted)), updated)[0]
+    return computed_once(F.filter(fresh, is_permitted), updated)

@@ -1,24 +1,26 @@
 """Reading WARC archives (ISO 28500) into one row per record."""
 
-import gzip
 import re
+import zlib
 from collections.abc import Iterator
-from io import BytesIO
+from io import BufferedIOBase, BufferedReader, BytesIO, RawIOBase
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*0*(\d{1,18})", re.IGNORECASE | re.MULTILINE)
 _BYTES_PER_BATCH = 2**23
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """``parse_records`` for all plain or gzipped WARC files under a path.
 
-    A task holds one file at a time, as stored, and unpacks it record by record.
+    A task holds one file at a time, as stored, and unpacks it record by record. A damaged stretch
+    of a gzipped file gives one row of nulls, so that it can be counted, and reading goes on.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,8 +28,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for content in (content for batch in batches for content in batch["content"]):
             for record in split_archive(content.as_py()):
                 records.append(record)
-                if (size := size + len(record)) > _BYTES_PER_BATCH:
-                    yield pa.record_batch({"record": records})
+                if (size := size + len(record or b"")) > _BYTES_PER_BATCH:
+                    yield pa.record_batch({"record": pa.array(records, pa.binary())})
                     records, size = [], 0
         yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
@@ -35,21 +37,68 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(files.select("content").mapInArrow(split, "record binary"))
 
 
-def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of a file, cut by their stated lengths. An incomplete last one is left out."""
-    stream = gzip.open(BytesIO(content)) if content.startswith(_GZIP_MAGIC) else BytesIO(content)
-    head = []
-    try:
-        for line in stream:
-            if head or line.startswith(b"WARC/"):
-                head.append(line)
-            if head and line == b"\r\n":
-                fields, head = b"".join(head), []
-                length = int(stated[1]) if (stated := _CONTENT_LENGTH.search(fields)) else 0
-                if len(block := stream.read(length)) == length:
-                    yield fields + block
-    except EOFError:
+def split_archive(content: bytes) -> Iterator[bytes | None]:
+    """The records of a file, cut by their stated lengths. An incomplete last one is left out.
+
+    None stands for a run of gzip members that do not unpack or that fail their checksum. Crawlers
+    pack each record as a member of its own, so damage then costs only the records that it hits.
+    """
+    if not content.startswith(_GZIP_MAGIC):
+        yield from _records(BytesIO(content))
         return
+    start, in_damage = 0, False
+    while 0 <= start < len(content):
+        member = _Member(content, start)
+        try:
+            # Looking one ahead holds a member's last record back until its checksum has been read.
+            for record, _ in pairwise(chain(_records(BufferedReader(member)), [None])):
+                yield record
+            start, in_damage = member.position, False
+        except (zlib.error, EOFError) as error:
+            start = content.find(_GZIP_MAGIC, start + 1)
+            is_cut_off = isinstance(error, EOFError) and start < 0
+            if not (in_damage or is_cut_off):
+                yield None
+            in_damage = True
+
+
+class _Member(RawIOBase):
+    """The unpacked bytes of one gzip member. ``position`` is how far the file has been used."""
+
+    def __init__(self, content: bytes, position: int):
+        self.position = position
+        self._content = content
+        self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, data = self._inflater, b""
+        while not (data or inflater.eof):
+            packed = self._content[self.position : self.position + len(buffer)]
+            data = inflater.decompress(packed, len(buffer))
+            self.position += len(packed) - len(inflater.unused_data or inflater.unconsumed_tail)
+            if not (packed or data):
+                raise EOFError("the file ends inside a gzip member")
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _records(stream: BufferedIOBase) -> Iterator[bytes]:
+    parts = []
+    for line in stream:
+        if parts or line.startswith(b"WARC/"):
+            parts.append(line)
+        if parts and line == b"\r\n":
+            missing = int(stated[1]) if (stated := _CONTENT_LENGTH.search(b"".join(parts))) else 0
+            # Reading in pieces reserves no memory for a length that is only claimed.
+            while piece := stream.read(min(missing, _BYTES_PER_BATCH)):
+                parts.append(piece)
+                missing -= len(piece)
+            if not missing:
+                yield b"".join(parts)
+            parts = []
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import gzip
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
 from orderloom.llm.revisits import canonical_url, resolve_revisits
-from orderloom.llm.warc import parse_records, read_warc
+from orderloom.llm.warc import parse_records, read_warc, split_archive
 from orderloom.sources.facts import facts_frame
 from tests.helpers import assert_same_rows, physical_plan, values
 
@@ -53,11 +55,48 @@ def test_files_are_cut_by_length_and_payloads_keep_their_bytes(spark, tmp_path):
     assert (plan.count("substring_index"), plan.count("Exchange")) == (2, 1)
 
 
+def test_damage_to_any_byte_costs_at_most_its_own_record():
+    bodies = [Random(0).randbytes(30_000), b"some text " * 3000, b""]
+    records = [record(n, "http://x.example/", n, 200, [], own) for n, own in enumerate(bodies)]
+    first, middle, last = (gzip.compress(own + b"\r\n\r\n") for own in records)
+    assert list(split_archive(first + middle + last)) == records
+    assert list(split_archive(gzip.compress(b"\r\n\r\n".join(records)))) == records
+    for place in range(len(middle)):
+        # Corrupted on purpose. Bytes 4 to 9 of a member, its time and origin, have no checksum.
+        damaged = middle[:place] + bytes([middle[place] ^ 0xFF]) + middle[place + 1 :]
+        expected = [records[0], records[1] if 4 <= place < 10 else None, records[2]]
+        assert list(split_archive(first + damaged + last)) == expected
+    for size in range(1, len(middle)):
+        assert list(split_archive(first + middle[:size] + last)) == [records[0], None, records[2]]
+
+
+def test_a_damaged_file_does_not_stop_the_job(spark, tmp_path):
+    first, second = record("a", "http://x.example", 1, 200), record("b", "http://x.example", 2, 304)
+    # Corrupted on purpose: stray bytes between two members, and a length beyond any memory.
+    endless = b"WARC/1.1\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\nshort"
+    parts = [gzip.compress(first), b"stray bytes", gzip.compress(second), gzip.compress(endless)]
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(parts))
+    rows = read_warc(spark, str(tmp_path))
+    assert_same_rows(rows.select("record_id", "payload"), [("a", b""), (None, None), ("b", b"")])
+    assert values(resolve_revisits(rows), "record_id", "original_id") == [("b", "a")]
+
+
+def test_dot_segments_are_resolved_as_the_standard_library_does(spark):
+    steps = (own for size in range(1, 5) for own in product(["a", ".b", ".", ".."], repeat=size))
+    paths = [f"/{'/'.join(own)}{end}" for own in steps for end in ("", "/")]
+    cases = [(f"http://x.example{path}", urljoin("http://x.example", path)) for path in paths]
+    urls = facts_frame(spark, [case[:1] for case in cases], "url string")
+    assert values(urls.withColumn("canonical", canonical_url(F.col("url")))) == cases
+
+
 def test_canonical_urls(spark):
     cases = [
         ("HTTP://me@X.Example:80", "http://x.example/"),
         ("https://x.example:443/A?b=2&utm_source=f&a=1#top", "https://x.example/A?a=1&b=2"),
         ("https://x.example:80/?gclid=1", "https://x.example:80/"),
+        ("http://x.example:/%7e%41%2fb%c3%a9?q=%2d%26", "http://x.example/~A%2Fb%C3%A9?q=-%26"),
+        ("http://x.example/a/%2E%2e/b//c?to=/../d", "http://x.example/b//c?to=/../d"),
+        ("http://x.example/100%/%zz%4", "http://x.example/100%/%zz%4"),
         ("dns:X.example", "dns:X.example"),
         (None, None),
     ]
