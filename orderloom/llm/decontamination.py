@@ -7,7 +7,9 @@ partition is searched with as many min-hashes as its own sizes call for. For eac
 documents are cut into windows of a matching size, so a long document hides nothing. A document
 and an item with a min-hash in common are then verified on their full sets.
 
-The corpus is not shuffled: the index of the items travels to it, in blocks of a checked size.
+The index of the items travels to the corpus, in blocks of a checked size. The first block is
+searched in the pass that returns the rows, so a benchmark of one block costs one scan and no
+shuffle. Each further block costs a scan, and what they find is joined to the rows.
 """
 
 import math
@@ -17,11 +19,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, owners, ranges, rehash, to_lists, to_struct
-from orderloom.llm.frames import DOC_KEY, doc_key, in_portions, join_notes, store
+from orderloom.llm.frames import (
+    DOC_KEY,
+    computed_once,
+    doc_key,
+    in_portions,
+    join_notes,
+    store,
+    with_fields,
+)
 from orderloom.llm.words import WITHOUT_PUNCTUATION, Hashes, as_sets, find_words, shingles
 from orderloom.operators.skew import total_bytes
 from orderloom.settings import broadcast_limit
@@ -65,21 +75,28 @@ def find_contamination(
     null or have no words match nothing on either side. Repeated items count once, a null item id
     is listed as null, and repeated documents and null document ids are treated like any other.
     """
-    searches = (_search(docs, block, rule) for block in _blocks(benchmark, rule))
-    found = reduce(DataFrame.union, searches)
-    items = F.sort_array(F.collect_set("item")).alias("items")
-    rows, note = join_notes(docs, store(found.groupBy(*DOC_KEY).agg(items)))
-    leaked = F.coalesce(F.col(note)["items"], F.array())
-    return rows.withColumns(
-        {
-            "contaminated": F.size(leaked) > 0,
-            "containment": F.coalesce(F.array_max(leaked["containment"]), F.lit(0.0)),
-            "leaked_items": leaked,
-        }
-    ).drop(note)
-
-
-def _blocks(benchmark: DataFrame, rule: Containment) -> Iterator[pa.Table]:
+    first, *others = _blocks(benchmark, rule)
+    if not others:
+        return _with_verdict(docs, _search(first, rule))
+    found = reduce(DataFrame.union, (_stored_leaks(docs, block, rule) for block in others))
+    notes = store(found.groupBy(*DOC_KEY).agg(F.collect_set("item").alias("items")))
+    rows, note = join_notes(docs, notes)
+    leaks = F.concat(_search(first, rule), F.coalesce(F.col(note)["items"], F.array()))
+    return _with_verdict(rows, leaks).drop(note)
+
+
+def _with_verdict(rows: DataFrame, leaks: Column) -> DataFrame:
+    def verdict(leaked: Column) -> Column:
+        return F.struct(
+            (F.size(leaked) > 0).alias("contaminated"),
+            F.coalesce(F.array_max(leaked["containment"]), F.lit(0.0)).alias("containment"),
+            leaked.alias("leaked_items"),
+        )
+
+    return with_fields(rows, computed_once(F.sort_array(F.array_distinct(leaks)), verdict))
+
+
+def _blocks(benchmark: DataFrame, rule: Containment) -> Iterator[DataFrame]:
     """The items, in as many blocks as keep each block's index within the broadcast limit."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     text_bytes, n_items = items.agg(total_bytes(items.schema), F.count("*")).first()
@@ -87,14 +104,18 @@ def _blocks(benchmark: DataFrame, rule: Containment) -> Iterator[pa.Table]:
     index_bytes += _INDEX_BYTES_PER_HASH * n_items * rule.hashes_needed(1, _MIN_WINDOW)
     n_blocks = max(1, min(n_items, math.ceil(index_bytes / broadcast_limit(items.sparkSession))))
     for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
 
 
-def _search(docs: DataFrame, items: pa.Table, rule: Containment) -> DataFrame:
-    """One stored row for each document and ``item`` that it leaks."""
+def _search(block: DataFrame, rule: Containment) -> Column:
+    """The items of the block that a row's ``text`` leaks."""
     returns = "array<struct<item_id: bigint, containment: double>>"
-    search = in_portions(_ItemIndex(items, rule).search, returns)
-    found = docs.select(*doc_key(), search("text").alias("items"))
+    return in_portions(_ItemIndex(block.toArrow(), rule).search, returns)("text")
+
+
+def _stored_leaks(docs: DataFrame, block: DataFrame, rule: Containment) -> DataFrame:
+    """One row for each document and ``item`` that it leaks, stored so that the index can go."""
+    found = docs.select(*doc_key(), _search(block, rule).alias("items"))
     return store(found.select(*DOC_KEY, F.explode("items").alias("item")))
 
 

@@ -9,7 +9,7 @@ from orderloom.llm import queries
 from orderloom.llm.decontamination import find_contamination
 from orderloom.settings import BROADCAST_BYTES
 from orderloom.sources.facts import facts_frame
-from tests.helpers import values
+from tests.helpers import physical_plan, values
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_words, prose, runs
 
 
@@ -62,6 +62,11 @@ def test_items_of_every_size_edited_scattered_or_buried(spark, configure, limit)
     assert len(rows) == len(docs) and leaks_in(rows) == brute_force(docs, items)
 
 
+def test_one_block_takes_one_search_and_no_shuffle(spark, sample_dir):
+    plan = physical_plan(queries.decontamination(spark, sample_dir).where("NOT contaminated"))
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
 def test_empty_tables(spark):
     one = [(1, "some words")]
     assert values(find_contamination(documents(spark, []), items_of(spark, one))) == []
