@@ -11,21 +11,23 @@ The tokens of a text are its word shingles.
 
 The earliest holder of a min-hash may have only a scrap of the passage. A candidate that is left
 over for that reason is compared for equality with all subsequences that share its min-hash, so
-every word of every word-for-word repeat is cut.
+every word of every word-for-word repeat is cut. What is left after that is compared with all other
+earlier holders of its min-hashes, so edited copies cannot hide the source of a near repeat.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import (
+    combine,
     coverage,
     from_binary,
     offsets_of,
@@ -51,15 +53,19 @@ from orderloom.llm.chunks import (
 from orderloom.llm.compact_windows import Windows, compact_windows
 from orderloom.llm.frames import DOC_KEY, in_portions, join_notes, keyed_texts, store, with_fields
 from orderloom.llm.passage_match import matching_spans
+from orderloom.llm.passage_search import search_holders
 from orderloom.llm.words import Hashes, find_words, rolling_hashes, shingles
 from orderloom.operators.skew import join_lookup
 
 _WINDOWS_PER_BUCKET = 2**18
 _TOKENS_PER_TASK = 2**19
 _TOKENS_PER_STEP = 2**16
+_CONTEXTS_PER_TILE = 2**11
+_MIN_TOKENS_PER_PASS = 2**26
 # Tokens are numbered through a chunk, and ``base`` is the number of a document's first token.
 _DOCUMENT = [*DOC_KEY, "chunk", "base"]
 _PLACE = ", ".join(f"{name} bigint" for name in [*_DOCUMENT, "start"])
+_CONTEXT = f"{_PLACE}, anchor bigint, lead bigint, tokens binary"
 _PASSAGES = "array<struct<first_word: bigint, n_words: bigint, source_id: bigint>>"
 
 
@@ -89,6 +95,11 @@ class Repetition:
         chances = (math.comb(n, k) * agree**k * (1 - agree) ** (n - k) for k in range(n))
         return max(1, sum(below <= self.miss_chance for below in accumulate(chances)))
 
+    @property
+    def n_probes(self) -> int:
+        """So many hash functions include one of any ``min_votes`` of them."""
+        return self.n_hashes - self.min_votes + 1
+
 
 def dedup_passages(
     docs: DataFrame, rule: Repetition = Repetition(), chunk_bytes: int = CHUNK_BYTES
@@ -112,7 +123,8 @@ def dedup_passages(
     )
     candidates = store(with_answers(chunks, [twins], partial(_candidates, rule), schema))
     spans = store(_verified(candidates, chunks, rule))
-    spans = spans.unionByName(_hidden_repeats(candidates, spans, chunks, rule))
+    spans = spans.unionByName(store(_hidden_repeats(candidates, spans, chunks, rule)))
+    spans = spans.unionByName(_hidden_near_repeats(candidates, spans, chunks, rule, n_words))
 
     bounds = ((F.col(name) - F.col("base")).alias(name) for name in ("start", "end"))
     found = F.sort_array(F.collect_set(F.struct(*bounds, "source_id"))).alias("spans")
@@ -311,6 +323,143 @@ def _window_digests(rule: Repetition, rows: Iterator[pa.RecordBatch]) -> Iterato
         )
 
 
+def _hidden_near_repeats(
+    candidates: DataFrame, spans: DataFrame, chunks: DataFrame, rule: Repetition, n_words: int
+) -> DataFrame:
+    """What the candidates that the spans do not cover share with any holder of their min-hashes.
+
+    A min-hash is named by its ``anchor``, the token that has it, which saves repeating the work
+    when several hash functions choose the same token.
+    """
+
+    def with_chunk(rows: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        groups = chunks.groupBy("chunk").cogroup(rows.groupBy("chunk"))
+        return groups.applyInArrow(lambda row, own: work(rule, Chunk.of(row), own), schema)
+
+    end = (F.col("start") + F.col("n_tokens") - rule.length + 1).alias("end")
+    marks = candidates.select("chunk", "start", end, F.lit(False).alias("is_cut"))
+    marks = marks.union(spans.select("chunk", "start", "end", F.lit(True)))
+    asks = store(with_chunk(marks, _open_contexts, f"{_CONTEXT}, is_open binary"))
+    demand = F.count("*").alias("n_asks"), F.max("doc_rank").alias("last_id")
+    anchors = store(asks.groupBy("anchor").agg(*demand))
+
+    schema = "chunk bigint, doc_rank bigint, anchor bigint, centre bigint"
+    centres = chunks.mapInArrow(partial(_centres, rule), schema)
+    centres = store(
+        join_lookup(centres, anchors.drop("n_asks"), ["anchor"], "inner")
+        .where(F.col("doc_rank") < F.col("last_id"))
+        .select("chunk", "centre")
+    )
+    holders = store(with_chunk(centres, _held_contexts, _CONTEXT))
+    different = F.count_distinct(F.xxhash64("lead", "tokens")).alias("n_holders")
+    sizes = store(anchors.drop("last_id").join(holders.groupBy("anchor").agg(different), "anchor"))
+    return _searched(asks, holders, sizes, rule, max(n_words, _MIN_TOKENS_PER_PASS))
+
+
+def _searched(
+    asks: DataFrame, holders: DataFrame, sizes: DataFrame, rule: Repetition, pass_tokens: int
+) -> DataFrame:
+    """Search in tiles of bounded size: each part of an anchor's asks by each of its holders.
+
+    Equal holders count as their earliest. Contexts overlap, so they take little space in the order
+    of the text and much in a shuffle. The anchors are therefore taken in passes that move about
+    ``pass_tokens``, and each pass frees its shuffles before the next.
+    """
+    n_rows, n_columns = (F.ceil(F.col(n) / _CONTEXTS_PER_TILE) for n in ("n_asks", "n_holders"))
+    load = F.sum(F.col("n_asks") * n_columns + F.col("n_holders") * n_rows)
+    n_contexts = sizes.agg(load).first()[0] or 0
+    n_passes = 1 + n_contexts * 2 * rule.length // pass_tokens
+    partitions = int(asks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(partitions, n_contexts // (n_passes * _CONTEXTS_PER_TILE))
+
+    def dealt(rows: DataFrame, side: str, n_parts: Column, across: str, n_copies: Column):
+        return (
+            join_lookup(rows, sizes, ["anchor"], "inner")
+            .withColumn(side, F.pmod(F.xxhash64(*rows.columns), n_parts))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+            .select(*rows.columns, F.xxhash64("anchor", "row", "column").alias("tile"))
+            .withColumn("bucket", F.pmod("tile", F.lit(n_buckets)))
+            .groupBy("bucket")
+        )
+
+    def search(asks: pa.Table, holders: pa.Table) -> pa.Table:
+        row, start, end, source = search_holders(asks, holders, rule.length, rule.similarity)
+        shift = asks["start"].to_numpy()[row]
+        document = {name: asks[name].take(row) for name in _DOCUMENT}
+        bounds = {"start": start + shift, "end": end + shift}
+        return pa.table({**document, **bounds, "source_id": source})
+
+    def one_pass(number: int) -> DataFrame:
+        is_due = F.pmod("anchor", F.lit(n_passes)) == number
+        equal = holders.where(is_due).groupBy("anchor", "lead", "tokens")
+        earliest = equal.agg(F.min("doc_rank").alias("doc_rank"))
+        by_row = dealt(asks.where(is_due), "row", n_rows, "column", n_columns)
+        tiles = by_row.cogroup(dealt(earliest, "column", n_columns, "row", n_rows))
+        return store(tiles.applyInArrow(search, f"{_PLACE}, end bigint, source_id bigint"))
+
+    return reduce(DataFrame.union, map(one_pass, range(n_passes)))
+
+
+def _open_contexts(rule: Repetition, chunk: Chunk, marks: pa.Table) -> pa.Table:
+    """The contexts of the min-hashes of all candidates that have a token outside the spans."""
+    tokens = shingles(chunk.words, rule.shingle_words)
+    start, end, is_cut = (marks[name].to_numpy() for name in ("start", "end", "is_cut"))
+    is_open = coverage(start[is_cut], end[is_cut], len(tokens.values)) == 0
+    voted = np.flatnonzero(coverage(start[~is_cut], end[~is_cut], len(tokens.values)))
+    open_before = offsets_of(is_open)
+    voted = voted[open_before[voted + rule.length] > open_before[voted]]
+    opens = run_starts(voted - np.arange(len(voted)))
+    sizes = voted[np.roll(opens, -1)] + rule.length - voted[opens]
+    places = ranges(voted[opens], sizes)
+    stretches = Hashes(tokens.values[places], offsets_of(sizes))
+    windows = compact_windows(stretches, rule.length, rule.n_probes)
+    # A source may break a tie otherwise, so every occurrence of a least token is an anchor.
+    keys = combine(owners(stretches.offsets), stretches.values)
+    centres = np.unique(places[np.isin(keys, keys[windows.centre])])
+    contexts, places, offsets = _contexts(rule, chunk, tokens, centres)
+    return contexts.append_column("is_open", to_binary(is_open[places], offsets))
+
+
+def _centres(rule: Repetition, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in each_chunk(rows):
+        tokens = shingles(chunk.words, rule.shingle_words)
+        windows = compact_windows(tokens, rule.length, rule.n_probes)
+        windows = windows.where(np.unique(windows.centre, return_index=True)[1])
+        yield pa.record_batch(
+            {
+                "chunk": np.full(len(windows.centre), chunk.id),
+                "doc_rank": chunk.docs["doc_rank"].take(windows.owner),
+                "anchor": tokens.values[windows.centre].view(np.int64),
+                "centre": windows.centre,
+            }
+        )
+
+
+def _held_contexts(rule: Repetition, chunk: Chunk, centres: pa.Table) -> pa.Table:
+    tokens = shingles(chunk.words, rule.shingle_words)
+    return _contexts(rule, chunk, tokens, np.sort(centres["centre"].to_numpy()))[0]
+
+
+def _contexts(
+    rule: Repetition, chunk: Chunk, tokens: Hashes, centres: np.ndarray
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The stretch of all subsequences around each centre, with its tokens' places and offsets."""
+    owner = np.searchsorted(tokens.offsets, centres, side="right") - 1
+    start = np.maximum(centres - rule.length + 1, tokens.offsets[owner])
+    sizes = np.minimum(centres + rule.length, tokens.offsets[owner + 1]) - start
+    places, offsets = ranges(start, sizes), offsets_of(sizes)
+    columns = {
+        **{key: chunk.docs[key].take(owner) for key in DOC_KEY},
+        "chunk": np.full(len(start), chunk.id),
+        "base": tokens.offsets[owner],
+        "start": start,
+        "anchor": tokens.values[centres].view(np.int64),
+        "lead": centres - start,
+        "tokens": to_binary(tokens.values[places].astype(np.uint32), offsets),
+    }
+    return pa.table(columns), places, offsets
+
+
 def _cut(rule: Repetition, texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Take the sorted spans of tokens out of each text. Spans that meet become one passage."""
     words, bounds = find_words(texts), from_binary(texts)[1]

@@ -1,6 +1,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from orderloom.llm import queries, substring_dedup
 from orderloom.llm.arrays import offsets_of, rehash
 from orderloom.llm.compact_windows import compact_windows
 from orderloom.llm.passage_match import matching_spans
+from orderloom.llm.passage_search import search_holders
 from orderloom.llm.substring_dedup import dedup_passages
 from orderloom.llm.words import Hashes
 from tests.helpers import values
@@ -102,6 +104,61 @@ def test_planted_passages_and_odd_rows(spark, without_broadcasts, monkeypatch):
     assert {row.spans for row in rows} == {"mine"}
 
 
+def test_near_repeat_behind_many_edited_copies(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_CONTEXTS_PER_TILE", 16)
+    monkeypatch.setattr(substring_dedup, "_MIN_TOKENS_PER_PASS", 300_000)
+
+    # The passages and the changes to them are made up for the test.
+    def changed(words, places, mark):
+        return " ".join(f"{mark}x{at}" if at in places else word for at, word in enumerate(words))
+
+    texts, expected = [], {}
+    for base in range(0, 1000, 100):
+        words = prose(60, base).split()
+        for n in range(30):
+            texts += [(base + n, changed(words, (10 + n % 10, 22 + n % 15, 49 - n % 8), n))]
+        texts += [(base + 50, " ".join(words)), (base + 51, changed(words, (30,), 51))]
+        expected[base + 51] = ("", [(0, 60, base + 50)])
+    rows = dedup_passages(documents(spark, texts[::-1]), chunk_bytes=10_000).collect()
+    found = {row.doc_id: (row.text, [tuple(own) for own in row.passages]) for row in rows}
+    assert {key: found[key] for key in expected} == expected
+
+
+def test_search_covers_the_same_as_comparing_with_every_earlier_holder():
+    random = Random(0)
+
+    def context():
+        lead, after = random.randint(4, 7), random.randint(4, 7)
+        places = range(7 - lead, 8 + after)
+        tokens = [at if random.random() < 0.8 else random.randrange(30) for at in places]
+        return {
+            "tile": random.randrange(2),
+            "doc_rank": random.randrange(12),
+            "lead": lead,
+            "tokens": np.array(tokens, np.uint32).tobytes(),
+            "is_open": bytes(random.random() < 0.7 for _ in tokens),
+        }
+
+    def covered(ask, holder):
+        mine, held = (np.frombuffer(row["tokens"], np.uint32) for row in (ask, holder))
+        held = dict(enumerate(held, start=ask["lead"] - holder["lead"]))
+        theirs = np.array([held.get(at, ~token) for at, token in enumerate(mine)])
+        spans = zip(*matching_spans(mine, theirs, np.array([0, len(mine)]), 8, 0.7))
+        return {at for start, end in spans for at in range(start, end) if ask["is_open"][at]}
+
+    for _ in range(100):
+        asks, holders = [context() for _ in range(6)], [context() for _ in range(20)]
+        spans = search_holders(pa.Table.from_pylist(asks), pa.Table.from_pylist(holders), 8, 0.7)
+        found = {(row, at) for row, start, end, _ in spans.T for at in range(start, end)}
+        assert {(row, at) for row, at in found if asks[row]["is_open"][at]} == {
+            (row, at)
+            for row, ask in enumerate(asks)
+            for holder in holders
+            if holder["tile"] == ask["tile"] and holder["doc_rank"] < ask["doc_rank"]
+            for at in covered(ask, holder)
+        }
+
+
 def test_tables_without_a_long_text(spark):
     assert values(dedup_passages(documents(spark, []))) == []
     assert values(dedup_passages(documents(spark, [(1, None)]))) == [(1, None, 0, [])]
