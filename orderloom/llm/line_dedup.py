@@ -32,12 +32,13 @@ _VARIANTS_PER_BATCH = 2**19
 _INVERSE_BASE = pow(GOLDEN, -1, 2**64)
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) -> DataFrame:
     """Remove from ``text`` each line within ``max_edits`` of an earlier one, kept or not.
 
     Lines end at a line feed and are ordered by document, then by position, so a document can
     also repeat itself. An edit inserts, deletes or replaces a code point; a line of ``n`` has
-    about ``n ** max_edits`` variants. Lines under ``min_near_chars`` match only exactly.
+    about ``n ** max_edits`` variants. Lines of any length are compared, unless ``min_near_chars``
+    is given: shorter ones then match only exactly.
 
     Every row is returned, with ``n_lines_removed`` added. Lines without a word always stay, a
     null text stays null, and a text that loses all lines becomes empty. Repeated rows are one

@@ -59,16 +59,24 @@ def test_equals_comparing_every_line_with_every_earlier_one(spark, max_edits):
 def test_hot_lines_long_lines_odd_ids_and_clashing_columns(spark, without_broadcasts):
     long = prose(20_000, 1)
     family = [(10 + n, f"same footer\nvisitor number {chr(0x4E00 + n)} today") for n in range(90)]
-    odd = [(1, long), (2, long + "!"), (3, "a\na"), (3, "a\na"), (3, "b"), (None, "b\nc")]
+    odd = [(1, long), (2, long + "!"), (3, "aa\naa"), (3, "aa\naa"), (3, "bb"), (None, "bb\ncc")]
     docs = documents(spark, family + odd).withColumns(
         {name: F.lit("mine") for name in ("line", "doc_rank", "n_lines_removed")}
     )
     result = dedup_lines(docs)
     assert result.columns == docs.columns
-    expected = [(1, long, 0), (2, "", 1), (3, "a", 1), (3, "a", 1), (3, "b", 0), (None, "c", 1)]
+    expected = [(1, long, 0), (2, "", 1), (3, "aa", 1), (3, "aa", 1), (3, "bb", 0), (None, "cc", 1)]
     expected += [(*family[0], 0), *((doc_id, "", 2) for doc_id, _ in family[1:])]
     assert_same_rows(result, [(key, text, "mine", "mine", n) for key, text, n in expected])
 
 
+def test_short_lines_match_within_one_edit_by_default(spark):
+    # The lines and their typos are made up for the test.
+    texts = ["The quiet barn.", "The, quiet barn.\nA red fox", "a\na", "b", "b\nc", "ab\nxyz\n😀"]
+    expected = [(0, texts[0], 0), (1, "A red fox", 1), (2, "a", 1), (3, "", 1), (4, "", 2)]
+    result = dedup_lines(documents(spark, list(enumerate(texts))))
+    assert_same_rows(result, [*expected, (5, "xyz", 2)])
+
+
 def test_empty_table(spark):
     assert values(dedup_lines(documents(spark, []))) == []
