@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.changes import screen_changes
 from orderloom.operators.skew import prefilter
 from orderloom.plans.batches import in_batches, pending_batches
-from orderloom.plans.merge import KEY, as_rows_of, merge_table, upsert
+from orderloom.plans.merge import KEY, Backlog, as_rows_of, merge_table, upsert
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import VersionedTable
 
@@ -36,13 +36,16 @@ def merge_batches(
     screened = materialize(screen_changes(in_batches(changes, batches)), partition_by=["batch_no"])
     merge_table(screened.where("reason IS NOT NULL"), rejects, ["change_id"])
     outcomes = _count_outcomes(screened, target.read())
+    backlog = Backlog(screened.where("reason IS NULL"), target)
     for batch in batches:
         accepted = in_batches(screened, [batch]).where("reason IS NULL").drop("reason")
         current = target.read()
-        load = target.stage(upsert(current, as_rows_of(current, accepted), KEY))
-        (revenue,) = load.rows.agg(F.sum("total_amount")).first()
-        account = {**outcomes[batch.number], "table_rows": load.num_rows, "total_revenue": revenue}
-        target.overwrite(load, operation="merge", batch_id=batch.id, details=account)
+        rows = as_rows_of(current, accepted)
+        kept, touched = backlog.split(current, rows)
+        load = target.stage(upsert(touched, rows, KEY))
+        size, revenue = kept.rows.union(load.rows).agg(F.count("*"), F.sum("total_amount")).first()
+        account = {**outcomes[batch.number], "table_rows": size, "total_revenue": revenue}
+        target.overwrite(load, operation="merge", batch_id=batch.id, details=account, keeping=kept)
 
 
 def batch_accounts(target: VersionedTable, feed_name: str = "changes") -> DataFrame:

@@ -2,7 +2,8 @@
 
 A change replaces all rows of its order id with one row, or is inserted. Its derived columns are
 worked out afresh. A merge writes the surviving rows and the new ones as one version, so readers
-pay nothing for it, and one that fails leaves the table as it was.
+pay nothing for it, and one that fails leaves the table as it was. Merges that work off one
+``Backlog`` share the rows that none of them changes.
 
 A table with *change tracking* also keeps the ``changed_at`` and ``change_id`` behind each row,
 null for rows never changed. It can therefore tell when a change arrives too late to count.
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import column, row_hash
 from orderloom.operators.changes import CHANGE_ORDER, latest_changes
 from orderloom.operators.enrich import enrich_sales
-from orderloom.operators.skew import join_lookup
+from orderloom.operators.skew import fits_broadcast, join_lookup, join_wide_rows
 from orderloom.schemas import CHANGE, ORDER_COLUMNS, ORDER_HASH, fit_to
-from orderloom.sources.history import Write
+from orderloom.sources.history import Write, extended
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import VersionedTable
+from orderloom.sources.tables import Load, VersionedTable
 
 KEY = ["order_id"]
 
@@ -29,6 +30,37 @@ class DuplicateKeyError(ValueError):
     """The rows offered to a merge hold the same key more than once."""
 
 
+class Backlog:
+    """Changes that will be merged into a target in several steps, each as a version of its own.
+
+    The first step sets aside the rows of all other orders as one load, which every later version
+    keeps. A further step thus writes the backlog's orders, however large the table is.
+    """
+
+    def __init__(self, changes: DataFrame, target: VersionedTable):
+        self._orders = materialize(changes.select(*KEY).dropna().distinct())
+        self._target = target
+        self._untouched: Load | None = None
+
+    def split(self, current: DataFrame, rows: DataFrame) -> tuple[Load, DataFrame]:
+        """The target's ``current`` rows as the load to keep and those to upsert ``rows`` into."""
+        if not rows.join(self._orders, KEY, "left_anti").isEmpty():
+            raise ValueError("the changes hold orders that are not in the backlog")
+        if self._is_set_aside(current):
+            return self._untouched, self._target.rows_written(self._target.latest)
+        marks = self._orders.withColumn("_touched", F.lit(True))
+        marked = (join_lookup if fits_broadcast(marks) else join_wide_rows)(current, marks, KEY)
+        self._untouched = self._target.stage(marked.where("_touched IS NULL").drop("_touched"))
+        return self._untouched, marked.where("_touched").drop("_touched")
+
+    def _is_set_aside(self, current: DataFrame) -> bool:
+        """Whether the table is still the kept load and one more, which another write may end."""
+        kept, loads = self._untouched, self._target.latest.loads
+        if kept is None or kept.rows.columns != current.columns:
+            return False
+        return loads == extended(extended([], kept.number), loads[-1][1])
+
+
 def upsert(current: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``current`` without the keys of the stored ``rows``, null matching null, plus those rows."""
     rows = fit_to(rows, current.schema)
@@ -45,11 +77,18 @@ def merge_table(rows: DataFrame, target: VersionedTable, keys: Sequence[str]) ->
     return target.overwrite(merged, operation="merge")
 
 
-def merge_changes(changes: DataFrame, target: VersionedTable, *, track: bool = False) -> Write:
+def merge_changes(
+    changes: DataFrame,
+    target: VersionedTable,
+    *,
+    track: bool = False,
+    backlog: Backlog | None = None,
+) -> Write:
     """Merge the latest change of each order as one new version of the target.
 
     With change tracking, which ``track`` turns on for good, the outcome is the same in whatever
     order and however often the changes are merged. Without it, each merge overrules the earlier.
+    If the changes are part of the target's ``backlog``, naming it saves rewriting the other orders.
     """
     current, winners = target.read(), latest_changes(changes)
     if tracks_changes(current):
@@ -57,7 +96,8 @@ def merge_changes(changes: DataFrame, target: VersionedTable, *, track: bool = F
     elif track:
         current = with_change_tracking(current)
     rows = as_rows_of(current, materialize(winners))
-    return target.overwrite(upsert(current, rows, KEY), operation="merge")
+    untouched, touched = backlog.split(current, rows) if backlog else (None, current)
+    return target.overwrite(upsert(touched, rows, KEY), operation="merge", keeping=untouched)
 
 
 def as_rows_of(table: DataFrame, changes: DataFrame) -> DataFrame:

@@ -178,8 +178,10 @@ def archive_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append and merge batch by batch, compact the table, and then measure every version."""
     target = _target_with_batches(spark, data_dir)
-    for batch in pending_batches(order_changes(spark, data_dir), target, "changes"):
-        merge.merge_changes(batch.rows, target, track=True)
+    changes = order_changes(spark, data_dir)
+    backlog = merge.Backlog(changes, target)
+    for batch in pending_batches(changes, target, "changes"):
+        merge.merge_changes(batch.rows, target, track=True, backlog=backlog)
     versions = range(compaction.compact_table(target).version + 1)
     return reduce(DataFrame.union, (compaction.describe_version(target, own) for own in versions))
 

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +118,7 @@ class VersionedTable:
         return self._read(write.layout, write.loads)
 
     def rows_written(self, write: Write) -> DataFrame:
-        """The rows that one overwrite or append stored."""
+        """The rows that one overwrite or append stored, without those of a load that it kept."""
         return self._read(write.layout, extended([], write.loads[-1][1]))
 
     def stage(self, rows: DataFrame, *, keep_layout: bool = False) -> Load:
@@ -150,14 +150,24 @@ class VersionedTable:
         operation: str = "overwrite",
         batch_id: str | None = None,
         details: Mapping[str, object] | None = None,
+        keeping: Load | None = None,
     ) -> Write:
         """Create the table or replace all its rows and, if allowed, its columns.
 
         A job that derives the rows from the current ones names its ``operation`` for the history.
+        The version also holds the rows of ``keeping``, a load of the same layout that was staged
+        before ``rows``. Several versions can share it, so that its rows are written only once.
         """
         load = self._as_load(rows, keep_layout=not replace_schema)
-        loads, size = extended([], load.number), load.num_rows
-        entry = self._entry(operation, load.layout, loads, size, size, batch_id, details)
+        parts = [keeping, load] if keeping else [load]
+        if keeping and keeping.layout != load.layout:
+            raise SchemaError(f"the kept load of {self.name} has another layout than the new one")
+        if keeping and keeping.number >= load.number:
+            raise ValueError(f"the kept load of {self.name} must be staged before the new one")
+        loads = reduce(extended, (part.number for part in parts), [])
+        written = sum(part.num_rows for part in parts if part.version == load.version)
+        size = sum(part.num_rows for part in parts)
+        entry = self._entry(operation, load.layout, loads, written, size, batch_id, details)
         return self._publish(entry)
 
     def append(

@@ -5,11 +5,15 @@ from operator import itemgetter
 
 import pytest
 
+from orderloom import settings
 from orderloom.operators.enrich import enrich_sales
 from orderloom.plans import queries
 from orderloom.plans.archive import archive_cancelled_orders
+from orderloom.plans.audited_merge import merge_batches
 from orderloom.plans.cleaning import clean_orders
 from orderloom.plans.compaction import compact_table, describe_version
+from orderloom.plans.merge import Backlog, merge_changes
+from orderloom.plans.monthly import MONTH
 from orderloom.plans.star_schema import DIMENSIONS, load_orders
 from orderloom.quality.reconcile import VerificationError
 from orderloom.sources.inputs import order_feed, raw_orders
@@ -40,6 +44,42 @@ def test_every_version_is_as_it_was_after_a_compaction(spark, awkward_dir):
     assert [row[:4] for row in found] == expected and found[-1][4] == 1 <= found[-2][4]
 
 
+def test_only_the_first_of_many_merges_writes_the_unchanged_orders(spark, table, monkeypatch):
+    placed = enrich_sales(orders(spark, *({"order_id": n} for n in range(100))))
+    arrived = changes(spark, *({"order_id": n, "batch_no": n, "quantity": 2} for n in (1, 2, 3)))
+    for name in ("target", "audited"):
+        table(name).overwrite(placed)
+    monkeypatch.setattr(queries, "_target_with_batches", lambda *_: table())
+    monkeypatch.setattr(queries, "order_changes", lambda *_: arrived)
+    versions = values(queries.compact_merged_table(spark, ""), "num_rows", "total_revenue")
+    assert sorted(versions) == [(100, revenue) for revenue in (1000, 1010, 1020, 1030, 1030)]
+    merge_batches(arrived, table("audited"), table("rejects"))
+    for name in ("target", "audited"):
+        writes = map(table(name).write_at, (1, 2, 3))
+        sizes = [(write.rows_written, write.table_rows) for write in writes]
+        assert sizes == [(100, 100), (3, 100), (3, 100)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 64, 2**20])
+def test_a_backlog_allows_for_other_writes_between_its_merges(
+    spark, table, configure, broadcast_bytes
+):
+    configure({settings.BROADCAST_BYTES: str(broadcast_bytes)})
+    target = table(partition_by=MONTH)
+    target.overwrite(enrich_sales(orders(spark, *({"order_id": n} for n in (1, 1, 2, 4, 4, None)))))
+    arrived = changes(spark, *({"order_id": key, "quantity": 5} for key in (1, 2, 3, None)))
+    backlog = Backlog(arrived, target)
+    merge_changes(arrived.where("order_id = 1 OR order_id IS NULL"), target, backlog=backlog)
+    target.append(enrich_sales(orders(spark, {"order_id": 2}, {"order_id": 6})))
+    for key in (3, 2):
+        merge_changes(arrived.where(f"order_id = {key}"), target, backlog=backlog)
+    with pytest.raises(ValueError, match="not in the backlog"):
+        merge_changes(changes(spark, {"order_id": 4}), target, backlog=backlog)
+    always = [(1, 5), (4, 1), (4, 1), (None, 1)]
+    for version, others in ((1, [(2, 1)]), (None, [(2, 5), (3, 5), (6, 1)])):
+        assert_same_rows(target.read(version).select("order_id", "quantity"), always + others)
+
+
 def test_a_compaction_that_alters_a_value_is_not_published(spark, table, monkeypatch):
     for _ in range(2):
         table().append(enrich_sales(orders(spark, {})))
