@@ -7,16 +7,18 @@ leaves about ``2n / t`` nodes for the ``n ** 2 / 2`` subsequences (Peng, Wang an
 "Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation", 2023).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from orderloom.llm.arrays import ranges, rehash, run_starts
-from orderloom.llm.words import Hashes
+from orderloom.llm.arrays import owners, ranges, rehash, run_starts
+from orderloom.llm.words import HASHES_PER_STEP, Hashes
 
 # 2**32 divided by the golden ratio. It scatters positions, so that equal hashes give a flat tree.
 _SCATTER = 0x9E3779B9
 _GATHER = pow(_SCATTER, -1, 2**32)
+_PRIORITY_BITS = 2**64 - 2**32
 
 
 class Windows(NamedTuple):
@@ -52,29 +54,63 @@ class Windows(NamedTuple):
 def compact_windows(tokens: Hashes, min_length: int, n_hashes: int) -> Windows:
     """The windows of at least ``min_length`` tokens under each hash function.
 
-    The trees of all sequences are built together, one level at a time.
+    A node spans that many tokens if and only if it is the minimum of some ``min_length`` in a row.
+    Its span ends at its ancestors, the nearest smaller nodes, so the rest of the tree is not built.
     """
-    keys = np.empty(len(tokens.values) + 1, "<u8")
-    position, priority = keys[:-1].view("<u4").reshape(-1, 2).T
-    position[:] = ranges(0, tokens.lengths) * _SCATTER
-    found = []
-    for number, factor in enumerate(rehash(np.arange(n_hashes, dtype=np.uint64), 0) | 1):
-        priority[:] = tokens.values * factor >> 32
-        # With spans in descending order, reduceat does no work for the gaps between them.
-        spans = np.stack([np.arange(len(tokens.lengths)), tokens.offsets[:-1], tokens.offsets[1:]])
-        spans = spans[:, ::-1]
-        while True:
-            owner, start, end = spans[:, spans[2] - spans[1] >= min_length]
-            least = np.minimum.reduceat(keys, _interleave(start, end))[::2]
-            centre = tokens.offsets[owner] + least.astype(np.uint32) * np.uint32(_GATHER)
-            found.append((rehash(tokens.values[centre], number), owner, start, centre, end))
-            if not len(owner):
-                break
-            spans = np.stack(
-                [owner.repeat(2), _interleave(centre + 1, start), _interleave(end, centre)]
-            )
-    return Windows(*map(np.concatenate, zip(*found)))
-
-
-def _interleave(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.stack([first, second], axis=1).ravel()
+    windows = []
+    for number, (keys, own, centre) in enumerate(_nodes(tokens, min_length, n_hashes)):
+        left, right = _smaller_before(keys, own), _smaller_before(keys[::-1], own[::-1])[::-1]
+        start = np.where(left < 0, tokens.offsets[own], centre[left] + 1)
+        end = np.where(right < 0, tokens.offsets[own + 1], centre[::-1][right])
+        windows.append((rehash(tokens.values[centre], number), own, start, centre, end))
+    return Windows(*map(np.concatenate, zip(*windows)))
+
+
+def window_centres(tokens: Hashes, min_length: int, n_hashes: int) -> np.ndarray:
+    """The distinct centres of the ``compact_windows``, ascending."""
+    is_centre = np.zeros(len(tokens.values), bool)
+    for _, _, centre in _nodes(tokens, min_length, n_hashes):
+        is_centre[centre] = True
+    return np.flatnonzero(is_centre)
+
+
+def _nodes(
+    tokens: Hashes, min_length: int, n_hashes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each hash function: the key, sequence and centre of each window, in text order."""
+    owner, position = owners(tokens.offsets), ranges(0, tokens.lengths).astype(np.uint32)
+    scattered = (position * np.uint32(_SCATTER)).astype(np.uint64)
+    opens, fits = position == 0, position <= np.repeat(tokens.lengths - min_length, tokens.lengths)
+    for factor in rehash(np.arange(n_hashes, dtype=np.uint64), 0) | 1:
+        found = [(scattered[:0], owner[:0])]
+        for at in range(0, len(owner) - min_length + 1, HASHES_PER_STEP):
+            part = slice(at, at + HASHES_PER_STEP + min_length - 1)
+            keys = tokens.values[part] * factor
+            keys &= _PRIORITY_BITS
+            keys |= scattered[part]
+            least = _sliding_minima(keys, min_length)
+            part = slice(at, at + len(least))
+            new = np.flatnonzero((run_starts(least) | opens[part]) & fits[part])
+            found.append((least[new], owner[part][new]))
+        keys, own = map(np.concatenate, zip(*found))
+        centre = tokens.offsets[own] + keys.astype(np.uint32) * np.uint32(_GATHER)
+        is_new = run_starts(centre)
+        yield keys[is_new], own[is_new], centre[is_new]
+
+
+def _sliding_minima(keys: np.ndarray, length: int) -> np.ndarray:
+    width = 1
+    while step := min(width, length - width):
+        keys, width = np.minimum(keys[:-step], keys[step:]), width + step
+    return keys
+
+
+def _smaller_before(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each key, the place of its owner's nearest smaller one before it, or -1."""
+    before = np.where(run_starts(owner), -1, np.arange(len(keys)) - 1)
+    keys = np.append(keys, np.uint64(0))
+    waiting = np.flatnonzero(keys[before] > keys[:-1])
+    while len(waiting):
+        before[waiting] = further = before[before[waiting]]
+        waiting = waiting[keys[further] > keys[waiting]]
+    return before

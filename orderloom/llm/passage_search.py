@@ -2,13 +2,22 @@
 
 A *context* is the stretch of all subsequences around an anchor: its ``doc_rank``, its 32-bit
 ``tokens`` and its ``lead``, the number of them before the anchor. Contexts meet within a ``tile``.
+
+Few pairs need the exact comparison, and leaving out the others loses no match. The tokens that a
+holder has bound what it can cover. If a context's common tokens alone are not enough by that bound,
+a match needs one of its rare ones, the *probes*, and only their holders have to be met.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from orderloom.llm.arrays import (
-    coverage,
+    combine,
     factorize,
     from_binary,
     offsets_of,
@@ -16,44 +25,136 @@ from orderloom.llm.arrays import (
     portions,
     ranges,
     run_starts,
-    sums,
 )
 from orderloom.llm.passage_match import matching_spans
+from orderloom.llm.words import Hashes, as_sets
 
+# The probe that every holder has, for asks whose rare tokens would not narrow the search.
+_ANY_TOKEN = 2**32
 _TOKENS_PER_STEP = 2**16
+_FEW_HOLDERS = 16
+_FILTER_BITS = 11
+_HOLDER_BITS = 30
+
+
+class _Sets(NamedTuple):
+    """The token sets of all subsequences, with a column for each context.
+
+    The rows are places, with the anchor in the middle; for ``sizes`` they are the subsequences. A
+    token ``enters`` or ``leaves`` a sliding set unless an equal one is in it at that time.
+    """
+
+    inside: np.ndarray
+    enters: np.ndarray
+    leaves: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, grid: np.ndarray, inside: np.ndarray) -> "_Sets":
+        enters, leaves, outside = inside.copy(), inside.copy(), ~inside
+        for step in range(1, len(grid) // 2 + 1):
+            differs = (grid[step:] != grid[:-step]) | outside[step:] | outside[:-step]
+            enters[step:] &= differs
+            leaves[:-step] &= differs
+        return cls(inside, enters, leaves, _sliding_sizes(enters, leaves))
+
+    def take(self, rows: np.ndarray) -> "_Sets":
+        return _Sets(*(values.take(rows, axis=1) for values in self))
+
+    def may_cover(
+        self, is_open: np.ndarray, is_held: np.ndarray, n_other: np.ndarray, similarity: float
+    ) -> np.ndarray:
+        """Whether a holder of only these tokens, in sets of ``n_other`` or more, may be of use.
+
+        All subsequences hold the anchor, so those that match make a single span.
+        """
+        length = len(self.sizes)
+        common = _sliding_sizes(self.enters & is_held, self.leaves & is_held)
+        union = self.sizes + np.maximum(n_other - common, 0)
+        fits = self.inside[:length] & self.inside[length - 1 :]
+        first, last = _extent(fits & (common / union >= similarity))
+        places = np.arange(len(is_held), dtype=first.dtype)[:, None]
+        first, last = _extent(is_held & (first <= places) & (places < last + length))
+        reached = is_open & (first <= places) & (places <= last)
+        return (last - first >= length - 1) & reached.any(axis=0)
 
 
 class _Contexts:
-    """A table of contexts as flat arrays."""
+    """A table of contexts as flat arrays, and as a ``grid`` with a column for each."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, length: int):
         data, offsets = from_binary(rows["tokens"])
-        self.tokens, self.offsets = data.view(np.uint32), offsets // 4
-        self.sizes, self.owner = np.diff(self.offsets), owners(self.offsets)
-        self.anchor = self.offsets[:-1] + rows["lead"].to_numpy()
+        self.tokens, self.offsets, self.length = data.view(np.uint32), offsets // 4, length
+        lead = rows["lead"].to_numpy()
+        self.sizes, self.anchor = np.diff(self.offsets), self.offsets[:-1] + lead
+        steps = np.arange(1 - length, length)[:, None]
+        self.grid = self.around_anchors(self.tokens)
+        self.sets = _Sets.of(self.grid, (-lead <= steps) & (steps < self.sizes - lead))
+
+    def around_anchors(self, values: np.ndarray) -> np.ndarray:
+        """One value for each token, laid out like the grid."""
+        views = sliding_window_view(np.pad(values, self.length - 1), 2 * self.length - 1)
+        return np.ascontiguousarray(views[self.anchor].T)
 
-    def previous(self) -> np.ndarray:
-        """For each token, the place where its context last had it, or -1."""
-        keys = self.owner << 32 | self.tokens
-        order = np.argsort(keys, kind="stable")
-        again = np.flatnonzero(~run_starts(keys[order]))
-        previous = np.full(len(keys), -1)
-        previous[order[again]] = order[again - 1]
-        return previous
+
+class _TokenFilters:
+    """A Bloom filter of each context's tokens."""
+
+    def __init__(self, contexts: _Contexts):
+        rows = np.arange(len(contexts.anchor))
+        self.is_set = np.zeros(len(rows) << _FILTER_BITS, bool)
+        grid = np.where(contexts.sets.inside, contexts.grid, contexts.tokens[contexts.anchor])
+        for slots in self._slots(grid, rows):
+            self.is_set[slots] = True
+
+    def may_hold(self, grid: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """False where the context in ``rows`` certainly lacks the token in that column."""
+        return np.logical_and(*map(self.is_set.take, self._slots(grid, rows)))
+
+    @staticmethod
+    def _slots(grid: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+        for bits in (grid & 2**_FILTER_BITS - 1, grid >> 32 - _FILTER_BITS):
+            yield rows << _FILTER_BITS | bits
+
+
+class _Postings:
+    """The holders of each token, in their order. A tile of few holders has only ``_ANY_TOKEN``."""
+
+    def __init__(self, holders: _Contexts, tile: np.ndarray):
+        listed = np.flatnonzero(np.bincount(tile)[tile] > _FEW_HOLDERS)
+        keys = holders.grid.take(listed, axis=1).astype(np.int64) << _HOLDER_BITS | listed
+        everyone = _ANY_TOKEN << _HOLDER_BITS | np.arange(len(tile))
+        self.keys = np.append(np.sort(keys[holders.sets.enters.take(listed, axis=1)]), everyone)
+
+    def find(
+        self, tokens: np.ndarray, start: np.ndarray, stop: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token's holders from ``start`` to ``stop`` are listed, and their number."""
+        keys = tokens.astype(np.int64) << _HOLDER_BITS
+        first = np.searchsorted(self.keys, keys | start)
+        return first, np.searchsorted(self.keys, keys | stop) - first
+
+    def pairs(
+        self, rows: np.ndarray, tokens: np.ndarray, start: np.ndarray, stop: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a row and such a holder of one of its tokens, sorted."""
+        first, counts = self.find(tokens, start, stop)
+        partners = self.keys[ranges(first, counts)] % 2**_HOLDER_BITS
+        pairs = np.sort(rows.repeat(counts) << _HOLDER_BITS | partners)
+        return np.divmod(pairs[run_starts(pairs)], 2**_HOLDER_BITS)
 
 
 def search_holders(asks: pa.Table, holders: pa.Table, length: int, similarity: float) -> np.ndarray:
     """The spans that cover an ``is_open`` token of the ``asks``: their row, start, end and source.
 
     An ask meets the earlier holders of its tile in rounds of doubling size, the earliest first,
-    until they are exhausted or it has no open token left that any of them could cover.
+    until they are exhausted or it has no open token left.
     """
     found = [np.zeros((4, 0), np.int64)]
     if not len(asks) or not len(holders):
         return found[0]
     order = ("tile", "doc_rank", "lead", "tokens")
-    holders = holders.sort_by([(key, "ascending") for key in order])
-    own, other = _Contexts(asks), _Contexts(holders)
+    holders = earliest_of_equals(holders, "tile").sort_by([(key, "ascending") for key in order])
     tile, rank = (
         np.unique(np.concatenate([asks[key], holders[key]]), return_inverse=True)[1]
         for key in ("tile", "doc_rank")
@@ -61,58 +162,165 @@ def search_holders(asks: pa.Table, holders: pa.Table, length: int, similarity: f
     own_tile, other_tile = np.split(tile, [len(asks)])
     own_turn, other_turn = np.split(tile << 32 | rank, [len(asks)])
     cursor, limit = np.searchsorted(other_tile, own_tile), np.searchsorted(other_turn, own_turn)
+    later = np.flatnonzero(cursor < limit)
+    if not len(later):
+        return found[0]
+    asks, own_tile, cursor, limit = (of.take(later) for of in (asks, own_tile, cursor, limit))
+    own, other = _Contexts(asks, length), _Contexts(holders, length)
 
-    held = other_tile[other.owner] << 32 | other.tokens
-    distinct, token = factorize(np.append(held, own_tile[own.owner] << 32 | own.tokens))
-    first_holder = np.full(len(distinct), len(holders))
-    np.minimum.at(first_holder, token[: len(held)], other.owner)
-    is_held = first_holder[token[len(held) :]] < limit[own.owner]
-    n_doubles = np.zeros(len(tile), np.int64)
-    np.maximum.at(n_doubles, other_tile, sums(other.previous() >= 0, other.offsets))
-    is_wanted = _coverable(own, is_held, n_doubles[own_tile], length, similarity)
-    is_wanted &= from_binary(asks["is_open"])[0].view(bool)
+    is_open = own.around_anchors(from_binary(asks["is_open"])[0].view(bool)) & own.sets.inside
+    postings, filters = _Postings(other, other_tile), _TokenFilters(other)
+    n_doubles = np.zeros(len(tile), np.int32)
+    np.maximum.at(n_doubles, other_tile, other.sizes - other.sets.enters.sum(axis=0))
+    is_busy = limit - cursor > _FEW_HOLDERS
+    busy, others = np.flatnonzero(is_busy), np.flatnonzero(~is_busy)
+    counts = postings.find(own.grid.T[busy], cursor[busy, None], limit[busy, None])[1].T
+    askers, probes = _probes(own, busy, is_open, counts, n_doubles[own_tile[busy]], similarity)
+    askers, probes = np.append(askers, others), np.append(probes, np.full(len(others), _ANY_TOKEN))
 
     sources, round_size = holders["doc_rank"].to_numpy(), 1
-    while len(active := np.flatnonzero((sums(is_wanted, own.offsets) > 0) & (cursor < limit))):
-        counts = np.minimum(limit[active] - cursor[active], round_size)
-        rows, partners = active.repeat(counts), ranges(cursor[active], counts)
-        wanted_before = offsets_of(is_wanted)
+    while (is_active := (is_open.any(axis=0) & (cursor < limit))[askers]).any():
+        askers, probes, was_open = askers[is_active], probes[is_active], is_open.copy()
+        stop = np.minimum(limit, cursor + round_size)
+        rows, partners = postings.pairs(askers, probes, cursor[askers], stop[askers])
+        hopeful = np.zeros(len(rows), bool)
+        for part in portions(own.sizes[rows], _TOKENS_PER_STEP):
+            row, partner = rows[part], partners[part]
+            is_held = filters.may_hold(own.grid.take(row, axis=1), partner)
+            bound = was_open.take(row, axis=1), is_held, other.sets.sizes.take(partner, axis=1)
+            hopeful[part] = own.sets.take(row).may_cover(*bound, similarity)
+        rows, partners = rows[hopeful], partners[hopeful]
         for part in portions(own.sizes[rows], _TOKENS_PER_STEP):
             pairs = rows[part], partners[part]
             start, end, partner = _matches(own, other, *pairs, length, similarity)
-            new = np.unique(start << 32 | end, return_index=True)[1]
-            new = new[wanted_before[end[new]] > wanted_before[start[new]]]
-            start, end, row = start[new], end[new], own.owner[start[new]]
-            is_wanted[ranges(start, end - start)] = False
+            row = np.searchsorted(own.offsets, start, side="right") - 1
+            places = own.anchor[row] + np.arange(1 - length, length)[:, None]
+            gained = was_open[:, row] & (start <= places) & (places < end)
+            place, span = np.nonzero(gained)
+            is_open[place, row[span]] = False
             base = own.offsets[row]
-            found.append(np.stack([row, start - base, end - base, sources[partner[new]]]))
-        cursor[active] += counts
-        round_size *= 2
+            spans = np.stack([later[row], start - base, end - base, sources[partner]])
+            found.append(spans[:, gained.any(axis=0)])
+        cursor, round_size = stop, 2 * round_size
     return np.concatenate(found, axis=1)
 
 
-def _coverable(
-    own: _Contexts, is_held: np.ndarray, n_doubles: np.ndarray, length: int, similarity: float
-) -> np.ndarray:
-    """The tokens that a holder could cover if it had every token that any earlier holder has.
+def earliest_of_equals(holders: pa.Table, group: str) -> pa.Table:
+    """Of the equal contexts in each ``group``, one with the least ``doc_rank``, in given order."""
+    tokens = holders["tokens"].combine_chunks().dictionary_encode().indices
+    keys = [column.to_numpy() for column in (holders[group], holders["lead"], tokens)]
+    order = np.lexsort((holders["doc_rank"].to_numpy(), *keys))
+    return holders.take(np.sort(order[run_starts(*(key[order] for key in keys))]))
 
-    A holder's set is smaller, and so more similar, by at most its ``n_doubles`` repeated tokens.
+
+def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The facts that ``with_probes`` needs, for each ``chunk`` and token of a batch of contexts.
+
+    Contexts overlap, and a token that many of them have gives a single row.
+    """
+    for batch in batches:
+        row, tokens, doubles = _token_sets(batch)
+        chunks, chunk = np.unique(batch["chunk"].to_numpy(), return_inverse=True)
+        keys, group = factorize(chunk[row] << 32 | tokens)
+        first_id, n_doubles = np.full_like(keys, np.iinfo(np.int64).max), np.zeros_like(keys)
+        np.minimum.at(first_id, group, batch["doc_rank"].to_numpy()[row])
+        np.maximum.at(n_doubles, group, doubles[row])
+        yield pa.record_batch(
+            {
+                "chunk": chunks[keys >> 32],
+                "token": keys % 2**32,
+                "n_holders": np.bincount(group),
+                "first_id": first_id,
+                "n_doubles": n_doubles,
+            }
+        )
+
+
+def holders_of(holders: pa.Table, probes: pa.Table) -> pa.Table:
+    """Each holder once for every ``probe`` of its ``anchor`` that it has."""
+    row, tokens, _ = _token_sets(holders)
+    wanted = combine(probes["anchor"].to_numpy(), probes["probe"].to_numpy())
+    is_wanted = np.isin(combine(holders["anchor"].to_numpy()[row], tokens), wanted)
+    return holders.take(row[is_wanted]).append_column("probe", pa.array(tokens[is_wanted]))
+
+
+def with_probes(asks: pa.Table, known: pa.Table, length: int, similarity: float) -> pa.Table:
+    """Each ask once for every ``probe``, one of which any holder that is of use to it must have.
+
+    ``known`` lists each ``token`` that has holders, with their number ``n_holders``, the
+    ``first_id`` among them and the most repeated tokens, ``n_doubles``, in any of them.
+    """
+    known = known.sort_by("token")
+    tokens, n_holders, first_id, n_doubles = (
+        np.append(known[name].to_numpy(), last)
+        for name, last in dict(token=_ANY_TOKEN, n_holders=0, first_id=0, n_doubles=0).items()
+    )
+    found = [np.zeros((2, 0), np.int64)]
+    for part in portions(np.full(len(asks), length), _TOKENS_PER_STEP):
+        own, rank = _Contexts(asks[part], length), asks[part]["doc_rank"].to_numpy()
+        is_open = own.around_anchors(from_binary(asks[part]["is_open"])[0].view(bool))
+        at = np.searchsorted(tokens, own.grid)
+        counts = n_holders[at] * ((tokens[at] == own.grid) & (first_id[at] < rank))
+        doubles = n_doubles[at[length - 1]]
+        rows, probes = _probes(own, np.arange(len(rank)), is_open, counts, doubles, similarity)
+        probes = np.where(probes == _ANY_TOKEN, own.tokens[own.anchor[rows]], probes)
+        found.append(np.stack([rows + part.start, probes]))
+    rows, probes = np.concatenate(found, axis=1)
+    return asks.take(rows).append_column("probe", pa.array(probes))
+
+
+def _probes(
+    own: _Contexts,
+    rows: np.ndarray,
+    is_open: np.ndarray,
+    counts: np.ndarray,
+    n_doubles: np.ndarray,
+    similarity: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row and probe: as few of the rarest tokens as leave the others unable to match.
+
+    ``counts`` are the earlier holders of the rows' tokens. A holder's set is smaller, and so more
+    similar, by at most its ``n_doubles`` repeated tokens.
     """
-    size = len(own.tokens)
-    places = np.arange(size)
-    counted_from = np.maximum(own.previous(), places - length) + 1
-    n_own = coverage(counted_from, places + 1, size)
-    common = coverage(counted_from[is_held], places[is_held] + 1, size)
-    union = n_own + np.maximum(n_own - n_doubles[own.owner] - common, 0)
-    fits = places + length <= own.offsets[own.owner + 1]
-    matches = np.flatnonzero(fits & (common / union >= similarity))
-
-    is_covered = coverage(matches, matches + length, size) > 0
-    shared = np.flatnonzero(is_held & is_covered)
-    opens = run_starts(np.cumsum(run_starts(is_covered, own.owner))[shared])
-    starts, ends = shared[opens], shared[np.roll(opens, -1)] + 1
-    is_long = ends - starts >= length
-    return coverage(starts[is_long], ends[is_long], size) > 0
+    sets, grid = own.sets.take(rows), own.grid.take(rows, axis=1).astype(np.int64)
+    is_open, n_other = is_open.take(rows, axis=1), sets.sizes - n_doubles
+    rarity = np.where(sets.inside & (counts > 0), np.minimum(counts, 2**30) << 32 | grid, 0)
+    rarity, columns = np.ascontiguousarray(rarity), np.arange(len(rows))
+    levels = np.pad(np.sort(rarity, axis=0), [(1, 0), (0, 0)])
+    low, high = np.zeros_like(rows), np.full_like(rows, len(grid))
+    while (low < high).any():
+        middle = (low + high) // 2
+        too_few = sets.may_cover(is_open, rarity > levels[middle, columns], n_other, similarity)
+        low, high = np.where(too_few, middle + 1, low), np.where(too_few, high, middle)
+    is_probe = sets.enters & (rarity > 0) & (rarity <= levels[high, columns])
+    is_broad = 2 * (counts * is_probe).sum(axis=0) > counts[own.length - 1]
+    is_probe[:, is_broad], grid[0, is_broad] = False, _ANY_TOKEN
+    is_probe[0, is_broad] = True
+    return rows[np.nonzero(is_probe)[1]], grid[is_probe]
+
+
+def _token_sets(contexts: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and token, and the number of repeated tokens in each row."""
+    data, offsets = from_binary(contexts["tokens"])
+    tokens = Hashes(data.view(np.uint32), offsets // 4)
+    sets = as_sets(tokens)
+    return owners(sets.offsets), sets.values.astype(np.int64), tokens.lengths - sets.lengths
+
+
+def _sliding_sizes(enters: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    middle = len(enters) // 2
+    sizes = enters[middle:].astype(np.int32)
+    sizes[0] += enters[:middle].sum(axis=0, dtype=np.int32)
+    sizes[1:] -= leaves[:middle]
+    for before, row in pairwise(sizes):
+        row += before
+    return sizes
+
+
+def _extent(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last marked row of each column; without any, the first is after the last."""
+    numbers = np.arange(1, len(marks) + 1, dtype=np.int32)[:, None]
+    return len(marks) - (marks[::-1] * numbers).max(axis=0), (marks * numbers).max(axis=0) - 1
 
 
 def _matches(
@@ -123,7 +331,7 @@ def _matches(
     length: int,
     similarity: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Align pairs by their anchors, and give the start, end and partner of each span of ``own``."""
+    """Align pairs by their anchors. Gives the start, end and first partner of ``own``'s spans."""
     sizes = own.sizes[rows]
     places, partner = ranges(own.offsets[rows], sizes), partners.repeat(sizes)
     aligned = places + (other.anchor[partners] - own.anchor[rows]).repeat(sizes)
@@ -131,4 +339,6 @@ def _matches(
     mine = own.tokens[places]
     theirs = np.where(inside, other.tokens.take(aligned, mode="clip"), ~mine)
     start, end = matching_spans(mine, theirs, offsets_of(sizes), length, similarity)
-    return places[start], places[start] + end - start, partner[start]
+    start, end, partner = places[start], places[start] + end - start, partner[start]
+    new = np.unique(start << 32 | end, return_index=True)[1]
+    return start[new], end[new], partner[new]

@@ -12,7 +12,8 @@ The tokens of a text are its word shingles.
 The earliest holder of a min-hash may have only a scrap of the passage. A candidate that is left
 over for that reason is compared for equality with all subsequences that share its min-hash, so
 every word of every word-for-word repeat is cut. What is left after that is compared with all other
-earlier holders of its min-hashes, so edited copies cannot hide the source of a near repeat.
+earlier holders of its min-hashes, so edited copies cannot hide the source of a near repeat. Where
+those are many, the candidate's rarest tokens tell which of them can match.
 """
 
 import math
@@ -50,22 +51,30 @@ from orderloom.llm.chunks import (
     store_chunks,
     with_answers,
 )
-from orderloom.llm.compact_windows import Windows, compact_windows
+from orderloom.llm.compact_windows import Windows, compact_windows, window_centres
 from orderloom.llm.frames import DOC_KEY, in_portions, join_notes, keyed_texts, store, with_fields
 from orderloom.llm.passage_match import matching_spans
-from orderloom.llm.passage_search import search_holders
+from orderloom.llm.passage_search import (
+    count_tokens,
+    earliest_of_equals,
+    holders_of,
+    search_holders,
+    with_probes,
+)
 from orderloom.llm.words import Hashes, find_words, rolling_hashes, shingles
-from orderloom.operators.skew import join_lookup
+from orderloom.operators.skew import join_lookup, prefilter
 
 _WINDOWS_PER_BUCKET = 2**18
 _TOKENS_PER_TASK = 2**19
 _TOKENS_PER_STEP = 2**16
 _CONTEXTS_PER_TILE = 2**11
+_TILES_PER_BUCKET = 3
 _MIN_TOKENS_PER_PASS = 2**26
 # Tokens are numbered through a chunk, and ``base`` is the number of a document's first token.
 _DOCUMENT = [*DOC_KEY, "chunk", "base"]
 _PLACE = ", ".join(f"{name} bigint" for name in [*_DOCUMENT, "start"])
 _CONTEXT = f"{_PLACE}, anchor bigint, lead bigint, tokens binary"
+_HOLDER = "chunk bigint, doc_rank bigint, anchor bigint, lead bigint, tokens binary"
 _PASSAGES = "array<struct<first_word: bigint, n_words: bigint, source_id: bigint>>"
 
 
@@ -340,20 +349,93 @@ def _hidden_near_repeats(
     marks = candidates.select("chunk", "start", end, F.lit(False).alias("is_cut"))
     marks = marks.union(spans.select("chunk", "start", "end", F.lit(True)))
     asks = store(with_chunk(marks, _open_contexts, f"{_CONTEXT}, is_open binary"))
-    demand = F.count("*").alias("n_asks"), F.max("doc_rank").alias("last_id")
-    anchors = store(asks.groupBy("anchor").agg(*demand))
+    anchors = _demand(asks)
 
     schema = "chunk bigint, doc_rank bigint, anchor bigint, centre bigint"
     centres = chunks.mapInArrow(partial(_centres, rule), schema)
+    centres = store(prefilter(centres, anchors, ["anchor"]))
     centres = store(
         join_lookup(centres, anchors.drop("n_asks"), ["anchor"], "inner")
         .where(F.col("doc_rank") < F.col("last_id"))
         .select("chunk", "centre")
     )
-    holders = store(with_chunk(centres, _held_contexts, _CONTEXT))
-    different = F.count_distinct(F.xxhash64("lead", "tokens")).alias("n_holders")
-    sizes = store(anchors.drop("last_id").join(holders.groupBy("anchor").agg(different), "anchor"))
-    return _searched(asks, holders, sizes, rule, max(n_words, _MIN_TOKENS_PER_PASS))
+    holders = store(with_chunk(centres, _held_contexts, _HOLDER))
+    return _matched(asks, holders, _sizes(anchors, holders), rule, n_words)
+
+
+def _demand(asks: DataFrame) -> DataFrame:
+    demand = F.count("*").alias("n_asks"), F.max("doc_rank").alias("last_id")
+    return store(asks.groupBy("anchor").agg(*demand))
+
+
+def _sizes(demand: DataFrame, holders: DataFrame) -> DataFrame:
+    supply = holders.groupBy("anchor").agg(F.count("*").alias("n_holders"))
+    return store(demand.drop("last_id").join(supply, "anchor"))
+
+
+def _matched(
+    asks: DataFrame, holders: DataFrame, sizes: DataFrame, rule: Repetition, n_words: int
+) -> DataFrame:
+    """The spans that the holders of each ask's anchor cover, without meeting them all.
+
+    An ask first meets as many of them as fit a tile, which settles what most of them would cover.
+    If the anchor is crowded with more, it then meets those of the rest that have one of its probes.
+    """
+    search = partial(_searched, rule=rule, pass_tokens=max(n_words, _MIN_TOKENS_PER_PASS))
+    n_parts = F.ceil(F.col("n_holders") / _CONTEXTS_PER_TILE).alias("n_parts")
+    crowded = store(sizes.select("anchor", n_parts).where("n_parts > 1"))
+    if crowded.isEmpty():
+        return search(asks, holders, sizes)
+    holders = join_lookup(holders, crowded, ["anchor"])
+    part = F.pmod(F.xxhash64(*holders.columns), F.coalesce("n_parts", F.lit(1)))
+    sizes = sizes.withColumn("n_holders", F.least("n_holders", F.lit(_CONTEXTS_PER_TILE)))
+    spans = search(asks, holders.where(part == 0), sizes)
+    asks = join_lookup(asks, crowded, ["anchor"], "left_semi")
+    return spans.union(search(*_by_probe(asks, holders.where(part > 0), spans, rule)))
+
+
+def _by_probe(
+    asks: DataFrame, holders: DataFrame, spans: DataFrame, rule: Repetition
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The asks that the spans leave open, their holders and the sizes, by anchor and probe."""
+
+    def tokens_of(contexts: DataFrame) -> DataFrame:
+        schema = "chunk bigint, token bigint, n_holders bigint, first_id bigint, n_doubles bigint"
+        return contexts.select("chunk", "doc_rank", "tokens").mapInArrow(count_tokens, schema)
+
+    def probed(contexts: DataFrame, facts: DataFrame, work: Callable[..., pa.Table]) -> DataFrame:
+        groups = contexts.groupBy("chunk").cogroup(store(facts).groupBy("chunk"))
+        return store(groups.applyInArrow(work, f"{contexts.schema.toDDL()}, probe bigint"))
+
+    held = store(tokens_of(holders))
+    tokens = held.groupBy("token").agg(
+        F.sum("n_holders").alias("n_holders"),
+        F.min("first_id").alias("first_id"),
+        F.max("n_doubles").alias("n_doubles"),
+    )
+    known = tokens_of(asks).select("chunk", "token").join(tokens, "token")
+    facts = spans.select("chunk", "start", "end").unionByName(known, allowMissingColumns=True)
+    asks = probed(asks, facts, partial(_asks_with_probes, rule))
+    probes = asks.groupBy("anchor", "probe").agg(F.max("doc_rank").alias("last_id"))
+    wanted = held.join(probes, F.expr("token = probe AND first_id < last_id"))
+    holders = probed(holders, wanted.select("chunk", "anchor", "probe"), holders_of)
+    both = F.xxhash64("anchor", "probe")
+    asks, holders = (rows.withColumn("anchor", both).drop("probe") for rows in (asks, holders))
+    equal = holders.groupBy("anchor", "lead", "tokens")
+    holders = store(equal.agg(F.min("doc_rank").alias("doc_rank")))
+    return asks, holders, _sizes(_demand(asks), holders)
+
+
+def _asks_with_probes(rule: Repetition, asks: pa.Table, facts: pa.Table) -> pa.Table:
+    """A chunk's asks with their probes. Each fact is a span in the chunk or is about a token."""
+    spans, known = (facts.filter(facts[name].is_valid()) for name in ("start", "token"))
+    is_open, offsets = from_binary(asks["is_open"])
+    places = ranges(asks["start"].to_numpy(), np.diff(offsets))
+    start, end = spans["start"].to_numpy(), spans["end"].to_numpy()
+    n_cuts = coverage(start, end, max(places.max(initial=0) + 1, end.max(initial=0)))
+    is_open = to_binary(is_open.view(bool) & (n_cuts[places] == 0), offsets)
+    asks = asks.drop_columns("is_open").append_column("is_open", is_open)
+    return with_probes(asks, known, rule.length, rule.similarity)
 
 
 def _searched(
@@ -365,16 +447,19 @@ def _searched(
     of the text and much in a shuffle. The anchors are therefore taken in passes that move about
     ``pass_tokens``, and each pass frees its shuffles before the next.
     """
-    n_rows, n_columns = (F.ceil(F.col(n) / _CONTEXTS_PER_TILE) for n in ("n_asks", "n_holders"))
+    n_rows, n_columns = (
+        F.ceil(F.coalesce(name, F.lit(1)) / _CONTEXTS_PER_TILE) for name in ("n_asks", "n_holders")
+    )
+    divided = store(sizes.where(n_rows * n_columns > 1))
     load = F.sum(F.col("n_asks") * n_columns + F.col("n_holders") * n_rows)
     n_contexts = sizes.agg(load).first()[0] or 0
     n_passes = 1 + n_contexts * 2 * rule.length // pass_tokens
     partitions = int(asks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(partitions, n_contexts // (n_passes * _CONTEXTS_PER_TILE))
+    n_buckets = max(partitions, n_contexts // (n_passes * _TILES_PER_BUCKET * _CONTEXTS_PER_TILE))
 
     def dealt(rows: DataFrame, side: str, n_parts: Column, across: str, n_copies: Column):
         return (
-            join_lookup(rows, sizes, ["anchor"], "inner")
+            join_lookup(rows, divided, ["anchor"])
             .withColumn(side, F.pmod(F.xxhash64(*rows.columns), n_parts))
             .withColumn(across, F.explode(F.sequence(F.lit(0), n_copies - 1)))
             .select(*rows.columns, F.xxhash64("anchor", "row", "column").alias("tile"))
@@ -391,10 +476,9 @@ def _searched(
 
     def one_pass(number: int) -> DataFrame:
         is_due = F.pmod("anchor", F.lit(n_passes)) == number
-        equal = holders.where(is_due).groupBy("anchor", "lead", "tokens")
-        earliest = equal.agg(F.min("doc_rank").alias("doc_rank"))
+        held = holders.where(is_due).select("anchor", "lead", "tokens", "doc_rank")
         by_row = dealt(asks.where(is_due), "row", n_rows, "column", n_columns)
-        tiles = by_row.cogroup(dealt(earliest, "column", n_columns, "row", n_rows))
+        tiles = by_row.cogroup(dealt(held, "column", n_columns, "row", n_rows))
         return store(tiles.applyInArrow(search, f"{_PLACE}, end bigint, source_id bigint"))
 
     return reduce(DataFrame.union, map(one_pass, range(n_passes)))
@@ -412,10 +496,10 @@ def _open_contexts(rule: Repetition, chunk: Chunk, marks: pa.Table) -> pa.Table:
     sizes = voted[np.roll(opens, -1)] + rule.length - voted[opens]
     places = ranges(voted[opens], sizes)
     stretches = Hashes(tokens.values[places], offsets_of(sizes))
-    windows = compact_windows(stretches, rule.length, rule.n_probes)
+    least = window_centres(stretches, rule.length, rule.n_probes)
     # A source may break a tie otherwise, so every occurrence of a least token is an anchor.
     keys = combine(owners(stretches.offsets), stretches.values)
-    centres = np.unique(places[np.isin(keys, keys[windows.centre])])
+    centres = np.unique(places[np.isin(keys, keys[least])])
     contexts, places, offsets = _contexts(rule, chunk, tokens, centres)
     return contexts.append_column("is_open", to_binary(is_open[places], offsets))
 
@@ -423,21 +507,22 @@ def _open_contexts(rule: Repetition, chunk: Chunk, marks: pa.Table) -> pa.Table:
 def _centres(rule: Repetition, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in each_chunk(rows):
         tokens = shingles(chunk.words, rule.shingle_words)
-        windows = compact_windows(tokens, rule.length, rule.n_probes)
-        windows = windows.where(np.unique(windows.centre, return_index=True)[1])
+        centres = window_centres(tokens, rule.length, rule.n_probes)
+        owner = owners(np.searchsorted(centres, tokens.offsets))
         yield pa.record_batch(
             {
-                "chunk": np.full(len(windows.centre), chunk.id),
-                "doc_rank": chunk.docs["doc_rank"].take(windows.owner),
-                "anchor": tokens.values[windows.centre].view(np.int64),
-                "centre": windows.centre,
+                "chunk": np.full(len(centres), chunk.id),
+                "doc_rank": chunk.docs["doc_rank"].take(owner),
+                "anchor": tokens.values[centres].view(np.int64),
+                "centre": centres,
             }
         )
 
 
 def _held_contexts(rule: Repetition, chunk: Chunk, centres: pa.Table) -> pa.Table:
     tokens = shingles(chunk.words, rule.shingle_words)
-    return _contexts(rule, chunk, tokens, np.sort(centres["centre"].to_numpy()))[0]
+    contexts = _contexts(rule, chunk, tokens, np.sort(centres["centre"].to_numpy()))[0]
+    return earliest_of_equals(contexts.drop_columns(["text_hash", "base", "start"]), "anchor")
 
 
 def _contexts(
@@ -455,7 +540,7 @@ def _contexts(
         "start": start,
         "anchor": tokens.values[centres].view(np.int64),
         "lead": centres - start,
-        "tokens": to_binary(tokens.values[places].astype(np.uint32), offsets),
+        "tokens": to_binary(tokens.values.astype(np.uint32)[places], offsets),
     }
     return pa.table(columns), places, offsets
 

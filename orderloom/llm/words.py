@@ -33,6 +33,8 @@ WITHOUT_PUNCTUATION = LOWER_CASE.translate(
 )
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Few enough to stay in the processor's cache.
+HASHES_PER_STEP = 2**15
 
 
 class Hashes(NamedTuple):
@@ -84,11 +86,23 @@ def find_words(texts: pa.Array, table: bytes = AS_WRITTEN) -> Words:
 
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each place, one hash of the ``width`` values from there on, with zeros past the end."""
-    rolled = hashes.copy()
-    for step in range(1, width):
-        rolled *= GOLDEN
-        rolled[:-step] += hashes[step:]
-    return mix(rolled)
+    result = np.empty_like(hashes)
+    for at in range(0, len(hashes), HASHES_PER_STEP):
+        part = hashes[at : at + HASHES_PER_STEP + width - 1]
+        rolled, done = part, 1
+        for digit in f"{width:b}"[1:]:
+            rolled, done = _joined(rolled, done, rolled, done), 2 * done
+            if digit == "1":
+                rolled, done = _joined(rolled, done, part, 1), done + 1
+        result[at : at + HASHES_PER_STEP] = mix(rolled[:HASHES_PER_STEP])
+    return result
+
+
+def _joined(first: np.ndarray, n_first: int, second: np.ndarray, n_second: int) -> np.ndarray:
+    """From the polynomial hashes of two widths, those of both widths together."""
+    joined = first * pow(GOLDEN, n_second, 2**64)
+    joined[:-n_first] += second[n_first:]
+    return joined
 
 
 def shingles(words: Hashes, width: int, *, short_as_one: bool = False) -> Hashes:
@@ -97,10 +111,14 @@ def shingles(words: Hashes, width: int, *, short_as_one: bool = False) -> Hashes
     A text with fewer words has none, or with ``short_as_one`` a single one of all its words.
     """
     lengths = words.lengths
+    counts = np.maximum(lengths - width + 1, (lengths > 0) & short_as_one)
+    if not short_as_one:
+        fits = np.ones(len(words.values), bool)
+        fits[ranges(words.offsets[:-1] + counts, lengths - counts)] = False
+        return Hashes(rolling_hashes(words.values, width)[fits], offsets_of(counts))
     starts = offsets_of(lengths + width - 1)
     spaced = np.zeros(starts[-1], np.uint64)
     spaced[ranges(starts[:-1], lengths)] = words.values
-    counts = np.maximum(lengths - width + 1, (lengths > 0) & short_as_one)
     return Hashes(rolling_hashes(spaced, width)[ranges(starts[:-1], counts)], offsets_of(counts))
 
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderloom.llm import queries, substring_dedup
+from orderloom.llm import passage_search, queries, substring_dedup
 from orderloom.llm.arrays import offsets_of, rehash
 from orderloom.llm.compact_windows import compact_windows
 from orderloom.llm.passage_match import matching_spans
@@ -159,6 +159,81 @@ def test_search_covers_the_same_as_comparing_with_every_earlier_holder():
         }
 
 
+def test_contexts_that_share_only_a_short_phrase_are_not_compared_in_pairs(monkeypatch):
+    compared = []
+
+    def counting(own, other, offsets, *rule):
+        compared.append(len(offsets) - 1)
+        return matching_spans(own, other, offsets, *rule)
+
+    def context(number):
+        tokens = np.arange(91, dtype=np.uint64) + 100 * (number + 1)
+        tokens[23:68], tokens[68] = range(45), 10**6 + number % 300
+        data = rehash(tokens, 0).astype(np.uint32).tobytes()
+        return {"tile": 0, "doc_rank": number, "lead": 45, "tokens": data, "is_open": b"\1" * 91}
+
+    monkeypatch.setattr(passage_search, "matching_spans", counting)
+    contexts = pa.Table.from_pylist([context(number) for number in range(600)])
+    spans = search_holders(contexts, contexts, 46, 0.8)
+    assert sorted(spans.T.tolist()) == [[n, 23, 69, n - 300] for n in range(300, 600)]
+    assert sum(compared) <= 600
+
+
+def test_every_holder_that_covers_an_open_token_has_a_probe():
+    random = Random(1)
+
+    def context(number, pattern):
+        lead, after = random.randint(4, 7), random.randint(4, 7)
+        shared = pattern[7 - lead : 8 + after]
+        tokens = [own if random.random() < 0.6 else random.randrange(40) for own in shared]
+        tokens[lead] = pattern[7]
+        return {
+            **dict.fromkeys(("tile", "chunk", "anchor"), 0),
+            "doc_rank": number,
+            "lead": lead,
+            "tokens": np.array(tokens, np.uint32).tobytes(),
+            "is_open": bytes(random.random() < 0.3 for _ in tokens),
+        }
+
+    def covered(rows, spans):
+        found = {(row, at) for row, start, end, _ in spans.T for at in range(start, end)}
+        return {(row, at) for row, at in found if rows[row]["is_open"][at]}
+
+    for period in (1, 2, 5, 15):
+        rows = [context(n, [at % period for at in range(15)]) for n in range(120)]
+        table = pa.Table.from_pylist(rows)
+        known = pa.Table.from_batches(passage_search.count_tokens(table.to_batches()))
+        asks = passage_search.with_probes(table, known, 8, 0.7)
+        probes = set(zip(asks["doc_rank"].to_pylist(), asks["probe"].to_pylist()))
+        holders, expected = passage_search.holders_of(table, asks).to_pylist(), set()
+        for number in range(len(rows)):
+            held = [holder["probe"] for holder in holders if holder["doc_rank"] == number]
+            gained = covered(rows, search_holders(table, table[number : number + 1], 8, 0.7))
+            assert all(any((row, probe) in probes for probe in held) for row, _ in gained)
+            expected |= gained
+        assert expected and covered(rows, search_holders(table, table, 8, 0.7)) == expected
+
+
+def test_a_crowded_phrase_is_searched_by_the_rare_words_beside_it(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_CONTEXTS_PER_TILE", 16)
+    searched, largest = substring_dedup._searched, []
+
+    def measured(asks, holders, sizes, *others, **options):
+        largest.append(sizes.agg(F.max("n_holders")).first()[0] or 0)
+        return searched(asks, holders, sizes, *others, **options)
+
+    # The passages and the changes to them are made up for the test.
+    phrase, texts = [f"word{at}" for at in range(46)], []
+    for n in range(100):
+        words = [f"a{n}", f"b{n}", *phrase, f"y{n}", f"z{n}"]
+        texts += [(n, " ".join(words)), (100 + n, " ".join([*words[:25], f"x{n}", *words[26:]]))]
+    monkeypatch.setattr(substring_dedup, "_searched", measured)
+    rows = dedup_passages(documents(spark, texts), chunk_bytes=10_000).collect()
+    found = {row.doc_id: [tuple(own) for own in row.passages] for row in rows}
+    assert found == {n: [(0, 50, n - 100)] if n >= 100 else [] for n in range(200)}
+    assert max(largest) <= 16
+
+
 def test_tables_without_a_long_text(spark):
     assert values(dedup_passages(documents(spark, []))) == []
     assert values(dedup_passages(documents(spark, [(1, None)]))) == [(1, None, 0, [])]
