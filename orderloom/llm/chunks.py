@@ -11,6 +11,8 @@ sends a key only once, even the commonest key adds just one entry per chunk to i
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +25,11 @@ from orderloom.llm.arrays import (
     factorize,
     from_binary,
     offsets_of,
-    portions,
     run_starts,
     to_binary,
     to_lists,
 )
-from orderloom.llm.frames import store
+from orderloom.llm.frames import small_buffers, store
 from orderloom.llm.words import LOWER_CASE, Hashes, find_words
 
 CHUNK_BYTES = 2**22
@@ -66,14 +67,15 @@ def store_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Store ``text`` as words, about ``chunk_bytes`` of it in each row, with the other columns."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _DOCUMENT_WEIGHT
-            for part in portions(weights, chunk_bytes):
-                yield _chunk_row(batch[part])
+        for _, parts in groupby(_chunk_parts(batches, chunk_bytes), itemgetter(0)):
+            whole = pa.Table.from_batches(part for _, part in parts).combine_chunks()
+            yield from map(_chunk_row, whole.to_batches())
 
     fields = f"{docs.drop('text').schema.toNullable().toDDL()}, n_words bigint"
     schema = f"docs array<struct<{fields}>>, n_words bigint, vocabulary binary, words binary"
-    return store(docs.mapInArrow(pack, schema).withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = docs.mapInArrow(pack, schema).withColumn("chunk", F.monotonically_increasing_id())
+    with small_buffers(docs.sparkSession):
+        return store(chunks)
 
 
 def exchange(
@@ -126,7 +128,8 @@ def exchange(
 
     sent = chunks.mapInArrow(send, "bucket bigint, chunk bigint, keys binary, values binary")
     schema = "bucket bigint, chunk bigint, n_filled_keys bigint, answers binary"
-    return store(sent.groupBy("bucket").applyInArrow(reply, schema))
+    with small_buffers(chunks.sparkSession):
+        return store(sent.groupBy("bucket").applyInArrow(reply, schema))
 
 
 def with_answers(
@@ -156,6 +159,19 @@ def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     return (Chunk.of(batch[row:]) for batch in batches for row in range(len(batch)))
 
 
+def _chunk_parts(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of the batches with the number of their chunk, which may span several batches."""
+    before = 0
+    for batch in batches:
+        weights = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _DOCUMENT_WEIGHT
+        offsets = before + offsets_of(weights)
+        numbers, before = offsets[:-1] // chunk_bytes, offsets[-1]
+        for start, end in pairwise([*np.flatnonzero(run_starts(numbers)), len(batch)]):
+            yield numbers[start], batch[start:end]
+
+
 def _chunk_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = find_words(docs["text"], LOWER_CASE).hashes()
     vocabulary, numbers = factorize(words.values)

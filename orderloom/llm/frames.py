@@ -9,11 +9,12 @@ texts under one id by their hash.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import portions
@@ -26,6 +27,14 @@ LAST_RANK = 2**63 - 1
 # What a row weighs besides its text, so that a portion of empty texts is bounded too.
 _ROW_WEIGHT = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**20),
+    "parquet.block.size": str(2**22),
+    # By default a page or row group takes 100 rows before its size is first looked at.
+    "parquet.page.size.row.check.min": "1",
+    # A writer would hold the least and greatest value of every row group until its file ends.
+    "parquet.column.statistics.enabled": "false",
+}
 
 
 def doc_key() -> list[Column]:
@@ -109,5 +118,26 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def small_buffers(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, rows go to Python and to stored files a few megabytes at a time.
+
+    Spark's defaults suit small rows. With long texts or packed arrays they make a task hold most
+    of its partition several times over, much of it outside the heap, where it stays allocated.
+    What is stored in the block is also read in such portions later. No row is ever cut.
+    """
+    before = {key: spark.conf.get(key, None) for key in _SMALL_BUFFERS}
+    try:
+        for key, value in _SMALL_BUFFERS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _unused_name() -> str:
     return f"_{uuid4().hex}"

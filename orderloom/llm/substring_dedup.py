@@ -52,7 +52,15 @@ from orderloom.llm.chunks import (
     with_answers,
 )
 from orderloom.llm.compact_windows import Windows, compact_windows, window_centres
-from orderloom.llm.frames import DOC_KEY, in_portions, join_notes, keyed_texts, store, with_fields
+from orderloom.llm.frames import (
+    DOC_KEY,
+    in_portions,
+    join_notes,
+    keyed_texts,
+    small_buffers,
+    store,
+    with_fields,
+)
 from orderloom.llm.passage_match import matching_spans
 from orderloom.llm.passage_search import (
     count_tokens,
@@ -121,6 +129,19 @@ def dedup_passages(
     stay as they are. A null id counts as the largest. Rows with the same id, repeated or not,
     take nothing from each other, and neither does a document from itself.
     """
+    with small_buffers(docs.sparkSession):
+        notes = _repeated_spans(docs, rule, chunk_bytes)
+    rows, note = join_notes(docs, notes)
+    returns = f"text string, n_words_removed bigint, passages {_PASSAGES}"
+    cut, spans = in_portions(partial(_cut, rule), returns), F.col(note)["spans"]
+    # Only the texts that lose something travel to Python and back.
+    rows = rows.withColumn(note, cut(F.when(spans.isNotNull(), F.col("text")), spans))
+    result = F.col(note).withField("text", F.coalesce(F.col(note)["text"], "text"))
+    return with_fields(rows, result).drop(note)
+
+
+def _repeated_spans(docs: DataFrame, rule: Repetition, chunk_bytes: int) -> DataFrame:
+    """A stored note with the sorted ``spans`` of tokens for each document that repeats any."""
     chunks = store_chunks(keyed_texts(docs), chunk_bytes)
     n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     n_windows = 2 * rule.n_hashes * n_words / (rule.length + 1)
@@ -137,10 +158,7 @@ def dedup_passages(
 
     bounds = ((F.col(name) - F.col("base")).alias(name) for name in ("start", "end"))
     found = F.sort_array(F.collect_set(F.struct(*bounds, "source_id"))).alias("spans")
-    rows, note = join_notes(docs, store(spans.groupBy(*DOC_KEY).agg(found)))
-    returns = f"text string, n_words_removed bigint, passages {_PASSAGES}"
-    cut = in_portions(partial(_cut, rule), returns)
-    return with_fields(rows, cut("text", F.col(note)["spans"])).drop(note)
+    return store(spans.groupBy(*DOC_KEY).agg(found))
 
 
 class _Index:

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import doc_key, join_notes, store, texts_for
+from orderloom.llm.frames import doc_key, join_notes, small_buffers, store, texts_for
 from orderloom.settings import BROADCAST_BYTES
-from tests.helpers import assert_same_rows
+from tests.helpers import Stopped, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 CLASHING = ("given", "doc_rank", "text_hash", "_salt", "_slot", "_word", "_bits", "a.b")
@@ -23,3 +23,14 @@ def test_notes_reach_their_documents_on_every_route(spark, without_broadcasts, c
     expected = [(*row, *CLASHING, row in noted or None) for row in rows]
     assert_same_rows(joined.withColumn(note, F.col(note)["is_noted"]), expected)
     assert_same_rows(texts_for(docs, notes).select("text"), [row[1:] for row in noted])
+
+
+def test_small_buffers_restore_the_settings_even_after_a_failure(spark, configure):
+    configure({"parquet.block.size": "50000000"})
+    before = spark.conf.getAll
+    with pytest.raises(Stopped), small_buffers(spark):
+        with small_buffers(spark):
+            inside = spark.conf.getAll
+        assert spark.conf.getAll == inside != before
+        raise Stopped
+    assert spark.conf.getAll == before

@@ -234,6 +234,26 @@ def test_a_crowded_phrase_is_searched_by_the_rare_words_beside_it(spark, monkeyp
     assert max(largest) <= 16
 
 
+def test_python_gets_small_batches_and_only_the_texts_to_cut(spark, monkeypatch):
+    each_chunk, cut = substring_dedup.each_chunk, substring_dedup._cut
+
+    def each_of_small_batches(batches):
+        for batch in batches:
+            assert batch.nbytes < 1_500_000
+            yield from each_chunk([batch])
+
+    def cut_without_other_texts(rule, texts, spans):
+        assert texts.is_valid().equals(spans.is_valid())
+        return cut(rule, texts, spans)
+
+    monkeypatch.setattr(substring_dedup, "each_chunk", each_of_small_batches)
+    monkeypatch.setattr(substring_dedup, "_cut", cut_without_other_texts)
+    texts = dict(enumerate([*ODD_TEXTS, *(prose(1000, n) for n in range(250))]))
+    docs = documents(spark, [*texts.items(), (500, texts[100]), (501, f"so {texts[200]}")])
+    rows = dedup_passages(docs.coalesce(1), chunk_bytes=100_000)
+    assert dict(values(rows, "doc_id", "text")) == texts | {500: "", 501: "so "}
+
+
 def test_tables_without_a_long_text(spark):
     assert values(dedup_passages(documents(spark, []))) == []
     assert values(dedup_passages(documents(spark, [(1, None)]))) == [(1, None, 0, [])]
