@@ -223,7 +223,9 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, chunk = np.unique(batch["chunk"].to_numpy(), return_inverse=True)
         keys, group = factorize(chunk[row] << 32 | tokens)
         first_id, n_doubles = np.full_like(keys, np.iinfo(np.int64).max), np.zeros_like(keys)
-        np.minimum.at(first_id, group, batch["doc_rank"].to_numpy()[row])
+        last_id, ranks = np.full_like(keys, np.iinfo(np.int64).min), batch["doc_rank"].to_numpy()
+        np.minimum.at(first_id, group, ranks[row])
+        np.maximum.at(last_id, group, ranks[row])
         np.maximum.at(n_doubles, group, doubles[row])
         yield pa.record_batch(
             {
@@ -232,6 +234,7 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_holders": np.bincount(group),
                 "first_id": first_id,
                 "n_doubles": n_doubles,
+                "last_id": last_id,
             }
         )
 
@@ -247,8 +250,8 @@ def holders_of(holders: pa.Table, probes: pa.Table) -> pa.Table:
 def with_probes(asks: pa.Table, known: pa.Table, length: int, similarity: float) -> pa.Table:
     """Each ask once for every ``probe``, one of which any holder that is of use to it must have.
 
-    ``known`` lists each ``token`` that has holders, with their number ``n_holders``, the
-    ``first_id`` among them and the most repeated tokens, ``n_doubles``, in any of them.
+    ``known`` lists each ``token`` that has a holder before some ask, with all its ``n_holders``,
+    the ``first_id`` among them and the most repeated tokens, ``n_doubles``, in any of them.
     """
     known = known.sort_by("token")
     tokens, n_holders, first_id, n_doubles = (

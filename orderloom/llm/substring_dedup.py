@@ -62,19 +62,16 @@ from orderloom.llm.frames import (
     with_fields,
 )
 from orderloom.llm.passage_match import matching_spans
-from orderloom.llm.passage_search import (
-    count_tokens,
-    earliest_of_equals,
-    holders_of,
-    search_holders,
-    with_probes,
-)
+from orderloom.llm.passage_search import earliest_of_equals, holders_of, search_holders, with_probes
+from orderloom.llm.token_lists import LISTS, chunks_of, list_tokens, shared_tokens, unlisted
 from orderloom.llm.words import Hashes, find_words, rolling_hashes, shingles
 from orderloom.operators.skew import join_lookup, prefilter
 
 _WINDOWS_PER_BUCKET = 2**18
 _TOKENS_PER_TASK = 2**19
 _TOKENS_PER_STEP = 2**16
+_TOKENS_PER_BUCKET = 2**20
+_MIN_TOKEN_BUCKETS = 2**6
 _CONTEXTS_PER_TILE = 2**11
 _TILES_PER_BUCKET = 3
 _MIN_TOKENS_PER_PASS = 2**26
@@ -415,28 +412,37 @@ def _matched(
 def _by_probe(
     asks: DataFrame, holders: DataFrame, spans: DataFrame, rule: Repetition
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The asks that the spans leave open, their holders and the sizes, by anchor and probe."""
+    """The asks that the spans leave open, their holders and the sizes, by anchor and probe.
+
+    The larger the corpus, the more of its text is near a crowded anchor. Tokens therefore get no
+    rows of their own, and only those that an ask shares with an earlier holder are stored.
+    """
+    asks, holders = store(asks), store(holders)
+    n_tokens = (asks.count() + holders.count()) * 2 * rule.length
+    n_buckets = max(_MIN_TOKEN_BUCKETS, math.ceil(n_tokens / _TOKENS_PER_BUCKET))
 
     def tokens_of(contexts: DataFrame) -> DataFrame:
-        schema = "chunk bigint, token bigint, n_holders bigint, first_id bigint, n_doubles bigint"
-        return contexts.select("chunk", "doc_rank", "tokens").mapInArrow(count_tokens, schema)
+        tokens = contexts.select("chunk", "doc_rank", "tokens")
+        schema = f"{LISTS}, last_id array<bigint>"
+        return tokens.mapInArrow(partial(list_tokens, n_buckets), schema)
 
     def probed(contexts: DataFrame, facts: DataFrame, work: Callable[..., pa.Table]) -> DataFrame:
-        groups = contexts.groupBy("chunk").cogroup(store(facts).groupBy("chunk"))
+        groups = contexts.groupBy("chunk").cogroup(facts.groupBy("chunk"))
         return store(groups.applyInArrow(work, f"{contexts.schema.toDDL()}, probe bigint"))
 
-    held = store(tokens_of(holders))
-    tokens = held.groupBy("token").agg(
-        F.sum("n_holders").alias("n_holders"),
-        F.min("first_id").alias("first_id"),
-        F.max("n_doubles").alias("n_doubles"),
-    )
-    known = tokens_of(asks).select("chunk", "token").join(tokens, "token")
+    asked = tokens_of(asks).select("bucket", "chunk", "token", "last_id")
+    groups = asked.groupBy("bucket").cogroup(tokens_of(holders).drop("last_id").groupBy("bucket"))
+    schema = f"{LISTS}, is_asked boolean"
+    shared = store(groups.applyInArrow(partial(shared_tokens, n_buckets), schema))
+    known = shared.where("is_asked")
+    held = shared.where("NOT is_asked").select("bucket", "chunk", "token", "first_id")
     facts = spans.select("chunk", "start", "end").unionByName(known, allowMissingColumns=True)
     asks = probed(asks, facts, partial(_asks_with_probes, rule))
     probes = asks.groupBy("anchor", "probe").agg(F.max("doc_rank").alias("last_id"))
-    wanted = held.join(probes, F.expr("token = probe AND first_id < last_id"))
-    holders = probed(holders, wanted.select("chunk", "anchor", "probe"), holders_of)
+    probes = probes.withColumn("bucket", F.col("probe") % n_buckets)
+    groups = probes.groupBy("bucket").cogroup(held.groupBy("bucket"))
+    wanted = groups.applyInArrow(chunks_of, "anchor bigint, probe bigint, chunk bigint")
+    holders = probed(holders, wanted, holders_of)
     both = F.xxhash64("anchor", "probe")
     asks, holders = (rows.withColumn("anchor", both).drop("probe") for rows in (asks, holders))
     equal = holders.groupBy("anchor", "lead", "tokens")
@@ -445,7 +451,7 @@ def _by_probe(
 
 
 def _asks_with_probes(rule: Repetition, asks: pa.Table, facts: pa.Table) -> pa.Table:
-    """A chunk's asks with their probes. Each fact is a span in the chunk or is about a token."""
+    """A chunk's asks with their probes. Each fact is a span in the chunk or a list of tokens."""
     spans, known = (facts.filter(facts[name].is_valid()) for name in ("start", "token"))
     is_open, offsets = from_binary(asks["is_open"])
     places = ranges(asks["start"].to_numpy(), np.diff(offsets))
@@ -453,7 +459,7 @@ def _asks_with_probes(rule: Repetition, asks: pa.Table, facts: pa.Table) -> pa.T
     n_cuts = coverage(start, end, max(places.max(initial=0) + 1, end.max(initial=0)))
     is_open = to_binary(is_open.view(bool) & (n_cuts[places] == 0), offsets)
     asks = asks.drop_columns("is_open").append_column("is_open", is_open)
-    return with_probes(asks, known, rule.length, rule.similarity)
+    return with_probes(asks, unlisted(known), rule.length, rule.similarity)
 
 
 def _searched(

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderloom.llm import passage_search, queries, substring_dedup
+from orderloom.llm import passage_search, queries, substring_dedup, token_lists
 from orderloom.llm.arrays import offsets_of, rehash
 from orderloom.llm.compact_windows import compact_windows
 from orderloom.llm.passage_match import matching_spans
@@ -234,6 +234,66 @@ def test_a_crowded_phrase_is_searched_by_the_rare_words_beside_it(spark, monkeyp
     assert max(largest) <= 16
 
 
+def test_the_words_around_a_crowded_phrase_do_not_get_a_row_each(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_CONTEXTS_PER_TILE", 16)
+    store, n_rows = substring_dedup.store, []
+
+    def measured(rows):
+        stored = store(rows)
+        n_rows.append(stored.count())
+        return stored
+
+    # The texts are made up for the test. The phrase is just too short to count as a repeat.
+    texts = {n: f"{prose(45, n)} {prose(49, 1000)} {prose(45, 500 + n)}" for n in range(200)}
+    monkeypatch.setattr(substring_dedup, "store", measured)
+    rows = dedup_passages(documents(spark, [*texts.items(), (200, texts[150])]))
+    assert dict(values(rows, "doc_id", "text")) == texts | {200: ""}
+    assert max(n_rows) < 20 * len(texts)
+
+
+def test_token_lists_keep_all_that_asks_share_with_earlier_holders():
+    random = Random(2)
+
+    def contexts(tokens):
+        return [(n % 3, random.randint(-9, 9), random.choices(tokens, k=6)) for n in range(40)]
+
+    def listed(rows):
+        chunk, rank, tokens = zip(*rows)
+        tokens = [np.array(own, np.uint32).tobytes() for own in tokens]
+        table = pa.table({"chunk": chunk, "doc_rank": rank, "tokens": tokens})
+        lists = pa.Table.from_batches(token_lists.list_tokens(4, table.to_batches(15)))
+        return [lists.filter(lists["bucket"].to_numpy() == bucket) for bucket in range(4)]
+
+    def tuples(table):
+        return {tuple(row.values()) for row in table.to_pylist()}
+
+    asks, holders = contexts(range(2**32 - 90, 2**32)), contexts(range(2**32 - 99, 2**32 - 9))
+    probes = [(chunk, token, rank) for chunk, rank, own in asks for token in own]
+    table = pa.table(list(zip(*probes)), names=["anchor", "probe", "last_id"])
+    known, wanted, facts = set(), set(), {}
+    for bucket, (asked, held) in enumerate(zip(listed(asks), listed(holders))):
+        shared = token_lists.shared_tokens(4, asked, held)
+        is_asked = shared["is_asked"].to_numpy()
+        own = table.filter(table["probe"].to_numpy() % 4 == bucket)
+        known |= tuples(token_lists.unlisted(shared.filter(is_asked)))
+        wanted |= tuples(token_lists.chunks_of(own, shared.filter(~is_asked)))
+        for left, right in ((0, None), (None, 0)):
+            assert len(token_lists.shared_tokens(4, asked[:left], held[:right])) == 0
+            assert len(token_lists.chunks_of(own[:left], held[:right])) == 0
+    for _, rank, own in holders:
+        for token in set(own):
+            count, first, doubles = facts.get(token, (0, rank, 0))
+            facts[token] = count + 1, min(first, rank), max(doubles, len(own) - len(set(own)))
+    expected = {
+        (asker, token, chunk)
+        for asker, token, last_id in probes
+        for chunk, rank, own in holders
+        if token in own and rank < last_id
+    }
+    assert expected and wanted == expected
+    assert known == {(asker, token, *facts[token]) for asker, token, _ in expected}
+
+
 def test_python_gets_small_batches_and_only_the_texts_to_cut(spark, monkeypatch):
     each_chunk, cut = substring_dedup.each_chunk, substring_dedup._cut
 
